@@ -1,0 +1,19 @@
+"""K-means as the segment and topic models use it."""
+
+from __future__ import annotations
+
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.sql import DataFrame
+
+from churnmart.runtime import concurrently
+
+
+def best_kmeans(vectors: DataFrame, k: int, seeds: range, **params: object) -> KMeansModel:
+    """The tightest clustering from several starts, since one start often settles badly.
+
+    `vectors` should be checkpointed. With fewer than `k` distinct vectors there are fewer
+    clusters, which only the row solver allows for.
+    """
+    estimators = [KMeans(k=k, seed=seed, solver="row", **params) for seed in seeds]
+    models = concurrently(vectors.sparkSession, lambda each: each.fit(vectors), estimators)
+    return min(models, key=lambda model: model.summary.trainingCost)

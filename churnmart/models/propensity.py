@@ -20,7 +20,7 @@ from churnmart.functions.dates import day_column, days_crossed
 from churnmart.functions.numbers import flag, or_zero, ratio
 from churnmart.operators.cleaning import CleanLayer
 from churnmart.operators.customer360 import with_first_churn
-from churnmart.operators.usage import with_owner
+from churnmart.operators.usage import by_account
 from churnmart.runtime import checkpoint
 
 MODEL_NAME = "churn_propensity"
@@ -31,30 +31,20 @@ REGULARISATION = 0.01
 
 
 def _usage_known_on(day: Column, usage: DataFrame, started: DataFrame) -> DataFrame:
-    age = days_crossed("usage_date", day)
+    used_on = F.col("usage_date")
     counts = {
-        "uses": F.count("*"),
-        "failed_uses": F.count_if(F.col("error_count") > 0),
-        **{f"uses_{days}d": F.count_if(age < days) for days in RECENT_DAYS},
+        "uses": F.lit(1),
+        "failed_uses": flag(F.col("error_count") > 0),
+        **{f"uses_{days}d": flag(days_crossed(used_on, day) < days) for days in RECENT_DAYS},
     }
-    per_subscription = (
-        usage.where(F.col("usage_date") <= day)
-        .groupBy("subscription_id")
-        .agg(
-            F.min("usage_date").alias("first_use"),
-            F.max("usage_date").alias("last_use"),
-            *(count.alias(name) for name, count in counts.items()),
-        )
-    )
-    return (
-        with_owner(per_subscription, started)
-        .groupBy("account_id")
-        .agg(
-            F.min("first_use").alias("first_use"),
-            F.max("last_use").alias("last_use"),
-            *(F.sum(name).alias(name) for name in counts),
-        )
+    uses = usage.where(used_on <= day).select(
+        "subscription_id",
+        used_on.alias("first_use"),
+        used_on.alias("last_use"),
+        *(count.alias(name) for name, count in counts.items()),
     )
+    measures = {"first_use": F.min, "last_use": F.max, **dict.fromkeys(counts, F.sum)}
+    return by_account(uses, measures, started)
 
 
 def _tickets_known_on(day: Column, tickets: DataFrame) -> DataFrame:

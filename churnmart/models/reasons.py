@@ -1,6 +1,6 @@
-"""The reason for churn as the customer's own words give it, by naive Bayes.
+"""The reason for churn as the customer's own words give it, by logistic regression.
 
-The model is fitted in one pass, and hashing keeps its size fixed however many words there are.
+Words are hashed, which keeps the size of the model fixed however many of them there are.
 """
 
 from __future__ import annotations
@@ -8,7 +8,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from churnmart.functions.dates import day_column
 from churnmart.functions.text import has_feedback, words
+from churnmart.runtime import checkpoint
 
 MODEL_NAME = "churn_reason"
 KNOWN_REASONS = ["pricing", "support", "features", "budget", "competitor"]
 HASHED_WORDS = 2**14
+REGULARISATION = 0.02
 
 
 def _is_known() -> Column:
@@ -31,9 +33,9 @@ def _is_example(learn_before: date) -> Column:
 
 
 def _with_words(events: DataFrame) -> DataFrame:
-    # Going through upper case first makes spellings such as "ß" and "SS" one.
-    text = F.upper(F.lower("feedback_text"))
-    return events.where(has_feedback("feedback_text")).withColumn("words", words(text))
+    # Upper case makes spellings such as "ß" and "SS" one, which lower case does not.
+    folded = F.transform(words("feedback_text"), lambda word: F.upper(word))
+    return events.where(has_feedback("feedback_text")).withColumn("words", folded)
 
 
 def fit_reason_model(events: DataFrame, learn_before: date) -> PipelineModel | None:
@@ -45,10 +47,11 @@ def fit_reason_model(events: DataFrame, learn_before: date) -> PipelineModel | N
     # One wordless example of each reason keeps the model's classes in step with `KNOWN_REASONS`.
     prior = events.sparkSession.range(len(KNOWN_REASONS), numPartitions=1).select("id", F.array())
     stages = [
-        HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS),
-        NaiveBayes(smoothing=0.1),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True),
+        LogisticRegression(regParam=REGULARISATION, tol=1e-4),
     ]
-    return Pipeline(stages=stages).fit(examples.select(label.alias("label"), "words").union(prior))
+    labelled = examples.select(label.alias("label"), "words").union(prior)
+    return Pipeline(stages=stages).fit(checkpoint(labelled))
 
 
 def predict_reasons(

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from churnmart.models.clustering import best_kmeans
 from churnmart.operators.cleaning import CleanLayer
-from churnmart.operators.joins import sized_lookup
+from churnmart.operators.joins import counted_lookup
 from churnmart.operators.ranking import with_surrogate_key
-from churnmart.operators.usage import named_usage, with_owner
-from churnmart.runtime import checkpoint, concurrently
+from churnmart.operators.usage import by_account, named_usage
+from churnmart.runtime import checkpoint
 
 # K-means sends its dense centres to every task. Past this many features, some share a dimension
 # while clustering; the reported means and distances are still taken over the features themselves.
@@ -32,13 +32,9 @@ def segment_accounts(
     clean: CleanLayer, segments: int = 5, starts: int = 3, seed: int = 0
 ) -> Segmentation:
     """Cluster accounts by each feature's share of their usage rows; the best of `starts` counts."""
-    per_subscription = named_usage(clean.usage).groupBy("subscription_id", "feature_name").count()
-    uses = checkpoint(
-        with_owner(per_subscription, clean.subscriptions)
-        .groupBy("account_id", "feature_name")
-        .agg(F.sum("count").alias("uses"))
-        .join(clean.accounts, "account_id", "left_semi")
-    )
+    rows = named_usage(clean.usage).select("subscription_id", "feature_name", F.lit(1).alias("uses"))
+    known = clean.accounts.select("account_id")
+    uses = checkpoint(by_account(rows, {"uses": F.sum}, clean.subscriptions, known))
     members = _cluster(checkpoint(_share_vectors(uses)), segments, range(seed, seed + starts))
     shares = uses.join(members, "account_id").withColumn(
         "share", F.col("uses") / F.col("usage_rows")
@@ -55,7 +51,7 @@ def segment_accounts(
     # |x - m|^2 = |m|^2 + the sum of x(x - 2m), which needs only the features an account has used.
     distance = F.col("norm") + F.sum(share * (share - 2 * mean))
     accounts = (
-        sized_lookup(shares, profiles, ["segment", "feature_name"], ["account_id"])
+        counted_lookup(shares, profiles, ["segment", "feature_name"], ["account_id"])
         .join(norms, "segment")
         .groupBy("account_id", "usage_rows", "segment", "norm")
         .agg(F.greatest(distance, F.lit(0.0)).alias("squared_distance"))
@@ -68,7 +64,7 @@ def _share_vectors(uses: DataFrame) -> DataFrame:
     features = checkpoint(with_surrogate_key(uses.select("feature_name").distinct(), "number"))
     feature_count = features.count()
     size = min(max(feature_count, 1), MAX_DIMENSIONS)
-    cells = sized_lookup(uses, features, ["feature_name"], ["account_id"]).select(
+    cells = counted_lookup(uses, features, ["feature_name"], ["account_id"]).select(
         "account_id", F.pmod("number", F.lit(size)).alias("dimension"), "uses"
     )
     if feature_count > size:
@@ -95,8 +91,6 @@ def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
 def _cluster(vectors: DataFrame, segments: int, seeds: range) -> DataFrame:
     if vectors.isEmpty():
         return vectors.select("account_id", "usage_rows", F.lit(1).alias("segment"))
-    estimators = [KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3) for seed in seeds]
-    models = concurrently(vectors.sparkSession, lambda each: each.fit(vectors), estimators)
-    best = min(models, key=lambda model: model.summary.trainingCost)
+    best = best_kmeans(vectors, segments, seeds, maxIter=100, tol=1e-3)
     segment = (F.col("prediction") + 1).alias("segment")
     return best.transform(vectors).select("account_id", "usage_rows", segment)

@@ -7,7 +7,6 @@ by TF-IDF and clustered, and an event counts for every topic that one of its sen
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +15,9 @@ from churnmart.functions.dates import months_crossed
 from churnmart.functions.numbers import ratio
 from churnmart.functions.scoring import early_or_late
 from churnmart.functions.text import has_feedback, words
+from churnmart.models.clustering import best_kmeans
 from churnmart.operators.cleaning import CleanLayer
-from churnmart.operators.joins import salted_lookup
+from churnmart.operators.joins import lookup
 from churnmart.runtime import checkpoint
 
 SENTENCE_END = r"[.!?;\n。！？]+"
@@ -26,7 +26,9 @@ VOCABULARY_SIZE = 2**14
 TERMS_PER_TOPIC = 4
 
 
-def feedback_topics(clean: CleanLayer, topics: int = 20, seed: int = 0) -> DataFrame:
+def feedback_topics(
+    clean: CleanLayer, topics: int = 30, starts: int = 3, seed: int = 0
+) -> DataFrame:
     """One row per churn stage (early or late) and topic that its events raise.
 
     `top_terms` and the stage's commonest sentence say what the topic is, and `stage_share` how
@@ -34,13 +36,14 @@ def feedback_topics(clean: CleanLayer, topics: int = 20, seed: int = 0) -> DataF
     those events carry: where its share is low, the codes hide the topic.
     """
     feedback = checkpoint(_staged_feedback(clean))
-    sentences = (
-        feedback.withColumn("sentence", F.explode(F.split("feedback_text", SENTENCE_END)))
-        .withColumns({"sentence": F.trim("sentence"), "words": _content_words("sentence")})
-        .where(F.size("words") > 0)
+    split = feedback.withColumn("sentence", F.explode(F.split("feedback_text", SENTENCE_END)))
+    sentences = checkpoint(
+        split.withColumn("sentence", F.trim("sentence"))
+        .where(F.col("sentence") != "")
+        .withColumn("words", _content_words("sentence"))
         .drop("feedback_text")
-    )
-    labelled, names = _assign_topics(sentences, topics, seed)
+    ).where(F.size("words") > 0)
+    labelled, names = _assign_topics(sentences, topics, range(seed, seed + starts))
     group = ["stage", "topic"]
     examples = (
         labelled.groupBy(*group, "sentence")
@@ -76,7 +79,7 @@ def feedback_topics(clean: CleanLayer, topics: int = 20, seed: int = 0) -> DataF
 def _staged_feedback(clean: CleanLayer) -> DataFrame:
     signups = clean.accounts.select("account_id", "signup_date").dropna()
     events = clean.churn_events.where(has_feedback("feedback_text"))
-    return salted_lookup(events, signups, ["account_id"], ["churn_event_id"], "inner").select(
+    return lookup(events, signups, ["account_id"], ["churn_event_id"], "inner").select(
         "churn_event_id",
         early_or_late(months_crossed("signup_date", "churn_date")).alias("stage"),
         "reason_code",
@@ -85,7 +88,8 @@ def _staged_feedback(clean: CleanLayer) -> DataFrame:
 
 
 def _content_words(text: str) -> Column:
-    return F.array_except(words(text), F.lit(StopWordsRemover.loadDefaultStopWords("english")))
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    return F.sort_array(F.array_distinct(F.filter(words(text), lambda w: ~w.isin(stop_words))))
 
 
 def _commonest(value: str) -> Column:
@@ -93,7 +97,7 @@ def _commonest(value: str) -> Column:
     return F.min(F.struct(-F.col("count"), value))[value]
 
 
-def _assign_topics(sentences: DataFrame, topics: int, seed: int) -> tuple[DataFrame, list[str]]:
+def _assign_topics(sentences: DataFrame, topics: int, seeds: range) -> tuple[DataFrame, list[str]]:
     """The sentences with a `topic` numbered from 1, and each topic's most telling words."""
     if sentences.isEmpty():
         return sentences.withColumn("topic", F.lit(1)), [""]
@@ -101,14 +105,16 @@ def _assign_topics(sentences: DataFrame, topics: int, seed: int) -> tuple[DataFr
         CountVectorizer(inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE),
         IDF(inputCol="counts", outputCol="weights"),
         Normalizer(inputCol="weights", outputCol="features"),
-        KMeans(k=topics, seed=seed, tol=1e-2),
     ]
-    sentences = checkpoint(sentences)
-    model = Pipeline(stages=stages).fit(sentences)
-    vocabulary = model.stages[0].vocabulary
+    distinct = checkpoint(sentences.groupBy("words").count())
+    weighting = Pipeline(stages=stages).fit(distinct)
+    model = best_kmeans(weighting.transform(distinct), topics, seeds, weightCol="count", tol=1e-2)
+    vocabulary = weighting.stages[0].vocabulary
     names = [
         ", ".join(vocabulary[i] for i in (-centre).argsort()[:TERMS_PER_TOPIC] if centre[i] > 0)
-        for centre in model.stages[-1].clusterCenters()
+        for centre in model.clusterCenters()
     ]
-    topic = (F.col("prediction") + 1).alias("topic")
-    return checkpoint(model.transform(sentences).select(*sentences.columns, topic)), names
+    labelled = model.transform(weighting.transform(sentences)).select(
+        *sentences.drop("words").columns, (F.col("prediction") + 1).alias("topic")
+    )
+    return checkpoint(labelled), names

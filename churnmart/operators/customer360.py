@@ -18,7 +18,7 @@ from churnmart.functions.dates import days_crossed, month_of, months_crossed
 from churnmart.functions.numbers import flag, or_zero, whole_mean
 from churnmart.operators.cleaning import CleanLayer
 from churnmart.operators.joins import join_two_children
-from churnmart.operators.usage import first_use_by_account
+from churnmart.operators.usage import FIRST_USE, first_uses, owned, reduced
 
 IDENTITY = ["account_id", "account_name", "country", "signup_date", "account_plan_tier"]
 REVENUE_TOTALS = ["total_subscriptions", "total_mrr_amount", "total_arr_amount"]
@@ -66,11 +66,10 @@ def revenue_totals(subscriptions: DataFrame) -> DataFrame:
 
 def early_features(clean: CleanLayer) -> DataFrame:
     """The features that each known account used by day 30, with the day it first did."""
-    return (
-        first_use_by_account(clean.usage, clean.subscriptions, "feature_name")
-        .join(clean.accounts.select("account_id", "signup_date"), "account_id")
-        .where(scoring.is_early_use(F.col("first_use_date"), F.col("signup_date")))
-    )
+    signups = clean.accounts.select("account_id", "signup_date")
+    uses = owned(first_uses(clean.usage, "feature_name"), FIRST_USE, clean.subscriptions, signups)
+    is_early = scoring.is_early_use(F.col("first_use_date"), F.col("signup_date"))
+    return reduced(uses.where(is_early), FIRST_USE)
 
 
 def support_metrics(tickets: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from churnmart.operators.customer360 import early_features, with_first_churn
 from churnmart.operators.dimensions import FEATURE
 from churnmart.operators.joins import salted_lookup, union_all
 from churnmart.operators.profiling import SKETCH_PRECISION
-from churnmart.operators.usage import named_usage, with_owner
+from churnmart.operators.usage import by_account, named_usage, owned, reduced
 
 # Days are kept as bits in blocks; no window may be longer than a block.
 BLOCK_DAYS = 32
@@ -37,19 +37,15 @@ def rolling_active_accounts(clean: CleanLayer, calendar: Calendar) -> DataFrame:
     lead_in = F.date_sub(start, max(ACTIVITY_WINDOWS) - 1)
     offset = days_crossed(start, "usage_date")
     block, days = F.col("block"), F.col("days")
-    per_subscription = (
-        clean.usage.where(F.col("usage_date").between(lead_in, day_column(calendar.end)))
-        .groupBy("subscription_id", F.floor(offset / BLOCK_DAYS).alias("block"))
-        .agg(F.bit_or(bit_at(F.pmod(offset, F.lit(BLOCK_DAYS)))).alias("days"))
+    uses = clean.usage.where(F.col("usage_date").between(lead_in, day_column(calendar.end))).select(
+        "subscription_id",
+        F.floor(offset / BLOCK_DAYS).alias("block"),
+        bit_at(F.pmod(offset, F.lit(BLOCK_DAYS))).alias("days"),
     )
+    any_day = {"days": F.bit_or}
+    blocks = by_account(uses, any_day, clean.subscriptions, clean.accounts.select("account_id"))
     both_halves = F.stack(F.lit(2), block, F.shiftleft(days, BLOCK_DAYS), block + 1, days)
-    per_account = (
-        with_owner(per_subscription, clean.subscriptions)
-        .select("account_id", both_halves.alias("block", "days"))
-        .groupBy("account_id", block)
-        .agg(F.bit_or(days).alias("days"))
-        .join(clean.accounts, "account_id", "left_semi")
-    )
+    per_account = reduced(blocks.select("account_id", both_halves.alias("block", "days")), any_day)
 
     def active_within(window: int) -> Column:
         first_bit = F.col("position") + (BLOCK_DAYS - window + 1)
@@ -75,13 +71,11 @@ def pre_churn_activity(clean: CleanLayer) -> DataFrame:
     Everything is put on one timeline with a row per account and day, and read off with sliding
     windows, so events are never paired with the records of their account.
     """
-    daily_usage = clean.usage.groupBy("subscription_id", "usage_date").agg(
-        F.sum("usage_count").alias("usage")
-    )
+    uses = clean.usage.select("subscription_id", "usage_date", F.col("usage_count").alias("usage"))
     events = clean.churn_events.select("churn_event_id", "account_id", "churn_date")
     day = F.col("day")
     entries = [
-        with_owner(daily_usage, clean.subscriptions).select(
+        owned(uses, {"usage": F.sum}, clean.subscriptions).select(
             "account_id", F.col("usage_date").alias("day"), "usage", "usage_date"
         ),
         clean.tickets.select(
@@ -152,16 +146,15 @@ def feature_churn_lift(clean: CleanLayer) -> DataFrame:
 
 def monthly_reach_sketches(clean: CleanLayer, calendar: Calendar) -> DataFrame:
     """A HyperLogLog sketch of the accounts that used each feature in each month."""
-    used = (
+    uses = (
         named_usage(clean.usage)
         .where(in_calendar("usage_date", calendar))
         .select("subscription_id", "feature_name", F.trunc("usage_date", "month").alias("month"))
-        .distinct()
     )
     # The sketch would ignore an empty id, so it is fed hashes.
     sketch = F.hll_sketch_agg(F.xxhash64("account_id"), SKETCH_PRECISION)
     return (
-        with_owner(used, clean.subscriptions)
+        owned(uses, {}, clean.subscriptions)
         .groupBy("feature_name", "month")
         .agg(sketch.alias("accounts_sketch"))
     )

@@ -25,9 +25,15 @@ from churnmart.functions.dates import (
 from churnmart.functions.numbers import flag, or_zero, whole_mean
 from churnmart.operators.cleaning import CleanLayer
 from churnmart.operators.dimensions import FEATURE
-from churnmart.operators.joins import salted_lookup, sized_lookup
-from churnmart.operators.terms import covered_months, term, terms_in_force
-from churnmart.operators.usage import USAGE_TOTALS, monthly_usage_by_account, named_usage
+from churnmart.operators.joins import counted_lookup, salted_lookup
+from churnmart.operators.terms import covered_months, plans_by_month, terms_in_force
+from churnmart.operators.usage import (
+    MONTHLY_MEASURES,
+    USAGE_TOTALS,
+    by_account,
+    monthly_uses,
+    named_usage,
+)
 
 SUNDAY, SATURDAY = 1, 7
 
@@ -106,7 +112,7 @@ def fact_churn_events(
         events, "churn_date", clean.subscriptions, calendar, "plan_tier", "mrr_amount", "seats"
     ).join(clean.accounts.select("account_id", "signup_date"), "account_id", "left")
     events = salted_lookup(events, circumstances, ["account_id", "churn_date"], ["churn_event_id"])
-    return sized_lookup(events, dim_reason, ["reason_code"], ["churn_event_id"]).select(
+    return counted_lookup(events, dim_reason, ["reason_code"], ["churn_event_id"]).select(
         "churn_event_id",
         "account_id",
         date_key("churn_date").alias("date_key"),
@@ -132,7 +138,7 @@ def fact_feature_usage(
         .groupBy("subscription_id", *FEATURE, "usage_date")
         .agg(*(F.sum(measure).alias(measure) for measure in USAGE_TOTALS))
     )
-    return sized_lookup(daily, dim_feature, FEATURE, ["subscription_id", "usage_date"]).select(
+    return counted_lookup(daily, dim_feature, FEATURE, ["subscription_id", "usage_date"]).select(
         "subscription_id",
         "feature_key",
         *FEATURE,
@@ -160,12 +166,7 @@ def fact_support_interactions(clean: CleanLayer, settings: Settings = DEFAULTS)
 def fact_account_monthly(clean: CleanLayer, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per account and month through the as-of month, months before signup included."""
     first, last = settings.calendar.first_month, settings.current_month
-    terms = (
-        clean.subscriptions.withColumn("month_index", F.explode(covered_months(first, last)))
-        .groupBy("account_id", "month_index")
-        .agg(F.max(term("seats", "plan_tier")).alias("term"))
-    )
-    plans = month_map(terms, F.struct("term.seats", "term.plan_tier"), "plans")
+    plans = plans_by_month(clean.subscriptions, first, last)
     churn_months = (
         clean.churn_events.where(in_calendar("churn_date", settings.calendar))
         .groupBy("account_id")
@@ -178,7 +179,7 @@ def fact_account_monthly(clean: CleanLayer, settings: Settings = DEFAULTS) -> Da
         .join(plans, "account_id", "left")
         .join(churn_months, "account_id", "left")
         .withColumn("month_index", F.explode(month_span(first, last)))
-        .withColumn("plan", this_month("plans"))
+        .withColumn("plan", F.get("plans", F.col("month_index") - first))
         .select(
             "account_id",
             *_month_columns(),
@@ -194,17 +195,15 @@ def fact_account_monthly(clean: CleanLayer, settings: Settings = DEFAULTS) -> Da
 
 def fact_feature_adoption(clean: CleanLayer, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per known account, month and feature name with usage."""
-    return (
-        monthly_usage_by_account(clean.usage, clean.subscriptions, settings.calendar)
-        .join(clean.accounts, "account_id", "left_semi")
-        .select(
-            "account_id",
-            *_month_columns(),
-            "feature_name",
-            *USAGE_TOTALS.values(),
-            "days_used",
-            flag(F.col("total_usage_count") > 0).alias("used_feature_flag"),
-        )
+    uses = monthly_uses(clean.usage, settings.calendar)
+    known = clean.accounts.select("account_id")
+    return by_account(uses, MONTHLY_MEASURES, clean.subscriptions, known).select(
+        "account_id",
+        *_month_columns(),
+        "feature_name",
+        *USAGE_TOTALS.values(),
+        F.bit_count("days").cast("bigint").alias("days_used"),
+        flag(F.col("total_usage_count") > 0).alias("used_feature_flag"),
     )
 
 
@@ -233,7 +232,7 @@ def fact_customer_health(clean: CleanLayer, settings: Settings = DEFAULTS) -> Da
     calendar = settings.calendar
     rows = F.sum("usage_rows")
     usage = (
-        monthly_usage_by_account(clean.usage, clean.subscriptions, calendar)
+        by_account(monthly_uses(clean.usage, calendar), MONTHLY_MEASURES, clean.subscriptions)
         .groupBy("account_id", "month_index")
         .agg(
             whole_mean(F.sum("total_usage_count"), rows).alias("avg_daily_usage"),

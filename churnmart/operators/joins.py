@@ -6,7 +6,7 @@ join. These joins are for the rest, where every row has to come through.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +20,7 @@ MAX_PIECES = 4_096
 MAX_HOT_KEYS = 10_000
 
 # Broadcast limits: rows of ids and labels of declared length, and bare 8-byte hashes.
-MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_HASHES = 4_000_000
 
 
@@ -80,18 +80,43 @@ def salted_lookup(
     return join_null_safe(spread, copies, [*on, "_piece"], how).drop("_piece")
 
 
-def sized_lookup(
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of their size is within `spark.sql.autoBroadcastJoinThreshold`."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(estimate) <= _broadcast_threshold(rows)
+
+
+def few_enough_to_broadcast(rows: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> bool:
+    """Count the rows against a limit. Never true in a session that has turned broadcasts off."""
+    return _broadcast_threshold(rows) >= 0 and rows.count() <= limit
+
+
+def lookup(
     rows: DataFrame,
     table: DataFrame,
     on: Sequence[str],
     spread_by: Sequence[Column | str],
     how: str = "left",
 ) -> DataFrame:
-    """As `salted_lookup`, for a stored or checkpointed table that is usually small.
+    """A broadcast join if the files of `table` are small, and a `salted_lookup` otherwise."""
+    if fits_broadcast(table):
+        return join_null_safe(rows, F.broadcast(table), on, how)
+    return salted_lookup(rows, table, on, spread_by, how)
 
-    The table is counted, and broadcast if it is indeed small.
-    """
-    if table.count() <= MAX_BROADCAST_ROWS:
+
+def counted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[Column | str],
+    how: str = "left",
+) -> DataFrame:
+    """As `lookup`, for a checkpointed table, whose size Spark can only overestimate."""
+    if few_enough_to_broadcast(table):
         return join_null_safe(rows, F.broadcast(table), on, how)
     return salted_lookup(rows, table, on, spread_by, how)
 
@@ -128,13 +153,13 @@ def join_two_children(
     )
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Skip, at the scan, rows that match no row of `wanted`, if `wanted` is small enough.
+def prefilter(wanted: DataFrame, on: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A step that skips, at the scan, rows that match nothing in `wanted`, if that is small enough.
 
-    This only saves work: all matching rows are kept, but others may be too, so the exact join
-    still has to follow.
+    It only saves work: all matching rows are kept, but others may be too, so the exact join still
+    has to follow.
     """
-    if wanted.count() > MAX_BROADCAST_HASHES:
-        return rows
+    if not few_enough_to_broadcast(wanted, MAX_BROADCAST_HASHES):
+        return lambda rows: rows
     hashes = F.broadcast(wanted.select(F.xxhash64(*on).alias("_wanted")))
-    return rows.join(hashes, F.xxhash64(*on) == F.col("_wanted"), "left_semi")
+    return lambda rows: rows.join(hashes, F.xxhash64(*on) == F.col("_wanted"), "left_semi")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from churnmart.functions.dates import wall_clock
 from churnmart.functions.text import PARSERS
-from churnmart.operators.joins import sized_lookup
+from churnmart.operators.joins import counted_lookup
 from churnmart.runtime import checkpoint
 from churnmart.sources.entities import LOAD_TIME, Entity, Field
 
@@ -109,7 +109,7 @@ def _settle_repeated_ids(typed: DataFrame, entity: Entity) -> tuple[DataFrame, D
 def _mark_disputed(judged: DataFrame, disputed: DataFrame, entity: Entity) -> DataFrame:
     # Exact copies differ only in where they were read, so that is part of what spreads them.
     spread_by = [F.spark_partition_id(), *entity.columns]
-    marked = sized_lookup(judged.withColumn("_id", F.trim(entity.id)), disputed, ["_id"], spread_by)
+    marked = counted_lookup(judged.withColumn("_id", F.trim(entity.id)), disputed, ["_id"], spread_by)
     reason = F.col(REJECT_REASON)
     is_disputed = (reason == "") & ~F.col("agreed")
     return marked.select(

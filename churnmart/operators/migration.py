@@ -26,14 +26,15 @@ from churnmart.functions.numbers import flag, or_zero
 from churnmart.operators import customer360, facts
 from churnmart.operators.cleaning import CleanLayer
 from churnmart.operators.dimensions import FEATURE
-from churnmart.operators.joins import salted_lookup, sized_lookup, union_all
+from churnmart.operators.joins import counted_lookup, lookup, union_all
 from churnmart.operators.ranking import with_surrogate_key
 from churnmart.operators.terms import covered_months
 from churnmart.operators.usage import (
+    MONTHLY_MEASURES,
     USAGE_TOTALS,
-    monthly_usage_by_subscription,
+    monthly_uses,
     named_usage,
-    with_owner,
+    reduced,
 )
 
 
@@ -54,7 +55,7 @@ def legacy_feature_usage(
     """Usage rows unsummed, each under all keys of its name: beta, not beta and unknown."""
     keys = dim_feature.groupBy("feature_name").agg(F.collect_list("feature_key").alias("keys"))
     usage = named_usage(clean.usage).where(in_calendar("usage_date", settings.calendar))
-    return sized_lookup(usage, keys, ["feature_name"], [F.spark_partition_id(), "usage_id"]).select(
+    return counted_lookup(usage, keys, ["feature_name"], [F.spark_partition_id(), "usage_id"]).select(
         "subscription_id",
         F.explode("keys").alias("feature_key"),
         date_key("usage_date").alias("date_key"),
@@ -89,14 +90,14 @@ def legacy_feature_adoption(clean: CleanLayer, settings: Settings = DEFAULTS) ->
         .groupBy("subscription_id", "usage_date", "feature_name")
         .agg(*(F.sum(measure).alias(total) for measure, total in USAGE_TOTALS.items()))
     )
-    of_known_accounts = salted_lookup(
+    of_known_accounts = lookup(
         clean.subscriptions.select("subscription_id", "account_id"),
         clean.accounts.select("account_id"),
         ["account_id"],
         spread_by=["subscription_id"],
         how="left_semi",
     )
-    return with_owner(daily, of_known_accounts).select(
+    return daily.join(of_known_accounts, "subscription_id").select(
         "subscription_id",
         "account_id",
         *_day_columns("usage_date"),
@@ -244,7 +245,8 @@ def _account_monthly_rows(clean: CleanLayer, settings: Settings) -> DataFrame:
 
 def _feature_adoption_rows(clean: CleanLayer, calendar: Calendar) -> DataFrame:
     return (
-        with_owner(monthly_usage_by_subscription(clean.usage, calendar), clean.subscriptions)
+        reduced(monthly_uses(clean.usage, calendar), MONTHLY_MEASURES)
+        .join(clean.subscriptions, "subscription_id")
         .groupBy("account_id", "month_index", "feature_name")
         .agg(F.sum(F.bit_count("days")).alias("days"))
         .groupBy("account_id")

@@ -15,7 +15,7 @@ from churnmart.functions.numbers import or_zero, ratio
 from churnmart.operators.cleaning import CleanLayer
 from churnmart.operators.customer360 import RISK, with_first_churn, with_risk, with_support
 from churnmart.operators.ranking import top_per_group
-from churnmart.operators.usage import first_use_by_account, first_use_by_subscription, with_owner
+from churnmart.operators.usage import FIRST_USE, by_account, first_uses, reduced
 
 BACKTEST_HORIZON_DAYS = 90
 
@@ -26,7 +26,7 @@ def account_risk(clean: CleanLayer, settings: Settings = DEFAULTS) -> DataFrame:
     The score asks only whether there was any early use, so this reduces usage to one date per
     subscription, which is much less than the Customer 360 view needs.
     """
-    first_use = first_use_by_account(clean.usage, clean.subscriptions)
+    first_use = by_account(first_uses(clean.usage), FIRST_USE, clean.subscriptions)
     accounts = with_support(clean.accounts.join(first_use, "account_id", "left"), clean)
     used_early = scoring.is_early_use(F.col("first_use_date"), F.col("signup_date"))
     return with_risk(accounts, used_early, settings.risk)
@@ -111,7 +111,8 @@ def risk_backtest(
 def _early_use_known_from(clean: CleanLayer) -> DataFrame:
     """The first day by which an account had early use on a subscription that had started."""
     return (
-        with_owner(first_use_by_subscription(clean.usage), clean.subscriptions, "start_date")
+        reduced(first_uses(clean.usage), FIRST_USE)
+        .join(clean.subscriptions, "subscription_id")
         .groupBy("account_id", "first_use_date")
         .agg(F.min("start_date").alias("start_date"))
         .join(clean.accounts.select("account_id", "signup_date"), "account_id")

@@ -10,11 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnmart.config import Calendar
-from churnmart.functions.dates import month_of, month_span
+from churnmart.functions.dates import day_column, month_of, month_span
 from churnmart.functions.numbers import flag, or_zero
 from churnmart.operators.joins import salted_lookup, union_all
 from churnmart.runtime import checkpoint
 
+# Longer blocks cut a subscription into fewer pieces, but allow more distinct pieces per block.
+BLOCK_DAYS = 128
+
 
 def covered_months(first_month: int, last_month: int | Column) -> Column:
     """The months within the bounds that a subscription touches. A null end is unbounded."""
@@ -42,41 +45,68 @@ def term(*columns: str) -> Column:
     return F.struct("start_date", "subscription_id", *columns)
 
 
+def plans_by_month(subscriptions: DataFrame, first_month: int, last_month: int) -> DataFrame:
+    """Per account, the array `plans`: seats and tier of each month's greatest covering `term`.
+
+    Of the subscriptions that cover the same months only the greatest is kept, so what is gathered
+    per account is bounded by the pairs of months: 666 for three years.
+    """
+    first = F.greatest(month_of("start_date"), F.lit(first_month))
+    last = F.least(month_of("end_date"), F.lit(last_month))
+    span = F.struct("term", "first", "last")
+
+    def plan_in(month: Column) -> Column:
+        covering = F.filter("spans", lambda span: month.between(span["first"], span["last"]))
+        return F.get(covering, 0)["term"]["plan"]
+
+    return (
+        subscriptions.where(first <= last)
+        .withColumn("plan", F.struct("seats", "plan_tier"))
+        .groupBy("account_id", first.alias("first"), last.alias("last"))
+        .agg(F.max(term("plan")).alias("term"))
+        .groupBy("account_id")
+        .agg(F.sort_array(F.collect_list(span), asc=False).alias("spans"))
+        .withColumn("plans", F.transform(month_span(first_month, last_month), plan_in))
+        .drop("spans")
+    )
+
+
 def terms_in_force(
     records: DataFrame, day: str, subscriptions: DataFrame, calendar: Calendar, *columns: str
 ) -> DataFrame:
     """For each account and calendar `day` among the records, the greatest covering `term`.
 
     A range join on the account would compare each of its records with each of its subscriptions.
-    Instead subscriptions are cut at month boundaries, and of the pieces that cover the same days
-    only the greatest is kept: at most 496 for a month, which meet at most 31 days.
+    Instead subscriptions are cut into blocks of days, and of the pieces that cover the same days
+    only the greatest is kept. The work per block is then bounded, however large the account.
     """
-    month = F.col("month_index")
-    first_day = F.when(month == month_of("start_date"), F.dayofmonth("start_date")).otherwise(1)
-    last_day = F.when(month == month_of("end_date"), F.dayofmonth("end_date")).otherwise(31)
-    months = covered_months(calendar.first_month, calendar.last_month)
+    start = F.unix_date(F.greatest("start_date", day_column(calendar.start)))
+    end = F.unix_date(F.least("end_date", day_column(calendar.end)))
+    blocks = F.sequence(F.floor(start / BLOCK_DAYS), F.floor(end / BLOCK_DAYS))
+    block_start = F.col("piece_block") * BLOCK_DAYS
     pieces = (
-        subscriptions.withColumn("month_index", F.explode(months))
+        subscriptions.where(start <= end)
+        .withColumn("piece_block", F.explode(blocks))
         .groupBy(
             F.col("account_id").alias("owner"),
-            month.alias("piece_month"),
-            first_day.alias("first_day"),
-            last_day.alias("last_day"),
+            "piece_block",
+            F.greatest(start, block_start).alias("first_day"),
+            F.least(end, block_start + (BLOCK_DAYS - 1)).alias("last_day"),
         )
         .agg(F.max(term(*columns)).alias("term"))
     )
     covers = [
         F.col("account_id") == F.col("owner"),
-        month == F.col("piece_month"),
-        F.dayofmonth(day).between(F.col("first_day"), F.col("last_day")),
+        F.col("block") == F.col("piece_block"),
+        F.unix_date(day).between(F.col("first_day"), F.col("last_day")),
     ]
     return (
-        records.select("account_id", month_of(day).alias("month_index"), day)
+        records.select("account_id", F.floor(F.unix_date(day) / BLOCK_DAYS).alias("block"), day)
         .distinct()
-        .join(pieces, covers, "left")
-        .groupBy("account_id", "month_index", day)
+        .join(pieces.hint("merge"), covers, "left")
+        .groupBy("account_id", "block", day)
         .agg(F.max("term").alias("term"))
-        .drop("month_index")
+        .drop("block")
     )
 
 

@@ -1,17 +1,18 @@
-"""Usage by account.
-
-Usage is the largest table and names only a subscription, and one subscription can hold a large
-share of it. So it is always reduced per subscription first and only then joined to the owner:
-no join sees more rows for one key than there are features and dates.
-"""
+"""Usage by account. Usage is the largest table, and its rows name only a subscription."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnmart.config import Calendar
 from churnmart.functions.dates import bit_at, in_calendar, month_of
+from churnmart.operators.joins import fits_broadcast, lookup
+
+# Measure columns, each with an aggregate that can be applied to its own results again.
+Measures = Mapping[str, Callable[[str], Column]]
 
 # The measures of a usage row, and the names of their totals.
 USAGE_TOTALS = {
@@ -19,55 +20,75 @@ USAGE_TOTALS = {
     "usage_duration_secs": "total_duration_secs",
     "error_count": "total_error_count",
 }
+MONTHLY_MEASURES: Measures = {
+    "usage_rows": F.sum,
+    "days": F.bit_or,
+    **dict.fromkeys(USAGE_TOTALS.values(), F.sum),
+}
+FIRST_USE: Measures = {"first_use_date": F.min}
 
 
 def named_usage(usage: DataFrame) -> DataFrame:
     return usage.where(F.col("feature_name").isNotNull())
 
 
-def with_owner(per_subscription: DataFrame, subscriptions: DataFrame, *columns: str) -> DataFrame:
-    """Add `account_id` and other subscription columns; usage of no clean subscription drops out."""
-    owners = subscriptions.select("subscription_id", "account_id", *columns)
-    return per_subscription.join(owners, "subscription_id")
+def first_uses(usage: DataFrame, *by: str) -> DataFrame:
+    """Named usage, ready to be reduced by `FIRST_USE`."""
+    day = F.col("usage_date").alias("first_use_date")
+    return named_usage(usage).select("subscription_id", *by, day)
 
 
-def first_use_by_subscription(usage: DataFrame, *by: str) -> DataFrame:
-    """The `first_use_date` of any named feature, per subscription and further columns."""
-    first_use = F.min("usage_date").alias("first_use_date")
-    return named_usage(usage).groupBy("subscription_id", *by).agg(first_use)
+def monthly_uses(usage: DataFrame, calendar: Calendar) -> DataFrame:
+    """Usage by month and feature, ready to be reduced by `MONTHLY_MEASURES`.
 
-
-def first_use_by_account(usage: DataFrame, subscriptions: DataFrame, *by: str) -> DataFrame:
-    """The `first_use_date` of any named feature, per account and further columns."""
-    return (
-        with_owner(first_use_by_subscription(usage, *by), subscriptions)
-        .groupBy("account_id", *by)
-        .agg(F.min("first_use_date").alias("first_use_date"))
+    `days` has one bit for each day of use, so days are counted exactly without a distinct count.
+    """
+    return usage.where(in_calendar("usage_date", calendar)).select(
+        "subscription_id",
+        month_of("usage_date").alias("month_index"),
+        "feature_name",
+        F.lit(1).alias("usage_rows"),
+        bit_at(F.dayofmonth("usage_date")).alias("days"),
+        *(F.col(measure).alias(total) for measure, total in USAGE_TOTALS.items()),
     )
 
 
-def monthly_usage_by_subscription(usage: DataFrame, calendar: Calendar) -> DataFrame:
-    """Totals per subscription, month and feature. `days` has one bit for each day of use."""
-    return (
-        usage.where(in_calendar("usage_date", calendar))
-        .groupBy("subscription_id", month_of("usage_date").alias("month_index"), "feature_name")
-        .agg(
-            F.count("*").alias("usage_rows"),
-            F.bit_or(bit_at(F.dayofmonth("usage_date"))).alias("days"),
-            *(F.sum(measure).alias(total) for measure, total in USAGE_TOTALS.items()),
-        )
-    )
+def reduced(rows: DataFrame, measures: Measures) -> DataFrame:
+    """Aggregate the measures over all other columns."""
+    if not measures:
+        return rows.distinct()
+    keys = [name for name in rows.columns if name not in measures]
+    return rows.groupBy(*keys).agg(*(merge(name).alias(name) for name, merge in measures.items()))
 
 
-def monthly_usage_by_account(
-    usage: DataFrame, subscriptions: DataFrame, calendar: Calendar
+def owned(
+    uses: DataFrame,
+    measures: Measures,
+    subscriptions: DataFrame,
+    accounts: DataFrame | None = None,
 ) -> DataFrame:
-    """Totals and the exact number of days of use per account, month and feature."""
-    return (
-        with_owner(monthly_usage_by_subscription(usage, calendar), subscriptions)
-        .groupBy("account_id", "month_index", "feature_name")
-        .agg(
-            F.bit_count(F.bit_or("days")).cast("bigint").alias("days_used"),
-            *(F.sum(total).alias(total) for total in ("usage_rows", *USAGE_TOTALS.values())),
-        )
-    )
+    """`uses`, perhaps partly reduced, with the owning `account_id` in place of `subscription_id`.
+
+    Usage of no clean subscription drops out. With `accounts`, so does that of other accounts, and
+    their columns come along.
+
+    One subscription can hold a large share of all usage. Unless the owners can be broadcast,
+    usage is therefore reduced per subscription first, and the join meets only those totals.
+    """
+    owners = subscriptions.select("subscription_id", "account_id")
+    few_owners = fits_broadcast(owners)
+    if accounts is not None:
+        owners = lookup(owners, accounts, ["account_id"], ["subscription_id"], "inner")
+    if few_owners:
+        return uses.join(F.broadcast(owners), "subscription_id").drop("subscription_id")
+    return reduced(uses, measures).join(owners, "subscription_id").drop("subscription_id")
+
+
+def by_account(
+    uses: DataFrame,
+    measures: Measures,
+    subscriptions: DataFrame,
+    accounts: DataFrame | None = None,
+) -> DataFrame:
+    """The `owned` uses, fully reduced."""
+    return reduced(owned(uses, measures, subscriptions, accounts), measures)

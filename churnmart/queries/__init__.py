@@ -1,8 +1,9 @@
 """Every job and report as one call: `function(spark, data_dir)` returns a DataFrame.
 
-`data_dir` holds the tables `raw_<entity>.parquet` and `stg_<entity>.parquet`. Functions that depend
-on dates or rules also take `settings`. Those that store tables take an `output` folder, and use a
-new folder under `spark.checkpoint.dir` without one. Input tables are never changed.
+`data_dir` holds the tables `raw_<entity>.parquet` and `stg_<entity>.parquet`; reports and models
+also accept the folder of a warehouse. Functions that depend on dates or rules take `settings`.
+Those that store tables take an `output` folder, and use a new folder under `spark.checkpoint.dir`
+without one. Input tables are never changed.
 
 The folder `sql` states in plain SQL what most of these return; see `specification`.
 """

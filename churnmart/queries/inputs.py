@@ -5,13 +5,20 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from churnmart.operators.cleaning import CleanLayer
+from churnmart.plans.refresh import stored_clean
+from churnmart.sources.entities import ACCOUNTS
 from churnmart.sources.readers import raw_parquet
 from churnmart.sources.store import TableStore
 
 
 def open_clean(spark: SparkSession, data_dir: str) -> CleanLayer:
+    """The stored clean layer if `data_dir` is a warehouse, else its raw tables, cleaned."""
+    warehouse = TableStore(spark, data_dir)
+    if warehouse.exists(ACCOUNTS.clean_table):
+        return stored_clean(warehouse)
     return CleanLayer.from_raw(raw_parquet(spark, data_dir))
 
 
 def open_store(spark: SparkSession, output: str | None) -> TableStore:
+    """The store in `output`, or a new one in the cluster's checkpoint folder."""
     return TableStore(spark, output) if output else TableStore.scratch(spark)

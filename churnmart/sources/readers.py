@@ -59,6 +59,8 @@ def staged_csv(spark: SparkSession, folder: str, line_separator: str = "\n") ->
         "encoding": "UTF-8",
         "multiLine": True,
         "escape": '"',
+        # By default this is the NUL character, which would then vanish from values.
+        "charToEscapeQuoteEscaping": '"',
         # Left to detect the separator, the parser would rewrite line breaks inside values.
         "lineSep": line_separator,
         # Under the default marker, the empty string, `""` would be read as null too.

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from churnmart.operators.joins import join_null_safe
+from churnmart.operators.joins import few_enough_to_broadcast, join_null_safe
 from churnmart.runtime import checkpoint, concurrently, scratch_folder
 from churnmart.sources.files import Files
 
@@ -144,9 +144,12 @@ class TableStore:
         rows = checkpoint(self._conform(table, rows, current))
         if rows.isEmpty():
             return
+        keys = rows.select(*key)
+        if few_enough_to_broadcast(keys):
+            keys = F.broadcast(keys)
         touched, untouched = self._split_folders(current, rows)
         stored = self._scan(table, replace(current, folders=touched))
-        kept = join_null_safe(stored, rows.select(*key), key, "left_anti")
+        kept = join_null_safe(stored, keys, key, "left_anti")
         merged = self._write(table, kept.unionByName(rows), current.partition_by)
         self._publish(table, replace(merged, folders=untouched + merged.folders), batch)
 

@@ -55,8 +55,9 @@ def track_daily_usage(
         month = year_month(date_key("usage_date"))
         unseen = checkpoint(rows.distinct().withColumn("usage_month", month))
         if store.exists(SEEN_USAGE):
-            seen = prefilter(store.read(SEEN_USAGE, partitions_of=unseen), unseen, columns)
-            unseen = checkpoint(join_null_safe(unseen, seen.select(*columns), columns, "left_anti"))
+            seen = store.read(SEEN_USAGE, partitions_of=unseen).select(*columns)
+            seen = seen.transform(prefilter(unseen, columns))
+            unseen = checkpoint(join_null_safe(unseen, seen, columns, "left_anti"))
         additions = clean_feature_usage(unseen).select(
             *key,
             F.lit(1).alias("usage_rows"),
@@ -75,17 +76,19 @@ def track_daily_usage(
 
 def activation_status(first_uses: DataFrame, *keep: str) -> DataFrame:
     """Per account, its early features and the day on which they made it an active user."""
-    day, activation = F.col("first_use_date"), F.col("activation_date")
-    position = F.row_number().over(Window.partitionBy("account_id").orderBy(day))
+    day = F.col("first_use_date")
+    so_far = F.sum("features").over(Window.partitionBy("account_id").orderBy(day))
     return (
-        first_uses.withColumn("activation_date", F.when(position == ACTIVE_USER_FEATURES, day))
+        first_uses.groupBy("account_id", *keep, day)
+        .agg(F.count("*").alias("features"))
+        .withColumn("active_on", F.when(so_far >= ACTIVE_USER_FEATURES, day))
         .groupBy("account_id", *keep)
         .agg(
-            F.count("*").alias("feature_usage_first_30d"),
+            F.sum("features").alias("feature_usage_first_30d"),
             F.min(day).alias("first_use_date"),
-            F.min(activation).alias("activation_date"),
+            F.min("active_on").alias("activation_date"),
         )
-        .withColumn("active_user", flag(activation.isNotNull()))
+        .withColumn("active_user", flag(F.col("activation_date").isNotNull()))
     )
 
 
