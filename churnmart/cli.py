@@ -46,7 +46,7 @@ def _merge(spark: SparkSession, args: argparse.Namespace, settings: Settings) ->
     store = TableStore(spark, args.warehouse)
     counts = incremental.merge_delivery(_delivery(store, args), store, settings)
     if not args.raw_only:
-        refresh.rebuild_models(store, settings)
+        refresh.rebuild_from_raw(store, settings)
     return counts
 
 

@@ -11,7 +11,7 @@ from churnmart.functions.numbers import or_zero, ratio
 from churnmart.operators.cleaning import CleanLayer
 from churnmart.operators.customer360 import early_features, with_first_churn
 from churnmart.operators.dimensions import FEATURE
-from churnmart.operators.joins import salted_lookup, union_all
+from churnmart.operators.joins import lookup, union_all
 from churnmart.operators.profiling import SKETCH_PRECISION
 from churnmart.operators.usage import by_account, named_usage, owned, reduced
 
@@ -112,7 +112,7 @@ def pre_churn_activity(clean: CleanLayer) -> DataFrame:
         total("tickets", WARNING_WINDOW_DAYS).alias("tickets_prior_30d"),
         days_crossed(last_use, "churn_date").alias("days_since_last_use"),
     ).where(F.col("churn_date").isNotNull())
-    return salted_lookup(events, warnings, ["account_id", "churn_date"], ["churn_event_id"])
+    return lookup(events, warnings, ["account_id", "churn_date"], ["churn_event_id"])
 
 
 def feature_churn_lift(clean: CleanLayer) -> DataFrame:

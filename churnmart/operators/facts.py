@@ -25,8 +25,8 @@ from churnmart.functions.dates import (
 from churnmart.functions.numbers import flag, or_zero, whole_mean
 from churnmart.operators.cleaning import CleanLayer
 from churnmart.operators.dimensions import FEATURE
-from churnmart.operators.joins import counted_lookup, salted_lookup
-from churnmart.operators.terms import covered_months, plans_by_month, terms_in_force
+from churnmart.operators.joins import counted_lookup, lookup
+from churnmart.operators.terms import covered_months, terms_in_force, with_monthly_plans
 from churnmart.operators.usage import (
     MONTHLY_MEASURES,
     USAGE_TOTALS,
@@ -111,7 +111,7 @@ def fact_churn_events(
     circumstances = terms_in_force(
         events, "churn_date", clean.subscriptions, calendar, "plan_tier", "mrr_amount", "seats"
     ).join(clean.accounts.select("account_id", "signup_date"), "account_id", "left")
-    events = salted_lookup(events, circumstances, ["account_id", "churn_date"], ["churn_event_id"])
+    events = lookup(events, circumstances, ["account_id", "churn_date"], ["churn_event_id"])
     return counted_lookup(events, dim_reason, ["reason_code"], ["churn_event_id"]).select(
         "churn_event_id",
         "account_id",
@@ -166,7 +166,6 @@ def fact_support_interactions(clean: CleanLayer, settings: Settings = DEFAULTS)
 def fact_account_monthly(clean: CleanLayer, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per account and month through the as-of month, months before signup included."""
     first, last = settings.calendar.first_month, settings.current_month
-    plans = plans_by_month(clean.subscriptions, first, last)
     churn_months = (
         clean.churn_events.where(in_calendar("churn_date", settings.calendar))
         .groupBy("account_id")
@@ -176,8 +175,8 @@ def fact_account_monthly(clean: CleanLayer, settings: Settings = DEFAULTS) -> Da
     has_churned = F.array_contains("churn_months", F.col("month_index"))
     return (
         clean.accounts.select("account_id", month_of("signup_date").alias("signup_month"))
-        .join(plans, "account_id", "left")
         .join(churn_months, "account_id", "left")
+        .transform(with_monthly_plans, clean.subscriptions, first, last)
         .withColumn("month_index", F.explode(month_span(first, last)))
         .withColumn("plan", F.get("plans", F.col("month_index") - first))
         .select(
@@ -193,11 +192,15 @@ def fact_account_monthly(clean: CleanLayer, settings: Settings = DEFAULTS) -> Da
     )
 
 
-def fact_feature_adoption(clean: CleanLayer, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row per known account, month and feature name with usage."""
-    uses = monthly_uses(clean.usage, settings.calendar)
-    known = clean.accounts.select("account_id")
-    return by_account(uses, MONTHLY_MEASURES, clean.subscriptions, known).select(
+def monthly_usage(clean: CleanLayer, calendar: Calendar) -> DataFrame:
+    """Usage per known account, month and feature name: the input of adoption and of health."""
+    uses, known = monthly_uses(clean.usage, calendar), clean.accounts.select("account_id")
+    return by_account(uses, MONTHLY_MEASURES, clean.subscriptions, known)
+
+
+def fact_feature_adoption(usage: DataFrame) -> DataFrame:
+    """One row per known account, month and feature name with usage, from `monthly_usage`."""
+    return usage.select(
         "account_id",
         *_month_columns(),
         "feature_name",
@@ -227,20 +230,18 @@ def monthly_support(tickets: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
-def fact_customer_health(clean: CleanLayer, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row per account and month of the whole calendar, with support, usage and health."""
+def fact_customer_health(
+    clean: CleanLayer, usage: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """One row per account and month of the whole calendar: support, `monthly_usage` and health."""
     calendar = settings.calendar
     rows = F.sum("usage_rows")
-    usage = (
-        by_account(monthly_uses(clean.usage, calendar), MONTHLY_MEASURES, clean.subscriptions)
-        .groupBy("account_id", "month_index")
-        .agg(
-            whole_mean(F.sum("total_usage_count"), rows).alias("avg_daily_usage"),
-            whole_mean(F.sum("total_error_count"), rows).alias("avg_daily_errors"),
-            F.count("feature_name").alias("unique_features_used"),
-        )
+    intensity = usage.groupBy("account_id", "month_index").agg(
+        whole_mean(F.sum("total_usage_count"), rows).alias("avg_daily_usage"),
+        whole_mean(F.sum("total_error_count"), rows).alias("avg_daily_errors"),
+        F.count("feature_name").alias("unique_features_used"),
     )
-    usage_months = month_map(usage, F.struct(*USAGE_MEASURES), "usage_months")
+    usage_months = month_map(intensity, F.struct(*USAGE_MEASURES), "usage_months")
     support_months = month_map(
         monthly_support(clean.tickets, calendar),
         F.struct(*SUPPORT_MEASURES, "health_score"),

@@ -90,9 +90,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(estimate) <= _broadcast_threshold(rows)
 
 
-def few_enough_to_broadcast(rows: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> bool:
-    """Count the rows against a limit. Never true in a session that has turned broadcasts off."""
-    return _broadcast_threshold(rows) >= 0 and rows.count() <= limit
+def few_enough_to_broadcast(
+    rows: DataFrame, limit: int = MAX_BROADCAST_ROWS, count: int | None = None
+) -> bool:
+    """Whether the rows, counted unless `count` is given, are within a limit.
+
+    Never true in a session that has turned broadcasts off.
+    """
+    return _broadcast_threshold(rows) >= 0 and (rows.count() if count is None else count) <= limit
 
 
 def lookup(
@@ -102,9 +107,9 @@ def lookup(
     spread_by: Sequence[Column | str],
     how: str = "left",
 ) -> DataFrame:
-    """A broadcast join if the files of `table` are small, and a `salted_lookup` otherwise."""
-    if fits_broadcast(table):
-        return join_null_safe(rows, F.broadcast(table), on, how)
+    """A `salted_lookup`, unless either side is known to be so small that no key can matter."""
+    if fits_broadcast(rows) or fits_broadcast(table):
+        return join_null_safe(rows, table, on, how)
     return salted_lookup(rows, table, on, spread_by, how)
 
 

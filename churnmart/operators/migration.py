@@ -112,7 +112,8 @@ def legacy_customer_health(clean: CleanLayer, settings: Settings = DEFAULTS) ->
     """A month's health on each of its days, with usage only where a subscription id is the
     account's own id."""
     self_owned = clean.accounts.select("account_id", F.col("account_id").alias("subscription_id"))
-    monthly = facts.fact_customer_health(clean.replacing(subscriptions=self_owned), settings)
+    usage = facts.monthly_usage(clean.replacing(subscriptions=self_owned), settings.calendar)
+    monthly = facts.fact_customer_health(clean, usage, settings)
     last_key = date_key(F.last_day(F.make_date("year", "month", F.lit(1))))
     return monthly.withColumn("date_key", F.explode(F.sequence("date_key", last_key)))
 

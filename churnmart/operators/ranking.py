@@ -41,23 +41,34 @@ def running_totals(
             {"_range": F.struct(F.spark_partition_id().alias("_number"), *group), **amounts}
         )
     )
+    in_range = Window.partitionBy("_range")
+    so_far = in_range.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    running = {name: F.sum(name).over(so_far) for name in amounts}
+    totals = {name: F.sum(name).over(in_range) for name in amounts}
+    if ranges.rdd.getNumPartitions() > 1:
+        ranges = ranges.join(_range_offsets(ranges, group, list(amounts)), "_range")
+        running = {name: F.col(f"_before_{name}") + part for name, part in running.items()}
+        totals = {name: F.col(f"_all_{name}") for name in amounts}
+    return ranges.select(
+        *rows.columns,
+        *(value.alias(name) for name, value in running.items()),
+        *(value.alias(f"{name}_total") for name, value in totals.items()),
+    )
+
+
+def _range_offsets(ranges: DataFrame, group: Sequence[str], amounts: list[str]) -> DataFrame:
+    """For each range of a group, the sums over the group's earlier ranges and over all of them."""
     whole_group = Window.partitionBy(*(f"_range.{name}" for name in group))
     earlier = whole_group.orderBy("_range._number").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
+    return (
         ranges.groupBy("_range")
         .agg(*(F.sum(name).alias(name) for name in amounts))
         .select(
             "_range",
             *(or_zero(F.sum(name).over(earlier)).alias(f"_before_{name}") for name in amounts),
-            *(F.sum(name).over(whole_group).alias(f"{name}_total") for name in amounts),
+            *(F.sum(name).over(whole_group).alias(f"_all_{name}") for name in amounts),
         )
     )
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return ranges.join(offsets, "_range").select(
-        *rows.columns,
-        *((F.col(f"_before_{name}") + F.sum(name).over(so_far)).alias(name) for name in amounts),
-        *(f"{name}_total" for name in amounts),
-    )
 
 
 def with_surrogate_key(members: DataFrame, key: str) -> DataFrame:

@@ -155,6 +155,45 @@ def subscriber_trend(
     )
 
 
+def health_trend(health: DataFrame, subscription_revenue: DataFrame) -> DataFrame:
+    """Subscribed accounts and their MRR per month and health score, from the two facts.
+
+    Accounts without a subscription in the month are left out, as they would all look healthy.
+    """
+    cell = ["account_id", "date_key"]
+    revenue = subscription_revenue.groupBy(*cell).agg(F.sum("mrr_amount").alias("mrr"))
+    return (
+        health.join(revenue, cell)
+        .groupBy("date_key", "health_score")
+        .agg(F.count("*").alias("accounts"), money_total("mrr").alias("mrr"))
+        .withColumn("mrr_share", ratio("mrr", F.sum("mrr").over(Window.partitionBy("date_key"))))
+    )
+
+
+def weekly_support_load(interactions: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Tickets per calendar week, from the support fact and the date dimension.
+
+    Weeks start on Sunday and break at New Year, so some have fewer than seven `days`.
+    """
+    counts = {
+        "tickets": F.count("*"),
+        "high_priority_tickets": F.count_if(scoring.is_high_priority(F.col("priority"))),
+        "weekend_tickets": F.sum("is_weekend"),
+        "escalations": F.count_if("escalation_flag"),
+        "resolved_within_24h": F.sum("resolved_within_24h"),
+    }
+    daily = interactions.groupBy("date_key").agg(*(n.alias(name) for name, n in counts.items()))
+    return (
+        dim_date.join(daily, "date_key", "left")
+        .groupBy("year", "week")
+        .agg(
+            F.min("date").alias("first_day"),
+            F.count("*").alias("days"),
+            *(or_zero(F.sum(name)).alias(name) for name in counts),
+        )
+    )
+
+
 def retention_impact(accounts: DataFrame, scenarios: Sequence[Scenario] | None = None) -> DataFrame:
     """The ARR that each scenario would recover, all from one pass over the churned accounts."""
     outcomes = [

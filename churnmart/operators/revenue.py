@@ -9,6 +9,7 @@ from churnmart.config import Calendar
 from churnmart.functions.dates import month_key, month_of
 from churnmart.functions.numbers import money_total, or_zero, ratio
 from churnmart.operators.cleaning import CleanLayer
+from churnmart.operators.customer360 import with_first_churn
 from churnmart.operators.joins import union_all
 from churnmart.operators.terms import covered_month_ends, first_lapsed_month
 
@@ -101,3 +102,30 @@ def net_revenue_retention(clean: CleanLayer, calendar: Calendar) -> DataFrame:
             ratio(F.sum(F.least("base", "current")), base).alias("gross_retention"),
         )
     )
+
+
+def tier_revenue_breakdown(clean: CleanLayer) -> DataFrame:
+    """What the ARR of each account tier is made of, for its churned and its retained accounts.
+
+    An account's tier says little about its terms, which is how a low tier can lose much revenue.
+    So there is a row for each tier of subscription that these accounts hold, with their number,
+    their seats and its share of the ARR.
+    """
+    held = clean.subscriptions.groupBy("account_id", "plan_tier").agg(
+        F.count("*").alias("subscriptions"),
+        F.sum("seats").alias("seats"),
+        F.sum("arr_amount").alias("arr"),
+    )
+    segment = ["account_plan_tier", "is_churned"]
+    return (
+        with_first_churn(clean.accounts.select("account_id", "account_plan_tier"), clean)
+        .withColumn("is_churned", F.col("first_churn_date").isNotNull())
+        .join(held, "account_id")
+        .groupBy(*segment, "plan_tier")
+        .agg(
+            F.count("*").alias("accounts"),
+            *(or_zero(F.sum(name)).alias(name) for name in ("subscriptions", "seats")),
+            money_total("arr").alias("arr"),
+        )
+        .withColumn("arr_share", ratio("arr", F.sum("arr").over(Window.partitionBy(*segment))))
+    )

@@ -11,7 +11,7 @@ from churnmart.functions.dates import days_crossed, in_calendar
 from churnmart.functions.numbers import ratio
 from churnmart.operators.cleaning import CleanLayer
 from churnmart.operators.customer360 import account_lifecycles
-from churnmart.operators.joins import salted_lookup
+from churnmart.operators.joins import lookup
 from churnmart.operators.ranking import running_totals, top_per_group
 from churnmart.operators.terms import terms_in_force
 from churnmart.runtime import checkpoint
@@ -40,9 +40,7 @@ def support_by_plan_in_force(clean: CleanLayer, calendar: Calendar) -> DataFrame
         "resolved_within_24h": F.count_if(scoring.is_resolved_fast(hours)),
     }
     histogram = (
-        salted_lookup(
-            tickets, plans.select(*account_day, "term.plan_tier"), account_day, ["ticket_id"]
-        )
+        lookup(tickets, plans.select(*account_day, "term.plan_tier"), account_day, ["ticket_id"])
         .groupBy(*group, hours)
         .agg(*(count.alias(name) for name, count in counts.items()))
     )
@@ -113,7 +111,7 @@ def ticket_audit_sample(
     """
     stratum = ["churn_category", "priority"]
     tickets = checkpoint(
-        salted_lookup(
+        lookup(
             urgent(clean.tickets).select("ticket_id", "account_id", "priority"),
             account_lifecycles(clean, settings).select("account_id", "churn_category"),
             ["account_id"],

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from churnmart.config import Calendar
 from churnmart.functions.dates import day_column, month_of, month_span
 from churnmart.functions.numbers import flag, or_zero
-from churnmart.operators.joins import salted_lookup, union_all
+from churnmart.operators.joins import lookup, union_all
 from churnmart.runtime import checkpoint
 
 # Longer blocks cut a subscription into fewer pieces, but allow more distinct pieces per block.
@@ -45,28 +45,38 @@ def term(*columns: str) -> Column:
     return F.struct("start_date", "subscription_id", *columns)
 
 
-def plans_by_month(subscriptions: DataFrame, first_month: int, last_month: int) -> DataFrame:
-    """Per account, the array `plans`: seats and tier of each month's greatest covering `term`.
+def with_monthly_plans(
+    accounts: DataFrame, subscriptions: DataFrame, first_month: int, last_month: int
+) -> DataFrame:
+    """Add the array `plans`: seats and tier of each month's greatest covering `term`, or null.
 
     Of the subscriptions that cover the same months only the greatest is kept, so what is gathered
-    per account is bounded by the pairs of months: 666 for three years.
+    per account is bounded by the pairs of months: 666 for three years. These are laid over the
+    months from least to greatest, so that the greatest ends up on top.
     """
-    first = F.greatest(month_of("start_date"), F.lit(first_month))
-    last = F.least(month_of("end_date"), F.lit(last_month))
-    span = F.struct("term", "first", "last")
-
-    def plan_in(month: Column) -> Column:
-        covering = F.filter("spans", lambda span: month.between(span["first"], span["last"]))
-        return F.get(covering, 0)["term"]["plan"]
-
-    return (
-        subscriptions.where(first <= last)
+    months = max(last_month - first_month + 1, 0)
+    before = F.greatest(month_of("start_date") - first_month, F.lit(0))
+    through = F.least(month_of("end_date") - first_month + 1, F.lit(months))
+    spans = (
+        subscriptions.where(before < through)
         .withColumn("plan", F.struct("seats", "plan_tier"))
-        .groupBy("account_id", first.alias("first"), last.alias("last"))
+        .groupBy("account_id", before.alias("before"), through.alias("through"))
         .agg(F.max(term("plan")).alias("term"))
         .groupBy("account_id")
-        .agg(F.sort_array(F.collect_list(span), asc=False).alias("spans"))
-        .withColumn("plans", F.transform(month_span(first_month, last_month), plan_in))
+        .agg(F.sort_array(F.collect_list(F.struct("term", "before", "through"))).alias("spans"))
+    )
+
+    def lay_over(plans: Column, span: Column) -> Column:
+        return F.concat(
+            F.slice(plans, 1, span["before"]),
+            F.array_repeat(span["term"]["plan"], span["through"] - span["before"]),
+            F.slice(plans, span["through"] + 1, months),
+        )
+
+    uncovered = F.array_repeat(F.lit(None).cast("struct<seats: int, plan_tier: string>"), months)
+    return (
+        accounts.join(spans.hint("merge"), "account_id", "left")
+        .withColumn("plans", F.aggregate("spans", uncovered, lay_over))
         .drop("spans")
     )
 
@@ -141,7 +151,7 @@ def renewal_chains(subscriptions: DataFrame) -> DataFrame:
     start day or the day before. That depends on the account and the start day alone, so chains
     are followed between those pairs, and subscriptions look up the outcome afterwards.
     """
-    traced = salted_lookup(
+    traced = lookup(
         subscriptions.select("subscription_id", "account_id", "start_date", "mrr_amount"),
         _follow_to_roots(_renewal_links(subscriptions)),
         ["account_id", "start_date"],

@@ -17,10 +17,10 @@ from churnmart.functions.dates import year_month
 from churnmart.operators import customer360, dimensions, facts, profiling
 from churnmart.operators.cleaning import CleanLayer
 from churnmart.operators.loading import screen
-from churnmart.runtime import concurrently
+from churnmart.runtime import checkpoint, concurrently, side_by_side
 from churnmart.sources.entities import ENTITIES, Entity
 from churnmart.sources.readers import Source
-from churnmart.sources.store import TableStore
+from churnmart.sources.store import TableStore, gathered
 
 log = logging.getLogger(__name__)
 
@@ -73,7 +73,8 @@ def with_fact_month(fact: DataFrame) -> DataFrame:
 
 def import_staging(exports: Source, store: TableStore) -> None:
     """Replace the five staging tables. If one export is refused, none of them changes."""
-    store.replace_all({entity.staging_table: exports(entity) for entity in ENTITIES})
+    tables = {entity.staging_table: exports(entity) for entity in ENTITIES}
+    store.replace_all(tables, tables.get)
 
 
 def require_no_violations(staged: Source, entities: Sequence[Entity] = ENTITIES) -> None:
@@ -102,43 +103,51 @@ def reload_raw(
     tables = {}
     for entity, (accepted, rejected) in zip(entities, screened):
         tables |= {entity.raw_table: accepted, entity.quarantine_table: rejected}
-    store.replace_all(tables)
+    store.replace_all(tables, tables.get)
 
 
 def build_clean(raw: Source, store: TableStore) -> None:
     """Replace the five clean tables."""
     clean = CleanLayer.from_raw(raw)
-    store.replace_all({entity.clean_table: clean.table(entity) for entity in ENTITIES})
+    entities = {entity.clean_table: entity for entity in ENTITIES}
+    store.replace_all(entities, lambda table: clean.table(entities[table]))
 
 
 def build_dimensions(clean: CleanLayer, store: TableStore, settings: Settings = DEFAULTS) -> None:
     """Replace the five dimensions. Surrogate keys may change, so rebuild the facts afterwards."""
-    features, reasons = concurrently(
-        store.spark, lambda build: build(clean), [dimensions.dim_feature, dimensions.dim_reason]
-    )
-    store.replace_all(
-        {
-            "dim_account": dimensions.dim_account(clean),
-            "dim_subscription": dimensions.dim_subscription(clean),
-            "dim_feature": features,
-            "dim_date": dimensions.dim_date(store.spark, settings.calendar),
-            "dim_reason": reasons,
-        }
-    )
+    builders = {
+        "dim_account": dimensions.dim_account,
+        "dim_subscription": dimensions.dim_subscription,
+        "dim_feature": dimensions.dim_feature,
+        "dim_date": lambda _: dimensions.dim_date(store.spark, settings.calendar),
+        "dim_reason": dimensions.dim_reason,
+    }
+    store.replace_all(DIMENSIONS, lambda table: builders[table](clean))
 
 
 def build_facts(clean: CleanLayer, store: TableStore, settings: Settings = DEFAULTS) -> None:
     """Replace the seven facts, keyed to the stored dimensions and partitioned by month."""
-    tables = {
-        "fact_subscription_revenue": facts.fact_subscription_revenue(clean, settings),
-        "fact_churn_events": facts.fact_churn_events(clean, store.read("dim_reason"), settings),
-        "fact_feature_usage": facts.fact_feature_usage(clean, store.read("dim_feature"), settings),
-        "fact_support_interactions": facts.fact_support_interactions(clean, settings),
-        "fact_account_monthly": facts.fact_account_monthly(clean, settings),
-        "fact_feature_adoption": facts.fact_feature_adoption(clean, settings),
-        "fact_customer_health": facts.fact_customer_health(clean, settings),
+    usage = checkpoint(facts.monthly_usage(clean, settings.calendar))
+    reasons, features = store.read("dim_reason"), store.read("dim_feature")
+    # These end by expanding each row to many months, so every task has enough for a file per month.
+    expanding = {
+        "fact_subscription_revenue": lambda: facts.fact_subscription_revenue(clean, settings),
+        "fact_account_monthly": lambda: facts.fact_account_monthly(clean, settings),
+        "fact_customer_health": lambda: facts.fact_customer_health(clean, usage, settings),
+    }
+    scattered = {
+        "fact_churn_events": lambda: facts.fact_churn_events(clean, reasons, settings),
+        "fact_feature_usage": lambda: facts.fact_feature_usage(clean, features, settings),
+        "fact_support_interactions": lambda: facts.fact_support_interactions(clean, settings),
+        "fact_feature_adoption": lambda: facts.fact_feature_adoption(usage),
     }
-    store.replace_all({name: with_fact_month(fact) for name, fact in tables.items()}, FACT_MONTH)
+
+    def build(table: str) -> DataFrame:
+        if table in expanding:
+            return with_fact_month(expanding[table]())
+        return gathered(with_fact_month(scattered[table]()), FACT_MONTH)
+
+    store.replace_all(FACTS, build, FACT_MONTH)
 
 
 def publish_view(name: str, clean: CleanLayer, settings: Settings = DEFAULTS) -> DataFrame:
@@ -148,25 +157,43 @@ def publish_view(name: str, clean: CleanLayer, settings: Settings = DEFAULTS) ->
     return view
 
 
-def open_warehouse(store: TableStore, settings: Settings = DEFAULTS) -> None:
-    """Make all stored tables and both views available by name to SQL in this session."""
-    for table in store.tables():
-        store.read(table).createOrReplaceTempView(table)
+def publish_views(store: TableStore, settings: Settings = DEFAULTS) -> None:
+    """Publish both views over the stored clean layer."""
     for name in VIEWS:
         publish_view(name, stored_clean(store), settings)
 
 
-def rebuild_models(store: TableStore, settings: Settings = DEFAULTS) -> None:
-    """Rebuild everything that derives from the stored raw layer."""
-    log.info("building the clean layer")
-    build_clean(stored_raw(store), store)
-    clean = stored_clean(store)
+def open_warehouse(store: TableStore, settings: Settings = DEFAULTS) -> None:
+    """Make all stored tables and both views available by name to SQL in this session."""
+    for name, rows in store.read_all(store.tables()).items():
+        rows.createOrReplaceTempView(name)
+    publish_views(store, settings)
+
+
+def build_star_schema(clean: CleanLayer, store: TableStore, settings: Settings = DEFAULTS) -> None:
+    """Replace the dimensions, then the facts."""
     log.info("building the dimensions")
     build_dimensions(clean, store, settings)
     log.info("building the facts")
     build_facts(clean, store, settings)
-    for name in VIEWS:
-        publish_view(name, clean, settings)
+
+
+def rebuild_from_raw(store: TableStore, settings: Settings = DEFAULTS) -> None:
+    """Rebuild everything that derives from the stored raw layer."""
+    log.info("building the clean layer")
+    build_clean(stored_raw(store), store)
+    side_by_side(
+        store.spark,
+        lambda: build_star_schema(stored_clean(store), store, settings),
+        lambda: publish_views(store, settings),
+    )
+
+
+def report_staging_nulls(staged: Source, store: TableStore) -> None:
+    """Store the null counts of a delivery in `NULL_PROFILE`, and log those above zero."""
+    store.replace(NULL_PROFILE, profiling.for_each_table(profiling.null_profile, staged))
+    for table, column, nulls in store.read(NULL_PROFILE).where("null_count > 0").collect():
+        log.info("%s.%s has %d nulls", table, column, nulls)
 
 
 def full_refresh(
@@ -175,9 +202,10 @@ def full_refresh(
     """Rebuild the whole warehouse in `store` from a delivery, as of and stamped by `settings`."""
     if strict:
         require_no_violations(staged)
-    store.replace(NULL_PROFILE, profiling.for_each_table(profiling.null_profile, staged))
-    for table, column, nulls in store.read(NULL_PROFILE).where("null_count > 0").collect():
-        log.info("%s.%s has %d nulls", table, column, nulls)
     log.info("loading the raw layer")
-    reload_raw(staged, store, settings)
-    rebuild_models(store, settings)
+    side_by_side(
+        store.spark,
+        lambda: reload_raw(staged, store, settings),
+        lambda: report_staging_nulls(staged, store),
+    )
+    rebuild_from_raw(store, settings)

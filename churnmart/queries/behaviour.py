@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnmart.config import DEFAULTS, Settings
-from churnmart.operators import engagement, reports, support
+from churnmart.operators import dimensions, engagement, facts, reports, support
 from churnmart.operators.customer360 import account_lifecycles, with_support
 from churnmart.queries.inputs import open_clean, open_store
 
@@ -59,6 +59,24 @@ def support_by_plan_in_force(
     return support.support_by_plan_in_force(open_clean(spark, data_dir), settings.calendar)
 
 
+def weekly_support_load(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Tickets, urgency and speed of resolution in every calendar week."""
+    interactions = facts.fact_support_interactions(open_clean(spark, data_dir), settings)
+    return reports.weekly_support_load(interactions, dimensions.dim_date(spark, settings.calendar))
+
+
+def account_health_trend(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How subscribed accounts and their MRR spread over the health scores in every month."""
+    clean = open_clean(spark, data_dir)
+    usage = facts.monthly_usage(clean, settings.calendar)
+    health = facts.fact_customer_health(clean, usage, settings)
+    return reports.health_trend(health, facts.fact_subscription_revenue(clean, settings))
+
+
 def ticket_audit_sample(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -95,11 +95,14 @@ def fact_feature_adoption(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Usage and days of use per account, month and feature."""
-    return facts.fact_feature_adoption(open_clean(spark, data_dir), settings)
+    usage = facts.monthly_usage(open_clean(spark, data_dir), settings.calendar)
+    return facts.fact_feature_adoption(usage)
 
 
 def fact_customer_health(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The dense monthly health score of every account."""
-    return facts.fact_customer_health(open_clean(spark, data_dir), settings)
+    clean = open_clean(spark, data_dir)
+    usage = facts.monthly_usage(clean, settings.calendar)
+    return facts.fact_customer_health(clean, usage, settings)

@@ -111,7 +111,6 @@ def build_facts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Store the dimensions and the seven facts keyed to them, and count fact rows per month."""
-    clean, store = open_clean(spark, data_dir), open_store(spark, output)
-    refresh.build_dimensions(clean, store, settings)
-    refresh.build_facts(clean, store, settings)
+    store = open_store(spark, output)
+    refresh.build_star_schema(open_clean(spark, data_dir), store, settings)
     return reconciliation.fact_report(store)

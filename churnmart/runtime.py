@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -68,11 +69,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps at once, so that small tables don't leave executors idle.
+
+    All steps have ended when this returns or raises, and their jobs join the caller's job group.
+    """
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [run.result() for run in runs]
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Run one Spark action per item side by side, so small tables don't leave executors idle."""
-    items = list(items)
-    with ThreadPoolExecutor(max(len(items), 1)) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-    return [run.result() for run in runs]
+    """The action's result for each item, computed `side_by_side`."""
+    return side_by_side(spark, *(partial(action, item) for item in items))

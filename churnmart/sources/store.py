@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from churnmart.operators.joins import few_enough_to_broadcast, join_null_safe
-from churnmart.runtime import checkpoint, concurrently, scratch_folder
+from churnmart.runtime import concurrently, scratch_folder
 from churnmart.sources.files import Files
 
 MODELS = "_models"
@@ -49,6 +49,22 @@ class _Manifest:
     def has_taken(self, batch: Batch | None) -> bool:
         return batch is not None and batch.number <= self.last_batches.get(batch.stream, -1)
 
+    def narrowed_to(self, partitions: Collection[str]) -> _Manifest:
+        if self.partition_by is None:
+            return self
+        return replace(self, folders=[f for f in self.folders if f.split("/")[1] in partitions])
+
+
+def gathered(rows: DataFrame, partition_by: str | None) -> DataFrame:
+    """Shuffle rows so that each partition gets few, well-sized files. A large one is split."""
+    return rows.hint("rebalance", partition_by) if partition_by else rows
+
+
+def _partition_sizes(rows: DataFrame, partition_by: str | None) -> dict[str, int]:
+    """The number of rows for each partition folder that has any: one entry per month or bucket."""
+    counts = rows.groupBy(partition_by or F.lit("all")).count().collect()
+    return {f"{partition_by}={value}": count for value, count in counts}
+
 
 def _new_folder() -> str:
     # Named like a partition, so that one scan can span the folders of many writes.
@@ -84,17 +100,28 @@ class TableStore:
         """
         manifest = self._published(table)
         if partitions_of is not None:
-            manifest = replace(manifest, folders=self._split_folders(manifest, partitions_of)[0])
+            manifest = manifest.narrowed_to(_partition_sizes(partitions_of, manifest.partition_by))
         return self._scan(table, manifest)
 
+    def read_all(self, tables: Iterable[str]) -> dict[str, DataFrame]:
+        """Several tables, with their files listed side by side."""
+        tables = list(tables)
+        return dict(zip(tables, concurrently(self.spark, self.read, tables)))
+
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Make `rows` the whole content of the table."""
+        """Make `rows` the whole content of the table. Each task writes a file per partition."""
         self._publish(table, self._write(table, rows, partition_by))
 
-    def replace_all(self, tables: Mapping[str, DataFrame], partition_by: str | None = None) -> None:
-        """Replace several tables, publishing none of them unless all could be written."""
+    def replace_all(
+        self,
+        tables: Iterable[str],
+        build: Callable[[str], DataFrame],
+        partition_by: str | None = None,
+    ) -> None:
+        """Build and write several tables side by side, and publish none unless all succeed."""
+        tables = list(tables)
         written = concurrently(
-            self.spark, lambda table: self._write(table, tables[table], partition_by), tables
+            self.spark, lambda table: self._write(table, build(table), partition_by), tables
         )
         for table, manifest in zip(tables, written):
             self._publish(table, manifest)
@@ -119,7 +146,8 @@ class TableStore:
         current = self._manifest(table) or _Manifest(rows.schema.jsonValue(), partition_by)
         if current.has_taken(batch):
             return
-        added = self._write(table, self._conform(table, rows, current), current.partition_by)
+        rows = gathered(self._conform(table, rows, current), current.partition_by)
+        added = self._write(table, rows, current.partition_by)
         self._publish(table, replace(current, folders=current.folders + added.folders), batch)
 
     def upsert(
@@ -133,7 +161,8 @@ class TableStore:
         """Put `rows` in place of all stored rows with one of their keys; nulls match each other.
 
         Only partitions that receive rows are rewritten, so a key must never change its partition,
-        and the partition column must be an integer that is never null.
+        and the partition column must be an integer that is never null. `rows` are read three
+        times, so checkpoint them if they are costly.
         """
         current = self._manifest(table)
         if current is None:
@@ -141,16 +170,17 @@ class TableStore:
             return
         if current.has_taken(batch):
             return
-        rows = checkpoint(self._conform(table, rows, current))
-        if rows.isEmpty():
+        rows, column = self._conform(table, rows, current), current.partition_by
+        sizes = _partition_sizes(rows, column)
+        if not sizes:
             return
         keys = rows.select(*key)
-        if few_enough_to_broadcast(keys):
+        if few_enough_to_broadcast(keys, count=sum(sizes.values())):
             keys = F.broadcast(keys)
-        touched, untouched = self._split_folders(current, rows)
-        stored = self._scan(table, replace(current, folders=touched))
-        kept = join_null_safe(stored, keys, key, "left_anti")
-        merged = self._write(table, kept.unionByName(rows), current.partition_by)
+        touched = current.narrowed_to(sizes)
+        kept = join_null_safe(self._scan(table, touched), keys, key, "left_anti")
+        merged = self._write(table, gathered(kept.unionByName(rows), column), column)
+        untouched = sorted(set(current.folders) - set(touched.folders))
         self._publish(table, replace(merged, folders=untouched + merged.folders), batch)
 
     def save_model(self, name: str, model: PipelineModel) -> None:
@@ -176,8 +206,7 @@ class TableStore:
         if partition_by is None:
             rows.write.parquet(path)
             return _Manifest(rows.schema.jsonValue(), None, [folder])
-        # Rebalancing gives few, well-sized files per partition and splits an oversized partition.
-        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
+        rows.write.partitionBy(partition_by).parquet(path)
         partitions = [n for n in self.files.names_in(path) if n.startswith(f"{partition_by}=")]
         folders = [f"{folder}/{partition}" for partition in partitions]
         return _Manifest(rows.schema.jsonValue(), partition_by, folders)
@@ -203,15 +232,6 @@ class TableStore:
             raise ValueError(f"{table} has the columns {expected}, not {dict(rows.dtypes)}")
         return rows.select(*expected)
 
-    @staticmethod
-    def _split_folders(manifest: _Manifest, rows: DataFrame) -> tuple[list[str], list[str]]:
-        column = manifest.partition_by
-        if column is None:
-            return manifest.folders, []
-        receiving = {f"{column}={value}" for (value,) in rows.select(column).distinct().collect()}
-        touched = [f for f in manifest.folders if f.split("/")[1] in receiving]
-        return touched, [f for f in manifest.folders if f.split("/")[1] not in receiving]
-
     def _version(self, table: str) -> int:
         names = self.files.names_in(self.path(table, "_manifests"))
         return max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)

@@ -67,7 +67,7 @@ def track_daily_usage(
             additions = additions.unionByName(store.read(DAILY_TOTALS))
         totals = additions.groupBy(*key).agg(*(F.sum(name).alias(name) for name in measures))
         # The totals go first: once rows are marked as seen, a replay no longer finds them new.
-        store.upsert(DAILY_TOTALS, totals, key, batch=batch)
+        store.upsert(DAILY_TOTALS, checkpoint(totals), key, batch=batch)
         store.append(SEEN_USAGE, unseen, "usage_month", batch)
 
     dated = raw_usage.where(F.col("usage_date").isNotNull()).select(*columns)

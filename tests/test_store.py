@@ -64,8 +64,9 @@ def test_a_stopped_write_leaves_the_table_as_it_was(store):
 def test_tables_replaced_together_stay_as_they_were_if_one_write_fails(store):
     store.replace("good", table(store, (1, 1, "a")))
     rows = table(store, (1, 1, "x"))
+    tables = {"good": rows, "bad": rows.where("raise_error('broken') IS NULL")}
     with pytest.raises(Exception, match="broken"):
-        store.replace_all({"good": rows, "bad": rows.where("raise_error('broken') IS NULL")})
+        store.replace_all(tables, tables.get)
     assert (store.tables(), content(store.read("good"))) == (["good"], ["a"])
 
 
