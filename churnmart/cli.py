@@ -66,11 +66,11 @@ def _sql(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> D
 
 def _parser() -> argparse.ArgumentParser:
     now = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
-    day, calendar = date.fromisoformat, DEFAULTS.calendar
+    day, moment, calendar = date.fromisoformat, datetime.fromisoformat, DEFAULTS.calendar
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="Spark master, if not given to spark-submit")
     common.add_argument("--as-of", type=day, default=now.date(), help="default: today, in UTC")
-    common.add_argument("--loaded-at", type=datetime.fromisoformat, default=now, help="default: now")
+    common.add_argument("--loaded-at", type=moment, default=now, help="default: now")
     common.add_argument("--calendar-start", type=day, default=calendar.start)
     common.add_argument("--calendar-end", type=day, default=calendar.end)
     common.add_argument("--save", help="write the result to this new Parquet folder")
@@ -99,6 +99,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run a command, and print or save its result."""
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in all_queries().items():

@@ -58,10 +58,12 @@ def month_span(first: Column | int, last: Column | int) -> Column:
 
 
 def year_of_month(month: Column) -> Column:
+    """The year of a month given as by `month_of`."""
     return F.floor(month / 12).cast("int")
 
 
 def month_of_year(month: Column) -> Column:
+    """1 to 12 for a month given as by `month_of`."""
     return (F.pmod(month, F.lit(12)) + 1).cast("int")
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
-ACCOUNT_MONEY = "decimal(20,2)"
 REPORT_MONEY = "decimal(38,2)"
 
 

@@ -76,6 +76,7 @@ def _grade(value: Column, floors: dict[int, object], lowest: object) -> Column:
 
 
 def is_high_priority(priority: Column) -> Column:
+    """Urgent tickets count as high priority too."""
     return priority.isin(*HIGH_PRIORITIES)
 
 
@@ -101,10 +102,12 @@ def risk_signals(
 
 
 def risk_score(signals: dict[str, Column], rule: RiskRule) -> Column:
+    """The points of the `risk_signals` that are set."""
     return sum(signals[name] * points for name, points in rule.points.items())
 
 
 def risk_level(score: Column) -> Column:
+    """The first of the `RISK_LEVELS` that the score reaches."""
     return _grade(score, RISK_LEVELS, LOWEST_RISK_LEVEL)
 
 
@@ -115,14 +118,17 @@ def health_score(tickets: Column, mean_satisfaction: Column) -> Column:
 
 
 def lifespan_category(months: Column) -> Column:
+    """A negative lifespan falls in the first band."""
     return _band(months, LIFESPAN_BANDS, unknown="Active Account")
 
 
 def churn_category(months_to_churn: Column) -> Column:
+    """Without a signup date, even a churned account is "Active" here."""
     return _band(months_to_churn, CHURN_STAGES, unknown="Active")
 
 
 def cohort_bucket(months_since_signup: Column) -> Column:
+    """Accounts without a signup date count among the oldest."""
     return _band(months_since_signup, COHORT_BUCKETS, unknown=COHORT_BUCKETS[None])
 
 

@@ -32,7 +32,8 @@ def segment_accounts(
     clean: CleanLayer, segments: int = 5, starts: int = 3, seed: int = 0
 ) -> Segmentation:
     """Cluster accounts by each feature's share of their usage rows; the best of `starts` counts."""
-    rows = named_usage(clean.usage).select("subscription_id", "feature_name", F.lit(1).alias("uses"))
+    once = F.lit(1).alias("uses")
+    rows = named_usage(clean.usage).select("subscription_id", "feature_name", once)
     known = clean.accounts.select("account_id")
     uses = checkpoint(by_account(rows, {"uses": F.sum}, clean.subscriptions, known))
     members = _cluster(checkpoint(_share_vectors(uses)), segments, range(seed, seed + starts))

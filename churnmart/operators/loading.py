@@ -53,7 +53,7 @@ def is_unreadable(field: Field) -> Column:
 
 
 def row_constraints(entity: Entity) -> list[Constraint]:
-    """All constraints but the primary key, which cannot be judged from a single row."""
+    """All constraints but the primary key, which cannot be told from a single row."""
     constraints = []
     if entity.parent_id:
         constraints.append(Constraint("not_null", entity.parent_id, F.isnull(entity.parent_id)))
@@ -73,18 +73,18 @@ def screen(staged: DataFrame, entity: Entity, loaded_at: datetime) -> Screened:
     id are all rejected: staging has no order, so none of them can be called the latest.
     """
     broken = (F.when(c.is_broken, f"{c.rule}({c.column})") for c in row_constraints(entity))
-    judged = staged.where(has_id(entity)).select(
+    checked = staged.where(has_id(entity)).select(
         *entity.columns, F.concat_ws(", ", *broken).alias(REJECT_REASON)
     )
     passes = F.col(REJECT_REASON) == ""
-    accepted = judged.where(passes).select(*(typed_value(f).alias(f.name) for f in entity.fields))
+    accepted = checked.where(passes).select(*(typed_value(f).alias(f.name) for f in entity.fields))
     if entity.id_is_unique:
         accepted, disputed = _settle_repeated_ids(accepted, entity)
-        judged = _mark_disputed(judged, disputed, entity)
+        checked = _mark_disputed(checked, disputed, entity)
     load_time = wall_clock(loaded_at)
     return Screened(
         accepted.withColumn(LOAD_TIME, load_time),
-        judged.where(~passes).withColumn(LOAD_TIME, load_time),
+        checked.where(~passes).withColumn(LOAD_TIME, load_time),
     )
 
 
@@ -106,10 +106,11 @@ def _settle_repeated_ids(typed: DataFrame, entity: Entity) -> tuple[DataFrame, D
     )
 
 
-def _mark_disputed(judged: DataFrame, disputed: DataFrame, entity: Entity) -> DataFrame:
+def _mark_disputed(checked: DataFrame, disputed: DataFrame, entity: Entity) -> DataFrame:
     # Exact copies differ only in where they were read, so that is part of what spreads them.
     spread_by = [F.spark_partition_id(), *entity.columns]
-    marked = counted_lookup(judged.withColumn("_id", F.trim(entity.id)), disputed, ["_id"], spread_by)
+    with_id = checked.withColumn("_id", F.trim(entity.id))
+    marked = counted_lookup(with_id, disputed, ["_id"], spread_by)
     reason = F.col(REJECT_REASON)
     is_disputed = (reason == "") & ~F.col("agreed")
     return marked.select(

@@ -55,7 +55,8 @@ def legacy_feature_usage(
     """Usage rows unsummed, each under all keys of its name: beta, not beta and unknown."""
     keys = dim_feature.groupBy("feature_name").agg(F.collect_list("feature_key").alias("keys"))
     usage = named_usage(clean.usage).where(in_calendar("usage_date", settings.calendar))
-    return counted_lookup(usage, keys, ["feature_name"], [F.spark_partition_id(), "usage_id"]).select(
+    spread_by = [F.spark_partition_id(), "usage_id"]
+    return counted_lookup(usage, keys, ["feature_name"], spread_by).select(
         "subscription_id",
         F.explode("keys").alias("feature_key"),
         date_key("usage_date").alias("date_key"),

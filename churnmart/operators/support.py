@@ -60,23 +60,22 @@ def support_by_plan_in_force(clean: CleanLayer, calendar: Calendar) -> DataFrame
     )
 
 
-def tickets_before_churn(tickets: DataFrame, events: DataFrame) -> DataFrame:
+def tickets_before_churn(tickets: DataFrame, events: DataFrame, pieces: int = 4) -> DataFrame:
     """Each churn event with its account's urgent tickets of the 30 days up to it.
 
-    Either side may be a stream. The join key includes a block of days, so an account is spread
-    over its history and an event meets only the tickets of the two blocks that its window touches.
+    Either side may be a stream, where hot accounts cannot be known in advance. So every account
+    is split: by blocks of days, of which an event's window touches two, and within a block into
+    `pieces`, to each of which the event is copied. A stream has to keep its number of pieces.
     """
 
     def block_of(day: Column | str) -> Column:
         return F.floor(F.unix_date(day) / LOOKBACK_DAYS)
 
     last_block = block_of("churn_date")
-    windows = events.select(
-        "churn_event_id",
-        "account_id",
-        "churn_date",
-        "reason_code",
-        F.explode(F.array(last_block - 1, last_block)).alias("block"),
+    windows = (
+        events.select("churn_event_id", "account_id", "churn_date", "reason_code")
+        .withColumn("block", F.explode(F.array(last_block - 1, last_block)))
+        .withColumn("piece", F.explode(F.lit(list(range(pieces)))))
     )
     candidates = urgent(tickets).select(
         "ticket_id",
@@ -84,10 +83,11 @@ def tickets_before_churn(tickets: DataFrame, events: DataFrame) -> DataFrame:
         "priority",
         "submitted_at",
         block_of("submitted_at").alias("block"),
+        F.pmod(F.hash("ticket_id"), F.lit(pieces)).alias("piece"),
     )
     days_before = days_crossed("submitted_at", "churn_date")
     return (
-        windows.join(candidates, ["account_id", "block"])
+        windows.join(candidates, ["account_id", "block", "piece"])
         .where(days_before.between(0, LOOKBACK_DAYS))
         .select(
             "churn_event_id",

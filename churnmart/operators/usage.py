@@ -29,6 +29,7 @@ FIRST_USE: Measures = {"first_use_date": F.min}
 
 
 def named_usage(usage: DataFrame) -> DataFrame:
+    """The usage rows that name a feature. The empty name counts."""
     return usage.where(F.col("feature_name").isNotNull())
 
 

@@ -55,14 +55,17 @@ class LoadRefused(Exception):
 
 
 def stored_staging(store: TableStore) -> Source:
+    """The staging tables of a warehouse."""
     return lambda entity: store.read(entity.staging_table)
 
 
 def stored_raw(store: TableStore) -> Source:
+    """The raw tables of a warehouse."""
     return lambda entity: store.read(entity.raw_table)
 
 
 def stored_clean(store: TableStore) -> CleanLayer:
+    """The clean tables of a warehouse."""
     return CleanLayer(lambda entity: store.read(entity.clean_table))
 
 

@@ -21,7 +21,7 @@ WITH cells AS (
     FROM (SELECT row_number() OVER () AS line, * FROM stg_support_tickets)
     UNPIVOT INCLUDE NULLS (staged FOR column_name IN (COLUMNS(* EXCLUDE line)))
 ),
-judged AS (
+checked AS (
     SELECT
         *,
         trim(staged, ' ') AS trimmed,
@@ -49,4 +49,4 @@ SELECT
     END AS value,
     trimmed <> '' AND value IS NULL AS is_unreadable,
     max(trimmed) FILTER (position = 1) OVER (PARTITION BY table_name, line) AS own_id
-FROM judged
+FROM checked

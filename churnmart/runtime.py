@@ -32,7 +32,9 @@ SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every expression doubles the time to build a plan.
+    # A refresh compiles several hundred classes; by default only 100 are kept.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -18,12 +18,15 @@ class Files:
     def absolute(self, path: str) -> str:
         return self._system.makeQualified(self._path(path)).toString()
 
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
     def names_in(self, folder: str) -> list[str]:
         """The entries of a folder in sorted order; none if it does not exist."""
-        path = self._path(folder)
-        if not self._system.exists(path):
+        if not self.exists(folder):
             return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(path))
+        entries = self._system.listStatus(self._path(folder))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))

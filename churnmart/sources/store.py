@@ -1,8 +1,8 @@
 """Parquet tables that change all at once or not at all.
 
 Overwriting a Parquet folder deletes the old table before the new one exists, and a job cannot
-overwrite what it reads. So every write here goes to a new folder and is then published by a small
-manifest that lists the folders making up the table:
+overwrite what it reads. So every write here goes to a new folder, and is then published by a
+small manifest that lists the paths making up the table:
 
     <root>/<table>/write=<id>/[<partition column>=<value>/]part-*.parquet
     <root>/<table>/_manifests/<version>.json
@@ -24,12 +24,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from churnmart.operators.joins import few_enough_to_broadcast, join_null_safe
+from churnmart.operators.joins import few_enough_to_broadcast, join_null_safe, union_all
 from churnmart.runtime import concurrently, scratch_folder
 from churnmart.sources.files import Files
 
 MODELS = "_models"
 
+# The column that says which of the table's files a row is in, and its value for cloned rows.
+_FILE = "_stored_file"
+_CLONED = "cloned"
+
 
 class Batch(NamedTuple):
     """A micro-batch of a stream. A table ignores a batch that it has already taken in."""
@@ -40,10 +44,13 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class _Manifest:
+    """One version of a table. `paths` are folders or files below the table's own folder."""
+
     schema: dict
     partition_by: str | None = None
-    folders: list[str] = field(default_factory=list)
-    cloned_paths: list[str] = field(default_factory=list)
+    paths: list[str] = field(default_factory=list)
+    cloned_from: str | None = None
+    version: int = 0
     last_batches: dict[str, int] = field(default_factory=dict)
 
     def has_taken(self, batch: Batch | None) -> bool:
@@ -52,7 +59,7 @@ class _Manifest:
     def narrowed_to(self, partitions: Collection[str]) -> _Manifest:
         if self.partition_by is None:
             return self
-        return replace(self, folders=[f for f in self.folders if f.split("/")[1] in partitions])
+        return replace(self, paths=[p for p in self.paths if p.split("/")[1] in partitions])
 
 
 def gathered(rows: DataFrame, partition_by: str | None) -> DataFrame:
@@ -66,18 +73,29 @@ def _partition_sizes(rows: DataFrame, partition_by: str | None) -> dict[str, int
     return {f"{partition_by}={value}": count for value, count in counts}
 
 
+def _conform(table: str, rows: DataFrame, manifest: _Manifest) -> DataFrame:
+    expected = {c.name: c.dataType.simpleString() for c in StructType.fromJson(manifest.schema)}
+    if dict(rows.dtypes) != expected:
+        raise ValueError(f"{table} has the columns {expected}, not {dict(rows.dtypes)}")
+    return rows.select(*expected)
+
+
 def _new_folder() -> str:
     # Named like a partition, so that one scan can span the folders of many writes.
     return f"write=w{uuid.uuid4().hex}"
 
 
 class TableStore:
-    """The tables under one folder of any file system that Spark can write to."""
+    """The tables under one folder of any file system that Spark can write to.
+
+    A partition column has to be an integer that is never null, such as a month or a bucket.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.files = Files(spark, self.root)
+        self._versions_seen: dict[str, int] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> TableStore:
@@ -110,7 +128,7 @@ class TableStore:
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Make `rows` the whole content of the table. Each task writes a file per partition."""
-        self._publish(table, self._write(table, rows, partition_by))
+        self._publish(table, self._write(table, rows, partition_by), self._current(table))
 
     def replace_all(
         self,
@@ -124,16 +142,16 @@ class TableStore:
             self.spark, lambda table: self._write(table, build(table), partition_by), tables
         )
         for table, manifest in zip(tables, written):
-            self._publish(table, manifest)
+            self._publish(table, manifest, self._current(table))
 
     def clone(self, table: str, path: str, schema: str) -> None:
         """Start a table as a copy of existing Parquet data, without moving a byte.
 
         The files at `path` must stay in place. Changes to the table never touch them.
         """
-        rows = self.spark.read.schema(schema).parquet(path)
-        cloned = [Files(self.spark, path).absolute(path)]
-        self._publish(table, _Manifest(rows.schema.jsonValue(), cloned_paths=cloned))
+        columns = self.spark.read.schema(schema).parquet(path).schema.jsonValue()
+        cloned = _Manifest(columns, cloned_from=Files(self.spark, path).absolute(path))
+        self._publish(table, cloned, self._current(table))
 
     def append(
         self,
@@ -143,12 +161,9 @@ class TableStore:
         batch: Batch | None = None,
     ) -> None:
         """Add rows without rewriting any. `partition_by` applies if this creates the table."""
-        current = self._manifest(table) or _Manifest(rows.schema.jsonValue(), partition_by)
-        if current.has_taken(batch):
-            return
-        rows = gathered(self._conform(table, rows, current), current.partition_by)
-        added = self._write(table, rows, current.partition_by)
-        self._publish(table, replace(current, folders=current.folders + added.folders), batch)
+        current = self._current(table) or _Manifest(rows.schema.jsonValue(), partition_by)
+        if not current.has_taken(batch):
+            self._add(table, _conform(table, rows, current), current, batch)
 
     def upsert(
         self,
@@ -160,101 +175,129 @@ class TableStore:
     ) -> None:
         """Put `rows` in place of all stored rows with one of their keys; nulls match each other.
 
-        Only partitions that receive rows are rewritten, so a key must never change its partition,
-        and the partition column must be an integer that is never null. `rows` are read three
-        times, so checkpoint them if they are costly.
+        Only the files that hold such a key are rewritten. They are looked for in the partitions
+        of `rows`, so a key must never change its partition. `rows` are read several times:
+        checkpoint them if they are costly.
         """
-        current = self._manifest(table)
-        if current is None:
+        current = self._current(table)
+        if current is None or current.has_taken(batch):
             self.append(table, rows, partition_by, batch)
             return
-        if current.has_taken(batch):
-            return
-        rows, column = self._conform(table, rows, current), current.partition_by
-        sizes = _partition_sizes(rows, column)
+        rows = _conform(table, rows, current)
+        sizes = _partition_sizes(rows, current.partition_by)
         if not sizes:
             return
         keys = rows.select(*key)
         if few_enough_to_broadcast(keys, count=sum(sizes.values())):
             keys = F.broadcast(keys)
-        touched = current.narrowed_to(sizes)
-        kept = join_null_safe(self._scan(table, touched), keys, key, "left_anti")
-        merged = self._write(table, gathered(kept.unionByName(rows), column), column)
-        untouched = sorted(set(current.folders) - set(touched.folders))
-        self._publish(table, replace(merged, folders=untouched + merged.folders), batch)
+        candidates = self._scan(table, current.narrowed_to(sizes), with_file=True)
+        outdated = join_null_safe(candidates, keys, key, "left_semi").select(_FILE).distinct()
+        affected, spared = self._split(table, current, {file for (file,) in outdated.collect()})
+        kept = join_null_safe(self._scan(table, affected), keys, key, "left_anti")
+        self._add(table, kept.unionByName(rows), spared, batch)
+
+    def compact(self, table: str) -> None:
+        """Rewrite a table that many small writes have scattered over many files."""
+        current = self._published(table)
+        rows, column = self._scan(table, current), current.partition_by
+        rows = gathered(rows, column) if column else rows.hint("rebalance")
+        self._publish(table, self._write(table, rows, column), current)
 
     def save_model(self, name: str, model: PipelineModel) -> None:
         """Publish a fitted model in the same all-or-nothing way as a table."""
-        folder = _new_folder()
-        model.write().save(self.path(MODELS, name, folder))
-        self._publish(f"{MODELS}/{name}", _Manifest({}, folders=[folder]))
+        table, folder = f"{MODELS}/{name}", _new_folder()
+        model.write().save(self.path(table, folder))
+        self._publish(table, _Manifest({}, paths=[folder]), self._current(table))
 
     def load_model(self, name: str) -> PipelineModel:
-        (folder,) = self._published(f"{MODELS}/{name}").folders
-        return PipelineModel.load(self.path(MODELS, name, folder))
+        """The model last saved under this name."""
+        table = f"{MODELS}/{name}"
+        return PipelineModel.load(self.path(table, *self._published(table).paths))
 
     def unused_folders(self, table: str) -> list[str]:
-        """Folders of replaced versions and of writes that were never published."""
-        manifest = self._manifest(table)
-        used = {folder.split("/")[0] for folder in manifest.folders} if manifest else set()
+        """Folders of replaced versions and of unpublished writes, those under way included."""
+        current = self._current(table)
+        used = {path.split("/")[0] for path in current.paths} if current else set()
         names = self.files.names_in(self.path(table))
         return [self.path(table, n) for n in names if n.startswith("write=") and n not in used]
 
     def _write(self, table: str, rows: DataFrame, partition_by: str | None) -> _Manifest:
         folder = _new_folder()
-        path = self.path(table, folder)
-        if partition_by is None:
-            rows.write.parquet(path)
-            return _Manifest(rows.schema.jsonValue(), None, [folder])
-        rows.write.partitionBy(partition_by).parquet(path)
-        partitions = [n for n in self.files.names_in(path) if n.startswith(f"{partition_by}=")]
-        folders = [f"{folder}/{partition}" for partition in partitions]
-        return _Manifest(rows.schema.jsonValue(), partition_by, folders)
-
-    def _scan(self, table: str, manifest: _Manifest) -> DataFrame:
-        schema = StructType.fromJson(manifest.schema)
-        scans = [self.spark.read.schema(schema).parquet(path) for path in manifest.cloned_paths]
-        if manifest.folders:
+        rows.write.parquet(self.path(table, folder), partitionBy=partition_by)
+        paths = self._entries(table, folder) if partition_by else [folder]
+        return _Manifest(rows.schema.jsonValue(), partition_by, paths)
+
+    def _add(self, table: str, rows: DataFrame, base: _Manifest, batch: Batch | None) -> None:
+        added = self._write(table, gathered(rows, base.partition_by), base.partition_by)
+        self._publish(table, replace(base, paths=base.paths + added.paths), base, batch)
+
+    def _entries(self, table: str, folder: str) -> list[str]:
+        names = self.files.names_in(self.path(table, folder))
+        return [f"{folder}/{name}" for name in names if not name.startswith(("_", "."))]
+
+    def _split(self, table: str, whole: _Manifest, files: set[str]) -> tuple[_Manifest, _Manifest]:
+        """The part of a table that lies in `files`, and the rest."""
+        folders = {file.rpartition("/")[0] for file in files}
+        paths = [
+            entry
+            for path in whole.paths
+            for entry in (self._entries(table, path) if path in folders else [path])
+        ]
+        inside = replace(whole, paths=[path for path in paths if path in files])
+        outside = replace(whole, paths=[path for path in paths if path not in files])
+        if _CLONED in files:
+            return inside, replace(outside, cloned_from=None)
+        return replace(inside, cloned_from=None), outside
+
+    def _scan(self, table: str, manifest: _Manifest, with_file: bool = False) -> DataFrame:
+        schema, scans = StructType.fromJson(manifest.schema), []
+        if manifest.cloned_from:
+            cloned = self.spark.read.schema(schema).parquet(manifest.cloned_from)
+            scans.append((cloned, f"'{_CLONED}'"))
+        if manifest.paths:
             reader = self.spark.read.schema(schema).option("basePath", self.path(table))
-            scans.append(reader.parquet(*(self.path(table, f) for f in manifest.folders)))
+            own = reader.parquet(*(self.path(table, path) for path in manifest.paths))
+            scans.append((own, "'write=' || substring_index(_metadata.file_path, '/write=', -1)"))
         if not scans:
             nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-            return self.spark.range(0).select(*nulls)
-        rows, *others = (scan.select(*schema.names) for scan in scans)
-        for other in others:
-            rows = rows.union(other)
-        return rows
-
-    @staticmethod
-    def _conform(table: str, rows: DataFrame, manifest: _Manifest) -> DataFrame:
-        expected = {c.name: c.dataType.simpleString() for c in StructType.fromJson(manifest.schema)}
-        if dict(rows.dtypes) != expected:
-            raise ValueError(f"{table} has the columns {expected}, not {dict(rows.dtypes)}")
-        return rows.select(*expected)
-
-    def _version(self, table: str) -> int:
-        names = self.files.names_in(self.path(table, "_manifests"))
-        return max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)
+            scans.append((self.spark.range(0).select(*nulls), "''"))
+        return union_all(
+            rows.select(*schema.names, *([F.expr(file).alias(_FILE)] if with_file else []))
+            for rows, file in scans
+        )
 
     def _manifest_path(self, table: str, version: int) -> str:
         return self.path(table, "_manifests", f"{version:010d}.json")
 
-    def _manifest(self, table: str) -> _Manifest | None:
+    def _version(self, table: str) -> int:
+        """The latest version, or 0. A stream makes thousands, so they are listed only once."""
+        if table not in self._versions_seen:
+            names = self.files.names_in(self.path(table, "_manifests"))
+            numbers = (int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
+            self._versions_seen[table] = max(numbers, default=0)
+        version = self._versions_seen[table]
+        while self.files.exists(self._manifest_path(table, version + 1)):
+            version += 1
+        self._versions_seen[table] = version
+        return version
+
+    def _current(self, table: str) -> _Manifest | None:
         version = self._version(table)
         if version == 0:
             return None
         return _Manifest(**json.loads(self.files.read_text(self._manifest_path(table, version))))
 
     def _published(self, table: str) -> _Manifest:
-        manifest = self._manifest(table)
-        if manifest is None:
+        current = self._current(table)
+        if current is None:
             raise LookupError(f"{self.root} holds no {table}")
-        return manifest
-
-    def _publish(self, table: str, manifest: _Manifest, batch: Batch | None = None) -> None:
-        previous = self._manifest(table)
-        last_batches = dict(previous.last_batches) if previous else {}
-        if batch:
-            last_batches[batch.stream] = batch.number
-        text = json.dumps(asdict(replace(manifest, last_batches=last_batches)))
-        self.files.create_text(self._manifest_path(table, self._version(table) + 1), text)
+        return current
+
+    def _publish(
+        self, table: str, new: _Manifest, previous: _Manifest | None, batch: Batch | None = None
+    ) -> None:
+        """Make `new` the version after `previous`. Fails if another writer has done so first."""
+        previous = previous or _Manifest({})
+        last_batches = previous.last_batches | ({batch.stream: batch.number} if batch else {})
+        new = replace(new, version=previous.version + 1, last_batches=last_batches)
+        self.files.create_text(self._manifest_path(table, new.version), json.dumps(asdict(new)))

@@ -44,7 +44,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     """The same columns, types and rows, in any order. Only doubles may differ, by rounding."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     got, wanted = ([(f.name, str(f.type)) for f in table.schema] for table in (actual, expected))
-    assert got == wanted, f"columns differ: {[pair for pair in zip(got, wanted) if len(set(pair)) > 1]}"
+    assert got == wanted, f"the columns are {got} instead of {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     order = [(name, "ascending") for name, kind in sorted(got, key=lambda c: c[1] == "double")]
     actual, expected = actual.sort_by(order), expected.sort_by(order)

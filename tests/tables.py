@@ -121,6 +121,7 @@ LABELS = {
         'Slow "help"\r\ndesk\\', "It's no_good 🙁",
     ],
 }
+AMOUNTS = [Decimal(text) for text in ("0", "-45.50", "0.05", "10", "10", "99999999.99")]
 EDGE_DAYS = [
     "1999-12-31", "2019-12-15", "2020-12-31", "2022-12-02", "2022-12-03", "2022-12-31",
     "2023-01-01", "2023-01-31", "2023-02-01", "2023-03-01", "2023-03-31", "2024-02-29",
@@ -196,7 +197,7 @@ class AwkwardTables:
             "timestamp_ntz": [self._moment()],
             "int": [-7, 0, 1, 3, 23, 24, 2**31 - 1, self.random.randrange(100)],
             "smallint": [0, 1, 2, 3, 4, 4, 5, 5, 255],
-            "decimal(10,2)": [Decimal(a) for a in ("0", "-45.50", "0.05", "10", "10", "99999999.99")],
+            "decimal(10,2)": AMOUNTS,
             "boolean": [True, False],
         }
         return self.random.choice(choices[field.data_type])
@@ -209,7 +210,8 @@ class AwkwardTables:
 
     def _record(self, entity: Entity, number: int) -> dict:
         prefix = "T" if entity.id == "ticket_id" else entity.id[0].upper()
-        row = {entity.id: f"{prefix}{number}", LOAD_TIME: self.random.choice([None, self._moment()])}
+        loaded_at = self.random.choice([None, self._moment()])
+        row = {entity.id: f"{prefix}{number}", LOAD_TIME: loaded_at}
         if entity.parent_id == "account_id":
             row["account_id"] = self._parent("A", SIZES["accounts"])
         elif entity.parent_id:

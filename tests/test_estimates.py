@@ -47,8 +47,8 @@ def test_staging_cardinality(spark, data_dir):
 def test_duration_quantiles_are_values_near_their_rank(spark, data_dir):
     durations = defaultdict(list)
     for row in stated("clean_feature_usage", data_dir).to_pylist():
-        if row["usage_duration_secs"] is not None:
-            durations[row["feature_name"], row["is_beta_feature"]].append(row["usage_duration_secs"])
+        if (seconds := row["usage_duration_secs"]) is not None:
+            durations[row["feature_name"], row["is_beta_feature"]].append(seconds)
     estimates = behaviour.approx_usage_quantiles(spark, data_dir)
     estimates = by_key(estimates, "feature_name", "is_beta_feature")
     assert estimates.keys() == durations.keys()

@@ -12,7 +12,7 @@ from churnmart.plans import refresh
 from churnmart.queries import warehouse
 from churnmart.sources.entities import ACCOUNTS, CHURN_EVENTS, ENTITIES, SUBSCRIPTIONS
 from churnmart.sources.readers import raw_parquet, staged_catalog, staged_csv
-from tests.comparison import by_key, records
+from tests.comparison import by_key
 from tests.tables import rows, write_tables
 
 TRICKY_TEXT = [
@@ -112,8 +112,8 @@ def test_rejected_rows_keep_their_staged_text_and_get_a_reason(spark, store, fla
     loaded = by_key(store.read(SUBSCRIPTIONS.raw_table), "subscription_id")
     assert {name: row["seats"] for name, row in loaded.items()} == {"same": 1, "half bad": None}
     assert loaded["same"]["created_at"] == settings.loaded_at
-    quarantined = records(store.read(SUBSCRIPTIONS.quarantine_table))
-    assert Counter((r["subscription_id"], r["is_trial"], r["reject_reason"]) for r in quarantined) == {
+    quarantine = store.read(SUBSCRIPTIONS.quarantine_table)
+    assert Counter(quarantine.select("subscription_id", "is_trial", "reject_reason").collect()) == {
         ("disputed", None, "primary_key(subscription_id)"): 2,
         ("disputed ", None, "primary_key(subscription_id)"): 1,
         ("half bad", " yes ", "not_null(account_id), convertible(is_trial)"): 1,

@@ -199,7 +199,8 @@ def test_reasons_are_learnt_only_from_earlier_known_ones(spark, tmp_path):
         "uncoded": (False, "competitor"),
     }
     assert found["later"]["confidence"] == found["unknown"]["confidence"]
-    assert [(r["predicted_reason"], r["confidence"]) for r in untrained.values()] == [(None,) * 2] * 3
+    guesses = {name: (r["predicted_reason"], r["confidence"]) for name, r in untrained.items()}
+    assert guesses == dict.fromkeys(found, (None, None))
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
@@ -251,7 +252,7 @@ def test_topics_recover_complaints_that_share_one_reason_code(spark, tmp_path):
     account = {"account_id": "a", "signup_date": "2023-01-01"}
     data_dir = write_tables(tmp_path, raw_accounts=[account], raw_churn_events=events)
     shares = {
-        (row["stage"], *(name for name in complaints if name in row["top_terms"])): row["stage_share"]
+        (row["stage"], *(c for c in complaints if c in row["top_terms"])): row["stage_share"]
         for row in records(topics.feedback_topics(open_clean(spark, data_dir), topics=3))
     }
     assert shares == {

@@ -45,10 +45,38 @@ def test_an_upsert_leaves_other_partitions_untouched(store):
     assert content(store.read("t", partitions_of=table(store, (9, 11, "")))) == ["b"]
 
 
+@pytest.mark.parametrize("partition_by", [None, "month"])
+def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path, partition_by):
+    store = TableStore(spark, str(tmp_path / "a folder with 100% odd näme"))
+    rows = spark.range(1, 9, numPartitions=4).selectExpr("int(id) key", "1 month", "'-' value")
+    store.replace("t", rows, partition_by)
+    original = set(store.read("t").inputFiles())
+    for key, files_left in [(9, 4), (1, 3), (2, 3), (8, 2)]:
+        store.upsert("t", table(store, (key, 1, key)), ["key"])
+        assert len(original & set(store.read("t").inputFiles())) == files_left
+    store.compact("t")
+    assert content(store.read("t")) == list("-----1289")
+    assert len(store.read("t").inputFiles()) == 1
+
+
+def test_a_write_that_another_has_overtaken_fails_instead_of_undoing_it(store, monkeypatch):
+    store.replace("t", table(store, (1, 1, "a")))
+    write = store._write
+
+    def overtaken_write(*arguments):
+        TableStore(store.spark, store.root).append("t", table(store, (2, 1, "b")))
+        return write(*arguments)
+
+    monkeypatch.setattr(store, "_write", overtaken_write)
+    with pytest.raises(FileExistsError):
+        store.append("t", table(store, (3, 1, "c")))
+    assert content(store.read("t")) == ["a", "b"]
+
+
 def test_a_replayed_batch_is_ignored_even_after_a_compaction(store):
     for number, value in [(0, "a"), (0, "again"), (1, "b")]:
         store.append("t", table(store, (1, 1, value)), batch=Batch("feed", number))
-    store.replace("t", store.read("t"))
+    store.compact("t")
     store.upsert("t", table(store, (1, 1, "again")), ["key"], batch=Batch("feed", 1))
     store.append("t", table(store, (1, 1, "c")), batch=Batch("other feed", 0))
     assert content(store.read("t")) == ["a", "b", "c"]
