@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from churnmart.plans import incremental, reconciliation, refresh
 from churnmart.queries.catalog import all_queries
 from churnmart.runtime import build_session
 from churnmart.sources import readers
-from churnmart.sources.store import TableStore
+from churnmart.sources.store import MissingTable, TableStore
 
 DELIVERY_READERS = {
     "parquet": readers.staged_parquet,
@@ -64,55 +64,79 @@ def _sql(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> D
     return spark.sql(args.statement)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace, _: Settings) -> None:
+    """Compact the named tables, and print the folders that the warehouse no longer uses."""
+    store = TableStore(spark, args.warehouse)
+    for table in args.tables:
+        store.compact(table)
+    for table in store.tables():
+        for folder in store.unused_folders(table):
+            print(folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     now = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
     day, moment, calendar = date.fromisoformat, datetime.fromisoformat, DEFAULTS.calendar
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--master", help="Spark master, if not given to spark-submit")
-    common.add_argument("--as-of", type=day, default=now.date(), help="default: today, in UTC")
-    common.add_argument("--loaded-at", type=moment, default=now, help="default: now")
-    common.add_argument("--calendar-start", type=day, default=calendar.start)
-    common.add_argument("--calendar-end", type=day, default=calendar.end)
-    common.add_argument("--save", help="write the result to this new Parquet folder")
-    common.add_argument("--show", type=int, default=50, help="rows to print without --save")
-
-    loading = argparse.ArgumentParser(add_help=False, parents=[common])
-    loading.add_argument("delivery", help="folder, or catalog database, of the staged tables")
-    loading.add_argument("warehouse")
-    loading.add_argument("--format", choices=DELIVERY_READERS, default="parquet")
-
     parser = argparse.ArgumentParser(prog="churnmart", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="Show the names and purposes of all queries.")
-    added = {}
-    for run, options in ((_refresh, loading), (_merge, loading), (_query, common), (_sql, common)):
-        added[run] = commands.add_parser(run.__name__[1:], parents=[options], help=run.__doc__)
-        added[run].set_defaults(run=run)
-    added[_refresh].add_argument("--strict", action="store_true", help="fail on any violation")
-    added[_merge].add_argument("--raw-only", action="store_true", help="skip the rebuild")
-    added[_query].add_argument("name", choices=all_queries(), metavar="name")
-    added[_query].add_argument("data_dir", help="folder of input tables, or a warehouse")
-    added[_query].add_argument("--output", help="folder for the tables that the query stores")
-    added[_sql].add_argument("warehouse")
-    added[_sql].add_argument("statement")
+
+    def command(name: str, run: Callable[..., DataFrame | None]) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        added.add_argument("--master", help="Spark master, if not given to spark-submit")
+        added.add_argument("--as-of", type=day, default=now.date(), help="default: today, in UTC")
+        added.add_argument("--loaded-at", type=moment, default=now, help="default: now, in UTC")
+        added.add_argument("--calendar-start", type=day, default=calendar.start)
+        added.add_argument("--calendar-end", type=day, default=calendar.end)
+        added.add_argument("--save", help="write the result to this new Parquet folder")
+        added.add_argument("--show", type=int, default=50, help="rows to print without --save")
+        return added
+
+    full, merge = command("refresh", _refresh), command("merge", _merge)
+    for load in (full, merge):
+        load.add_argument("delivery", help="folder, or catalog database, of the staged tables")
+        load.add_argument("warehouse")
+        load.add_argument("--format", choices=DELIVERY_READERS, default="parquet")
+    full.add_argument("--strict", action="store_true", help="fail on any violation")
+    merge.add_argument("--raw-only", action="store_true", help="skip the rebuild")
+
+    query = command("query", _query)
+    query.add_argument("name", choices=all_queries(), metavar="name")
+    query.add_argument("data_dir", help="folder of input tables, or a warehouse")
+    query.add_argument("--output", help="folder for the tables that the query stores")
+
+    sql = command("sql", _sql)
+    sql.add_argument("warehouse")
+    sql.add_argument("statement")
+
+    compact = command("compact", _compact)
+    compact.add_argument("warehouse")
+    compact.add_argument("tables", nargs="*")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run a command, and print or save its result."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     if args.command == "list":
         for name, query in all_queries().items():
             print(f"{name:34}{query.__doc__}")
         return
+    try:
+        calendar = Calendar(args.calendar_start, args.calendar_end)
+    except ValueError as error:
+        parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("churnmart").setLevel(logging.INFO)
-    calendar = Calendar(args.calendar_start, args.calendar_end)
     settings = Settings(args.as_of, args.loaded_at, calendar)
     try:
         result = args.run(build_session(args.master), args, settings)
-    except refresh.LoadRefused as refusal:
-        raise SystemExit(f"load refused: {refusal}") from refusal
+    except (refresh.LoadRefused, MissingTable) as error:
+        parser.exit(1, f"{args.command} failed: {error}\n")
+    if result is None:
+        return
     if args.save:
         result.write.parquet(args.save)
     else:

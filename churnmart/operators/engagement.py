@@ -73,9 +73,9 @@ def pre_churn_activity(clean: CleanLayer) -> DataFrame:
     """
     uses = clean.usage.select("subscription_id", "usage_date", F.col("usage_count").alias("usage"))
     events = clean.churn_events.select("churn_event_id", "account_id", "churn_date")
-    day = F.col("day")
+    churned, day = events.select("account_id").distinct(), F.col("day")
     entries = [
-        owned(uses, {"usage": F.sum}, clean.subscriptions).select(
+        owned(uses, {"usage": F.sum}, clean.subscriptions, churned).select(
             "account_id", F.col("usage_date").alias("day"), "usage", "usage_date"
         ),
         clean.tickets.select(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # A key with more rows than this is cut into pieces of about this size.
 ROWS_PER_PIECE = 2_000
-MAX_PIECES = 4_096
+MAX_PIECES = 50_000
 # Only this many of the largest keys are cut, which bounds the broadcast that names them. Any other
 # key holds at most 1/10,000 of the rows and joins in one piece.
 MAX_HOT_KEYS = 10_000
@@ -147,10 +147,12 @@ def join_two_children(
     down = on_grid(down, _one_piece("_height", [down_id]), every_column)
     across = on_grid(across, every_row, _one_piece("_width", [across_id]))
     piece = [key, "_row", "_column"]
+    # Small pieces give large results, so adaptive execution must not merge them by input size.
+    tasks = int(parents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parents = on_grid(parents, every_row, every_column).repartition(tasks, *piece)
     # A parent that was cut does have children, so a piece that got none must not add a null row.
     return (
-        on_grid(parents, every_row, every_column)
-        .join(down.drop("_height", "_width"), piece, "left")
+        parents.join(down.drop("_height", "_width"), piece, "left")
         .where(F.col(down_id).isNotNull() | F.col("_height").isNull())
         .join(across.drop("_height", "_width"), piece, "left")
         .where(F.col(across_id).isNotNull() | F.col("_width").isNull())

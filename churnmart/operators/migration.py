@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from churnmart.config import DEFAULTS, Calendar, Settings
 from churnmart.functions.dates import (
+    bit_at,
     date_key,
     day_column,
     in_calendar,
@@ -68,7 +69,7 @@ def legacy_account_monthly(clean: CleanLayer, settings: Settings = DEFAULTS) ->
     """One row per account, day and plan of its open-ended subscriptions; ended ones are unseen."""
     tenure = F.col("month_index") - month_of("signup_date")
     return (
-        _open_term_grid(clean, settings, "seats", "plan_tier")
+        _open_term_grid(clean, settings)
         .withColumn("day", F.explode(F.sequence(*_days_of_month(settings))))
         .select(
             "account_id",
@@ -179,18 +180,19 @@ def _rows_per_account(rows: DataFrame, name: str, *by: Column | str) -> DataFram
     return rows.groupBy("account_id", *by).agg(F.count("*").alias(name))
 
 
-def _open_term_grid(clean: CleanLayer, settings: Settings, *by: str) -> DataFrame:
-    """Accounts by month, with their numbers of open-ended `terms` and of churn `events`."""
+def _open_term_grid(clean: CleanLayer, settings: Settings) -> DataFrame:
+    """Accounts by month and plan, with their numbers of open-ended `terms` and churn `events`."""
     first, last = settings.calendar.first_month, settings.current_month
     open_terms = clean.subscriptions.where(F.col("end_date").isNull()).withColumn(
         "month_index", F.explode(covered_months(first, last))
     )
+    terms = _rows_per_account(open_terms, "terms", "month_index", "seats", "plan_tier")
     churn_month = month_of("churn_date").alias("month_index")
     cell = ["account_id", "month_index"]
     return (
         clean.accounts.select("account_id", "signup_date")
         .withColumn("month_index", F.explode(month_span(first, last)))
-        .join(_rows_per_account(open_terms, "terms", "month_index", *by), cell, "left")
+        .join(terms, cell, "left")
         .join(_rows_per_account(clean.churn_events, "events", churn_month), cell, "left")
     )
 
@@ -225,24 +227,45 @@ def _churn_event_rows(clean: CleanLayer, calendar: Calendar) -> DataFrame:
 
 
 def _feature_usage_rows(clean: CleanLayer, calendar: Calendar) -> DataFrame:
-    in_fact = in_calendar("usage_date", calendar)
+    """A usage row occurs once per beta flag that its name ever had, in the calendar or not."""
+    in_fact = F.col("month_index").between(calendar.first_month, calendar.last_month)
     return (
         named_usage(clean.usage)
-        .groupBy(*FEATURE, "subscription_id", "usage_date")
-        .count()
+        .groupBy(*FEATURE, "subscription_id", month_of("usage_date").alias("month_index"))
+        .agg(
+            F.bit_count(F.bit_or(bit_at(F.dayofmonth("usage_date")))).alias("days"),
+            F.count("*").alias("rows"),
+        )
         .groupBy(*FEATURE)
-        .agg(F.count_if(in_fact).alias("days"), F.sum(F.when(in_fact, F.col("count"))).alias("raw"))
+        .agg(*(F.sum(F.when(in_fact, F.col(name))).alias(name) for name in ("days", "rows")))
         .groupBy("feature_name")
-        .agg(F.sum("days"), F.sum("raw") * F.count("*"))
+        .agg(F.sum("days"), F.sum("rows") * F.count("*"))
         .drop("feature_name")
     )
 
 
 def _account_monthly_rows(clean: CleanLayer, settings: Settings) -> DataFrame:
+    """A day occurs once per open-ended subscription begun by its month and per event in it."""
+    first, last = settings.calendar.first_month, settings.current_month
+    month = F.col("month_index")
+
+    def counts_by_month(rows: DataFrame, when: Column, name: str) -> DataFrame:
+        counts = _rows_per_account(rows, "rows", when.alias("month_index"))
+        return facts.month_map(counts.where(month.between(first, last)), F.col("rows"), name)
+
+    open_terms = clean.subscriptions.where(F.col("end_date").isNull())
+    begun = counts_by_month(open_terms, F.greatest(month_of("start_date"), F.lit(first)), "begun")
+    events = counts_by_month(clean.churn_events, month_of("churn_date"), "events")
+    terms = F.sum("begun").over(Window.partitionBy("account_id").orderBy(month))
     first_day, last_day = _days_of_month(settings)
     days = F.datediff(last_day, first_day) + 1
-    grid = _open_term_grid(clean, settings)
-    return grid.select(F.lit(1), days * _fan_out("terms") * _fan_out("events"))
+    return (
+        clean.accounts.join(begun.hint("merge"), "account_id", "left")
+        .join(events, "account_id", "left")
+        .withColumn("month_index", F.explode(month_span(first, last)))
+        .withColumns({name: facts.this_month(name) for name in ("begun", "events")})
+        .select(F.lit(1), days * _fan_out(terms) * _fan_out("events"))
+    )
 
 
 def _feature_adoption_rows(clean: CleanLayer, calendar: Calendar) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnmart.config import Calendar
-from churnmart.functions.dates import month_key, month_of
+from churnmart.functions.dates import month_key, month_of, month_span
 from churnmart.functions.numbers import money_total, or_zero, ratio
 from churnmart.operators.cleaning import CleanLayer
 from churnmart.operators.customer360 import with_first_churn
 from churnmart.operators.joins import union_all
-from churnmart.operators.terms import covered_month_ends, first_lapsed_month
+from churnmart.operators.terms import first_lapsed_month
 
 
 def _paid(subscriptions: DataFrame) -> DataFrame:
@@ -76,24 +76,30 @@ def mrr_movements(subscriptions: DataFrame, calendar: Calendar) -> DataFrame:
 
 
 def net_revenue_retention(clean: CleanLayer, calendar: Calendar) -> DataFrame:
-    """Per month and tier, what is left of the MRR that its accounts had twelve months earlier."""
+    """Per month and tier, what is left of the MRR that its accounts had twelve months earlier.
+
+    An account's MRR is summed into one array over the calendar's month ends, so the subscriptions
+    are shuffled once and both years lie side by side.
+    """
     first, last = calendar.first_month, calendar.last_month
-    month, amount, nothing = F.col("month_index"), F.col("mrr_amount"), F.lit(None)
-    # An amount is current in its own month and the base of the same month a year on.
-    roles = F.stack(F.lit(2), month, amount, nothing, month + 12, nothing, amount)
-    per_account = (
-        _paid(clean.subscriptions)
-        .withColumn("month_index", F.explode(covered_month_ends(first, last)))
-        .select("account_id", roles.alias("month_index", "current", "base"))
-        .where(month.between(first + 12, last))
-        .groupBy("account_id", month)
-        .agg(or_zero(F.sum("current")).alias("current"), F.sum("base").alias("base"))
-        .where(F.col("base") > 0)
+    terms = _paid(clean.subscriptions).withColumns(
+        {"begins": month_of("start_date"), "lapses": F.least(first_lapsed_month(), F.lit(last + 1))}
     )
+    month_ends = (
+        F.sum(F.when((F.col("begins") <= month) & (F.col("lapses") > month), F.col("mrr_amount")))
+        for month in range(first, last + 1)
+    )
+    position = F.col("month_index") - first
+    amounts = {"current": or_zero(F.get("mrr", position)), "base": F.get("mrr", position - 12)}
     base, current = money_total("base"), money_total("current")
     return (
-        per_account.join(clean.accounts, "account_id")
-        .groupBy(month_key(month).alias("date_key"), "account_plan_tier")
+        terms.groupBy("account_id")
+        .agg(F.array(*month_ends).alias("mrr"))
+        .join(clean.accounts, "account_id")
+        .withColumn("month_index", F.explode(month_span(first + 12, last)))
+        .withColumns(amounts)
+        .where(F.col("base") > 0)
+        .groupBy(month_key(F.col("month_index")).alias("date_key"), "account_plan_tier")
         .agg(
             F.count("*").alias("base_accounts"),
             base.alias("base_mrr"),

@@ -49,8 +49,8 @@ def staged_csv(spark: SparkSession, folder: str, line_separator: str = "\n") ->
     """One subfolder of UTF-8 CSV files per entity, read without altering any value.
 
     Fields are quoted as in RFC 4180. An unquoted empty field is null and `""` is empty text. A
-    file whose header differs from the entity's columns fails the read. Values may hold line
-    breaks, so a file cannot be split between tasks: export a large table as many files.
+    header that differs from the entity's columns, other than in case, fails the read. Values may
+    hold line breaks, so a file cannot be split between tasks: export a large table as many files.
     """
     options = {
         "header": True,

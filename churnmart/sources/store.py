@@ -35,6 +35,10 @@ _FILE = "_stored_file"
 _CLONED = "cloned"
 
 
+class MissingTable(LookupError):
+    """No version of the table has been published."""
+
+
 class Batch(NamedTuple):
     """A micro-batch of a stream. A table ignores a batch that it has already taken in."""
 
@@ -290,7 +294,7 @@ class TableStore:
     def _published(self, table: str) -> _Manifest:
         current = self._current(table)
         if current is None:
-            raise LookupError(f"{self.root} holds no {table}")
+            raise MissingTable(f"{self.root} holds no {table}")
         return current
 
     def _publish(

@@ -43,7 +43,9 @@ def track_health(
 
     def on_batch(changed: DataFrame, batch: Batch) -> None:
         # Spark saves its state while the batch is computed, so compute it even if it is a replay.
-        known = checkpoint(changed).join(at_rest.table(ACCOUNTS), "account_id", "left_semi")
+        changed = checkpoint(changed)
+        # Starting from the accounts leaves the stream's session, which has adaptive execution off.
+        known = at_rest.table(ACCOUNTS).select("account_id").join(changed, "account_id")
         store.upsert(HEALTH, with_fact_month(known), ["account_id", "date_key"], FACT_MONTH, batch)
 
     return start_stream("track_health", scores, store, on_batch, interval, output_mode="update")

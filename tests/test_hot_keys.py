@@ -60,6 +60,14 @@ def test_two_children_meet_exactly_once_even_where_pieces_stay_empty(many_tasks,
     assert largest_task_share(joined) < 0.1
 
 
+def test_a_hot_parent_is_spread_even_if_its_children_are_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_PIECE", 100)
+    first, second = skewed(spark, 3_000, "a"), skewed(spark, 3_000, "b")
+    parents = spark.range(1_000).toDF("key")
+    joined = joins.join_two_children(parents, "key", (first, "a"), (second, "b"))
+    assert largest_task_share(joined) < 0.25
+
+
 def test_a_prefilter_keeps_all_matches_and_stands_aside_when_too_large(spark, monkeypatch):
     rows, wanted = skewed(spark, 3_000), spark.range(3).selectExpr("nullif(id, 2) AS key")
     kept = rows.transform(joins.prefilter(wanted, ["key"]))

@@ -75,3 +75,24 @@ def test_the_command_line_lists_queries_with_their_purpose(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert any(line.startswith("churn_kpis") and "churn rate" in line for line in lines)
     assert all(line.endswith(".") for line in lines)
+
+
+def test_compaction_keeps_the_rows_and_names_the_unused_folders(spark, store, capsys):
+    for _ in range(2):
+        store.append("numbers", spark.range(5))
+    cli.main(["compact", store.root, "numbers"])
+    assert len(capsys.readouterr().out.splitlines()) == 2
+    assert store.read("numbers").count() == 10
+
+
+def test_the_command_line_explains_what_it_refuses(store, awkward_dir, capsys):
+    refusals = {
+        "holds no raw_accounts": ["merge", awkward_dir, store.root],
+        "primary_key(account_id)": ["refresh", awkward_dir, store.root, "--strict"],
+        "whole months": ["query", "churn_kpis", awkward_dir, "--calendar-end", "2025-12-30"],
+    }
+    for explanation, command in refusals.items():
+        with pytest.raises(SystemExit) as stop:
+            cli.main(command)
+        assert stop.value.code != 0 and explanation in capsys.readouterr().err
+    assert store.tables() == []
