@@ -21,6 +21,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self._system.isFile(self._path(path))
+
     def names_in(self, folder: str) -> list[str]:
         """The entries of a folder in sorted order; none if it does not exist."""
         if not self.exists(folder):

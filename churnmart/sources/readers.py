@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnmart.sources.entities import Entity
+from churnmart.sources.files import Files
 
 Source = Callable[[Entity], DataFrame]
 
@@ -74,12 +75,14 @@ def staged_csv(spark: SparkSession, folder: str, line_separator: str = "\n") ->
 
 
 def parquet_stream(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: str, bytes_per_batch: int = 256 * 2**30
 ) -> DataFrame:
-    """The Parquet files that arrive in the folder `path`, or the one file `path`, as a stream."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source takes a single file only in the form of a glob.
-    parent, separator, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{separator}{{{name}}}")
+    """The Parquet files that arrive in the folder `path`, or the one file `path`, as a stream.
+
+    A backlog is worked off in batches of limited size, so a stop loses at most one of them.
+    """
+    if Files(spark, path).is_file(path):
+        # The file source takes a single file only in the form of a glob.
+        path = f"{path[:-1]}[{path[-1]}]"
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
+    return reader.parquet(path)

@@ -1,12 +1,13 @@
-"""The part that all streaming jobs share: checkpoint location, trigger and batch identity."""
+"""What the streaming jobs share: starting, resuming, and recalling earlier batches."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from churnmart.operators.joins import prefilter
 from churnmart.sources.store import Batch, TableStore
 
 
@@ -32,3 +33,9 @@ def start_stream(
         .foreachBatch(lambda batch_rows, number: on_batch(batch_rows, Batch(name, number)))
         .start()
     )
+
+
+def with_history(arrived: DataFrame, earlier: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A batch's checkpointed summary rows, and the earlier ones that share a key with them."""
+    related = earlier.transform(prefilter(arrived, key)).join(arrived, list(key), "left_semi")
+    return related.unionByName(arrived)

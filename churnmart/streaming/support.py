@@ -16,7 +16,7 @@ from churnmart.plans.refresh import FACT_MONTH, with_fact_month
 from churnmart.runtime import checkpoint
 from churnmart.sources.entities import ACCOUNTS
 from churnmart.sources.store import Batch, TableStore
-from churnmart.streaming.runner import start_stream
+from churnmart.streaming.runner import start_stream, with_history
 
 HEALTH = "account_health"
 ALERTS = "support_risk_alerts"
@@ -87,8 +87,8 @@ def raise_risk_alerts(
 ) -> StreamingQuery:
     """Keep an alert in `ALERTS` for each account and support rule of the risk score it has reached.
 
-    Accounts are hashed into `buckets` partitions, of which a batch rewrites those it has tickets
-    for. The number has to stay the same for the life of the tables.
+    Each batch appends its ticket counts to `ALERT_PROGRESS`. Accounts are hashed into `buckets`
+    partitions, of which a batch reads those it has tickets for; the number has to stay the same.
     """
     rule, key = settings.risk, ["account_id", "rule"]
     bucket = F.pmod(F.xxhash64("account_id"), F.lit(buckets)).cast("int").alias(BUCKET)
@@ -106,11 +106,10 @@ def raise_risk_alerts(
     )
 
     def on_batch(counts: DataFrame, batch: Batch) -> None:
+        progress = arrived = checkpoint(_condensed(counts, rule).select("*", bucket))
         if store.exists(ALERT_PROGRESS):
-            touched = checkpoint(counts.select(*key, bucket).distinct())
-            stored = store.read(ALERT_PROGRESS, partitions_of=touched)
-            counts = stored.join(touched, key, "left_semi").drop(BUCKET).unionByName(counts)
-        progress = checkpoint(_condensed(counts, rule).select("*", bucket))
+            earlier = store.read(ALERT_PROGRESS, partitions_of=arrived)
+            progress = checkpoint(_condensed(with_history(arrived, earlier, key), rule))
         alerts = (
             progress.groupBy(*key)
             .agg(F.max("day").alias("alert_date"), F.sum("tickets").alias("tickets"))
@@ -119,7 +118,7 @@ def raise_risk_alerts(
         )
         # The alerts go first: once the progress is stored, a replay would count the batch twice.
         store.upsert(ALERTS, alerts, key, BUCKET, batch)
-        store.upsert(ALERT_PROGRESS, progress, key, BUCKET, batch)
+        store.append(ALERT_PROGRESS, arrived, BUCKET, batch)
 
     return start_stream("raise_risk_alerts", counted, store, on_batch, interval)
 

@@ -18,11 +18,11 @@ from churnmart.operators.cleaning import CleanLayer, clean_feature_usage
 from churnmart.operators.customer360 import early_features
 from churnmart.operators.joins import join_null_safe, prefilter
 from churnmart.operators.loading import screen
-from churnmart.operators.usage import USAGE_TOTALS
-from churnmart.runtime import checkpoint, concurrently
+from churnmart.operators.usage import FIRST_USE, USAGE_TOTALS, reduced
+from churnmart.runtime import checkpoint, side_by_side
 from churnmart.sources.entities import FEATURE_USAGE
 from churnmart.sources.store import Batch, TableStore
-from churnmart.streaming.runner import start_stream
+from churnmart.streaming.runner import start_stream, with_history
 
 DAILY_TOTALS = "daily_feature_usage"
 SEEN_USAGE = "daily_feature_usage_seen"
@@ -38,8 +38,12 @@ def ingest_usage(
 
     def on_batch(rows: DataFrame, batch: Batch) -> None:
         accepted, rejected = screen(rows, FEATURE_USAGE, settings.loaded_at)
-        store.append(FEATURE_USAGE.quarantine_table, rejected, batch=batch)
-        store.append(FEATURE_USAGE.clean_table, clean_feature_usage(accepted), batch=batch)
+        clean = clean_feature_usage(accepted)
+        side_by_side(
+            store.spark,
+            lambda: store.append(FEATURE_USAGE.clean_table, clean, batch=batch),
+            lambda: store.append(FEATURE_USAGE.quarantine_table, rejected, batch=batch),
+        )
 
     return start_stream("ingest_usage", staged, store, on_batch, interval)
 
@@ -98,31 +102,25 @@ def track_activation(
     """Keep each account's `activation_status` in `ACTIVATION` as clean usage arrives.
 
     Early use comes mostly from recent signups, so both tables are partitioned by signup quarter
-    and a batch rewrites few partitions. Start afresh if signup dates have been corrected.
+    and a batch opens few partitions. Start afresh if signup dates have been corrected.
     """
     quarter = F.year("signup_date") * 10 + F.quarter("signup_date")
 
     def on_batch(rows: DataFrame, batch: Batch) -> None:
-        first_uses = checkpoint(
+        known = arrived = checkpoint(
             early_features(at_rest.replacing(feature_usage=rows))
             .withColumn(SIGNUP_QUARTER, quarter)
             .drop("signup_date")
         )
         if store.exists(EARLY_FEATURES):
-            stored = store.read(EARLY_FEATURES, partitions_of=first_uses)
-            first_uses = checkpoint(
-                stored.join(first_uses, "account_id", "left_semi")
-                .unionByName(first_uses)
-                .groupBy("account_id", "feature_name", SIGNUP_QUARTER)
-                .agg(F.min("first_use_date").alias("first_use_date"))
-            )
-        # A minimum can be taken twice without harm, so the two writes need no order.
-        status = activation_status(first_uses, SIGNUP_QUARTER)
-        tables = {EARLY_FEATURES: first_uses, ACTIVATION: status}
-        concurrently(
+            earlier = store.read(EARLY_FEATURES, partitions_of=arrived)
+            known = checkpoint(reduced(with_history(arrived, earlier, ["account_id"]), FIRST_USE))
+        status = activation_status(known, SIGNUP_QUARTER)
+        # A first use can be counted twice without harm, so the two writes need no order.
+        side_by_side(
             store.spark,
-            lambda table: store.upsert(table, tables[table], ["account_id"], SIGNUP_QUARTER, batch),
-            tables,
+            lambda: store.append(EARLY_FEATURES, arrived, SIGNUP_QUARTER, batch),
+            lambda: store.upsert(ACTIVATION, status, ["account_id"], SIGNUP_QUARTER, batch),
         )
 
     return start_stream("track_activation", usage, store, on_batch, interval)

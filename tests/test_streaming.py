@@ -67,7 +67,7 @@ def test_a_job_with_an_interval_takes_in_files_while_it_runs(spark, store, awkwa
     table, data_dir = FEATURE_USAGE.staging_table, write_tables(tmp_path / "input")
     staged = read_table(awkward_dir, table)
     path = table_path(data_dir, table)
-    feed = parquet_stream(spark, path, FEATURE_USAGE.staging_schema, files_per_batch=1)
+    feed = parquet_stream(spark, path, FEATURE_USAGE.staging_schema, bytes_per_batch=1)
     running = usage.ingest_usage(feed, store, interval="100 milliseconds")
     try:
         for part in range(2):
