@@ -1,7 +1,4 @@
-"""The reason for churn as the customer's own words give it, by logistic regression.
-
-Words are hashed, which keeps the size of the model fixed however many of them there are.
-"""
+"""The reason for churn as the customer's own words give it, by logistic regression."""
 
 from __future__ import annotations
 
@@ -9,7 +6,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +17,8 @@ from churnmart.runtime import checkpoint
 
 MODEL_NAME = "churn_reason"
 KNOWN_REASONS = ["pricing", "support", "features", "budget", "competitor"]
-HASHED_WORDS = 2**14
+# The most frequent words that the model weighs; this bounds its size.
+VOCABULARY_SIZE = 2**14
 REGULARISATION = 0.02
 
 
@@ -44,10 +42,17 @@ def fit_reason_model(events: DataFrame, learn_before: date) -> PipelineModel | N
     if examples.isEmpty():
         return None
     label = F.array_position(F.lit(KNOWN_REASONS), F.col("reason_code")) - 1
-    # One wordless example of each reason keeps the model's classes in step with `KNOWN_REASONS`.
-    prior = events.sparkSession.range(len(KNOWN_REASONS), numPartitions=1).select("id", F.array())
+    # Each reason's own name is one more example, so no class and no vocabulary is ever empty.
+    prior = (
+        events.sparkSession.range(1, numPartitions=1)
+        .select(F.posexplode(F.lit(KNOWN_REASONS)).alias("label", "feedback_text"))
+        .transform(_with_words)
+        .drop("feedback_text")
+    )
     stages = [
-        HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True),
+        CountVectorizer(
+            inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True
+        ),
         LogisticRegression(regParam=REGULARISATION, tol=1e-4),
     ]
     labelled = examples.select(label.alias("label"), "words").union(prior)

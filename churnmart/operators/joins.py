@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key with more rows than this is cut into pieces of about this size.
-ROWS_PER_PIECE = 2_000
+ROWS_PER_PIECE = 500
 MAX_PIECES = 50_000
 # Only this many of the largest keys are cut, which bounds the broadcast that names them. Any other
 # key holds at most 1/10,000 of the rows and joins in one piece.
@@ -21,7 +21,7 @@ MAX_HOT_KEYS = 10_000
 
 # Broadcast limits: rows of ids and labels of declared length, and bare 8-byte hashes.
 MAX_BROADCAST_ROWS = 500_000
-MAX_BROADCAST_HASHES = 4_000_000
+MAX_BROADCAST_HASHES = 2_000_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -146,15 +146,18 @@ def join_two_children(
     every_row, every_column = _every_piece("_height"), _every_piece("_width")
     down = on_grid(down, _one_piece("_height", [down_id]), every_column)
     across = on_grid(across, every_row, _one_piece("_width", [across_id]))
-    piece = [key, "_row", "_column"]
-    # Small pieces give large results, so adaptive execution must not merge them by input size.
+    # Merge joins stream a piece's pairs; two broadcast joins in a row would hold them all at once.
+    down, across = (child.drop("_height", "_width").hint("merge") for child in (down, across))
+    # Small pieces give large results, so adaptive execution must not pool them by input size.
     tasks = int(parents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parents = on_grid(parents, every_row, every_column).repartition(tasks, *piece)
+    piece = [key, "_row", "_column"]
     # A parent that was cut does have children, so a piece that got none must not add a null row.
     return (
-        parents.join(down.drop("_height", "_width"), piece, "left")
+        on_grid(parents, every_row, every_column)
+        .repartition(tasks, *piece)
+        .join(down, piece, "left")
         .where(F.col(down_id).isNotNull() | F.col("_height").isNull())
-        .join(across.drop("_height", "_width"), piece, "left")
+        .join(across, piece, "left")
         .where(F.col(across_id).isNotNull() | F.col("_width").isNull())
         .drop("_row", "_column", "_height", "_width")
     )

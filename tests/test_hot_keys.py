@@ -60,7 +60,7 @@ def test_two_children_meet_exactly_once_even_where_pieces_stay_empty(many_tasks,
     assert largest_task_share(joined) < 0.1
 
 
-def test_a_hot_parent_is_spread_even_if_its_children_are_broadcast(spark, monkeypatch):
+def test_a_hot_parent_is_spread_even_if_its_children_are_small_tables(spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_PIECE", 100)
     first, second = skewed(spark, 3_000, "a"), skewed(spark, 3_000, "b")
     parents = spark.range(1_000).toDF("key")
@@ -68,6 +68,17 @@ def test_a_hot_parent_is_spread_even_if_its_children_are_broadcast(spark, monkey
     assert largest_task_share(joined) < 0.25
 
 
+def test_the_pairs_of_one_piece_need_not_fit_in_memory(spark):
+    width = 8 * 10**9 // joins.ROWS_PER_PIECE**2
+    parent = spark.range(1).selectExpr("id AS key", f"repeat(string(id), {width}) AS wide")
+    first, second = (
+        (spark.range(joins.ROWS_PER_PIECE).selectExpr("id div 1000000 AS key", f"id AS {c}"), c)
+        for c in "ab"
+    )
+    eight_gigabytes = joins.join_two_children(parent, "key", first, second)
+    eight_gigabytes.write.format("noop").mode("append").save()
+
+
 def test_a_prefilter_keeps_all_matches_and_stands_aside_when_too_large(spark, monkeypatch):
     rows, wanted = skewed(spark, 3_000), spark.range(3).selectExpr("nullif(id, 2) AS key")
     kept = rows.transform(joins.prefilter(wanted, ["key"]))
