@@ -74,6 +74,11 @@ def _compact(spark: SparkSession, args: argparse.Namespace, _: Settings) -> None
             print(folder)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _parser() -> argparse.ArgumentParser:
     now = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
     day, moment, calendar = date.fromisoformat, datetime.fromisoformat, DEFAULTS.calendar
@@ -85,6 +90,7 @@ def _parser() -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         added.add_argument("--master", help="Spark master, if not given to spark-submit")
+        added.add_argument("--conf", type=_setting, action="append", help="Spark KEY=VALUE")
         added.add_argument("--as-of", type=day, default=now.date(), help="default: today, in UTC")
         added.add_argument("--loaded-at", type=moment, default=now, help="default: now, in UTC")
         added.add_argument("--calendar-start", type=day, default=calendar.start)
@@ -132,7 +138,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("churnmart").setLevel(logging.INFO)
     settings = Settings(args.as_of, args.loaded_at, calendar)
     try:
-        result = args.run(build_session(args.master), args, settings)
+        result = args.run(build_session(args.master, dict(args.conf or [])), args, settings)
     except (refresh.LoadRefused, MissingTable) as error:
         parser.exit(1, f"{args.command} failed: {error}\n")
     if result is None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from churnmart.config import Calendar
@@ -14,37 +14,40 @@ from churnmart.operators.joins import union_all
 from churnmart.operators.terms import first_lapsed_month
 
 
-def _paid(subscriptions: DataFrame) -> DataFrame:
-    return subscriptions.where(F.col("mrr_amount") > 0)
-
-
-def account_mrr_changes(subscriptions: DataFrame) -> DataFrame:
-    """One row per account and month in which its MRR changed, with the kind of `movement`.
+def _net_changes(subscriptions: DataFrame) -> DataFrame:
+    """The `change` of an account's MRR in each month in which there is one.
 
     A term adds its amount in one month and takes it back in another, so it makes two rows however
-    long it runs, and the window sees one row per month however many terms an account has.
+    long it runs, and an account is left with one row per month however many terms it has.
     """
     amount = F.col("mrr_amount")
     steps = F.stack(F.lit(2), month_of("start_date"), amount, first_lapsed_month(), -amount)
+    return (
+        subscriptions.where(amount > 0)
+        .select("account_id", steps.alias("month_index", "change"))
+        .where(F.col("month_index").isNotNull())
+        .groupBy("account_id", "month_index")
+        .agg(F.sum("change").alias("change"))
+        .where(F.col("change") != 0)
+    )
+
+
+def _history() -> WindowSpec:
+    return Window.partitionBy("account_id").orderBy("month_index")
+
+
+def account_mrr_changes(subscriptions: DataFrame) -> DataFrame:
+    """One row per account and month in which its MRR changed, with the kind of `movement`."""
     change = F.col("change")
-    history = Window.partitionBy("account_id").orderBy("month_index")
-    closing = F.sum(change).over(history.rowsBetween(Window.unboundedPreceding, 0))
+    closing = F.sum(change).over(_history())
     movement = (
-        F.when(F.row_number().over(history) == 1, "new")
+        F.when(F.row_number().over(_history()) == 1, "new")
         .when(closing == change, "reactivation")
         .when(closing == 0, "churned")
         .when(change > 0, "expansion")
         .otherwise("contraction")
     )
-    return (
-        _paid(subscriptions)
-        .select("account_id", steps.alias("month_index", "change"))
-        .where(F.col("month_index").isNotNull())
-        .groupBy("account_id", "month_index")
-        .agg(F.sum(change).alias("change"))
-        .where(change != 0)
-        .withColumn("movement", movement)
-    )
+    return _net_changes(subscriptions).withColumn("movement", movement)
 
 
 def mrr_movements(subscriptions: DataFrame, calendar: Calendar) -> DataFrame:
@@ -78,28 +81,27 @@ def mrr_movements(subscriptions: DataFrame, calendar: Calendar) -> DataFrame:
 def net_revenue_retention(clean: CleanLayer, calendar: Calendar) -> DataFrame:
     """Per month and tier, what is left of the MRR that its accounts had twelve months earlier.
 
-    An account's MRR is summed into one array over the calendar's month ends, so the subscriptions
-    are shuffled once and both years lie side by side.
+    A change reaches the current MRR at once and the base a year on. Between changes both stay
+    level, so accounts expand to months only after the last shuffle.
     """
-    first, last = calendar.first_month, calendar.last_month
-    terms = _paid(clean.subscriptions).withColumns(
-        {"begins": month_of("start_date"), "lapses": F.least(first_lapsed_month(), F.lit(last + 1))}
-    )
-    month_ends = (
-        F.sum(F.when((F.col("begins") <= month) & (F.col("lapses") > month), F.col("mrr_amount")))
-        for month in range(first, last + 1)
+    month, change, nothing = F.col("month_index"), F.col("change"), F.lit(None)
+    steps = F.stack(F.lit(2), month, change, nothing, month + 12, nothing, change)
+    levels = (
+        _net_changes(clean.subscriptions)
+        .select("account_id", steps.alias("month_index", "current", "base"))
+        .select(
+            "account_id",
+            F.greatest(month, F.lit(calendar.first_month + 12)).alias("first"),
+            F.least(F.lead(month).over(_history()) - 1, F.lit(calendar.last_month)).alias("last"),
+            *(F.sum(name).over(_history()).alias(name) for name in ("current", "base")),
+        )
     )
-    position = F.col("month_index") - first
-    amounts = {"current": or_zero(F.get("mrr", position)), "base": F.get("mrr", position - 12)}
     base, current = money_total("base"), money_total("current")
     return (
-        terms.groupBy("account_id")
-        .agg(F.array(*month_ends).alias("mrr"))
+        levels.where(F.col("base") > 0)
         .join(clean.accounts, "account_id")
-        .withColumn("month_index", F.explode(month_span(first + 12, last)))
-        .withColumns(amounts)
-        .where(F.col("base") > 0)
-        .groupBy(month_key(F.col("month_index")).alias("date_key"), "account_plan_tier")
+        .withColumn("month_index", F.explode(month_span(F.col("first"), F.col("last"))))
+        .groupBy(month_key(month).alias("date_key"), "account_plan_tier")
         .agg(
             F.count("*").alias("base_accounts"),
             base.alias("base_mrr"),

@@ -5,18 +5,26 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from churnmart.operators.cleaning import CleanLayer
-from churnmart.plans.refresh import stored_clean
+from churnmart.plans.refresh import stored_clean, stored_raw
 from churnmart.sources.entities import ACCOUNTS
-from churnmart.sources.readers import raw_parquet
+from churnmart.sources.readers import Source, raw_parquet
 from churnmart.sources.store import TableStore
 
 
+def open_raw(spark: SparkSession, data_dir: str) -> Source:
+    """The stored raw layer if `data_dir` is a warehouse, else its tables `raw_<entity>.parquet`."""
+    warehouse = TableStore(spark, data_dir)
+    if warehouse.exists(ACCOUNTS.raw_table):
+        return stored_raw(warehouse)
+    return raw_parquet(spark, data_dir)
+
+
 def open_clean(spark: SparkSession, data_dir: str) -> CleanLayer:
-    """The stored clean layer if `data_dir` is a warehouse, else its raw tables, cleaned."""
+    """The stored clean layer if `data_dir` has one, else its raw tables, cleaned on the fly."""
     warehouse = TableStore(spark, data_dir)
     if warehouse.exists(ACCOUNTS.clean_table):
         return stored_clean(warehouse)
-    return CleanLayer.from_raw(raw_parquet(spark, data_dir))
+    return CleanLayer.from_raw(open_raw(spark, data_dir))
 
 
 def open_store(spark: SparkSession, output: str | None) -> TableStore:

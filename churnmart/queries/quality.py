@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnmart.operators import audits, profiling
-from churnmart.queries.inputs import open_clean
+from churnmart.queries.inputs import open_clean, open_raw
 from churnmart.sources.entities import ENTITIES
-from churnmart.sources.readers import raw_parquet, staged_parquet
+from churnmart.sources.readers import staged_parquet
 
 
 def staging_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def approx_staging_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows in each raw table."""
-    raw = raw_parquet(spark, data_dir)
+    raw = open_raw(spark, data_dir)
     return profiling.row_counts({entity.raw_table: raw(entity) for entity in ENTITIES})
 
 

@@ -1,6 +1,6 @@
 """What each query returns, stated independently and without regard to cost, in DuckDB SQL.
 
-`sql/<name>.sql` is one SELECT over the input tables. A first line `-- uses: a, b` names the other
+`sql/<name>.sql` is one SELECT over the input tables. Leading lines `-- uses: a, b` name the other
 files that it reads as tables. The test suite holds every query to its statement.
 """
 
@@ -24,7 +24,7 @@ def sql_for(name: str) -> str:
 
     def add(step: str) -> None:
         text = (_FOLDER / f"{step}.sql").read_text(encoding="utf-8")
-        if text.startswith(USES):
+        while text.startswith(USES):
             header, _, text = text.partition("\n")
             for used in header.removeprefix(USES).split(","):
                 add(used.strip())

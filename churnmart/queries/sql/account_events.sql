@@ -9,7 +9,8 @@ SELECT
     grain, account_id, churn_date, is_churned, reason_code,
     coalesce(days_since_churn, 0) AS days_since_churn,
     coalesce(total_refund_amount_usd, 0)::DECIMAL(20, 2) AS total_refund_amount_usd,
-    date_diff('month', signup_date, coalesce(churn_date, '2025-12-31'))::INT AS account_lifespan_months,
+    date_diff('month', signup_date, coalesce(churn_date, '2025-12-31'))::INT
+        AS account_lifespan_months,
     date_diff('month', signup_date, churn_date)::INT AS months_to_churn,
     date_diff('month', churn_date, DATE '2025-12-31')::INT AS months_since_churn,
     date_trunc('month', signup_date)::DATE AS cohort_month,
@@ -18,7 +19,8 @@ SELECT
     if(account_lifespan_months IS NULL, 'Active Account', [
         'New Account (1 year or less)', 'Emerging Account (1-3 years)',
         'Established Account (3-5 years)', 'Legacy Account (5+ years)'
-    ][1 + len([n FOR n IN [12, 36, 60] IF account_lifespan_months > n])]) AS account_lifespan_category,
+    ][1 + len([n FOR n IN [12, 36, 60] IF account_lifespan_months > n])])
+        AS account_lifespan_category,
     if(months_to_churn IS NULL, 'Active', [
         'Early (6 months or less)', 'First Year (12 months or less)', 'Mid Churn (13-18 months)',
         'Second Year (19-24 months)', 'Late Churn (2+ years)'

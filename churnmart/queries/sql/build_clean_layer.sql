@@ -1,4 +1,5 @@
--- uses: raw_row_counts, clean_accounts, clean_subscriptions, clean_churn_events, clean_feature_usage, clean_support_tickets
+-- uses: raw_row_counts, clean_accounts, clean_subscriptions, clean_churn_events
+-- uses: clean_feature_usage, clean_support_tickets
 WITH kept (entity, clean_rows) AS (
     SELECT 'accounts', count(*) FROM clean_accounts
     UNION ALL SELECT 'subscriptions', count(*) FROM clean_subscriptions

@@ -1,4 +1,5 @@
--- uses: fact_churn_events, fact_feature_usage, fact_support_interactions, fact_account_monthly, fact_feature_adoption, fact_customer_health
+-- uses: fact_churn_events, fact_feature_usage, fact_support_interactions, fact_account_monthly
+-- uses: fact_feature_adoption, fact_customer_health
 SELECT table_name, date_key // 100 AS month_year_sort, count(*) AS row_count
 FROM (
     SELECT 'fact_subscription_revenue' AS table_name, date_key FROM fact_subscription_revenue

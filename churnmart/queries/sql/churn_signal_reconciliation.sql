@@ -2,7 +2,8 @@
 WITH signals AS (
     SELECT
         churn_flag IS TRUE AS account_flag,
-        account_id IN (SELECT account_id FROM clean_subscriptions WHERE churn_flag) AS subscription_flag,
+        account_id IN (SELECT account_id FROM clean_subscriptions WHERE churn_flag)
+            AS subscription_flag,
         churn_date IS NOT NULL AS has_churn_event,
         total_arr_amount
     FROM raw_accounts JOIN account_outcomes USING (account_id)

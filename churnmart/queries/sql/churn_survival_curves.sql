@@ -3,7 +3,8 @@ WITH lives AS (
     SELECT
         account_plan_tier,
         coalesce(first_churn <= '2025-12-31', false) AS has_churned,
-        greatest(date_diff('month', signup_date, if(has_churned, first_churn, '2025-12-31')), 0) AS months
+        greatest(date_diff('month', signup_date, if(has_churned, first_churn, '2025-12-31')), 0)
+            AS months
     FROM account_first_churn
     WHERE signup_date <= '2025-12-31'
 ),
@@ -22,5 +23,6 @@ steps AS (
 )
 SELECT
     *,
-    product(1 - churned / at_risk) OVER (PARTITION BY account_plan_tier ORDER BY duration_months) AS survival
+    product(1 - churned / at_risk)
+        OVER (PARTITION BY account_plan_tier ORDER BY duration_months) AS survival
 FROM steps

@@ -33,4 +33,5 @@ FROM (
             'resolution_time_hours int', 'priority text 20', 'first_response_time_minutes int',
             'satisfaction_score byte', 'escalation_flag boolean'
         ])
-) AS entities (entity, declarations), unnest(declarations) WITH ORDINALITY AS d (declaration, position)
+) AS entities (entity, declarations),
+unnest(declarations) WITH ORDINALITY AS d (declaration, position)

@@ -1,4 +1,5 @@
--- uses: build_facts, legacy_dim_reason, legacy_subscription_revenue, legacy_feature_usage, legacy_account_monthly, legacy_feature_adoption, legacy_customer_360_subscription
+-- uses: build_facts, legacy_dim_reason, legacy_subscription_revenue, legacy_feature_usage
+-- uses: legacy_account_monthly, legacy_feature_adoption, legacy_customer_360_subscription
 WITH event_fan_outs AS (
     SELECT
         (SELECT count(*) FROM clean_churn_events WHERE reason_code = e.reason_code) AS same_reason,

@@ -6,7 +6,8 @@ WITH monthly AS (
         (
             SELECT coalesce(sum(mrr_amount), 0)
             FROM clean_subscriptions
-            WHERE plan_tier = tier AND start_date <= last_day AND coalesce(end_date >= last_day, true)
+            WHERE plan_tier = tier AND start_date <= last_day
+                AND coalesce(end_date >= last_day, true)
         ) AS actual_mrr
     FROM calendar_months, unnest(['basic', 'pro', 'enterprise']) AS tiers (tier)
 )

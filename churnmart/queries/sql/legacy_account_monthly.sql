@@ -18,6 +18,7 @@ WITH monthly AS (
 )
 SELECT monthly.* REPLACE (
     days.date_key AS date_key,
-    coalesce(account_tenure_months = 0 AND days.date_key = month_key, false)::INT AS is_new_account_month
+    coalesce(account_tenure_months = 0 AND days.date_key = month_key, false)::INT
+        AS is_new_account_month
 )
 FROM monthly JOIN calendar_days AS days ON month_key = monthly.date_key

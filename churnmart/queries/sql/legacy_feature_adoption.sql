@@ -8,6 +8,7 @@ FROM (
         sum(usage_duration_secs)::BIGINT AS total_duration_secs,
         sum(error_count)::BIGINT AS total_error_count,
         count(DISTINCT day) AS days_used
-    FROM account_usage JOIN calendar_days ON day = usage_date SEMI JOIN raw_accounts USING (account_id)
+    FROM account_usage JOIN calendar_days ON day = usage_date
+    SEMI JOIN raw_accounts USING (account_id)
     GROUP BY ALL
 )

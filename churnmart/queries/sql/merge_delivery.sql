@@ -1,4 +1,5 @@
--- uses: raw_row_counts, load_accounts, load_subscriptions, load_churn_events, late_usage, load_support_tickets
+-- uses: raw_row_counts, load_accounts, load_subscriptions, load_churn_events, late_usage
+-- uses: load_support_tickets
 WITH outcomes (table_name, is_new, is_same) AS (
     SELECT 'raw_accounts', s.account_id IS NULL, s IS NOT DISTINCT FROM d
     FROM (SELECT * EXCLUDE (created_at) FROM load_accounts) AS d

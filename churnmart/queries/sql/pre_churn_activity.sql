@@ -9,7 +9,11 @@ FROM
             coalesce(sum(usage_count) FILTER (age <= 30), 0)::BIGINT AS usage_last_30d,
             coalesce(sum(usage_count) FILTER (age BETWEEN 31 AND 60), 0)::BIGINT AS usage_prior_30d,
             min(age)::INT AS days_since_last_use
-        FROM (SELECT *, churn_date - usage_date AS age FROM account_usage WHERE account_id = e.account_id)
+        FROM (
+            SELECT *, churn_date - usage_date AS age
+            FROM account_usage
+            WHERE account_id = e.account_id
+        )
         WHERE age > 0
     ) AS used,
     LATERAL (

@@ -1,4 +1,5 @@
--- uses: load_accounts, load_subscriptions, load_churn_events, load_feature_usage, load_support_tickets
+-- uses: load_accounts, load_subscriptions, load_churn_events, load_feature_usage
+-- uses: load_support_tickets
 WITH loaded (table_name, own_id) AS (
     SELECT 'stg_accounts', account_id FROM load_accounts
     UNION ALL SELECT 'stg_subscriptions', subscription_id FROM load_subscriptions
@@ -11,7 +12,8 @@ fates AS (
         table_name,
         CASE
             WHEN coalesce(own_id, '') = '' THEN 'dropped'
-            WHEN (table_name, own_id) NOT IN (SELECT (table_name, own_id) FROM loaded) THEN 'rejected'
+            WHEN (table_name, own_id) NOT IN (SELECT (table_name, own_id) FROM loaded)
+                THEN 'rejected'
             WHEN (table_name, line) IN (
                 SELECT (table_name, line) FROM rule_violations WHERE rule <> 'primary_key'
             ) THEN 'rejected'

@@ -1,9 +1,10 @@
 -- uses: account_usage, calendar_days
-WITH reach AS (
-    SELECT account_id, usage_date + age::INT AS day, age
-    FROM
-        (SELECT DISTINCT account_id, usage_date FROM account_usage SEMI JOIN raw_accounts USING (account_id)),
-        range(30) AS ages (age)
+WITH active_days AS (
+    SELECT DISTINCT account_id, usage_date
+    FROM account_usage SEMI JOIN raw_accounts USING (account_id)
+),
+reach AS (
+    SELECT account_id, usage_date + age::INT AS day, age FROM active_days, range(30) AS ages (age)
 )
 SELECT
     date_key,

@@ -26,17 +26,19 @@ checked AS (
         *,
         trim(staged, ' ') AS trimmed,
         try_cast(regexp_extract(trimmed, '^[+-]?[0-9]+$') AS INT) AS whole_number,
+        try_cast(trimmed AS TIMESTAMP) AS moment,
         CASE kind
             WHEN 'text' THEN true
             WHEN 'boolean' THEN lower(trimmed) IN ('true', 'false', '1', '0')
             WHEN 'int' THEN whole_number IS NOT NULL
             WHEN 'byte' THEN whole_number BETWEEN 0 AND 255
             WHEN 'amount' THEN
-                regexp_full_match(trimmed, '[+-]?[0-9]*\.?[0-9]*') AND regexp_matches(trimmed, '[0-9]')
+                regexp_full_match(trimmed, '[+-]?[0-9]*\.?[0-9]*')
+                    AND regexp_matches(trimmed, '[0-9]')
                 AND abs(try_cast(trimmed AS DECIMAL(38, 2))) < 100000000
             WHEN 'moment' THEN
                 length(trimmed) IN (10, 19) AND trimmed >= '0001'
-                AND starts_with(strftime(try_cast(trimmed AS TIMESTAMP), '%Y-%m-%d %H:%M:%S'), trimmed)
+                AND starts_with(strftime(moment, '%Y-%m-%d %H:%M:%S'), trimmed)
         END AS is_readable
     FROM cells JOIN declared_columns USING (table_name, column_name)
 )

@@ -1,5 +1,7 @@
 -- uses: account_first_churn, clean_subscriptions
-SELECT *, arr::DOUBLE / nullif(sum(arr) OVER (PARTITION BY account_plan_tier, is_churned), 0) AS arr_share
+SELECT
+    *,
+    arr::DOUBLE / nullif(sum(arr) OVER (PARTITION BY account_plan_tier, is_churned), 0) AS arr_share
 FROM (
     SELECT
         account_plan_tier,

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnmart.config import DEFAULTS, Settings
 from churnmart.plans import reconciliation, refresh
-from churnmart.queries.inputs import open_clean, open_store
+from churnmart.queries.inputs import open_clean, open_raw, open_store
 from churnmart.sources import entities
-from churnmart.sources.readers import raw_parquet, staged_csv, staged_parquet
+from churnmart.sources.readers import staged_csv, staged_parquet
 
 
 def warehouse_full_refresh(
@@ -93,7 +93,7 @@ def load_support_tickets(
 
 def build_clean_layer(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the five clean tables, and count the rows kept and dropped."""
-    raw, store = raw_parquet(spark, data_dir), open_store(spark, output)
+    raw, store = open_raw(spark, data_dir), open_store(spark, output)
     refresh.build_clean(raw, store)
     return reconciliation.clean_report(raw, store)
 

@@ -40,7 +40,10 @@ SESSION_DEFAULTS = {
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. Without `master`, the one given to spark-submit applies."""
+    """Start a session with `SESSION_DEFAULTS`, which `conf` overrides.
+
+    Without `master`, the one given to spark-submit applies.
+    """
     builder = SparkSession.builder.appName("churnmart")
     if master:
         builder = builder.master(master)

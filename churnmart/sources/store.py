@@ -190,6 +190,8 @@ class TableStore:
         rows = _conform(table, rows, current)
         sizes = _partition_sizes(rows, current.partition_by)
         if not sizes:
+            if batch:
+                self._publish(table, current, current, batch)
             return
         keys = rows.select(*key)
         if few_enough_to_broadcast(keys, count=sum(sizes.values())):

@@ -36,9 +36,10 @@ def track_health(
 
     Spark's state holds a few sums per account and month and emits those that a batch changed.
     """
-    measured = monthly_support(tickets, settings.calendar)
-    scores = measured.select(
-        "account_id", month_key(F.col("month_index")).alias("date_key"), *measured.columns[2:]
+    scores = (
+        monthly_support(tickets, settings.calendar)
+        .withColumnRenamed("month_index", "date_key")
+        .withColumn("date_key", month_key(F.col("date_key")))
     )
 
     def on_batch(changed: DataFrame, batch: Batch) -> None:

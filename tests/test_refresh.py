@@ -55,6 +55,7 @@ def test_reports_and_sql_run_on_the_warehouse(spark, refreshed, loaded_dir, tmp_
     risk = "SELECT account_id, risk_score, risk_level FROM customer_360_account"
     commands = {
         "churn_kpis": ["query", "churn_kpis", store.root],
+        "raw_row_counts": ["query", "raw_row_counts", store.root],
         "account_risk": ["sql", store.root, f"{risk} JOIN dim_account USING (account_id)"],
     }
     for name, command in commands.items():

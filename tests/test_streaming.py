@@ -63,6 +63,16 @@ def test_arrival_order_and_stops_make_no_difference(
     assert_same_rows(run(), stated(query.__name__, awkward_dir))
 
 
+def test_replaying_a_batch_without_alerts_raises_none(spark, store, tmp_path):
+    data_dir = write_tables(tmp_path / "input")
+    ticket = {"account_id": "a", "submitted_at": "2024-01-01", "priority": "urgent"}
+    for name in ("first", "second"):
+        add_file(data_dir, "raw_support_tickets", [ticket | {"ticket_id": name}])
+        streams.stream_support_risk_alerts(spark, data_dir, output=store.root)
+    forget_last_commit(store)
+    assert streams.stream_support_risk_alerts(spark, data_dir, output=store.root).collect() == []
+
+
 def test_a_job_with_an_interval_takes_in_files_while_it_runs(spark, store, awkward_dir, tmp_path):
     table, data_dir = FEATURE_USAGE.staging_table, write_tables(tmp_path / "input")
     staged = read_table(awkward_dir, table)

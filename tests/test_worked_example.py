@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from churnmart import Calendar, RiskRule, Settings
-from churnmart.queries import accounts, churn, legacy, star
+from churnmart.queries import accounts, churn, legacy, star, subscriptions
 from tests.comparison import by_key, records
 from tests.tables import worked_example, write_tables
 
@@ -161,3 +161,13 @@ def test_ten_more_points_of_retention_cut_a_quarter_of_the_acquisition_need(spar
     need = churn.acquisition_need_by_retention(spark, data_dir).where("all_tiers")
     needed = {gain: row["accounts_needed"] for gain, row in by_key(need, "retention_gain").items()}
     assert needed == {0.0: 100, 0.05: 86, 0.1: 75, 0.2: 60}
+
+
+def test_revenue_retention_follows_a_long_calendar(spark, example):
+    settings = Settings(calendar=Calendar(date(2000, 1, 1), date(2049, 12, 31)))
+    months = by_key(subscriptions.net_revenue_retention(spark, example, settings), "date_key")
+    columns = "base_accounts base_mrr current_mrr gross_retention"
+    assert (min(months), max(months)) == (20240101, 20491201)
+    assert values(months[20240101], columns) == (1, 100, 250, 1.0)
+    assert values(months[20240701], columns) == (1, 350, 250, 250 / 350)
+    assert values(months[20491201], columns) == (2, 750, 750, 1.0)
