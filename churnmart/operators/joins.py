@@ -100,6 +100,11 @@ def few_enough_to_broadcast(
     return _broadcast_threshold(rows) >= 0 and (rows.count() if count is None else count) <= limit
 
 
+def broadcast_if_few(rows: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Rows of fixed width, marked for broadcast if their count allows it."""
+    return F.broadcast(rows) if few_enough_to_broadcast(rows, limit) else rows
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -48,3 +50,14 @@ class Files:
             stream.close()
         if self._system.exists(final) or not self._system.rename(draft, final):
             raise FileExistsError(f"another writer created {path} first")
+
+    @contextmanager
+    def temporary_folder(self, parent: str, purpose: str) -> Iterator[str]:
+        """Make a folder with a new name under `parent`, and remove that folder afterwards."""
+        folder = f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+        if self.exists(folder) or not self._system.mkdirs(self._path(folder)):
+            raise OSError(f"could not create {folder}")
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)
