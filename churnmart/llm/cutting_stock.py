@@ -17,8 +17,8 @@ Pattern = tuple[int, ...]
 EPSILON = 1e-9
 
 # Columns taken from one pricing pass, and passes after which a feasible plan is settled for.
-COLUMNS_PER_PASS = 100
-MAX_PASSES = 500
+COLUMNS_PER_PASS = 30
+MAX_PASSES = 200
 
 logger = logging.getLogger(__name__)
 
