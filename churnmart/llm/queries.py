@@ -7,19 +7,35 @@ hold counts and digests of them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnmart.llm.decontamination import find_contamination
-from churnmart.llm.documents import read_table
+from churnmart.llm.documents import fold, read_table
+from churnmart.llm.near_duplicates import NearDuplicateRule, find_near_duplicates
 from churnmart.llm.packing import pack_documents
+from churnmart.llm.personal_data import KINDS, STRICT, PersonalDataScanner
+from churnmart.llm.ppm import PpmModel
 from churnmart.llm.quality import judge_documents
+from churnmart.llm.repeated_substrings import remove_repeats
+from churnmart.llm.secret_scan import SecretScanner
 from churnmart.llm.token_counts import count_tokens
 from churnmart.llm.tokenizing import tokenizer_path
+from churnmart.llm.toxicity import ToxicityModel
+from churnmart.llm.unigram import unigram_scores
 
 COUNTING_TOKENIZER = "word_bpe_49k.json"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 
+# The fold whose toxicity labels are kept for evaluation.
+EVALUATION_FOLD = 0
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by 80% similarity of their sets of word pairs."""
+    docs = read_table(spark, data_dir, "documents")
+    return find_near_duplicates(docs, NearDuplicateRule(shingle_words=2))
+
 
 def token_counts(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, limit: int = 2048
@@ -59,6 +75,29 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when strings of 100 bytes that start earlier too are removed."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.array_size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials, and the digest of its text without them."""
+    scanned = SecretScanner.starter(spark).scan(read_table(spark, data_dir, "documents"))
+    return scanned.select(
+        "doc_id",
+        F.col("n_candidates").cast("long"),
+        F.array_size("secrets").cast("long").alias("n_secrets"),
+        _listed(F.col("secrets")).alias("spans"),
+        F.sha2("text", 256).alias("redacted_sha256"),
+    )
+
+
 def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, and whether it and its host pass the rules."""
     return judge_documents(read_table(spark, data_dir, "documents")).select(
@@ -74,3 +113,67 @@ def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "host_failure_rate",
         "host_rejected",
     )
+
+
+def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and a digest of what the strict rules find in each document, and all its spans."""
+
+    def count(kind: str) -> Column:
+        found = F.filter("strict_spans", lambda span: span["kind"] == kind)
+        return F.array_size(found).cast("long").alias(f"n_{kind}")
+
+    scanned = PersonalDataScanner.starter(spark).scan(read_table(spark, data_dir, "documents"))
+    return scanned.select(
+        "doc_id",
+        *(count(rule.kind) for rule in STRICT),
+        F.sha2(_listed(F.col("strict_spans")), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str, held_out_fold: int = 1) -> DataFrame:
+    """Each text's log10 probability by partial matching (`score`) and by word counts
+    (`base_score`), both learned from the documents outside one fold.
+    """
+    docs, held_out = read_table(spark, data_dir, "documents"), fold() == held_out_fold
+    training = docs.where(~held_out)
+    baseline = unigram_scores(docs, training).withColumnRenamed("log10_probability", "base_score")
+    return baseline.join(PpmModel.train(training).score(docs), "doc_id").select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        F.col("log10_probability").alias("score"),
+        "bits_per_byte",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out from training."""
+    docs = read_table(spark, data_dir, "documents")
+    model = ToxicityModel.fit(docs, training_labels(spark, data_dir))
+    return model.classify(docs).select(
+        "doc_id",
+        (fold() == EVALUATION_FOLD).alias("held_out"),
+        "score",
+        F.col("toxic").cast("int").alias("predicted"),
+    )
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").where(fold() != EVALUATION_FOLD)
+
+
+def _listed(spans: Column) -> Column:
+    """`kind:start:end` of each span, by start and then kind, joined by commas."""
+
+    def keyed(span: Column) -> Column:
+        return F.struct(
+            span["start"].alias("start"),
+            F.array_position(F.lit(KINDS), span["kind"]).alias("kind"),
+            F.concat_ws(":", span["kind"], span["start"], span["end"]).alias("entry"),
+        )
+
+    return F.array_join(F.sort_array(F.transform(spans, keyed))["entry"], ",")
