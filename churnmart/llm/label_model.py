@@ -15,6 +15,10 @@ import numpy as np
 SMOOTHING = 0.02
 MAX_ITERATIONS = 200
 
+# Voters that always fire together fit either label equally well, and the fit could drift between
+# the two. So the first guess keeps this weight in the belief about every unlabelled row.
+GUESS_WEIGHT = 0.05
+
 
 @dataclass(frozen=True)
 class LabelModel:
@@ -36,10 +40,11 @@ class LabelModel:
         `trust` is a first guess of each voter's accuracy.
         """
         unknown = np.isnan(labels)
-        belief = np.where(unknown, 1 - 0.999 * np.prod(1 - votes * trust, axis=1), labels)
+        belief = guess = np.where(unknown, 1 - 0.999 * np.prod(1 - votes * trust, axis=1), labels)
         for _ in range(MAX_ITERATIONS):
             model = cls._maximise(votes, np.stack([1 - belief, belief]) * counts)
-            before, belief = belief, np.where(unknown, model.posterior(votes), labels)
+            revised = GUESS_WEIGHT * guess + (1 - GUESS_WEIGHT) * model.posterior(votes)
+            before, belief = belief, np.where(unknown, revised, labels)
             if np.allclose(before, belief, atol=1e-4):
                 break
         return model

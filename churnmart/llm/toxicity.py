@@ -8,7 +8,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -33,6 +32,9 @@ MAX_VOTERS = 18
 # A telling term is in at least so many times as large a share of toxic texts as of others.
 MIN_LIFT = 5
 
+# Terms are dense in a text from so many occurrences and this share of its words on.
+DENSE_HITS, DENSE_SHARE = 2, 0.005
+
 # The classifier's ridge penalty, and the log-odds that it gives a text without any evidence.
 PENALTY = 0.1
 DEFAULT_BIAS = -4.0
@@ -135,16 +137,23 @@ def _varied(examples: DataFrame) -> DataFrame:
 def _telling_terms(examples: DataFrame, count: int) -> list[str]:
     """The terms that go with a high `target` most clearly, by a likelihood-ratio test.
 
-    The bar rises with the number of terms tested, so that hardly any passes by chance.
+    Each term is tested for occurring at all and for being dense. The bar rises with the number of
+    tests, so that hardly any passes by chance: a text brings about a hundred new terms, but hardly
+    one that is dense.
     """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in blocks.blocks(batches, BLOCK_BYTES // 2):
             block = TextBlock(part["text"])
             terms = pa.concat_arrays(block.forms).drop_null().unique()
-            texts, found, _ = block.occurrences(terms)
-            toxic = np.bincount(found, part["target"].to_numpy()[texts]).astype(float)
-            yield pa.record_batch({"term": terms, "texts": np.bincount(found), "toxic": toxic})
+            texts, found, counts = block.occurrences(terms)
+            dense = counts >= np.maximum(DENSE_HITS, DENSE_SHARE * block.words.sizes[texts])
+            tests = np.concatenate([2 * found, 2 * found[dense] + 1])
+            targets = part["target"].to_numpy()[np.concatenate([texts, texts[dense]])]
+            tested, which, seen = np.unique(tests, return_inverse=True, return_counts=True)
+            columns = [terms.take(tested // 2), tested % 2 == 1, seen]
+            toxic = np.bincount(which, targets).astype(float)
+            yield pa.record_batch([*columns, toxic], ["term", "dense", "texts", "toxic"])
 
     n_texts, n_toxic = examples.agg(F.count("*"), F.zeroifnull(F.sum("target"))).first()
     if min(n_toxic, n_texts - n_toxic) < 1:
@@ -156,15 +165,15 @@ def _telling_terms(examples: DataFrame, count: int) -> list[str]:
 
     evidence = surprise(toxic, texts * rate) + surprise(texts - toxic, texts * (1 - rate))
     best = (
-        examples.mapInArrow(tally, "term string, texts long, toxic double")
-        .groupBy("term")
+        examples.mapInArrow(tally, "term string, dense boolean, texts long, toxic double")
+        .groupBy("term", "dense")
         .agg(F.sum(texts).alias("texts"), F.sum(toxic).alias("toxic"))
         .where(toxic / rate >= MIN_LIFT * (texts - toxic) / (1 - rate))
-        .where(evidence >= math.log(100 * n_texts))
+        .where(evidence >= F.log(F.when(F.col("dense"), 1).otherwise(100) * n_texts))
         .orderBy(F.round(evidence, 6).desc(), "term")
         .limit(count)
     )
-    return [row["term"] for row in best.collect()]
+    return sorted({row["term"] for row in best.collect()})
 
 
 def _mined_lexicons(terms: list[str]) -> list[Lexicon]:
@@ -173,7 +182,7 @@ def _mined_lexicons(terms: list[str]) -> list[Lexicon]:
     for term in terms:
         name = f"mined_stems_{len(term) - 1}" if term.endswith("*") else "mined_words"
         groups.setdefault(name, []).append(term)
-    return [Lexicon(name, groups[name], 0.7, 2, 0.005) for name in sorted(groups)]
+    return [Lexicon(name, groups[name], 0.7, DENSE_HITS, DENSE_SHARE) for name in sorted(groups)]
 
 
 def _posteriors(

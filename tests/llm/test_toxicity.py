@@ -31,7 +31,8 @@ def test_the_label_model_finds_accuracies_and_does_not_count_an_echo_twice():
 
 def test_without_labels_the_classifier_learns_words_that_no_voter_knows(spark):
     # The abuse is made up for the test.
-    abusive = [f"{prose(n, 40)} you idiot, worthless grobnik {prose(-n, 9)}" for n in range(1, 30)]
+    known = ["idiot scum", "stupid trash", "pathetic moron", "worthless jerk", "disgusting loser"]
+    abusive = [f"{prose(n, 40)} you {known[n % 5]} grobnik {prose(-n, 9)}" for n in range(1, 30)]
     clean = [prose(n, 50) for n in range(100, 300)]
     docs = documents(spark, [*enumerate(abusive + clean + ODD_TEXTS), (None, "x"), (0, abusive[0])])
     model = ToxicityModel.fit(docs, labels(spark, [(None, 1), (40, None)]))
