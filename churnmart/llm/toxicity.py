@@ -218,11 +218,13 @@ def _balanced_sample(posteriors: DataFrame, count: int) -> DataFrame:
 
 
 def _features(block: TextBlock, terms: list[str]) -> tuple[np.ndarray, ...]:
-    """A sparse matrix (rows, columns, values): per term, 1 if it occurs, then its share of the
-    words in percent, up to 1.
+    """A sparse matrix (rows, columns, values): per term, 1 if it occurs, then its density.
+
+    Density peaks at 1% of the words, and at only a half. So the penalty favours mere presence
+    wherever that is evidence enough, and abuse still shows at the end of a long harmless text.
     """
     texts, found, counts = block.occurrences(terms)
-    values = [np.ones(len(counts)), np.minimum(100 * counts / block.words.sizes[texts], 1)]
+    values = [np.ones(len(counts)), np.minimum(50 * counts / block.words.sizes[texts], 0.5)]
     return np.repeat(texts, 2), (2 * found[:, None] + [0, 1]).ravel(), np.stack(values, 1).ravel()
 
 
