@@ -11,11 +11,11 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from churnmart.config import DEFAULTS, Calendar, Settings
-from churnmart.plans import incremental, reconciliation, refresh
+from churnmart.plans import catalog, incremental, layout, reconciliation, refresh
 from churnmart.queries.catalog import all_queries
 from churnmart.runtime import build_session
 from churnmart.sources import readers
-from churnmart.sources.store import MissingTable, TableStore
+from churnmart.sources.store import ConflictingWrite, MissingTable, TableStore
 
 DELIVERY_READERS = {
     "parquet": readers.staged_parquet,
@@ -31,7 +31,7 @@ def _delivery(store: TableStore, args: argparse.Namespace) -> readers.Source:
     if not args.format.startswith("csv"):
         return source
     refresh.import_staging(source, store)
-    return refresh.stored_staging(store)
+    return layout.stored_staging(store)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
@@ -42,12 +42,15 @@ def _refresh(spark: SparkSession, args: argparse.Namespace, settings: Settings)
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
-    """Merge a delivery into the raw layer, and rebuild the layers above it."""
+    """Merge a delivery into the warehouse, and update what it touches in every layer."""
     store = TableStore(spark, args.warehouse)
-    counts = incremental.merge_delivery(_delivery(store, args), store, settings)
-    if not args.raw_only:
-        refresh.rebuild_from_raw(store, settings)
-    return counts
+    return incremental.merge_delivery(_delivery(store, args), store, settings)
+
+
+def _register(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
+    """Register the stored tables and both views in a database of Spark's catalog."""
+    catalog.register_warehouse(TableStore(spark, args.warehouse), args.database, settings)
+    return spark.sql(f"SHOW TABLES IN {catalog.quoted(args.database)}").where("NOT isTemporary")
 
 
 def _query(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
@@ -105,7 +108,10 @@ def _parser() -> argparse.ArgumentParser:
         load.add_argument("warehouse")
         load.add_argument("--format", choices=DELIVERY_READERS, default="parquet")
     full.add_argument("--strict", action="store_true", help="fail on any violation")
-    merge.add_argument("--raw-only", action="store_true", help="skip the rebuild")
+
+    register = command("register", _register)
+    register.add_argument("warehouse")
+    register.add_argument("database")
 
     query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name")
@@ -139,7 +145,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     settings = Settings(args.as_of, args.loaded_at, calendar)
     try:
         result = args.run(build_session(args.master, dict(args.conf or [])), args, settings)
-    except (refresh.LoadRefused, MissingTable) as error:
+    except (refresh.LoadRefused, MissingTable, ConflictingWrite) as error:
         parser.exit(1, f"{args.command} failed: {error}\n")
     if result is None:
         return

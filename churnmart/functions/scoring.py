@@ -53,6 +53,8 @@ COHORT_BUCKETS = {
     24: "12-24 Months",
     None: "24+ Months",
 }
+UNKNOWN_LIFESPAN = "Active Account"
+UNKNOWN_CHURN_STAGE = "Active"
 
 
 def _first_match(cases: Iterable[tuple[Column, object]], otherwise: object) -> Column:
@@ -119,12 +121,12 @@ def health_score(tickets: Column, mean_satisfaction: Column) -> Column:
 
 def lifespan_category(months: Column) -> Column:
     """A negative lifespan falls in the first band."""
-    return _band(months, LIFESPAN_BANDS, unknown="Active Account")
+    return _band(months, LIFESPAN_BANDS, unknown=UNKNOWN_LIFESPAN)
 
 
 def churn_category(months_to_churn: Column) -> Column:
     """Without a signup date, even a churned account is "Active" here."""
-    return _band(months_to_churn, CHURN_STAGES, unknown="Active")
+    return _band(months_to_churn, CHURN_STAGES, unknown=UNKNOWN_CHURN_STAGE)
 
 
 def cohort_bucket(months_since_signup: Column) -> Column:

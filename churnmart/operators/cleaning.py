@@ -1,6 +1,7 @@
 """The clean layer: standard labels, and only records that can be placed in time.
 
 These are projections and filters, without a shuffle. Orphans and repeated usage rows stay.
+Each function also passes on the further columns named in `keep`.
 """
 
 from __future__ import annotations
@@ -36,33 +37,33 @@ def clean_accounts(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def clean_subscriptions(raw: DataFrame) -> DataFrame:
+def clean_subscriptions(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Subscriptions with a start and no end before it. Active means having no end date at all."""
     start, end = F.col("start_date"), F.col("end_date")
     leading = ["subscription_id", "account_id", "plan_tier"]
     columns = leading + [name for name in SUBSCRIPTIONS.columns if name not in leading]
     valid = raw.where(start.isNotNull() & (F.coalesce(end, start) >= start))
-    return _standardised(valid, columns, ["plan_tier", "billing_frequency"]).withColumn(
+    return _standardised(valid, [*columns, *keep], ["plan_tier", "billing_frequency"]).withColumn(
         "is_active_subscription", flag(end.isNull())
     )
 
 
-def clean_churn_events(raw: DataFrame) -> DataFrame:
+def clean_churn_events(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Dated churn events. Only these make an account churned; the churn flags never do."""
     dated = raw.where(F.col("churn_date").isNotNull())
-    return _standardised(dated, CHURN_EVENTS.columns, ["reason_code"])
+    return _standardised(dated, [*CHURN_EVENTS.columns, *keep], ["reason_code"])
 
 
-def clean_feature_usage(raw: DataFrame) -> DataFrame:
+def clean_feature_usage(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Dated usage rows."""
     dated = raw.where(F.col("usage_date").isNotNull())
-    return _standardised(dated, FEATURE_USAGE.columns, ["feature_name"])
+    return _standardised(dated, [*FEATURE_USAGE.columns, *keep], ["feature_name"])
 
 
-def clean_support_tickets(raw: DataFrame) -> DataFrame:
+def clean_support_tickets(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Dated tickets, open or closed."""
     dated = raw.where(F.col("submitted_at").isNotNull())
-    return _standardised(dated, SUPPORT_TICKETS.columns, ["priority"])
+    return _standardised(dated, [*SUPPORT_TICKETS.columns, *keep], ["priority"])
 
 
 CLEANERS = {

@@ -18,7 +18,7 @@ from churnmart.functions.dates import days_crossed, month_of, months_crossed
 from churnmart.functions.numbers import flag, or_zero, whole_mean
 from churnmart.operators.cleaning import CleanLayer
 from churnmart.operators.joins import join_two_children
-from churnmart.operators.usage import FIRST_USE, first_uses, owned, reduced
+from churnmart.operators.usage import FIRST_USE, by_account, first_uses
 
 IDENTITY = ["account_id", "account_name", "country", "signup_date", "account_plan_tier"]
 REVENUE_TOTALS = ["total_subscriptions", "total_mrr_amount", "total_arr_amount"]
@@ -46,6 +46,8 @@ LIFECYCLE = [
 LOST_REVENUE = ["months_since_churn", "estimated_mrr_churned", "estimated_arr_churned"]
 COHORT = ["cohort_month", "cohort_number", "cohort_bucket", "cohort_age"]
 ASSESSMENT = [*RISK, *LIFECYCLE, *LOST_REVENUE, *COHORT]
+ACCOUNT_VIEW = [*IDENTITY, *REVENUE, *BEHAVIOUR, *CHURN, "total_refund_amount_usd", *ASSESSMENT]
+SUBSCRIPTION_VIEW = [*IDENTITY, *SUBSCRIPTION, *BEHAVIOUR, *CHURN, *ASSESSMENT]
 
 
 def is_churned() -> Column:
@@ -64,12 +66,15 @@ def revenue_totals(subscriptions: DataFrame) -> DataFrame:
     )
 
 
+def _first_uses(clean: CleanLayer) -> DataFrame:
+    return by_account(first_uses(clean.usage, "feature_name"), FIRST_USE, clean.subscriptions)
+
+
 def early_features(clean: CleanLayer) -> DataFrame:
     """The features that each known account used by day 30, with the day it first did."""
     signups = clean.accounts.select("account_id", "signup_date")
-    uses = owned(first_uses(clean.usage, "feature_name"), FIRST_USE, clean.subscriptions, signups)
     is_early = scoring.is_early_use(F.col("first_use_date"), F.col("signup_date"))
-    return reduced(uses.where(is_early), FIRST_USE)
+    return _first_uses(clean).join(signups, "account_id").where(is_early)
 
 
 def support_metrics(tickets: DataFrame) -> DataFrame:
@@ -126,20 +131,26 @@ def with_revenue(accounts: DataFrame, clean: CleanLayer) -> DataFrame:
 
 
 def with_adoption(accounts: DataFrame, clean: CleanLayer) -> DataFrame:
-    """Add the distinct features used by day 14 and day 30, and the flags that follow from them."""
-    by_first_look = scoring.is_early_use(
-        F.col("first_use_date"), F.col("signup_date"), scoring.FIRST_LOOK_DAYS
-    )
-    counts = (
-        early_features(clean)
-        .groupBy("account_id")
-        .agg(
-            F.count_if(by_first_look).alias("feature_usage_first_14d"),
-            F.count("*").alias("feature_usage_first_30d"),
-        )
+    """Add the distinct features used by day 14 and day 30, and the flags that follow from them.
+
+    An account brings its own `signup_date` to one date for each feature that it has ever used.
+    """
+    dates = F.collect_list("first_use_date").alias("first_uses")
+    per_account = _first_uses(clean).groupBy("account_id").agg(dates)
+
+    def features_by(days: int) -> Column:
+        signup = F.col("signup_date")
+        early = F.filter("first_uses", lambda day: scoring.is_early_use(day, signup, days))
+        return or_zero(F.array_size(early)).cast("bigint")
+
+    horizons = (scoring.FIRST_LOOK_DAYS, scoring.ADOPTION_DAYS)
+    counted = (
+        accounts.join(per_account, "account_id", "left")
+        .withColumns(dict(zip(ADOPTION_COUNTS, map(features_by, horizons))))
+        .drop("first_uses")
     )
     by_day_14, by_day_30 = (F.col(name) for name in ADOPTION_COUNTS)
-    return _attach(accounts, counts, ADOPTION_COUNTS).withColumns(
+    return counted.withColumns(
         {
             "features_used_in_first_14d": flag(by_day_14 > 0),
             "features_used_in_first_30d": flag(by_day_30 > 0),
@@ -221,9 +232,8 @@ def _with_behaviour(accounts: DataFrame, clean: CleanLayer, rule: RiskRule) -> D
 
 def customer_360_account(clean: CleanLayer, settings: Settings = DEFAULTS) -> DataFrame:
     """Everything known about an account, in one row."""
-    return _with_behaviour(account_outcomes(clean, settings), clean, settings.risk).select(
-        *IDENTITY, *REVENUE, *BEHAVIOUR, *CHURN, "total_refund_amount_usd", *ASSESSMENT
-    )
+    outcomes = account_outcomes(clean, settings)
+    return _with_behaviour(outcomes, clean, settings.risk).select(*ACCOUNT_VIEW)
 
 
 def customer_360_subscription(
@@ -243,5 +253,5 @@ def customer_360_subscription(
         (events, "churn_event_id"),
     ).withColumn("days_since_churn", or_zero("days_since_churn"))
     return with_lost_revenue(with_lifecycle(rows, as_of), "mrr_amount", "arr_amount", as_of).select(
-        *IDENTITY, *SUBSCRIPTION, *BEHAVIOUR, *CHURN, *ASSESSMENT, *account_columns
+        *SUBSCRIPTION_VIEW, *account_columns
     )

@@ -7,30 +7,36 @@ from pyspark.sql import functions as F
 
 from churnmart.config import Calendar
 from churnmart.functions.dates import date_key, day_column, sunday_week, year_month
+from churnmart.functions.numbers import or_zero
 from churnmart.operators.cleaning import CleanLayer
+from churnmart.operators.joins import join_null_safe
 from churnmart.operators.ranking import with_surrogate_key
+from churnmart.runtime import checkpoint
+from churnmart.sources.entities import ACCOUNTS, SUBSCRIPTIONS
 
 ACCOUNT_ATTRIBUTES = ["industry", "country", "signup_date", "referral_source", "account_plan_tier"]
 FEATURE = ["feature_name", "is_beta_feature"]
+ACCOUNT_COLUMNS = ["account_id", *ACCOUNT_ATTRIBUTES]
+SUBSCRIPTION_COLUMNS = [
+    "subscription_id",
+    "account_id",
+    "plan_tier",
+    "billing_frequency",
+    "seats",
+    "start_date",
+    "end_date",
+    "is_active_subscription",
+]
 
 
 def dim_account(clean: CleanLayer) -> DataFrame:
     """One row per account, on its natural key."""
-    return clean.accounts.select("account_id", *ACCOUNT_ATTRIBUTES)
+    return clean.accounts.select(*ACCOUNT_COLUMNS)
 
 
 def dim_subscription(clean: CleanLayer) -> DataFrame:
     """One row per subscription, with its term and labels."""
-    return clean.subscriptions.select(
-        "subscription_id",
-        "account_id",
-        "plan_tier",
-        "billing_frequency",
-        "seats",
-        "start_date",
-        "end_date",
-        "is_active_subscription",
-    )
+    return clean.subscriptions.select(*SUBSCRIPTION_COLUMNS)
 
 
 def dim_feature(clean: CleanLayer) -> DataFrame:
@@ -38,10 +44,22 @@ def dim_feature(clean: CleanLayer) -> DataFrame:
     return with_surrogate_key(clean.usage.select(*FEATURE).distinct(), "feature_key")
 
 
+def reason_members(clean: CleanLayer) -> DataFrame:
+    return clean.churn_events.select("reason_code").dropna().distinct()
+
+
 def dim_reason(clean: CleanLayer) -> DataFrame:
     """One row per churn reason that was ever given."""
-    reasons = clean.churn_events.select("reason_code").dropna().distinct()
-    return with_surrogate_key(reasons, "reason_key")
+    return with_surrogate_key(reason_members(clean), "reason_key")
+
+
+def with_kept_keys(members: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The dimension of these members: known ones keep their key, and new ones follow the last."""
+    key = dimension.columns[0]
+    (last,) = dimension.agg(or_zero(F.max(key))).first()
+    matched = checkpoint(join_null_safe(members, dimension, members.columns, "left"))
+    new = with_surrogate_key(matched.where(F.col(key).isNull()).drop(key), key)
+    return new.withColumn(key, F.col(key) + last).unionByName(matched.dropna(subset=key))
 
 
 def dim_date(spark: SparkSession, calendar: Calendar) -> DataFrame:
@@ -61,3 +79,11 @@ def dim_date(spark: SparkSession, calendar: Calendar) -> DataFrame:
         F.weekofyear(day).alias("iso_week"),
         F.dayofweek(day).alias("day_of_week"),
     )
+
+
+# The dimensions that are some columns of a clean table, and those with a surrogate key.
+PROJECTIONS = {
+    "dim_account": (ACCOUNTS, ACCOUNT_COLUMNS),
+    "dim_subscription": (SUBSCRIPTIONS, SUBSCRIPTION_COLUMNS),
+}
+NUMBERED = {"dim_feature": dim_feature, "dim_reason": dim_reason}

@@ -70,15 +70,22 @@ def this_month(month_map_name: str) -> Column:
     return F.try_element_at(month_map_name, "month_index")
 
 
-def fact_subscription_revenue(clean: CleanLayer, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row per subscription and month of its term, through the as-of month.
-
-    A subscription that starts after that month has only its first row. Amounts are constant over
-    a term, so the previous month's follows from the row's position and nothing is shuffled.
+def revenue_months(settings: Settings) -> Column:
+    """The calendar months of a subscription's term through the as-of month; of one that starts
+    after that, only the first.
     """
     calendar, start = settings.calendar, month_of("start_date")
     last = F.least(F.greatest(start, F.lit(settings.current_month)), F.lit(calendar.last_month))
-    months = F.posexplode(covered_months(calendar.first_month, last))
+    return covered_months(calendar.first_month, last)
+
+
+def fact_subscription_revenue(clean: CleanLayer, settings: Settings = DEFAULTS) -> DataFrame:
+    """One row per subscription and each of its `revenue_months`.
+
+    Amounts are constant over a term, so the previous month's follows from the row's position and
+    nothing is shuffled.
+    """
+    start, months = month_of("start_date"), F.posexplode(revenue_months(settings))
     age = F.col("month_index") - F.col("start_month")
     previous = F.when(F.col("position") > 0, F.col("mrr_amount"))
     return (
@@ -193,14 +200,13 @@ def fact_account_monthly(clean: CleanLayer, settings: Settings = DEFAULTS) -> Da
 
 
 def monthly_usage(clean: CleanLayer, calendar: Calendar) -> DataFrame:
-    """Usage per known account, month and feature name: the input of adoption and of health."""
-    uses, known = monthly_uses(clean.usage, calendar), clean.accounts.select("account_id")
-    return by_account(uses, MONTHLY_MEASURES, clean.subscriptions, known)
+    """Usage per account, known or not, month and feature name: the input of adoption and health."""
+    return by_account(monthly_uses(clean.usage, calendar), MONTHLY_MEASURES, clean.subscriptions)
 
 
-def fact_feature_adoption(usage: DataFrame) -> DataFrame:
+def fact_feature_adoption(clean: CleanLayer, usage: DataFrame) -> DataFrame:
     """One row per known account, month and feature name with usage, from `monthly_usage`."""
-    return usage.select(
+    return usage.join(clean.accounts, "account_id", "left_semi").select(
         "account_id",
         *_month_columns(),
         "feature_name",
@@ -234,7 +240,14 @@ def fact_customer_health(
     clean: CleanLayer, usage: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """One row per account and month of the whole calendar: support, `monthly_usage` and health."""
-    calendar = settings.calendar
+    support = monthly_support(clean.tickets, settings.calendar)
+    return health_months(clean.accounts, support, usage, settings.calendar)
+
+
+def health_months(
+    accounts: DataFrame, support: DataFrame, usage: DataFrame, calendar: Calendar
+) -> DataFrame:
+    """The health fact from its sparse parts, `monthly_support` and `monthly_usage`."""
     rows = F.sum("usage_rows")
     intensity = usage.groupBy("account_id", "month_index").agg(
         whole_mean(F.sum("total_usage_count"), rows).alias("avg_daily_usage"),
@@ -243,14 +256,12 @@ def fact_customer_health(
     )
     usage_months = month_map(intensity, F.struct(*USAGE_MEASURES), "usage_months")
     support_months = month_map(
-        monthly_support(clean.tickets, calendar),
-        F.struct(*SUPPORT_MEASURES, "health_score"),
-        "support_months",
+        support, F.struct(*SUPPORT_MEASURES, "health_score"), "support_months"
     )
     months = month_span(calendar.first_month, calendar.last_month)
     health = F.coalesce("support.health_score", F.lit(scoring.HEALTH_WITHOUT_TICKETS))
     return (
-        clean.accounts.select("account_id")
+        accounts.select("account_id")
         .join(support_months, "account_id", "left")
         .join(usage_months, "account_id", "left")
         .withColumn("month_index", F.explode(months))

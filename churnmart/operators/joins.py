@@ -12,6 +12,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnmart.functions.dates import bit_at
+from churnmart.runtime import checkpoint
+
 # A key with more rows than this is cut into pieces of about this size.
 ROWS_PER_PIECE = 500
 MAX_PIECES = 50_000
@@ -23,6 +26,10 @@ MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_HASHES = 2_000_000
 
+# A Bloom filter has one 64-bit word for so many keys, up to a limit that bounds its broadcast.
+KEYS_PER_WORD = 4
+MAX_BLOOM_WORDS = 8_000_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
@@ -65,10 +72,10 @@ def salted_lookup(
     spread_by: Sequence[Column | str],
     how: str = "left",
 ) -> DataFrame:
-    """Join `rows` to a large `table` that is unique on `on`; null matches null.
+    """Join `rows` to a large `table` with few rows per key; null matches null.
 
     The rows of a hot key are spread over tasks by the hash of `spread_by`, and only that key's
-    row of `table` is copied to each of them.
+    rows of `table` are copied to each of them.
     """
     hot = F.broadcast(_hot_keys(rows, on, "_pieces"))
     spread = join_null_safe(rows, hot, on, "left").select(
@@ -90,14 +97,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(estimate) <= _broadcast_threshold(rows)
 
 
-def few_enough_to_broadcast(
-    rows: DataFrame, limit: int = MAX_BROADCAST_ROWS, count: int | None = None
-) -> bool:
-    """Whether the rows, counted unless `count` is given, are within a limit.
-
-    Never true in a session that has turned broadcasts off.
-    """
-    return _broadcast_threshold(rows) >= 0 and (rows.count() if count is None else count) <= limit
+def few_enough_to_broadcast(rows: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether a count of the rows is within a limit; never where broadcasts are turned off."""
+    return _broadcast_threshold(rows) >= 0 and rows.count() <= limit
 
 
 def broadcast_if_few(rows: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -138,14 +140,17 @@ def join_two_children(
 
     A parent with many children is laid out as a grid of pieces: a first child goes to one row of
     the grid and a second child to one column, so they meet in exactly one piece. All three
-    tables are shuffled once, by key and piece, and the joined rows are never shuffled.
+    tables are shuffled once, by key and piece, and the joined rows are never shuffled. Without
+    such a parent, the joins keep the partitioning that the parents have.
     """
     (down, down_id), (across, across_id) = first, second
-    hot_down = F.broadcast(_hot_keys(down, [key], "_height"))
-    hot_across = F.broadcast(_hot_keys(across, [key], "_width"))
+    sizes = union_all([_hot_keys(down, [key], "_height"), _hot_keys(across, [key], "_width")])
+    hot = checkpoint(sizes.groupBy(key).agg(*(F.max(n).alias(n) for n in ("_height", "_width"))))
+    if hot.isEmpty():
+        return parents.join(down, key, "left").join(across.hint("merge"), key, "left")
 
     def on_grid(rows: DataFrame, row: Column, column: Column) -> DataFrame:
-        sized = rows.join(hot_down, key, "left").join(hot_across, key, "left")
+        sized = rows.join(F.broadcast(hot), key, "left")
         return sized.withColumn("_row", row).withColumn("_column", column)
 
     every_row, every_column = _every_piece("_height"), _every_piece("_width")
@@ -169,12 +174,28 @@ def join_two_children(
 
 
 def prefilter(wanted: DataFrame, on: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """A step that skips, at the scan, rows that match nothing in `wanted`, if that is small enough.
+    """A step that skips, at the scan, rows that match nothing in `wanted`.
 
     It only saves work: all matching rows are kept, but others may be too, so the exact join still
-    has to follow.
+    has to follow. Few keys are broadcast as hashes and many as a Bloom filter, which lets about 1%
+    of the other rows through up to 32 million keys, and gradually more beyond.
     """
-    if not few_enough_to_broadcast(wanted, MAX_BROADCAST_HASHES):
+    if _broadcast_threshold(wanted) < 0:
         return lambda rows: rows
-    hashes = F.broadcast(wanted.select(F.xxhash64(*on).alias("_wanted")))
-    return lambda rows: rows.join(hashes, F.xxhash64(*on) == F.col("_wanted"), "left_semi")
+    hashed, count = F.xxhash64(*on), wanted.count()
+    if count <= MAX_BROADCAST_HASHES:
+        table, matches = wanted.select(hashed.alias("_wanted")), hashed == F.col("_wanted")
+    else:
+        word = F.pmod(hashed, F.lit(min(count // KEYS_PER_WORD + 1, MAX_BLOOM_WORDS)))
+        bits = reduce(Column.bitwiseOR, (bit_at(F.hash(hashed, F.lit(n))) for n in range(4)))
+        table = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        matches = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return lambda rows: rows.join(F.broadcast(table), matches, "left_semi")
+
+
+def restricted(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Exactly the rows that equal a row of `keys` in its columns; hardly any other is shuffled."""
+    on = keys.columns
+    if few_enough_to_broadcast(keys):
+        return join_null_safe(rows, F.broadcast(keys), on, "left_semi")
+    return join_null_safe(prefilter(keys, on)(rows), keys.distinct(), on, "left_semi")

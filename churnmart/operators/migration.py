@@ -38,6 +38,8 @@ from churnmart.operators.usage import (
     reduced,
 )
 
+WIDE_COUNT = "decimal(38,0)"
+
 
 def legacy_dim_reason(clean: CleanLayer) -> DataFrame:
     """One row, with a key of its own, for every event that has a reason."""
@@ -111,11 +113,21 @@ def legacy_feature_adoption(clean: CleanLayer, settings: Settings = DEFAULTS) ->
 
 
 def legacy_customer_health(clean: CleanLayer, settings: Settings = DEFAULTS) -> DataFrame:
-    """A month's health on each of its days, with usage only where a subscription id is the
-    account's own id."""
-    self_owned = clean.accounts.select("account_id", F.col("account_id").alias("subscription_id"))
-    usage = facts.monthly_usage(clean.replacing(subscriptions=self_owned), settings.calendar)
-    monthly = facts.fact_customer_health(clean, usage, settings)
+    """A month's health on each of its days.
+
+    Usage counts only where a subscription id is the account's own id, and each of those usage rows
+    then counts the month's tickets once more.
+    """
+    calendar, cell = settings.calendar, ["account_id", "month_index"]
+    uses = monthly_uses(clean.usage, calendar).withColumnRenamed("subscription_id", "account_id")
+    usage = reduced(uses, MONTHLY_MEASURES)
+    times = F.greatest("usage_rows", F.lit(1))
+    support = (
+        facts.monthly_support(clean.tickets, calendar)
+        .join(usage.groupBy(*cell).agg(F.sum("usage_rows").alias("usage_rows")), cell, "left")
+        .withColumns({n: F.col(n) * times for n in ("support_ticket_count", "escalation_count")})
+    )
+    monthly = facts.health_months(clean.accounts, support, usage, calendar)
     last_key = date_key(F.last_day(F.make_date("year", "month", F.lit(1))))
     return monthly.withColumn("date_key", F.explode(F.sequence("date_key", last_key)))
 
@@ -130,7 +142,7 @@ def legacy_customer_360_subscription(clean: CleanLayer, settings: Settings = DEF
 
 
 def grain_inflation_audit(clean: CleanLayer, settings: Settings = DEFAULTS) -> DataFrame:
-    """Rows at the declared grain and in the legacy table; null where that exceeds 64 bits."""
+    """Rows at the declared grain and in the legacy table, where they can exceed 64 bits."""
     calendar = settings.calendar
     # Each entry breaks a table's two row counts down into parts that can be summed.
     parts = {
@@ -151,7 +163,7 @@ def grain_inflation_audit(clean: CleanLayer, settings: Settings = DEFAULTS) -> D
         rows.toDF("declared", "literal").agg(
             F.lit(table).alias("table_name"),
             _count(or_zero(F.sum("declared"))).alias("declared_rows"),
-            _count(or_zero(F.sum("literal"))).alias("literal_rows"),
+            or_zero(F.sum(F.col("literal").cast(WIDE_COUNT))).alias("literal_rows"),
         )
         for table, rows in parts.items()
     )
@@ -159,11 +171,11 @@ def grain_inflation_audit(clean: CleanLayer, settings: Settings = DEFAULTS) -> D
 
 def _fan_out(matches: Column | str) -> Column:
     """The rows that a left join makes of one row, in a type wide enough to multiply."""
-    return F.greatest(matches, F.lit(1)).cast("decimal(38,0)")
+    return F.greatest(matches, F.lit(1)).cast(WIDE_COUNT)
 
 
 def _count(rows: Column) -> Column:
-    return rows.try_cast("bigint")
+    return F.coalesce(rows.try_cast("bigint"), F.raise_error("a row count exceeds 64 bits"))
 
 
 def _day_columns(day: str) -> list[Column]:
@@ -181,19 +193,35 @@ def _rows_per_account(rows: DataFrame, name: str, *by: Column | str) -> DataFram
 
 
 def _open_term_grid(clean: CleanLayer, settings: Settings) -> DataFrame:
-    """Accounts by month and plan, with their numbers of open-ended `terms` and churn `events`."""
+    """Accounts by month and plan, with their numbers of open-ended `terms` and churn `events`.
+
+    Months are expanded after the last shuffle. An account's earliest plan also yields the rows,
+    without a plan, of the months before it.
+    """
     first, last = settings.calendar.first_month, settings.current_month
-    open_terms = clean.subscriptions.where(F.col("end_date").isNull()).withColumn(
-        "month_index", F.explode(covered_months(first, last))
+    month, plan = F.col("month_index"), ["seats", "plan_tier"]
+    since = F.greatest(month_of("start_date"), F.lit(first)).alias("since")
+    open_terms = clean.subscriptions.where(F.col("end_date").isNull())
+    plans = (
+        _rows_per_account(open_terms, "terms", *plan, since)
+        .where(F.col("since") <= last)
+        .groupBy("account_id", *plan)
+        .agg(F.sort_array(F.collect_list(F.struct("since", "terms"))).alias("begun"))
     )
-    terms = _rows_per_account(open_terms, "terms", "month_index", "seats", "plan_tier")
-    churn_month = month_of("churn_date").alias("month_index")
-    cell = ["account_id", "month_index"]
+    dated = clean.churn_events.where(in_calendar("churn_date", settings.calendar))
+    events = _rows_per_account(dated, "events", month_of("churn_date").alias("month_index"))
+    place = F.row_number().over(Window.partitionBy("account_id").orderBy("begun", *plan))
+    by_now = F.filter("begun", lambda start: start["since"] <= month)["terms"]
+    terms = F.aggregate(by_now, F.lit(0).cast("bigint"), lambda total, more: total + more)
     return (
         clean.accounts.select("account_id", "signup_date")
+        .join(facts.month_map(events, F.col("events"), "events"), "account_id", "left")
+        .join(plans, "account_id", "left")
+        .withColumn("place", place)
         .withColumn("month_index", F.explode(month_span(first, last)))
-        .join(terms, cell, "left")
-        .join(_rows_per_account(clean.churn_events, "events", churn_month), cell, "left")
+        .withColumns({"terms": terms, "events": facts.this_month("events")})
+        .where((F.col("terms") > 0) | (F.col("place") == 1))
+        .withColumns({name: F.when(F.col("terms") > 0, F.col(name)) for name in plan})
     )
 
 

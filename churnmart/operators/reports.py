@@ -6,8 +6,10 @@ the view itself, a stored copy of it, or one of its lighter parts such as `accou
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
+from functools import reduce
+from operator import add
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +20,7 @@ from churnmart.functions import scoring
 from churnmart.functions.dates import month_key
 from churnmart.functions.numbers import (
     REPORT_MONEY,
+    flag,
     money_total,
     or_zero,
     ratio,
@@ -155,15 +158,30 @@ def subscriber_trend(
     )
 
 
-def health_trend(health: DataFrame, subscription_revenue: DataFrame) -> DataFrame:
-    """Subscribed accounts and their MRR per month and health score, from the two facts.
+def health_trend(
+    accounts: DataFrame, scores: DataFrame, subscription_revenue: DataFrame
+) -> DataFrame:
+    """Subscribed accounts and their MRR per month and health score.
 
-    Accounts without a subscription in the month are left out, as they would all look healthy.
+    `scores` need hold only the months with tickets, so no dense grid is shuffled. Accounts without
+    a subscription in the month are left out, as they would all look healthy.
     """
     cell = ["account_id", "date_key"]
-    revenue = subscription_revenue.groupBy(*cell).agg(F.sum("mrr_amount").alias("mrr"))
+    parts = [
+        subscription_revenue.select(*cell, "mrr_amount", F.lit(True).alias("subscribed")),
+        scores.select(*cell, "health_score"),
+    ]
+    score = F.coalesce(F.max("health_score"), F.lit(scoring.HEALTH_WITHOUT_TICKETS))
     return (
-        health.join(revenue, cell)
+        union_all(parts)
+        .groupBy(*cell)
+        .agg(
+            F.sum("mrr_amount").alias("mrr"),
+            score.alias("health_score"),
+            F.bool_or("subscribed").alias("subscribed"),
+        )
+        .where("subscribed")
+        .join(accounts.select("account_id"), "account_id")
         .groupBy("date_key", "health_score")
         .agg(F.count("*").alias("accounts"), money_total("mrr").alias("mrr"))
         .withColumn("mrr_share", ratio("mrr", F.sum("mrr").over(Window.partitionBy("date_key"))))
@@ -215,6 +233,46 @@ def retention_impact(accounts: DataFrame, scenarios: Sequence[Scenario] | None =
     )
 
 
+def combined_retention_impact(
+    accounts: DataFrame, estimates: Mapping[str, Sequence[Scenario]] | None = None
+) -> DataFrame:
+    """What several scenarios recover together, next to the sum of their separate results.
+
+    An account that several measures address counts once, at the highest of their rates. By default
+    the estimates are the proposed scenarios with the low and with the high general rate.
+    """
+    estimates = estimates or {
+        name: [scenario for scenario in proposed_scenarios() if scenario.name != other]
+        for name, other in (("low", "all_segments_high"), ("high", "all_segments_low"))
+    }
+
+    def outcome(name: str, scenarios: Sequence[Scenario]) -> Column:
+        rates = [F.when(each.segment, F.lit(each.recovery_rate)) for each in scenarios]
+        best = F.array_max(F.array(*rates))
+        return F.struct(
+            F.lit(name).alias("estimate"),
+            F.count("*").alias("churned_accounts"),
+            F.count_if(sum(flag(each.segment) for each in scenarios) > 1).alias(
+                "overlapping_accounts"
+            ),
+            money_total("total_arr_amount").alias("lost_arr"),
+            reduce(add, map(recovered, rates)).alias("summed_recovered_arr"),
+            recovered(best).alias("combined_recovered_arr"),
+        )
+
+    def recovered(rate: Column) -> Column:
+        return money_total(F.col("total_arr_amount") * rate)
+
+    return (
+        accounts.where(is_churned())
+        .agg(F.array(*(outcome(*estimate) for estimate in estimates.items())).alias("outcomes"))
+        .select(F.inline("outcomes"))
+        .withColumn(
+            "double_counted_arr", F.col("summed_recovered_arr") - F.col("combined_recovered_arr")
+        )
+    )
+
+
 def acquisition_need(
     accounts: DataFrame,
     retention_gains: Sequence[float] = (0.0, 0.05, 0.10, 0.20),
@@ -225,7 +283,7 @@ def acquisition_need(
     One row per gain in the retention rate and per plan tier, and one with `all_tiers` true. An
     account that is saved is taken to bring the mean ARR of the churned ones; with equal ARR
     throughout, the need is inversely proportional to the retention rate. `cost_per_account` is an
-    assumption, as the warehouse holds no acquisition spend. Without retained ARR the need is null.
+    assumption; `acquisition_payback` measures it. Without retained ARR the need is null.
     """
     totals = accounts.groupBy("account_plan_tier").agg(
         *churn_counts(),

@@ -11,12 +11,13 @@ from churnmart.functions.dates import days_crossed, in_calendar
 from churnmart.functions.numbers import ratio
 from churnmart.operators.cleaning import CleanLayer
 from churnmart.operators.customer360 import account_lifecycles
-from churnmart.operators.joins import lookup
+from churnmart.operators.joins import lookup, salted_lookup
 from churnmart.operators.ranking import running_totals, top_per_group
 from churnmart.operators.terms import terms_in_force
 from churnmart.runtime import checkpoint
 
 LOOKBACK_DAYS = 30
+ACCOUNT_BLOCK = ["account_id", "block"]
 
 
 def urgent(tickets: DataFrame) -> DataFrame:
@@ -60,34 +61,31 @@ def support_by_plan_in_force(clean: CleanLayer, calendar: Calendar) -> DataFrame
     )
 
 
-def tickets_before_churn(tickets: DataFrame, events: DataFrame, pieces: int = 4) -> DataFrame:
-    """Each churn event with its account's urgent tickets of the 30 days up to it.
+def _block_of(day: str) -> Column:
+    return F.floor(F.unix_date(day) / LOOKBACK_DAYS)
 
-    Either side may be a stream, where hot accounts cannot be known in advance. So every account
-    is split: by blocks of days, of which an event's window touches two, and within a block into
-    `pieces`, to each of which the event is copied. A stream has to keep its number of pieces.
-    """
 
-    def block_of(day: Column | str) -> Column:
-        return F.floor(F.unix_date(day) / LOOKBACK_DAYS)
+def ticket_blocks(tickets: DataFrame) -> DataFrame:
+    """The urgent tickets, each in its block of `LOOKBACK_DAYS`."""
+    block = _block_of("submitted_at").alias("block")
+    return urgent(tickets).select("ticket_id", "account_id", "priority", "submitted_at", block)
 
-    last_block = block_of("churn_date")
-    windows = (
-        events.select("churn_event_id", "account_id", "churn_date", "reason_code")
-        .withColumn("block", F.explode(F.array(last_block - 1, last_block)))
-        .withColumn("piece", F.explode(F.lit(list(range(pieces)))))
-    )
-    candidates = urgent(tickets).select(
-        "ticket_id",
-        "account_id",
-        "priority",
-        "submitted_at",
-        block_of("submitted_at").alias("block"),
-        F.pmod(F.hash("ticket_id"), F.lit(pieces)).alias("piece"),
-    )
+
+def churn_blocks(events: DataFrame) -> DataFrame:
+    """Each churn event in both blocks that the days before it touch."""
+    last = _block_of("churn_date")
+    block = F.explode(F.array(last - 1, last)).alias("block")
+    return events.select("churn_event_id", "account_id", "churn_date", "reason_code", block)
+
+
+def link_tickets(tickets: DataFrame, events: DataFrame, *keep: str) -> DataFrame:
+    """Each event of `churn_blocks` with its account's `ticket_blocks` of the 30 days up to it.
+
+    Only a block with many tickets is split, into as many pieces as their number calls for.
+    """
     days_before = days_crossed("submitted_at", "churn_date")
     return (
-        windows.join(candidates, ["account_id", "block", "piece"])
+        salted_lookup(tickets, events, ACCOUNT_BLOCK, ["ticket_id"], "inner")
         .where(days_before.between(0, LOOKBACK_DAYS))
         .select(
             "churn_event_id",
@@ -97,6 +95,7 @@ def tickets_before_churn(tickets: DataFrame, events: DataFrame, pieces: int = 4)
             "reason_code",
             "priority",
             days_before.alias("days_before"),
+            *keep,
         )
     )
 

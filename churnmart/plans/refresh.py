@@ -1,7 +1,8 @@
 """The full refresh, layer by layer: staging, raw, clean, dimensions, facts and views.
 
-Each step reads what the step before it has stored, writes its own tables side by side, and
-publishes them only once all are written. `reconciliation` has a report for each step.
+Each step reads what the step before it has written, and writes its own tables side by side. A job
+publishes all its tables at once, so readers never meet layers of different ages.
+`reconciliation` has a report for each step.
 """
 
 from __future__ import annotations
@@ -13,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnmart.config import DEFAULTS, Settings
-from churnmart.functions.dates import year_month
-from churnmart.operators import customer360, dimensions, facts, profiling
+from churnmart.operators import dimensions, facts, profiling
 from churnmart.operators.cleaning import CleanLayer
 from churnmart.operators.loading import screen
+from churnmart.plans import layout
+from churnmart.plans.layout import FACT_MONTH, LOAD_ID, LOAD_MONTH, VIEWS, with_fact_month
 from churnmart.runtime import checkpoint, concurrently, side_by_side
 from churnmart.sources.entities import ENTITIES, Entity
 from churnmart.sources.readers import Source
@@ -25,55 +27,12 @@ from churnmart.sources.store import TableStore, gathered
 log = logging.getLogger(__name__)
 
 NULL_PROFILE = "staging_null_profile"
-FACT_MONTH = "month_year_sort"
-
-# The dimensions, each with its key.
-DIMENSIONS = {
-    "dim_account": "account_id",
-    "dim_subscription": "subscription_id",
-    "dim_feature": "feature_key",
-    "dim_date": "date_key",
-    "dim_reason": "reason_key",
-}
-FACTS = (
-    "fact_subscription_revenue",
-    "fact_churn_events",
-    "fact_feature_usage",
-    "fact_support_interactions",
-    "fact_account_monthly",
-    "fact_feature_adoption",
-    "fact_customer_health",
-)
-VIEWS = {
-    "customer_360_account": customer360.customer_360_account,
-    "customer_360_subscription": customer360.customer_360_subscription,
-}
 
 
 class LoadRefused(Exception):
     """A strict load found violations, and wrote nothing."""
 
 
-def stored_staging(store: TableStore) -> Source:
-    """The staging tables of a warehouse."""
-    return lambda entity: store.read(entity.staging_table)
-
-
-def stored_raw(store: TableStore) -> Source:
-    """The raw tables of a warehouse."""
-    return lambda entity: store.read(entity.raw_table)
-
-
-def stored_clean(store: TableStore) -> CleanLayer:
-    """The clean tables of a warehouse."""
-    return CleanLayer(lambda entity: store.read(entity.clean_table))
-
-
-def with_fact_month(fact: DataFrame) -> DataFrame:
-    """Add the yyyyMM column by which facts are partitioned."""
-    return fact.withColumn(FACT_MONTH, year_month(F.col("date_key")))
-
-
 def import_staging(exports: Source, store: TableStore) -> None:
     """Replace the five staging tables. If one export is refused, none of them changes."""
     tables = {entity.staging_table: exports(entity) for entity in ENTITIES}
@@ -100,57 +59,114 @@ def reload_raw(
     """Replace raw tables, and their quarantine tables, with the typed delivery."""
     if strict:
         require_no_violations(staged, entities)
-    screened = concurrently(
-        store.spark, lambda entity: screen(staged(entity), entity, settings.loaded_at), entities
-    )
-    tables = {}
-    for entity, (accepted, rejected) in zip(entities, screened):
-        tables |= {entity.raw_table: accepted, entity.quarantine_table: rejected}
-    store.replace_all(tables, tables.get)
+
+    def load(entity: Entity) -> None:
+        accepted, rejected = screen(staged(entity), entity, settings.loaded_at)
+        column, rows = layout.partition_column(entity), layout.raw_to_store(accepted, entity)
+        # One load is one load month, so only usage has to be gathered by partition.
+        rows = rows if column == LOAD_MONTH else gathered(rows, column)
+        side_by_side(
+            store.spark,
+            lambda: draft.replace(entity.raw_table, rows, column),
+            lambda: draft.replace(entity.quarantine_table, layout.with_load_id(rejected), LOAD_ID),
+        )
+
+    with store.transaction() as draft:
+        concurrently(store.spark, load, entities)
+
+
+def copy_raw(raw: Source, store: TableStore, entities: Sequence[Entity] = ENTITIES) -> None:
+    """Replace raw tables with copies of ones that are typed already."""
+
+    def copy(entity: Entity) -> None:
+        column, rows = layout.partition_column(entity), layout.raw_to_store(raw(entity), entity)
+        draft.replace(entity.raw_table, gathered(rows, column), column)
+
+    with store.transaction() as draft:
+        concurrently(store.spark, copy, entities)
 
 
 def build_clean(raw: Source, store: TableStore) -> None:
-    """Replace the five clean tables."""
-    clean = CleanLayer.from_raw(raw)
-    entities = {entity.clean_table: entity for entity in ENTITIES}
-    store.replace_all(entities, lambda table: clean.table(entities[table]))
+    """Replace the five clean tables. They are partitioned like the raw ones, without a shuffle."""
+    clean = layout.clean_to_store(lambda entity: layout.raw_to_store(raw(entity), entity))
+
+    def write(entity: Entity) -> None:
+        draft.replace(entity.clean_table, clean.table(entity), layout.partition_column(entity))
+
+    with store.transaction() as draft:
+        concurrently(store.spark, write, ENTITIES)
 
 
 def build_dimensions(clean: CleanLayer, store: TableStore, settings: Settings = DEFAULTS) -> None:
-    """Replace the five dimensions. Surrogate keys may change, so rebuild the facts afterwards."""
-    builders = {
-        "dim_account": dimensions.dim_account,
-        "dim_subscription": dimensions.dim_subscription,
-        "dim_feature": dimensions.dim_feature,
-        "dim_date": lambda _: dimensions.dim_date(store.spark, settings.calendar),
-        "dim_reason": dimensions.dim_reason,
-    }
-    store.replace_all(DIMENSIONS, lambda table: builders[table](clean))
-
-
-def build_facts(clean: CleanLayer, store: TableStore, settings: Settings = DEFAULTS) -> None:
-    """Replace the seven facts, keyed to the stored dimensions and partitioned by month."""
-    usage = checkpoint(facts.monthly_usage(clean, settings.calendar))
-    reasons, features = store.read("dim_reason"), store.read("dim_feature")
-    # These end by expanding each row to many months, so every task has enough for a file per month.
-    expanding = {
-        "fact_subscription_revenue": lambda: facts.fact_subscription_revenue(clean, settings),
-        "fact_account_monthly": lambda: facts.fact_account_monthly(clean, settings),
-        "fact_customer_health": lambda: facts.fact_customer_health(clean, usage, settings),
-    }
-    scattered = {
-        "fact_churn_events": lambda: facts.fact_churn_events(clean, reasons, settings),
-        "fact_feature_usage": lambda: facts.fact_feature_usage(clean, features, settings),
-        "fact_support_interactions": lambda: facts.fact_support_interactions(clean, settings),
-        "fact_feature_adoption": lambda: facts.fact_feature_adoption(usage),
-    }
-
-    def build(table: str) -> DataFrame:
-        if table in expanding:
-            return with_fact_month(expanding[table]())
-        return gathered(with_fact_month(scattered[table]()), FACT_MONTH)
-
-    store.replace_all(FACTS, build, FACT_MONTH)
+    """Replace the five dimensions. Surrogate keys may change, so stored facts are rebuilt too."""
+    if store.mark(layout.STAR_PERIOD):
+        build_star_schema(clean, store, settings)
+        return
+    with store.transaction() as draft:
+        concurrently(
+            store.spark, lambda name: _store_dimension(name, clean, draft, settings), layout.DIMENSIONS
+        )
+
+
+def _store_dimension(name: str, clean: CleanLayer, store: TableStore, settings: Settings) -> None:
+    if name == "dim_date":
+        store.replace(name, dimensions.dim_date(store.spark, settings.calendar))
+    elif name in dimensions.NUMBERED:
+        store.replace(name, dimensions.NUMBERED[name](clean))
+    else:
+        entity, columns = dimensions.PROJECTIONS[name]
+        rows = clean.table(entity)
+        # These lie in the partitions of their clean rows, where those are known.
+        month = F.col(LOAD_MONTH) if LOAD_MONTH in rows.columns else F.lit(0)
+        store.replace(name, rows.select(*columns, month.alias(LOAD_MONTH)), LOAD_MONTH)
+
+
+def build_star_schema(clean: CleanLayer, store: TableStore, settings: Settings = DEFAULTS) -> None:
+    """Replace the dimensions and the seven facts, which are keyed to them, all at once."""
+
+    def dimension(name: str) -> DataFrame:
+        _store_dimension(name, clean, draft, settings)
+        return draft.read(name)
+
+    def scattered(name: str, fact: DataFrame) -> None:
+        draft.replace(name, gathered(with_fact_month(fact), FACT_MONTH), FACT_MONTH)
+
+    def expanding(name: str, fact: DataFrame) -> None:
+        # It ends by expanding each row to many months, so every task has enough for a file in each.
+        draft.replace(name, with_fact_month(fact), FACT_MONTH)
+
+    def adoption_and_health() -> None:
+        usage = checkpoint(facts.monthly_usage(clean, settings.calendar))
+        side_by_side(
+            store.spark,
+            lambda: scattered("fact_feature_adoption", facts.fact_feature_adoption(clean, usage)),
+            lambda: expanding(
+                "fact_customer_health", facts.fact_customer_health(clean, usage, settings)
+            ),
+        )
+
+    with store.transaction() as draft:
+        side_by_side(
+            store.spark,
+            adoption_and_health,
+            lambda: scattered(
+                "fact_feature_usage",
+                facts.fact_feature_usage(clean, dimension("dim_feature"), settings),
+            ),
+            lambda: scattered(
+                "fact_churn_events",
+                facts.fact_churn_events(clean, dimension("dim_reason"), settings),
+            ),
+            lambda: scattered(
+                "fact_support_interactions", facts.fact_support_interactions(clean, settings)
+            ),
+            lambda: expanding(
+                "fact_subscription_revenue", facts.fact_subscription_revenue(clean, settings)
+            ),
+            lambda: expanding("fact_account_monthly", facts.fact_account_monthly(clean, settings)),
+            lambda: [dimension(name) for name in ("dim_date", *dimensions.PROJECTIONS)],
+        )
+        draft.set_mark(layout.STAR_PERIOD, layout.period_of(settings))
 
 
 def publish_view(name: str, clean: CleanLayer, settings: Settings = DEFAULTS) -> DataFrame:
@@ -161,35 +177,34 @@ def publish_view(name: str, clean: CleanLayer, settings: Settings = DEFAULTS) ->
 
 
 def publish_views(store: TableStore, settings: Settings = DEFAULTS) -> None:
-    """Publish both views over the stored clean layer."""
-    for name in VIEWS:
-        publish_view(name, stored_clean(store), settings)
+    """Publish both views over the stored clean layer in this session; see also `catalog`."""
+    clean = layout.stored_clean(store.snapshot())
+    concurrently(store.spark, lambda name: publish_view(name, clean, settings), VIEWS)
 
 
 def open_warehouse(store: TableStore, settings: Settings = DEFAULTS) -> None:
     """Make all stored tables and both views available by name to SQL in this session."""
+    store = store.snapshot()
     for name, rows in store.read_all(store.tables()).items():
         rows.createOrReplaceTempView(name)
     publish_views(store, settings)
 
 
-def build_star_schema(clean: CleanLayer, store: TableStore, settings: Settings = DEFAULTS) -> None:
-    """Replace the dimensions, then the facts."""
-    log.info("building the dimensions")
-    build_dimensions(clean, store, settings)
-    log.info("building the facts")
-    build_facts(clean, store, settings)
+def rebuild_from_raw(store: TableStore, settings: Settings = DEFAULTS) -> None:
+    """Rebuild the clean layer and the star schema from the stored raw layer."""
+    with store.transaction() as draft:
+        log.info("building the clean layer")
+        build_clean(layout.stored_raw(draft), draft)
+        log.info("building the star schema")
+        tables = draft.read_all(layout.LAYERS["clean"])
+        build_star_schema(CleanLayer(lambda entity: tables[entity.clean_table]), draft, settings)
 
 
-def rebuild_from_raw(store: TableStore, settings: Settings = DEFAULTS) -> None:
-    """Rebuild everything that derives from the stored raw layer."""
-    log.info("building the clean layer")
-    build_clean(stored_raw(store), store)
-    side_by_side(
-        store.spark,
-        lambda: build_star_schema(stored_clean(store), store, settings),
-        lambda: publish_views(store, settings),
-    )
+def build_from_raw_tables(raw: Source, store: TableStore, settings: Settings = DEFAULTS) -> None:
+    """Replace the whole warehouse with one built on raw tables that are typed already."""
+    with store.transaction() as draft:
+        copy_raw(raw, draft)
+        rebuild_from_raw(draft, settings)
 
 
 def report_staging_nulls(staged: Source, store: TableStore) -> None:
@@ -205,10 +220,12 @@ def full_refresh(
     """Rebuild the whole warehouse in `store` from a delivery, as of and stamped by `settings`."""
     if strict:
         require_no_violations(staged)
-    log.info("loading the raw layer")
-    side_by_side(
-        store.spark,
-        lambda: reload_raw(staged, store, settings),
-        lambda: report_staging_nulls(staged, store),
-    )
-    rebuild_from_raw(store, settings)
+
+    def rebuild() -> None:
+        log.info("loading the raw layer")
+        reload_raw(staged, draft, settings)
+        rebuild_from_raw(draft, settings)
+
+    with store.transaction() as draft:
+        side_by_side(store.spark, rebuild, lambda: report_staging_nulls(staged, draft))
+    publish_views(store, settings)

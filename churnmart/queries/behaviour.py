@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnmart.config import DEFAULTS, Settings
+from churnmart.functions.dates import month_key
 from churnmart.operators import dimensions, engagement, facts, reports, support
 from churnmart.operators.customer360 import account_lifecycles, with_support
-from churnmart.queries.inputs import open_clean, open_store
+from churnmart.queries.inputs import open_clean, open_store, stored_star
 
 REACH_SKETCHES = "feature_reach_sketches"
 
@@ -63,6 +64,8 @@ def weekly_support_load(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Tickets, urgency and speed of resolution in every calendar week."""
+    if star := stored_star(spark, data_dir, settings):
+        return reports.weekly_support_load(*map(star.read, ["fact_support_interactions", "dim_date"]))
     interactions = facts.fact_support_interactions(open_clean(spark, data_dir), settings)
     return reports.weekly_support_load(interactions, dimensions.dim_date(spark, settings.calendar))
 
@@ -71,10 +74,15 @@ def account_health_trend(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """How subscribed accounts and their MRR spread over the health scores in every month."""
-    clean = open_clean(spark, data_dir)
-    usage = facts.monthly_usage(clean, settings.calendar)
-    health = facts.fact_customer_health(clean, usage, settings)
-    return reports.health_trend(health, facts.fact_subscription_revenue(clean, settings))
+    if star := stored_star(spark, data_dir, settings):
+        accounts, revenue = star.read("dim_account"), star.read("fact_subscription_revenue")
+        scores = star.read("fact_customer_health").where("support_ticket_count > 0")
+    else:
+        clean = open_clean(spark, data_dir)
+        accounts, revenue = clean.accounts, facts.fact_subscription_revenue(clean, settings)
+        scores = facts.monthly_support(clean.tickets, settings.calendar)
+        scores = scores.withColumn("date_key", month_key(scores["month_index"]))
+    return reports.health_trend(accounts, scores, revenue)
 
 
 def ticket_audit_sample(

@@ -83,6 +83,14 @@ def retention_impact(
     return reports.retention_impact(account_outcomes(open_clean(spark, data_dir), settings))
 
 
+def combined_retention_impact(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The ARR that all proposed measures would recover together, counting each account once."""
+    accounts = account_outcomes(open_clean(spark, data_dir), settings)
+    return reports.combined_retention_impact(accounts)
+
+
 def acquisition_need_by_retention(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

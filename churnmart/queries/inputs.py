@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from churnmart.config import Settings
 from churnmart.operators.cleaning import CleanLayer
-from churnmart.plans.refresh import stored_clean, stored_raw
+from churnmart.plans.layout import has_star_schema, stored_clean, stored_raw
 from churnmart.sources.entities import ACCOUNTS
 from churnmart.sources.readers import Source, raw_parquet
 from churnmart.sources.store import TableStore
@@ -13,7 +14,7 @@ from churnmart.sources.store import TableStore
 
 def open_raw(spark: SparkSession, data_dir: str) -> Source:
     """The stored raw layer if `data_dir` is a warehouse, else its tables `raw_<entity>.parquet`."""
-    warehouse = TableStore(spark, data_dir)
+    warehouse = TableStore(spark, data_dir).snapshot()
     if warehouse.exists(ACCOUNTS.raw_table):
         return stored_raw(warehouse)
     return raw_parquet(spark, data_dir)
@@ -21,12 +22,18 @@ def open_raw(spark: SparkSession, data_dir: str) -> Source:
 
 def open_clean(spark: SparkSession, data_dir: str) -> CleanLayer:
     """The stored clean layer if `data_dir` has one, else its raw tables, cleaned on the fly."""
-    warehouse = TableStore(spark, data_dir)
+    warehouse = TableStore(spark, data_dir).snapshot()
     if warehouse.exists(ACCOUNTS.clean_table):
         return stored_clean(warehouse)
     return CleanLayer.from_raw(open_raw(spark, data_dir))
 
 
+def stored_star(spark: SparkSession, data_dir: str, settings: Settings) -> TableStore | None:
+    """`data_dir` as a warehouse, if it holds the star schema for these settings."""
+    warehouse = TableStore(spark, data_dir).snapshot()
+    return warehouse if has_star_schema(warehouse, settings) else None
+
+
 def open_store(spark: SparkSession, output: str | None) -> TableStore:
     """The store in `output`, or a new one in the cluster's checkpoint folder."""
     return TableStore(spark, output) if output else TableStore.scratch(spark)

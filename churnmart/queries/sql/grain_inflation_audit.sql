@@ -31,5 +31,5 @@ declared (table_name, n) AS (
 SELECT
     table_name,
     coalesce(declared.n, 0)::BIGINT AS declared_rows,
-    coalesce(literal.n, 0)::BIGINT AS literal_rows
+    coalesce(literal.n, 0)::DECIMAL(38, 0) AS literal_rows
 FROM literal LEFT JOIN declared USING (table_name)

@@ -95,8 +95,8 @@ def fact_feature_adoption(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Usage and days of use per account, month and feature."""
-    usage = facts.monthly_usage(open_clean(spark, data_dir), settings.calendar)
-    return facts.fact_feature_adoption(usage)
+    clean = open_clean(spark, data_dir)
+    return facts.fact_feature_adoption(clean, facts.monthly_usage(clean, settings.calendar))
 
 
 def fact_customer_health(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnmart.config import DEFAULTS, Settings
 from churnmart.operators.cleaning import CLEANERS
-from churnmart.plans.refresh import FACT_MONTH
+from churnmart.plans.layout import FACT_MONTH, USAGE_MONTH
 from churnmart.queries.inputs import open_clean, open_store
 from churnmart.sources.entities import CHURN_EVENTS, FEATURE_USAGE, SUPPORT_TICKETS, Entity
 from churnmart.sources.readers import parquet_stream, table_path
@@ -32,7 +32,7 @@ def stream_usage_ingest(
     path = table_path(data_dir, FEATURE_USAGE.staging_table)
     feed = parquet_stream(spark, path, FEATURE_USAGE.staging_schema)
     usage.ingest_usage(feed, store, settings).awaitTermination()
-    return store.read(FEATURE_USAGE.clean_table)
+    return store.read(FEATURE_USAGE.clean_table).drop(USAGE_MONTH)
 
 
 def stream_daily_feature_usage(
@@ -41,7 +41,7 @@ def stream_daily_feature_usage(
     """Daily totals per feature, in which re-sent rows count once."""
     store = open_store(spark, output)
     usage.track_daily_usage(_raw_feed(spark, data_dir, FEATURE_USAGE), store).awaitTermination()
-    return store.read(usage.DAILY_TOTALS)
+    return store.read(usage.DAILY_TOTALS).drop(USAGE_MONTH)
 
 
 def stream_account_activation(
@@ -78,4 +78,4 @@ def stream_tickets_before_churn(
     store = open_store(spark, output)
     tickets, events = (_clean_feed(spark, data_dir, e) for e in (SUPPORT_TICKETS, CHURN_EVENTS))
     support.link_tickets_to_churn(tickets, events, store).awaitTermination()
-    return store.read(support.CHURN_TICKETS)
+    return store.read(support.CHURN_TICKETS).drop(support.PERIOD)

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnmart.config import DEFAULTS, Settings
-from churnmart.plans import reconciliation, refresh
-from churnmart.queries.inputs import open_clean, open_raw, open_store
+from churnmart.operators.dashboard import monthly_figures
+from churnmart.plans import catalog, layout, reconciliation, refresh
+from churnmart.queries.inputs import open_clean, open_raw, open_store, stored_star
 from churnmart.sources import entities
-from churnmart.sources.readers import staged_csv, staged_parquet
+from churnmart.sources.readers import raw_parquet, staged_csv, staged_parquet
+
+DASHBOARD = "dashboard_monthly"
 
 
 def warehouse_full_refresh(
@@ -53,7 +59,7 @@ def _load(
 ) -> DataFrame:
     store = open_store(spark, output)
     refresh.reload_raw(staged_parquet(spark, data_dir), store, settings, entities=[entity])
-    return store.read(entity.raw_table)
+    return layout.stored_raw(store)(entity)
 
 
 def load_accounts(
@@ -114,3 +120,38 @@ def build_facts(
     store = open_store(spark, output)
     refresh.build_star_schema(open_clean(spark, data_dir), store, settings)
     return reconciliation.fact_report(store)
+
+
+def star_schema_dashboard(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
+    """Store the dashboard's monthly figures, from a star schema that is stored first if need be."""
+    store = open_store(spark, output)
+    star = stored_star(spark, data_dir, settings) or stored_star(spark, store.root, settings)
+    if star is None:
+        refresh.build_star_schema(open_clean(spark, data_dir), store, settings)
+        star = store.snapshot()
+    store.replace(DASHBOARD, monthly_figures(star.read))
+    return store.read(DASHBOARD)
+
+
+def publish_warehouse_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    output: str | None = None,
+    database: str | None = None,
+) -> DataFrame:
+    """Release the delivery, then the raw tables, in the catalog; check both from a new session."""
+    store, database = open_store(spark, output), database or f"warehouse_{uuid.uuid4().hex}"
+
+    def release(number: int) -> DataFrame:
+        catalog.register_warehouse(store, database, settings)
+        report = reconciliation.release_report(spark.newSession(), database)
+        return report.select(F.lit(number).alias("release_number"), "*")
+
+    refresh.full_refresh(staged_parquet(spark, data_dir), store, settings)
+    first = release(1)
+    refresh.build_from_raw_tables(raw_parquet(spark, data_dir), store, settings)
+    store.replace("release_checks", first.union(release(2)).coalesce(1))
+    return store.read("release_checks")

@@ -16,6 +16,11 @@ from churnmart.sources.files import Files
 
 Source = Callable[[Entity], DataFrame]
 
+SPEND_SCHEMA = (
+    "spend_id bigint, spend_date date, referral_source string, campaign string,"
+    " amount_usd decimal(10,2)"
+)
+
 
 def table_path(folder: str, table: str) -> str:
     """Where a table lies in an input folder, as a single file or as a folder of files."""
@@ -36,6 +41,11 @@ def raw_parquet(spark: SparkSession, folder: str) -> Source:
     )
 
 
+def acquisition_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """The marketing ledger `acquisition_spend.parquet`, which stands beside the warehouse."""
+    return spark.read.schema(SPEND_SCHEMA).parquet(table_path(folder, "acquisition_spend"))
+
+
 def staged_catalog(spark: SparkSession, database: str | None = None) -> Source:
     """The catalog tables or views `stg_<entity>`. Columns that are already typed become text."""
 
@@ -50,9 +60,12 @@ def staged_csv(spark: SparkSession, folder: str, line_separator: str = "\n") ->
     """One subfolder of UTF-8 CSV files per entity, read without altering any value.
 
     Fields are quoted as in RFC 4180. An unquoted empty field is null and `""` is empty text. A
-    header that differs from the entity's columns, other than in case, fails the read. Values may
+    header that differs from the entity's columns, if only in case, fails the read. Values may
     hold line breaks, so a file cannot be split between tasks: export a large table as many files.
     """
+    # Spark compares headers as its session compares names, so the read gets a session of its own.
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
     options = {
         "header": True,
         "enforceSchema": False,
@@ -68,7 +81,7 @@ def staged_csv(spark: SparkSession, folder: str, line_separator: str = "\n") ->
         "nullValue": uuid.uuid4().hex,
     }
     return lambda entity: (
-        spark.read.schema(entity.staging_schema)
+        exact.read.schema(entity.staging_schema)
         .options(**options)
         .csv(f"{folder.rstrip('/')}/{entity.name}")
     )

@@ -1,69 +1,47 @@
-"""Parquet tables that change all at once or not at all.
+"""Parquet tables that change together or not at all.
 
 Overwriting a Parquet folder deletes the old table before the new one exists, and a job cannot
-overwrite what it reads. So every write here goes to a new folder, and is then published by a
-small manifest that lists the paths making up the table:
+overwrite what it reads. So every write here goes to a new folder, and one small manifest then
+says which folders make up the tables:
 
     <root>/<table>/write=<id>/[<partition column>=<value>/]part-*.parquet
-    <root>/<table>/_manifests/<version>.json
+    <root>/_manifests/<version>.json
 
 A job that stops at any point leaves the last published version readable. The store deletes
-nothing; `unused_folders` tells a retention job what can go. A table takes one writer at a time.
+nothing; `unused_folders` tells a retention job what can go.
 """
 
 from __future__ import annotations
 
 import json
+import threading
 import uuid
-from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from typing import NamedTuple
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from copy import copy
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from churnmart.operators.joins import few_enough_to_broadcast, join_null_safe, union_all
+from churnmart.operators.joins import broadcast_if_few, join_null_safe
 from churnmart.runtime import concurrently, scratch_folder
 from churnmart.sources.files import Files
 
-MODELS = "_models"
+# A partition that appends have scattered over so many folders is rewritten as one.
+MAX_FOLDERS_PER_PARTITION = 64
 
-# The column that says which of the table's files a row is in, and its value for cloned rows.
-_FILE = "_stored_file"
-_CLONED = "cloned"
+_publishing = threading.Lock()
 
 
 class MissingTable(LookupError):
     """No version of the table has been published."""
 
 
-class Batch(NamedTuple):
-    """A micro-batch of a stream. A table ignores a batch that it has already taken in."""
-
-    stream: str
-    number: int
-
-
-@dataclass(frozen=True)
-class _Manifest:
-    """One version of a table. `paths` are folders or files below the table's own folder."""
-
-    schema: dict
-    partition_by: str | None = None
-    paths: list[str] = field(default_factory=list)
-    cloned_from: str | None = None
-    version: int = 0
-    last_batches: dict[str, int] = field(default_factory=dict)
-
-    def has_taken(self, batch: Batch | None) -> bool:
-        return batch is not None and batch.number <= self.last_batches.get(batch.stream, -1)
-
-    def narrowed_to(self, partitions: Collection[str]) -> _Manifest:
-        if self.partition_by is None:
-            return self
-        return replace(self, paths=[p for p in self.paths if p.split("/")[1] in partitions])
+class ConflictingWrite(RuntimeError):
+    """Another job changed a table first. Nothing of this job was published."""
 
 
 def gathered(rows: DataFrame, partition_by: str | None) -> DataFrame:
@@ -71,17 +49,14 @@ def gathered(rows: DataFrame, partition_by: str | None) -> DataFrame:
     return rows.hint("rebalance", partition_by) if partition_by else rows
 
 
-def _partition_sizes(rows: DataFrame, partition_by: str | None) -> dict[str, int]:
-    """The number of rows for each partition folder that has any: one entry per month or bucket."""
-    counts = rows.groupBy(partition_by or F.lit("all")).count().collect()
-    return {f"{partition_by}={value}": count for value, count in counts}
+def _partitions(rows: DataFrame, partition_by: str | None) -> set[str]:
+    """The names of the partitions that the rows belong to: one per month or bucket."""
+    name = F.concat(F.lit(f"{partition_by}="), partition_by) if partition_by else F.lit("")
+    return {partition for (partition,) in rows.select(name).distinct().collect()}
 
 
-def _conform(table: str, rows: DataFrame, manifest: _Manifest) -> DataFrame:
-    expected = {c.name: c.dataType.simpleString() for c in StructType.fromJson(manifest.schema)}
-    if dict(rows.dtypes) != expected:
-        raise ValueError(f"{table} has the columns {expected}, not {dict(rows.dtypes)}")
-    return rows.select(*expected)
+def _partition_of(folder: str) -> str:
+    return folder.partition("/")[2]
 
 
 def _new_folder() -> str:
@@ -99,7 +74,8 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.files = Files(spark, self.root)
-        self._versions_seen: dict[str, int] = {}
+        self._latest: tuple[int, dict] | None = None
+        self._private: dict | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> TableStore:
@@ -109,65 +85,74 @@ class TableStore:
     def path(self, *parts: str) -> str:
         return "/".join((self.root, *parts))
 
+    def snapshot(self) -> TableStore:
+        """The store as it is now. It sees no later writes of others, and they never see its own."""
+        frozen = copy(self)
+        frozen._private = dict(self._entries())
+        return frozen
+
+    @contextmanager
+    def transaction(self) -> Iterator[TableStore]:
+        """A snapshot whose writes are all published when the block ends, unless it raises.
+
+        Within a transaction, this is that same transaction.
+        """
+        if self._private is not None:
+            yield self
+            return
+        draft = self.snapshot()
+        base = dict(draft._private)
+        yield draft
+        changed = {name: entry for name, entry in draft._private.items() if entry != base.get(name)}
+        with _publishing:
+            version, latest = self._published()
+            if overtaken := [name for name in changed if latest.get(name) != base.get(name)]:
+                raise ConflictingWrite(f"another job changed {', '.join(overtaken)} first")
+            if changed:
+                self.files.create_text(self._manifest(version + 1), json.dumps(latest | changed))
+
     def exists(self, table: str) -> bool:
-        return self._version(table) > 0
+        return table in self._entries()
 
     def tables(self) -> list[str]:
-        return [name for name in self.files.names_in(self.root) if self.exists(name)]
+        return sorted(name for name in self._entries() if not name.startswith("_"))
 
     def read(self, table: str, partitions_of: DataFrame | None = None) -> DataFrame:
-        """The version published now. Later writes do not affect the returned DataFrame.
+        """The table as it is now. Later writes do not affect the returned DataFrame.
 
         With `partitions_of`, only the partitions that those rows belong to are listed and read.
         """
-        manifest = self._published(table)
-        if partitions_of is not None:
-            manifest = manifest.narrowed_to(_partition_sizes(partitions_of, manifest.partition_by))
-        return self._scan(table, manifest)
+        entry = self._entry(table)
+        if partitions_of is None:
+            return self._scan(table, entry["folders"])
+        return self._scan_partitions(table, _partitions(partitions_of, entry["partition_by"]))
 
     def read_all(self, tables: Iterable[str]) -> dict[str, DataFrame]:
-        """Several tables, with their files listed side by side."""
+        """Several tables of one version, with their files listed side by side."""
         tables = list(tables)
-        return dict(zip(tables, concurrently(self.spark, self.read, tables)))
+        return dict(zip(tables, concurrently(self.spark, self.snapshot().read, tables)))
+
+    def read_unshared(self, table: str, other: TableStore) -> DataFrame:
+        """The part of the table that another snapshot of this store does not have as well."""
+        return self._scan(table, {*self._entry(table)["folders"]} - {*other._entry(table)["folders"]})
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Make `rows` the whole content of the table. Each task writes a file per partition."""
-        self._publish(table, self._write(table, rows, partition_by), self._current(table))
-
-    def replace_all(
-        self,
-        tables: Iterable[str],
-        build: Callable[[str], DataFrame],
-        partition_by: str | None = None,
-    ) -> None:
-        """Build and write several tables side by side, and publish none unless all succeed."""
-        tables = list(tables)
-        written = concurrently(
-            self.spark, lambda table: self._write(table, build(table), partition_by), tables
-        )
-        for table, manifest in zip(tables, written):
-            self._publish(table, manifest, self._current(table))
-
-    def clone(self, table: str, path: str, schema: str) -> None:
-        """Start a table as a copy of existing Parquet data, without moving a byte.
-
-        The files at `path` must stay in place. Changes to the table never touch them.
-        """
-        columns = self.spark.read.schema(schema).parquet(path).schema.jsonValue()
-        cloned = _Manifest(columns, cloned_from=Files(self.spark, path).absolute(path))
-        self._publish(table, cloned, self._current(table))
-
-    def append(
-        self,
-        table: str,
-        rows: DataFrame,
-        partition_by: str | None = None,
-        batch: Batch | None = None,
-    ) -> None:
-        """Add rows without rewriting any. `partition_by` applies if this creates the table."""
-        current = self._current(table) or _Manifest(rows.schema.jsonValue(), partition_by)
-        if not current.has_taken(batch):
-            self._add(table, _conform(table, rows, current), current, batch)
+        with self.transaction() as draft:
+            draft._write(table, rows, partition_by)
+
+    def replace_all(self, tables: Iterable[str], build: Callable[[str], DataFrame]) -> None:
+        """Build and write several tables side by side, and publish them together."""
+        with self.transaction() as draft:
+            concurrently(self.spark, lambda table: draft.replace(table, build(table)), tables)
+
+    def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Add rows. `partition_by` applies if this creates the table."""
+        with self.transaction() as draft:
+            if not draft.exists(table):
+                draft._write(table, gathered(rows, partition_by), partition_by)
+            else:
+                draft._revise(table, rows, set(), lambda stored: stored)
 
     def upsert(
         self,
@@ -175,135 +160,122 @@ class TableStore:
         rows: DataFrame,
         key: Sequence[str],
         partition_by: str | None = None,
-        batch: Batch | None = None,
+        outdated: DataFrame | None = None,
     ) -> None:
-        """Put `rows` in place of all stored rows with one of their keys; nulls match each other.
+        """Put `rows` in place of the stored rows with one of their keys; nulls match each other.
 
-        Only the files that hold such a key are rewritten. They are looked for in the partitions
-        of `rows`, so a key must never change its partition. `rows` are read several times:
-        checkpoint them if they are costly.
+        Only partitions that hold such a key are rewritten, so a key must never change partition.
+        A caller that knows the `outdated` stored rows saves the search for them. Both DataFrames
+        are read several times: checkpoint them if they are costly.
         """
-        current = self._current(table)
-        if current is None or current.has_taken(batch):
-            self.append(table, rows, partition_by, batch)
-            return
-        rows = _conform(table, rows, current)
-        sizes = _partition_sizes(rows, current.partition_by)
-        if not sizes:
-            if batch:
-                self._publish(table, current, current, batch)
-            return
-        keys = rows.select(*key)
-        if few_enough_to_broadcast(keys, count=sum(sizes.values())):
-            keys = F.broadcast(keys)
-        candidates = self._scan(table, current.narrowed_to(sizes), with_file=True)
-        outdated = join_null_safe(candidates, keys, key, "left_semi").select(_FILE).distinct()
-        affected, spared = self._split(table, current, {file for (file,) in outdated.collect()})
-        kept = join_null_safe(self._scan(table, affected), keys, key, "left_anti")
-        self._add(table, kept.unionByName(rows), spared, batch)
-
-    def compact(self, table: str) -> None:
-        """Rewrite a table that many small writes have scattered over many files."""
-        current = self._published(table)
-        rows, column = self._scan(table, current), current.partition_by
-        rows = gathered(rows, column) if column else rows.hint("rebalance")
-        self._publish(table, self._write(table, rows, column), current)
+        with self.transaction() as draft:
+            if not draft.exists(table):
+                draft.append(table, rows, partition_by)
+                return
+            keys = broadcast_if_few((rows if outdated is None else outdated).select(*key))
+            if outdated is None:
+                outdated = join_null_safe(draft.read(table, rows), keys, key, "left_semi")
+            affected = _partitions(outdated, draft._entry(table)["partition_by"])
+            draft._revise(table, rows, affected, lambda old: join_null_safe(old, keys, key, "anti"))
+
+    def compact(self, table: str) -> str:
+        """The one folder that holds exactly the table as plain Parquet, made first if need be."""
+        with self.transaction() as draft:
+            if not draft._entry(table)["whole"]:
+                rows, column = draft.read(table), draft._entry(table)["partition_by"]
+                draft._write(table, gathered(rows, column) if column else rows.hint("rebalance"), column)
+            return self.files.absolute(self.path(table, draft._entry(table)["whole"]))
+
+    def partition_column(self, table: str) -> str | None:
+        return self._entry(table)["partition_by"]
+
+    def mark(self, name: str, default: object = None) -> object:
+        """A small value kept with the tables, such as the last batch that a stream took in."""
+        return self._entries().get(f"_marks/{name}", default)
+
+    def set_mark(self, name: str, value: int | str) -> None:
+        with self.transaction() as draft:
+            draft._private[f"_marks/{name}"] = value
 
     def save_model(self, name: str, model: PipelineModel) -> None:
         """Publish a fitted model in the same all-or-nothing way as a table."""
-        table, folder = f"{MODELS}/{name}", _new_folder()
-        model.write().save(self.path(table, folder))
-        self._publish(table, _Manifest({}, paths=[folder]), self._current(table))
+        folder = f"_models/{name}/{_new_folder()}"
+        model.write().save(self.path(folder))
+        self.set_mark(f"model/{name}", folder)
 
     def load_model(self, name: str) -> PipelineModel:
         """The model last saved under this name."""
-        table = f"{MODELS}/{name}"
-        return PipelineModel.load(self.path(table, *self._published(table).paths))
+        return PipelineModel.load(self.path(self._entry(f"_marks/model/{name}")))
 
     def unused_folders(self, table: str) -> list[str]:
         """Folders of replaced versions and of unpublished writes, those under way included."""
-        current = self._current(table)
-        used = {path.split("/")[0] for path in current.paths} if current else set()
-        names = self.files.names_in(self.path(table))
-        return [self.path(table, n) for n in names if n.startswith("write=") and n not in used]
+        entry = self._entry(table)
+        used = {entry["whole"], *(folder.partition("/")[0] for folder in entry["folders"])}
+        return [self.path(table, n) for n in self.files.names_in(self.path(table)) if n not in used]
 
-    def _write(self, table: str, rows: DataFrame, partition_by: str | None) -> _Manifest:
+    def _revise(
+        self, table: str, added: DataFrame, rewritten: set[str], keep: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Add rows, and leave of the `rewritten` partitions what `keep` returns of them."""
+        folders, column = self._entry(table)["folders"], self.partition_column(table)
+        scattered = Counter(map(_partition_of, folders))
+        rewritten = rewritten | {p for p, n in scattered.items() if n >= MAX_FOLDERS_PER_PARTITION}
+        stored = self._scan_partitions(table, rewritten)
+        if dict(added.dtypes) != dict(stored.dtypes):
+            raise ValueError(f"{table} has the columns {stored.dtypes}, not {added.dtypes}")
+        # The rows that stay already lie together by partition, and go through no shuffle.
+        rows = keep(stored).unionByName(gathered(added, column))
+        self._write(table, rows, column, [f for f in folders if _partition_of(f) not in rewritten])
+
+    def _write(
+        self, table: str, rows: DataFrame, partition_by: str | None, spared: Sequence[str] = ()
+    ) -> None:
         folder = _new_folder()
         rows.write.parquet(self.path(table, folder), partitionBy=partition_by)
-        paths = self._entries(table, folder) if partition_by else [folder]
-        return _Manifest(rows.schema.jsonValue(), partition_by, paths)
-
-    def _add(self, table: str, rows: DataFrame, base: _Manifest, batch: Batch | None) -> None:
-        added = self._write(table, gathered(rows, base.partition_by), base.partition_by)
-        self._publish(table, replace(base, paths=base.paths + added.paths), base, batch)
-
-    def _entries(self, table: str, folder: str) -> list[str]:
-        names = self.files.names_in(self.path(table, folder))
-        return [f"{folder}/{name}" for name in names if not name.startswith(("_", "."))]
-
-    def _split(self, table: str, whole: _Manifest, files: set[str]) -> tuple[_Manifest, _Manifest]:
-        """The part of a table that lies in `files`, and the rest."""
-        folders = {file.rpartition("/")[0] for file in files}
-        paths = [
-            entry
-            for path in whole.paths
-            for entry in (self._entries(table, path) if path in folders else [path])
-        ]
-        inside = replace(whole, paths=[path for path in paths if path in files])
-        outside = replace(whole, paths=[path for path in paths if path not in files])
-        if _CLONED in files:
-            return inside, replace(outside, cloned_from=None)
-        return replace(inside, cloned_from=None), outside
-
-    def _scan(self, table: str, manifest: _Manifest, with_file: bool = False) -> DataFrame:
-        schema, scans = StructType.fromJson(manifest.schema), []
-        if manifest.cloned_from:
-            cloned = self.spark.read.schema(schema).parquet(manifest.cloned_from)
-            scans.append((cloned, f"'{_CLONED}'"))
-        if manifest.paths:
-            reader = self.spark.read.schema(schema).option("basePath", self.path(table))
-            own = reader.parquet(*(self.path(table, path) for path in manifest.paths))
-            scans.append((own, "'write=' || substring_index(_metadata.file_path, '/write=', -1)"))
-        if not scans:
+        written = [folder]
+        if partition_by:
+            names = self.files.names_in(self.path(table, folder))
+            written = [f"{folder}/{name}" for name in names if name.startswith(f"{partition_by}=")]
+        self._private[table] = {
+            "schema": rows.schema.jsonValue(),
+            "partition_by": partition_by,
+            "folders": [*spared, *written],
+            "whole": None if spared else folder,
+        }
+
+    def _scan_partitions(self, table: str, partitions: Collection[str]) -> DataFrame:
+        folders = self._entry(table)["folders"]
+        return self._scan(table, [f for f in folders if _partition_of(f) in partitions])
+
+    def _scan(self, table: str, folders: Collection[str]) -> DataFrame:
+        schema = StructType.fromJson(self._entry(table)["schema"])
+        if not folders:
             nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-            scans.append((self.spark.range(0).select(*nulls), "''"))
-        return union_all(
-            rows.select(*schema.names, *([F.expr(file).alias(_FILE)] if with_file else []))
-            for rows, file in scans
-        )
-
-    def _manifest_path(self, table: str, version: int) -> str:
-        return self.path(table, "_manifests", f"{version:010d}.json")
-
-    def _version(self, table: str) -> int:
-        """The latest version, or 0. A stream makes thousands, so they are listed only once."""
-        if table not in self._versions_seen:
-            names = self.files.names_in(self.path(table, "_manifests"))
-            numbers = (int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
-            self._versions_seen[table] = max(numbers, default=0)
-        version = self._versions_seen[table]
-        while self.files.exists(self._manifest_path(table, version + 1)):
+            return self.spark.range(0).select(*nulls).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self.path(table))
+        return reader.parquet(*(self.path(table, f) for f in folders)).selectExpr(*schema.names)
+
+    def _entry(self, table: str) -> dict:
+        try:
+            return self._entries()[table]
+        except KeyError:
+            raise MissingTable(f"{self.root} holds no {table}") from None
+
+    def _entries(self) -> dict:
+        return self._published()[1] if self._private is None else self._private
+
+    def _manifest(self, version: int) -> str:
+        return self.path("_manifests", f"{version:010d}.json")
+
+    def _published(self) -> tuple[int, dict]:
+        """The latest version and its entries. A stream makes thousands, so they are listed once."""
+        version, entries = seen = self._latest or (0, {})
+        if self._latest is None:
+            names = self.files.names_in(self.path("_manifests"))
+            version = max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)
+        while self.files.exists(self._manifest(version + 1)):
             version += 1
-        self._versions_seen[table] = version
-        return version
-
-    def _current(self, table: str) -> _Manifest | None:
-        version = self._version(table)
-        if version == 0:
-            return None
-        return _Manifest(**json.loads(self.files.read_text(self._manifest_path(table, version))))
-
-    def _published(self, table: str) -> _Manifest:
-        current = self._current(table)
-        if current is None:
-            raise MissingTable(f"{self.root} holds no {table}")
-        return current
-
-    def _publish(
-        self, table: str, new: _Manifest, previous: _Manifest | None, batch: Batch | None = None
-    ) -> None:
-        """Make `new` the version after `previous`. Fails if another writer has done so first."""
-        previous = previous or _Manifest({})
-        last_batches = previous.last_batches | ({batch.stream: batch.number} if batch else {})
-        new = replace(new, version=previous.version + 1, last_batches=last_batches)
-        self.files.create_text(self._manifest_path(table, new.version), json.dumps(asdict(new)))
+        if version != seen[0]:
+            entries = json.loads(self.files.read_text(self._manifest(version)))
+        self._latest = version, entries
+        return version, entries

@@ -1,41 +1,44 @@
-"""What the streaming jobs share: starting, resuming, and recalling earlier batches."""
+"""What the streaming jobs share: starting, resuming, and taking each batch exactly once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from churnmart.operators.joins import prefilter
-from churnmart.sources.store import Batch, TableStore
+from churnmart.sources.store import TableStore
 
 
 def start_stream(
     name: str,
     rows: DataFrame,
     store: TableStore,
-    on_batch: Callable[[DataFrame, Batch], None],
+    on_batch: Callable[[DataFrame, TableStore], None],
     interval: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Start or resume a job. Without an `interval` it takes in what has arrived and then ends.
 
-    After a stop Spark replays the last batch with the same rows and number, and the store skips
-    the writes that it has already published under that number. So the job's checkpoint belongs
-    with its tables, and is kept in the store.
+    All that `on_batch` writes is published together with the batch's number. After a stop Spark
+    replays the last batch under the same number, and it is skipped if it was published. So the
+    job's checkpoint belongs with its tables, and is kept in the store.
     """
+
+    def take(batch: DataFrame, number: int) -> None:
+        with store.transaction() as draft:
+            if number <= draft.mark(name, -1):
+                # Spark saves its own state while a batch is computed, so a replay has to run too.
+                batch.write.format("noop").mode("append").save()
+            else:
+                on_batch(batch, draft)
+                draft.set_mark(name, number)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         rows.writeStream.outputMode(output_mode)
         .option("checkpointLocation", store.path("_streams", name))
         .trigger(**trigger)
-        .foreachBatch(lambda batch_rows, number: on_batch(batch_rows, Batch(name, number)))
+        .foreachBatch(take)
         .start()
     )
-
-
-def with_history(arrived: DataFrame, earlier: DataFrame, key: Sequence[str]) -> DataFrame:
-    """A batch's checkpointed summary rows, and the earlier ones that share a key with them."""
-    related = earlier.transform(prefilter(arrived, key)).join(arrived, list(key), "left_semi")
-    return related.unionByName(arrived)

@@ -2,27 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnmart.config import DEFAULTS, RiskRule, Settings
 from churnmart.functions.dates import month_key
 from churnmart.functions.scoring import is_high_priority
+from churnmart.operators import support
 from churnmart.operators.cleaning import CleanLayer
 from churnmart.operators.facts import monthly_support
-from churnmart.operators.support import tickets_before_churn
-from churnmart.plans.refresh import FACT_MONTH, with_fact_month
-from churnmart.runtime import checkpoint
+from churnmart.operators.joins import prefilter, restricted, union_all
+from churnmart.plans.layout import FACT_MONTH, with_fact_month
+from churnmart.runtime import checkpoint, side_by_side
 from churnmart.sources.entities import ACCOUNTS
-from churnmart.sources.store import Batch, TableStore
-from churnmart.streaming.runner import start_stream, with_history
+from churnmart.sources.store import TableStore
+from churnmart.streaming.runner import start_stream
 
 HEALTH = "account_health"
 ALERTS = "support_risk_alerts"
 ALERT_PROGRESS = "support_risk_progress"
-CHURN_TICKETS = "tickets_before_churn"
 BUCKET = "bucket"
+CHURN_TICKETS = "tickets_before_churn"
+URGENT_TICKETS = "tickets_before_churn_tickets"
+CHURN_WINDOWS = "tickets_before_churn_events"
+PERIOD = "period"
+BLOCKS_PER_PERIOD = 3
 
 
 def track_health(
@@ -42,12 +47,12 @@ def track_health(
         .withColumn("date_key", month_key(F.col("date_key")))
     )
 
-    def on_batch(changed: DataFrame, batch: Batch) -> None:
-        # Spark saves its state while the batch is computed, so compute it even if it is a replay.
+    def on_batch(changed: DataFrame, draft: TableStore) -> None:
         changed = checkpoint(changed)
+        accounts = at_rest.table(ACCOUNTS).transform(prefilter(changed, ["account_id"]))
         # Starting from the accounts leaves the stream's session, which has adaptive execution off.
-        known = at_rest.table(ACCOUNTS).select("account_id").join(changed, "account_id")
-        store.upsert(HEALTH, with_fact_month(known), ["account_id", "date_key"], FACT_MONTH, batch)
+        known = checkpoint(accounts.select("account_id").join(changed, "account_id"))
+        draft.upsert(HEALTH, with_fact_month(known), ["account_id", "date_key"], FACT_MONTH)
 
     return start_stream("track_health", scores, store, on_batch, interval, output_mode="update")
 
@@ -60,22 +65,14 @@ def _threshold(rule: RiskRule) -> Column:
     return _by_rule(rule.min_high_priority_tickets, rule.min_total_tickets)
 
 
-def _condensed(counts: DataFrame, rule: RiskRule) -> DataFrame:
-    """Ticket counts per account, rule and day, with days past the threshold folded into its day.
+def _progress(parts: DataFrame, rule: RiskRule) -> DataFrame:
+    """Per account and rule, its `tickets` and the `earliest` dates among them.
 
-    More tickets can only move an alert earlier, so the later days will never matter. That leaves
-    at most as many rows as the threshold, however many tickets an account has.
+    More tickets can only move an alert earlier, so dates past the threshold will never matter.
     """
-    key = ["account_id", "rule"]
-    series = Window.partitionBy(*key)
-    reached = F.sum("tickets").over(series.orderBy("day")) >= _threshold(rule)
-    return (
-        counts.groupBy(*key, "day")
-        .agg(F.sum("tickets").alias("tickets"))
-        .withColumn("reached_on", F.when(reached, F.col("day")))
-        .withColumn("day", F.least("day", F.min("reached_on").over(series)))
-        .groupBy(*key, "day")
-        .agg(F.sum("tickets").alias("tickets"))
+    earliest = F.slice(F.sort_array(F.flatten(F.collect_list("earliest"))), 1, _threshold(rule))
+    return parts.groupBy("account_id", "rule", BUCKET).agg(
+        F.sum("tickets").alias("tickets"), earliest.alias("earliest")
     )
 
 
@@ -88,8 +85,8 @@ def raise_risk_alerts(
 ) -> StreamingQuery:
     """Keep an alert in `ALERTS` for each account and support rule of the risk score it has reached.
 
-    Each batch appends its ticket counts to `ALERT_PROGRESS`. Accounts are hashed into `buckets`
-    partitions, of which a batch reads those it has tickets for; the number has to stay the same.
+    `ALERT_PROGRESS` holds one short row per account and rule, however many tickets there have
+    been. Accounts are hashed into `buckets` partitions; that number has to stay the same.
     """
     rule, key = settings.risk, ["account_id", "rule"]
     bucket = F.pmod(F.xxhash64("account_id"), F.lit(buckets)).cast("int").alias(BUCKET)
@@ -99,27 +96,27 @@ def raise_risk_alerts(
             F.when(is_high_priority(F.col("priority")), "high_priority"), F.lit("ticket_volume")
         )
     )
-    counted = tickets.select(
-        "account_id",
-        F.explode(rules).alias("rule"),
-        F.col("submitted_at").alias("day"),
-        F.lit(1).alias("tickets"),
-    )
-
-    def on_batch(counts: DataFrame, batch: Batch) -> None:
-        progress = arrived = checkpoint(_condensed(counts, rule).select("*", bucket))
-        if store.exists(ALERT_PROGRESS):
-            earlier = store.read(ALERT_PROGRESS, partitions_of=arrived)
-            progress = checkpoint(_condensed(with_history(arrived, earlier, key), rule))
-        alerts = (
-            progress.groupBy(*key)
-            .agg(F.max("day").alias("alert_date"), F.sum("tickets").alias("tickets"))
-            .where(F.col("tickets") >= _threshold(rule))
-            .select(*key, points.alias("risk_points"), "alert_date", "tickets", bucket)
+    counted = tickets.select("account_id", F.explode(rules).alias("rule"), bucket, "submitted_at")
+
+    def on_batch(rows: DataFrame, draft: TableStore) -> None:
+        dates = F.array_repeat("submitted_at", F.least(F.count("*"), _threshold(rule)).cast("int"))
+        daily = rows.groupBy(*rows.columns).agg(F.count("*").alias("tickets"), dates.alias("earliest"))
+        progress = checkpoint(_progress(daily, rule))
+        if draft.exists(ALERT_PROGRESS):
+            earlier = restricted(draft.read(ALERT_PROGRESS, progress), progress.select(*key))
+            progress = checkpoint(_progress(earlier.unionByName(progress), rule))
+        alerts = progress.where(F.col("tickets") >= _threshold(rule)).select(
+            *key,
+            points.alias("risk_points"),
+            F.array_max("earliest").alias("alert_date"),
+            "tickets",
+            BUCKET,
+        )
+        side_by_side(
+            store.spark,
+            lambda: draft.upsert(ALERTS, alerts, key, BUCKET),
+            lambda: draft.upsert(ALERT_PROGRESS, progress, key, BUCKET),
         )
-        # The alerts go first: once the progress is stored, a replay would count the batch twice.
-        store.upsert(ALERTS, alerts, key, BUCKET, batch)
-        store.append(ALERT_PROGRESS, arrived, BUCKET, batch)
 
     return start_stream("raise_risk_alerts", counted, store, on_batch, interval)
 
@@ -127,14 +124,36 @@ def raise_risk_alerts(
 def link_tickets_to_churn(
     tickets: DataFrame, events: DataFrame, store: TableStore, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each pair of `tickets_before_churn` to `CHURN_TICKETS` once both sides have arrived.
+    """Append each pair of `support.link_tickets` to `CHURN_TICKETS` once both sides have arrived.
 
-    Spark's state holds the churn events and the urgent tickets, in their join columns only.
+    A join of two streams would have to fix in advance how finely each account is split. Here both
+    sides are kept in tables by period instead, and each batch splits the accounts that are hot in
+    it, by their actual size.
     """
+    period = F.floor(F.col("block") / BLOCKS_PER_PERIOD).cast("int")
+    sides = {URGENT_TICKETS: support.ticket_blocks(tickets), CHURN_WINDOWS: support.churn_blocks(events)}
+    feed = union_all(
+        rows.withColumn(PERIOD, period).select(F.struct("*").alias(table))
+        for table, rows in sides.items()
+    )
 
-    def on_batch(pairs: DataFrame, batch: Batch) -> None:
-        # Spark saves its state while the batch is computed, so compute it even if it is a replay.
-        store.append(CHURN_TICKETS, checkpoint(pairs), batch=batch)
+    def on_batch(rows: DataFrame, draft: TableStore) -> None:
+        rows = checkpoint(rows)
+        new_tickets, new_events = (rows.dropna(subset=t).select(f"{t}.*") for t in sides)
+
+        def near(table: str, arrived: DataFrame) -> DataFrame:
+            return draft.read(table, arrived).transform(prefilter(arrived, support.ACCOUNT_BLOCK))
+
+        # New events meet all tickets, and new tickets then only the events of earlier batches.
+        draft.append(URGENT_TICKETS, new_tickets, PERIOD)
+        meetings = [(near(URGENT_TICKETS, new_events), new_events)]
+        if draft.exists(CHURN_WINDOWS):
+            meetings.append((new_tickets, near(CHURN_WINDOWS, new_tickets)))
+        pairs = union_all(support.link_tickets(t, e.drop(PERIOD), PERIOD) for t, e in meetings)
+        side_by_side(
+            store.spark,
+            lambda: draft.append(CHURN_WINDOWS, new_events, PERIOD),
+            lambda: draft.append(CHURN_TICKETS, pairs, PERIOD),
+        )
 
-    pairs = tickets_before_churn(tickets, events)
-    return start_stream("link_tickets_to_churn", pairs, store, on_batch, interval)
+    return start_stream("link_tickets_to_churn", feed, store, on_batch, interval)

@@ -1,8 +1,4 @@
-"""Streaming jobs on the usage feed.
-
-What these jobs must remember grows with the usage table itself, so it is kept in partitioned
-tables rather than in Spark's state store, and a batch opens only the partitions it concerns.
-"""
+"""Streaming jobs on the usage feed."""
 
 from __future__ import annotations
 
@@ -11,21 +7,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnmart.config import DEFAULTS, Settings
-from churnmart.functions.dates import date_key, year_month
 from churnmart.functions.numbers import flag
 from churnmart.functions.scoring import ACTIVE_USER_FEATURES
+from churnmart.operators.changes import INSERTED, MERGE_ACTION
 from churnmart.operators.cleaning import CleanLayer, clean_feature_usage
 from churnmart.operators.customer360 import early_features
-from churnmart.operators.joins import join_null_safe, prefilter
+from churnmart.operators.joins import prefilter, restricted
 from churnmart.operators.loading import screen
 from churnmart.operators.usage import FIRST_USE, USAGE_TOTALS, reduced
+from churnmart.plans import layout
+from churnmart.plans.layout import LOAD_ID, USAGE_MONTH
+from churnmart.plans.propagation import apply_changes
 from churnmart.runtime import checkpoint, side_by_side
-from churnmart.sources.entities import FEATURE_USAGE
-from churnmart.sources.store import Batch, TableStore
-from churnmart.streaming.runner import start_stream, with_history
+from churnmart.sources.entities import ACCOUNTS, FEATURE_USAGE, SUBSCRIPTIONS
+from churnmart.sources.store import TableStore
+from churnmart.streaming.runner import start_stream
 
 DAILY_TOTALS = "daily_feature_usage"
-SEEN_USAGE = "daily_feature_usage_seen"
 ACTIVATION = "account_activation"
 EARLY_FEATURES = "account_activation_features"
 SIGNUP_QUARTER = "signup_quarter"
@@ -34,15 +32,26 @@ SIGNUP_QUARTER = "signup_quarter"
 def ingest_usage(
     staged: DataFrame, store: TableStore, settings: Settings = DEFAULTS, interval: str | None = None
 ) -> StreamingQuery:
-    """Type, validate and clean staged usage, and append it to the clean table or the quarantine."""
+    """Type, validate and clean staged usage, and append it to the clean table or the quarantine.
+
+    In a store that holds a whole warehouse, the usage reaches its raw table and facts as well.
+    """
+
+    def keep(accepted: DataFrame, draft: TableStore) -> None:
+        if all(map(draft.exists, layout.TABLES)):
+            new = checkpoint(accepted.withColumn(MERGE_ACTION, F.lit(INSERTED)))
+            apply_changes(draft, {FEATURE_USAGE: new}, settings)
+        else:
+            clean = clean_feature_usage(layout.raw_to_store(accepted, FEATURE_USAGE), [USAGE_MONTH])
+            draft.append(FEATURE_USAGE.clean_table, clean, USAGE_MONTH)
 
-    def on_batch(rows: DataFrame, batch: Batch) -> None:
+    def on_batch(rows: DataFrame, draft: TableStore) -> None:
         accepted, rejected = screen(rows, FEATURE_USAGE, settings.loaded_at)
-        clean = clean_feature_usage(accepted)
+        rejected = layout.with_load_id(rejected)
         side_by_side(
             store.spark,
-            lambda: store.append(FEATURE_USAGE.clean_table, clean, batch=batch),
-            lambda: store.append(FEATURE_USAGE.quarantine_table, rejected, batch=batch),
+            lambda: keep(accepted, draft),
+            lambda: draft.append(FEATURE_USAGE.quarantine_table, rejected, LOAD_ID),
         )
 
     return start_stream("ingest_usage", staged, store, on_batch, interval)
@@ -51,31 +60,35 @@ def ingest_usage(
 def track_daily_usage(
     raw_usage: DataFrame, store: TableStore, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep totals per day and feature in `DAILY_TOTALS`, counting a re-sent row only once."""
-    columns, key = FEATURE_USAGE.columns, ["usage_date", "feature_name"]
-    measures = ["usage_rows", *USAGE_TOTALS.values()]
-
-    def on_batch(rows: DataFrame, batch: Batch) -> None:
-        month = year_month(date_key("usage_date"))
-        unseen = checkpoint(rows.distinct().withColumn("usage_month", month))
-        if store.exists(SEEN_USAGE):
-            seen = store.read(SEEN_USAGE, partitions_of=unseen).select(*columns)
-            seen = seen.transform(prefilter(unseen, columns))
-            unseen = checkpoint(join_null_safe(unseen, seen, columns, "left_anti"))
-        additions = clean_feature_usage(unseen).select(
+    """Keep totals per day and feature in `DAILY_TOTALS`, counting a re-sent row only once.
+
+    Spark's state knows the rows seen so far, and a batch updates only the totals that it adds to.
+    """
+    key = ["usage_date", "feature_name"]
+    measures = dict.fromkeys(["usage_rows", *USAGE_TOTALS.values()], F.sum)
+    # Unlike `dropDuplicates`, an aggregate folds the copies of a row before they are shuffled.
+    # The timestamp is that of the batch, and the same again when the batch is replayed.
+    sightings = (
+        raw_usage.where(F.col("usage_date").isNotNull())
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*FEATURE_USAGE.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    )
+
+    def on_batch(rows: DataFrame, draft: TableStore) -> None:
+        additions = clean_feature_usage(rows.where("is_new")).select(
             *key,
+            layout.month_partition("usage_date").alias(USAGE_MONTH),
             F.lit(1).alias("usage_rows"),
             *(F.col(measure).alias(total) for measure, total in USAGE_TOTALS.items()),
         )
-        if store.exists(DAILY_TOTALS):
-            additions = additions.unionByName(store.read(DAILY_TOTALS))
-        totals = additions.groupBy(*key).agg(*(F.sum(name).alias(name) for name in measures))
-        # The totals go first: once rows are marked as seen, a replay no longer finds them new.
-        store.upsert(DAILY_TOTALS, checkpoint(totals), key, batch=batch)
-        store.append(SEEN_USAGE, unseen, "usage_month", batch)
+        totals = checkpoint(reduced(additions, measures))
+        if draft.exists(DAILY_TOTALS):
+            earlier = restricted(draft.read(DAILY_TOTALS, totals), totals.select(*key))
+            totals = checkpoint(reduced(earlier.unionByName(totals), measures))
+        draft.upsert(DAILY_TOTALS, totals, key, USAGE_MONTH)
 
-    dated = raw_usage.where(F.col("usage_date").isNotNull()).select(*columns)
-    return start_stream("track_daily_usage", dated, store, on_batch, interval)
+    return start_stream("track_daily_usage", sightings, store, on_batch, interval, "update")
 
 
 def activation_status(first_uses: DataFrame, *keep: str) -> DataFrame:
@@ -106,21 +119,26 @@ def track_activation(
     """
     quarter = F.year("signup_date") * 10 + F.quarter("signup_date")
 
-    def on_batch(rows: DataFrame, batch: Batch) -> None:
-        known = arrived = checkpoint(
-            early_features(at_rest.replacing(feature_usage=rows))
-            .withColumn(SIGNUP_QUARTER, quarter)
-            .drop("signup_date")
+    def on_batch(rows: DataFrame, draft: TableStore) -> None:
+        uses = rows.select("subscription_id", "feature_name", "usage_date")
+        uses = checkpoint(reduced(uses, {"usage_date": F.min}))
+        owners = at_rest.table(SUBSCRIPTIONS).select("subscription_id", "account_id")
+        owners = checkpoint(owners.transform(prefilter(uses, ["subscription_id"])))
+        accounts = at_rest.table(ACCOUNTS).transform(prefilter(owners, ["account_id"]))
+        concerned = at_rest.replacing(feature_usage=uses, subscriptions=owners, accounts=accounts)
+        known = news = checkpoint(
+            early_features(concerned).withColumn(SIGNUP_QUARTER, quarter).drop("signup_date")
         )
-        if store.exists(EARLY_FEATURES):
-            earlier = store.read(EARLY_FEATURES, partitions_of=arrived)
-            known = checkpoint(reduced(with_history(arrived, earlier, ["account_id"]), FIRST_USE))
-        status = activation_status(known, SIGNUP_QUARTER)
-        # A first use can be counted twice without harm, so the two writes need no order.
+        if draft.exists(EARLY_FEATURES):
+            earlier = restricted(draft.read(EARLY_FEATURES, news), news.select("account_id"))
+            earlier = checkpoint(earlier)
+            known = checkpoint(reduced(earlier.unionByName(news), FIRST_USE).select(*news.columns))
+            news = known.subtract(earlier)
+        status = checkpoint(activation_status(known, SIGNUP_QUARTER))
         side_by_side(
             store.spark,
-            lambda: store.append(EARLY_FEATURES, arrived, SIGNUP_QUARTER, batch),
-            lambda: store.upsert(ACTIVATION, status, ["account_id"], SIGNUP_QUARTER, batch),
+            lambda: draft.append(EARLY_FEATURES, news, SIGNUP_QUARTER),
+            lambda: draft.upsert(ACTIVATION, status, ["account_id"], SIGNUP_QUARTER),
         )
 
     return start_stream("track_activation", usage, store, on_batch, interval)

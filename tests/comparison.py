@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -10,16 +11,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from churnmart.queries.specification import sql_for
-from churnmart.sources.entities import ENTITIES
+from tests.tables import SCHEMAS
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for entity in ENTITIES:
-            for table in (entity.raw_table, entity.staging_table):
-                path = Path(data_dir, f"{table}.parquet")
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+        for table in SCHEMAS:
+            path = Path(data_dir, f"{table}.parquet")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
         return pa.table(connection.sql(statement))
 
 
@@ -32,6 +32,12 @@ def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
+def bag(rows: DataFrame | pa.Table, *ignored: str) -> Counter:
+    """The rows as a multiset of tuples, without the ignored columns."""
+    listed = records(rows) if isinstance(rows, DataFrame) else rows.to_pylist()
+    return Counter(tuple(v for name, v in row.items() if name not in ignored) for row in listed)
+
+
 def by_key(rows: DataFrame | pa.Table, *key: str) -> dict:
     """The rows by their key, which has to be unique. A key of one column is not a tuple."""
     listed = records(rows) if isinstance(rows, DataFrame) else rows.to_pylist()

@@ -8,19 +8,19 @@ from unittest import mock
 
 import pytest
 
-from churnmart.sources.files import Files
+from churnmart import TableStore
 
 
 @contextmanager
 def stopped_before_publishing(table: str) -> Iterator[None]:
     """The job in the block has to fail, with the table's new files written but not published."""
-    create_text = Files.create_text
+    write = TableStore._write
 
-    def fail_for_table(files: Files, path: str, text: str) -> None:
-        if f"/{table}/" in path:
+    def fail_for_table(store: TableStore, name: str, *arguments: object) -> None:
+        write(store, name, *arguments)
+        if name == table:
             raise OSError("stopped by the test")
-        create_text(files, path, text)
 
-    with mock.patch.object(Files, "create_text", fail_for_table):
+    with mock.patch.object(TableStore, "_write", fail_for_table):
         with pytest.raises(Exception, match="stopped by the test"):
             yield

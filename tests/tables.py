@@ -31,6 +31,15 @@ SCHEMAS = {
         )
         for e in ENTITIES
     },
+    "acquisition_spend": pa.schema(
+        {
+            "spend_id": pa.int64(),
+            "spend_date": pa.date32(),
+            "referral_source": pa.string(),
+            "campaign": pa.string(),
+            "amount_usd": pa.decimal128(10, 2),
+        }
+    ),
 }
 
 Rows = list[dict]
@@ -58,7 +67,7 @@ def add_file(folder: Path | str, table: str, content: Rows | pa.Table) -> None:
 
 
 def write_tables(folder: Path, **tables: Rows | pa.Table) -> str:
-    """Write all ten input tables, empty unless given."""
+    """Write all input tables, empty unless given."""
     assert tables.keys() <= SCHEMAS.keys()
     for table in SCHEMAS:
         add_file(folder, table, tables.get(table, []))
@@ -175,7 +184,11 @@ class AwkwardTables:
                 raw += [{**row, LOAD_TIME: self._moment()} for row in raw[::7]]
                 raw += [{**row, entity.id: None} for row in raw[::50]] * 2
             tables |= {entity.raw_table: raw, entity.staging_table: self._delivery(entity, raw)}
-        return tables
+        return tables | {"acquisition_spend": [self._spend(number) for number in range(200)]}
+
+    def _spend(self, number: int) -> dict:
+        kinds = {"spend_date": "date", "referral_source": "string", "amount_usd": "decimal(10,2)"}
+        return {"spend_id": number} | {name: self._value(Field(name, kinds[name])) for name in kinds}
 
     def _day(self) -> date:
         if self.random.random() < 0.3:

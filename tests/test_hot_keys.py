@@ -127,3 +127,9 @@ def test_a_chain_of_thousands_of_renewals_is_followed_to_its_root(spark, tmp_pat
         for name, row in by_key(chains, "subscription_id").items()
     }
     assert found == {f"s{n}": ("s0", n) for n in range(len(days))}
+
+
+def test_keys_too_many_to_broadcast_still_filter_at_the_scan(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", 100)
+    kept = joins.prefilter(spark.range(10_000), ["id"])(spark.range(200_000))
+    assert kept.where("id < 10000").count() == 10_000 and kept.count() < 13_000

@@ -8,7 +8,7 @@ import pytest
 
 from churnmart import Settings
 from churnmart.operators.loading import screen
-from churnmart.plans import refresh
+from churnmart.plans import layout, refresh
 from churnmart.queries import warehouse
 from churnmart.sources.entities import ACCOUNTS, CHURN_EVENTS, ENTITIES, SUBSCRIPTIONS
 from churnmart.sources.readers import raw_parquet, staged_catalog, staged_csv
@@ -67,7 +67,14 @@ def test_the_import_reports_control_totals(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "change", [lambda c: c[::-1], lambda c: c[:-1], lambda c: [*c, "x"], lambda c: ["id", *c[1:]]]
+    "change",
+    [
+        lambda c: c[::-1],
+        lambda c: c[:-1],
+        lambda c: [*c, "x"],
+        lambda c: ["id", *c[1:]],
+        lambda c: [c[0].upper(), *c[1:]],
+    ],
 )
 def test_one_wrong_header_refuses_the_whole_import(spark, store, tmp_path, change):
     def header(entity):
@@ -131,5 +138,5 @@ def test_a_strict_load_fails_before_writing(spark, store, flawed_delivery):
 def test_a_reload_replaces_earlier_contents(spark, store, flawed_delivery, empty_dir):
     before = warehouse.load_subscriptions(spark, flawed_delivery, output=store.root)
     warehouse.reload_raw_layer(spark, empty_dir, output=store.root, strict=True)
-    assert store.read(SUBSCRIPTIONS.raw_table).dtypes == before.dtypes
+    assert layout.stored_raw(store)(SUBSCRIPTIONS).dtypes == before.dtypes
     assert [store.read(table).count() for table in store.tables()] == [0] * 10

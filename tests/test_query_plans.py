@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from churnmart.queries import accounts, churn, star
+from churnmart.queries import accounts, behaviour, churn, legacy, star
 from churnmart.queries.catalog import all_queries
 
 READ_ONLY_QUERIES = [
@@ -42,10 +42,33 @@ def test_row_wise_tables_need_no_shuffle(plan_of, query):
     assert "Exchange" not in plan_of(query)
 
 
-@pytest.mark.parametrize("query", [star.fact_account_monthly, star.fact_customer_health])
+@pytest.mark.parametrize(
+    ("query", "shuffles", "subscription_scans"),
+    [
+        (accounts.customer_360_account, 9, 2),
+        (accounts.customer_360_subscription, 9, 2),
+        (star.fact_customer_health, 9, 1),
+        (star.fact_feature_adoption, 6, 1),
+        (behaviour.account_health_trend, 6, 1),
+    ],
+)
+def test_the_costly_queries_stay_within_their_shuffles(plan_of, query, shuffles, subscription_scans):
+    assert plan_of(query).count("Exchange hashpartitioning") <= shuffles
+    assert plan_of(query, "formatted").count("raw_subscriptions.parquet") == subscription_scans
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        star.fact_account_monthly,
+        star.fact_customer_health,
+        legacy.legacy_account_monthly,
+        legacy.legacy_customer_health,
+    ],
+)
 def test_dense_facts_expand_to_months_after_their_last_shuffle(plan_of, query):
     plan = plan_of(query)
-    assert plan.index("Generate") < plan.index("Exchange")
+    assert plan.rindex("Generate") < plan.index("Exchange")
 
 
 def test_the_calendar_filter_and_the_column_choice_reach_the_scan(plan_of):

@@ -3,7 +3,8 @@
 import pytest
 
 from churnmart import TableStore, cli
-from churnmart.plans.refresh import FACT_MONTH, NULL_PROFILE, VIEWS
+from churnmart.plans.layout import PARTITION_COLUMNS, VIEWS
+from churnmart.plans.refresh import NULL_PROFILE
 from churnmart.queries.warehouse import warehouse_full_refresh
 from churnmart.sources.entities import ENTITIES
 from tests.comparison import assert_same_rows, by_key, stated
@@ -40,7 +41,7 @@ def test_all_objects_hold_what_their_sql_states(spark, refreshed, awkward_dir, l
             expected = stated(name.replace("raw_", "load_"), awkward_dir)
         else:
             expected = stated(name, loaded_dir)
-        published = spark.table(name) if name in VIEWS else store.read(name).drop(FACT_MONTH)
+        published = spark.table(name) if name in VIEWS else store.read(name).drop(*PARTITION_COLUMNS)
         assert_same_rows(published, expected)
         assert report[name]["row_count"] == len(expected)
 
@@ -66,7 +67,7 @@ def test_reports_and_sql_run_on_the_warehouse(spark, refreshed, loaded_dir, tmp_
 def test_merging_the_loaded_delivery_changes_nothing(spark, refreshed, awkward_dir, tmp_path):
     store, _ = refreshed
     saved = str(tmp_path / "counts")
-    cli.main(["merge", awkward_dir, store.root, "--raw-only", "--save", saved])
+    cli.main(["merge", awkward_dir, store.root, *AT_YEAR_END, "--save", saved])
     counts = spark.read.parquet(saved).collect()
     assert [(row.inserted_rows, row.updated_rows) for row in counts] == [(0, 0)] * 5
 

@@ -1,4 +1,4 @@
-"""Stored tables change all at once, take each batch once, and never lose a file."""
+"""Stored tables change together or not at all, and never lose a file."""
 
 from pathlib import Path
 from unittest import mock
@@ -6,7 +6,8 @@ from unittest import mock
 import pytest
 
 from churnmart import TableStore, runtime
-from churnmart.sources.store import Batch
+from churnmart.sources import scratch
+from churnmart.sources.store import ConflictingWrite
 from tests.faults import stopped_before_publishing
 
 
@@ -45,41 +46,41 @@ def test_an_upsert_leaves_other_partitions_untouched(store):
     assert content(store.read("t", partitions_of=table(store, (9, 11, "")))) == ["b"]
 
 
-@pytest.mark.parametrize("partition_by", [None, "month"])
-def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path, partition_by):
+def test_new_keys_rewrite_nothing_and_compaction_gives_one_plain_folder(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "a folder with 100% odd näme"))
-    rows = spark.range(1, 9, numPartitions=4).selectExpr("int(id) key", "1 month", "'-' value")
-    store.replace("t", rows, partition_by)
+    store.replace("t", table(store, (1, 1, "a"), (2, 2, "b")), "month")
     original = set(store.read("t").inputFiles())
-    for key, files_left in [(9, 4), (1, 3), (2, 3), (8, 2)]:
-        store.upsert("t", table(store, (key, 1, key)), ["key"])
-        assert len(original & set(store.read("t").inputFiles())) == files_left
-    store.compact("t")
-    assert content(store.read("t")) == list("-----1289")
-    assert len(store.read("t").inputFiles()) == 1
+    store.upsert("t", table(store, (3, 1, "c")), ["key"])
+    assert original < set(store.read("t").inputFiles())
+    store.upsert("t", table(store, (2, 2, "x")), ["key"])
+    assert content(spark.read.parquet(store.compact("t"))) == ["a", "c", "x"]
+    assert len(store.read("t").inputFiles()) == 2 and store.compact("t") == store.compact("t")
 
 
-def test_a_write_that_another_has_overtaken_fails_instead_of_undoing_it(store, monkeypatch):
-    store.replace("t", table(store, (1, 1, "a")))
-    write = store._write
+def test_appends_do_not_scatter_a_partition_without_end(store, monkeypatch):
+    monkeypatch.setattr("churnmart.sources.store.MAX_FOLDERS_PER_PARTITION", 2)
+    for value in "abcde":
+        store.append("t", table(store, (1, 1, value)), "month")
+    assert content(store.read("t")) == list("abcde")
+    assert len(store.unused_folders("t")) == 4
 
-    def overtaken_write(*arguments):
-        TableStore(store.spark, store.root).append("t", table(store, (2, 1, "b")))
-        return write(*arguments)
 
-    monkeypatch.setattr(store, "_write", overtaken_write)
-    with pytest.raises(FileExistsError):
-        store.append("t", table(store, (3, 1, "c")))
+def test_a_write_that_another_has_overtaken_fails_instead_of_undoing_it(store):
+    store.replace("t", table(store, (1, 1, "a")))
+    with pytest.raises(ConflictingWrite), store.transaction() as draft:
+        draft.append("t", table(store, (3, 1, "c")))
+        TableStore(store.spark, store.root).append("t", table(store, (2, 1, "b")))
     assert content(store.read("t")) == ["a", "b"]
 
 
-def test_a_replayed_batch_is_ignored_even_after_a_compaction(store):
-    for number, value in [(0, "a"), (0, "again"), (1, "b")]:
-        store.append("t", table(store, (1, 1, value)), batch=Batch("feed", number))
-    store.compact("t")
-    store.upsert("t", table(store, (1, 1, "again")), ["key"], batch=Batch("feed", 1))
-    store.append("t", table(store, (1, 1, "c")), batch=Batch("other feed", 0))
-    assert content(store.read("t")) == ["a", "b", "c"]
+def test_jobs_on_different_tables_share_a_store_and_see_only_published_writes(store):
+    other = TableStore(store.spark, store.root)
+    with store.transaction() as draft:
+        draft.replace("t", table(store, (1, 1, "a")))
+        draft.set_mark("feed", 7)
+        other.replace("u", table(store, (1, 1, "b")))
+        assert (draft.tables(), other.tables(), other.mark("feed")) == (["t"], ["u"], None)
+    assert (other.tables(), other.mark("feed")) == (["t", "u"], 7)
 
 
 def test_a_stopped_write_leaves_the_table_as_it_was(store):
@@ -98,16 +99,11 @@ def test_tables_replaced_together_stay_as_they_were_if_one_write_fails(store):
     assert (store.tables(), content(store.read("good"))) == (["good"], ["a"])
 
 
-def test_changing_a_clone_leaves_the_original_files_alone(store, tmp_path):
-    original = tmp_path / "original"
-    table(store, (1, 1, "a"), (2, 1, "b")).write.parquet(str(original))
-    before = {path: path.read_bytes() for path in original.iterdir()}
-    store.clone("t", str(original), "key int, month int, value string")
-    store.append("t", table(store, (3, 1, "c")))
-    assert content(store.read("t")) == ["a", "b", "c"]
-    store.upsert("t", table(store, (1, 1, "x")), ["key"])
-    assert content(store.read("t")) == ["b", "c", "x"]
-    assert {path: path.read_bytes() for path in original.iterdir()} == before
+def test_work_tables_go_with_their_block_and_nothing_else_does(spark):
+    lasting = scratch.saved(spark.range(3), "test")
+    with scratch.work_tables(spark, "test") as save:
+        (file, *_) = save(spark.range(3)).inputFiles()
+    assert lasting.count() == 3 and not Path(file.removeprefix("file:")).exists()
 
 
 def test_rows_with_other_columns_are_refused(store):

@@ -1,6 +1,7 @@
 """Streams end with the batch result when rows arrive shuffled, in parts and across stops."""
 
 import random
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -16,7 +17,7 @@ from tests.tables import SCHEMAS, add_file, read_table, write_tables
 # Each job with the tables that it streams, and the table that a batch writes last.
 JOBS = [
     (streams.stream_usage_ingest, ["stg_feature_usage"], FEATURE_USAGE.clean_table),
-    (streams.stream_daily_feature_usage, ["raw_feature_usage"], usage.SEEN_USAGE),
+    (streams.stream_daily_feature_usage, ["raw_feature_usage"], usage.DAILY_TOTALS),
     (streams.stream_account_activation, ["raw_feature_usage"], usage.ACTIVATION),
     (streams.stream_support_risk_alerts, ["raw_support_tickets"], support.ALERT_PROGRESS),
     (streams.stream_account_health, ["raw_support_tickets"], support.HEALTH),
@@ -87,3 +88,41 @@ def test_a_job_with_an_interval_takes_in_files_while_it_runs(spark, store, awkwa
         running.stop()
     expected = stated("stream_usage_ingest", awkward_dir)
     assert_same_rows(store.read(FEATURE_USAGE.clean_table), expected)
+
+
+def shuffled_records(spark):
+    """The records that all stages so far have written to shuffles, by stage."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, None).take(300)
+    return {s.stageId(): s.shuffleWriteRecords() for s in map(stages.apply, range(stages.size()))}
+
+
+def customers(numbers):
+    """For each number an account with one record of every kind, all on the same day."""
+    day = date(2024, 1, 15)
+    shared = dict.fromkeys(["signup_date", "start_date", "churn_date", "usage_date", "submitted_at"], day)
+    shared |= {"priority": "urgent", "feature_name": "export"}
+    ids = ["account_id", "subscription_id", "churn_event_id", "usage_id", "ticket_id"]
+    records = [shared | dict.fromkeys(ids, str(number)) for number in numbers]
+    return {
+        table: [{name: record.get(name) for name in schema.names} for record in records]
+        for table, schema in SCHEMAS.items()
+        if table.startswith("raw")
+    }
+
+
+@pytest.mark.parametrize("query", [query for query, _, _ in JOBS[1:]])
+def test_a_small_batch_shuffles_no_more_after_history_has_grown(spark, store, tmp_path, query):
+    data_dir = write_tables(tmp_path / "input")
+
+    def take_in(numbers):
+        for table, content in customers(numbers).items():
+            add_file(data_dir, table, content)
+        last_stage = max(shuffled_records(spark), default=-1)
+        query(spark, data_dir, output=store.root)
+        return sum(n for stage, n in shuffled_records(spark).items() if stage > last_stage)
+
+    _, early, large, late = map(take_in, [[0], [1], range(10, 5000), [2]])
+    assert large > 4000 and late <= early + 50
