@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnmart.config import month_end, month_index
@@ -16,8 +16,12 @@ from churnmart.operators.terms import covered_month_ends
 
 PLAN_TIERS = ("basic", "pro", "enterprise")
 TREND_MONTHS = 12
-# Churn grows with the base while acquisition need not, so each month adds a little less.
-DAMPING = 0.9
+# Churn grows with the base while acquisition need not, so each month may add less than the last.
+# Each tier tries these factors on forecasts from so many earlier month ends. Errors that exceed the
+# least by under a fifth, about one standard error, count as equal, and the strongest damping wins.
+DAMPINGS = [0.0, 0.5, 0.7, 0.8, 0.85, 0.9, 0.95, 0.98]
+BACKTESTS = 12
+ERROR_MARGIN = 1.2
 
 
 def forecast_mrr(
@@ -31,7 +35,7 @@ def forecast_mrr(
     origin = month_index(cutoff)
     if cutoff != month_end(origin):
         raise ValueError(f"the cutoff must be the last day of a month, not {cutoff}")
-    first, last = origin - TREND_MONTHS, origin + months
+    first, last = origin - months - BACKTESTS + 1 - TREND_MONTHS, origin + months
     month, actual = F.col("month_index"), F.col("actual_mrr")
     in_force = subscriptions.where(F.col("plan_tier").isin(*tiers)).select(
         "plan_tier", F.explode(covered_month_ends(first, last)).alias("month_index"), "mrr_amount"
@@ -40,22 +44,44 @@ def forecast_mrr(
         F.explode(F.lit(list(tiers))).alias("plan_tier"), F.col("id").alias("month_index")
     )
     tier = Window.partitionBy("plan_tier")
-    trend = F.regr_slope(F.when(month <= origin, actual), month - origin).over(tier)
-    damped_steps = DAMPING * (1 - F.pow(DAMPING, month - origin)) / (1 - DAMPING)
-    forecast = F.col("baseline_mrr").cast("double") + F.col("trend") * damped_steps
+    past_year = tier.orderBy(month).rowsBetween(-TREND_MONTHS, 0)
+    point = F.struct(actual, F.regr_slope(actual, month - origin).over(past_year).alias("trend"))
+    whole = tier.orderBy(month).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    known, latest = F.col("known"), F.element_at("known", -1)
+    forecast = _extended(latest, _best_damping(known, months), month - origin)
     return (
         union_all([in_force, every_month])
         .groupBy("plan_tier", month)
         .agg(money_total("mrr_amount").alias("actual_mrr"))
-        .withColumns(
-            {"baseline_mrr": F.max(F.when(month == origin, actual)).over(tier), "trend": trend}
-        )
+        .withColumn("known", F.when(month <= origin, point))
+        .withColumn("known", F.collect_list(known).over(whole))
         .where(month > origin)
         .select(
             "plan_tier",
             month_key(month).alias("date_key"),
             actual,
-            "baseline_mrr",
+            latest["actual_mrr"].alias("baseline_mrr"),
             F.greatest(forecast, F.lit(0.0)).alias("forecast_mrr"),
         )
     )
+
+
+def _extended(point: Column, damping: Column, steps: Column) -> Column:
+    damped_steps = damping * (1 - F.pow(damping, steps)) / (1 - damping)
+    return point["actual_mrr"].cast("double") + point["trend"] * damped_steps
+
+
+def _best_damping(known: Column, months: int) -> Column:
+    """The damping that the backtests within a tier's known months speak for."""
+
+    def with_error(damping: Column) -> Column:
+        def add_error(total: Column, trial: Column) -> Column:
+            start, steps = TREND_MONTHS + trial % BACKTESTS, (trial / BACKTESTS).cast("int") + 1
+            outcome = F.get(known, start + steps)["actual_mrr"]
+            return total + F.abs(_extended(F.get(known, start), damping, steps) - outcome)
+
+        trials = F.sequence(F.lit(0), F.lit(BACKTESTS * months - 1))
+        return F.array(F.aggregate(trials, F.lit(0.0), add_error), damping)
+
+    tried = F.transform(F.lit(DAMPINGS), with_error)
+    return F.filter(tried, lambda each: each[0] <= ERROR_MARGIN * F.array_min(tried)[0])[0][1]

@@ -1,25 +1,91 @@
-"""The reason for churn as the customer's own words give it, by logistic regression."""
+"""The reason for churn as the customer's own words give it, by naive Bayes.
+
+The model is a table of counts with a row for every word ever seen, and it scores by a join.
+"""
 
 from __future__ import annotations
 
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnmart.functions.dates import day_column
+from churnmart.functions.numbers import flag, or_zero
 from churnmart.functions.text import has_feedback, words
+from churnmart.operators.joins import counted_lookup
 from churnmart.runtime import checkpoint
+from churnmart.sources.store import TableStore
 
-MODEL_NAME = "churn_reason"
 KNOWN_REASONS = ["pricing", "support", "features", "budget", "competitor"]
-# The most frequent words that the model weighs; this bounds its size.
-VOCABULARY_SIZE = 2**14
-REGULARISATION = 0.02
+SMOOTHING = 0.5
+
+# Words are far from independent, so their evidence is scaled by the best of these factors.
+SHARPNESS = [step / 10 for step in range(2, 31)]
+
+TABLES = ["churn_reason_words", "churn_reason_totals"]
+
+
+class ReasonModel(NamedTuple):
+    """`words` has each word's `mentions` by reason. `totals` is one row: `events` and
+    `all_mentions` by reason, the size of the `vocabulary`, and the `sharpness`.
+    """
+
+    words: DataFrame
+    totals: DataFrame
+
+    def save(self, store: TableStore) -> None:
+        store.replace_all(TABLES, dict(zip(TABLES, self)).get)
+
+    @classmethod
+    def load(cls, store: TableStore) -> ReasonModel:
+        return cls(*store.read_all(TABLES).values())
+
+
+def fit_reason_model(events: DataFrame, learn_before: date) -> ReasonModel:
+    """Learn from the earlier events with feedback and a known reason, and from nothing else."""
+    label = F.array_position(F.lit(KNOWN_REASONS), F.col("reason_code")) - 1
+    examples = checkpoint(
+        _with_words(events)
+        .where(_is_example(learn_before))
+        .select("churn_event_id", label.alias("label"), "words")
+    )
+    by_reason = F.array(*(F.count_if(F.col("label") == n) for n in range(len(KNOWN_REASONS))))
+    mentions = examples.select("label", F.explode("words").alias("word"))
+    counts = checkpoint(mentions.groupBy("word").agg(by_reason.alias("mentions")))
+    totals = counts.agg(_sums("mentions").alias("all_mentions"), F.count("*").alias("vocabulary"))
+    totals = checkpoint(totals.withColumn("events", examples.agg(by_reason).scalar()))
+
+    # Each example is scored as if it had been left out, which is how new texts will fare.
+    evidence = _evidence(examples, ReasonModel(counts, totals), own_label=F.col("label"))
+    losses = (
+        evidence.withColumn("sharpness", F.explode(F.lit(SHARPNESS)))
+        .transform(_with_chances)
+        .groupBy("sharpness")
+        .agg(F.round(-F.avg(F.log(F.get("chances", "label") + 1e-9)), 9).alias("loss"))
+    )
+    best = losses.agg(F.min(F.struct("loss", "sharpness"))["sharpness"]).scalar()
+    return ReasonModel(counts, checkpoint(totals.withColumn("sharpness", best)))
+
+
+def predict_reasons(model: ReasonModel, events: DataFrame, learn_before: date) -> DataFrame:
+    """Predict for every event with feedback that was not learnt from.
+
+    Those with a known reason are the holdout, on which the model can be checked. A reason without
+    examples is never predicted, and without any example the prediction is null.
+    """
+    others = (
+        _with_words(events)
+        .where(~_is_example(learn_before))
+        .select("churn_event_id", "reason_code", _is_known().alias("is_holdout"), "words")
+    )
+    confidence = F.array_max("chances")
+    best = F.array_position("chances", confidence).cast("int")
+    reason = F.when(confidence.isNotNull(), F.element_at(F.lit(KNOWN_REASONS), best))
+    return _with_chances(_evidence(others, model, own_label=F.lit(None))).select(
+        *others.columns[:-1], reason.alias("predicted_reason"), confidence.alias("confidence")
+    )
 
 
 def _is_known() -> Column:
@@ -32,50 +98,45 @@ def _is_example(learn_before: date) -> Column:
 
 def _with_words(events: DataFrame) -> DataFrame:
     # Upper case makes spellings such as "ß" and "SS" one, which lower case does not.
-    folded = F.transform(words("feedback_text"), lambda word: F.upper(word))
+    folded = F.array_distinct(F.transform(words("feedback_text"), lambda word: F.upper(word)))
     return events.where(has_feedback("feedback_text")).withColumn("words", folded)
 
 
-def fit_reason_model(events: DataFrame, learn_before: date) -> PipelineModel | None:
-    """Learn from the earlier events with feedback and a known reason; None if there are none."""
-    examples = _with_words(events).where(_is_example(learn_before))
-    if examples.isEmpty():
-        return None
-    label = F.array_position(F.lit(KNOWN_REASONS), F.col("reason_code")) - 1
-    # Each reason's own name is one more example, so no class and no vocabulary is ever empty.
-    prior = (
-        events.sparkSession.range(1, numPartitions=1)
-        .select(F.posexplode(F.lit(KNOWN_REASONS)).alias("label", "feedback_text"))
-        .transform(_with_words)
-        .drop("feedback_text")
+def _sums(by_reason: str) -> Column:
+    return F.array(*(or_zero(F.sum(F.col(by_reason)[n])) for n in range(len(KNOWN_REASONS))))
+
+
+def _evidence(texts: DataFrame, model: ReasonModel, own_label: Column) -> DataFrame:
+    """The texts with the model's totals, and by reason the `evidence` of their known words."""
+
+    def log_likelihood(mentions: Column, reason: Column) -> Column:
+        others = mentions - flag(reason == own_label)
+        total = F.get("all_mentions", reason) + SMOOTHING * F.col("vocabulary")
+        # Decimals add up to the same in any order, so equal texts get equal results.
+        return F.log((others + SMOOTHING) / total).cast("decimal(12,9)")
+
+    totals, kept = F.inline(F.array("totals")), texts.drop("words").columns
+    one_row = model.totals.select(F.struct("*")).scalar()
+    mentions = texts.select(*kept, F.explode_outer("words").alias("word"))
+    return (
+        counted_lookup(mentions, model.words, ["word"], ["churn_event_id"])
+        .withColumn("totals", one_row)
+        .select("*", totals)
+        .withColumn("evidence", F.transform("mentions", log_likelihood))
+        .groupBy(*kept)
+        .agg(_sums("evidence").alias("evidence"), F.count("mentions").alias("known_words"))
+        .withColumn("totals", one_row)
+        .select("*", totals)
     )
-    stages = [
-        CountVectorizer(
-            inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True
-        ),
-        LogisticRegression(regParam=REGULARISATION, tol=1e-4),
-    ]
-    labelled = examples.select(label.alias("label"), "words").union(prior)
-    return Pipeline(stages=stages).fit(checkpoint(labelled))
-
-
-def predict_reasons(
-    model: PipelineModel | None, events: DataFrame, learn_before: date
-) -> DataFrame:
-    """Predict for every event with feedback that was not learnt from.
 
-    Those with a known reason are the holdout, on which the model can be checked.
-    """
-    others = _with_words(events).where(~_is_example(learn_before))
-    reason, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
-    if model is not None:
-        others = model.transform(others)
-        reason = F.lit(KNOWN_REASONS)[F.col("prediction").cast("int")]
-        confidence = F.array_max(vector_to_array(F.col("probability")))
-    return others.select(
-        "churn_event_id",
-        "reason_code",
-        _is_known().alias("is_holdout"),
-        reason.alias("predicted_reason"),
-        confidence.alias("confidence"),
+
+def _with_chances(rows: DataFrame) -> DataFrame:
+    """Add the probability of each reason; null for one without examples."""
+    scale = F.col("sharpness") / F.sqrt(F.greatest("known_words", F.lit(1)))
+    log_odds = F.zip_with("events", "evidence", lambda n, evidence: F.log(n) + scale * evidence)
+    total = F.aggregate("odds", F.lit(0.0), lambda so_far, odds: so_far + or_zero(odds))
+    return (
+        rows.withColumn("odds", log_odds)
+        .withColumn("odds", F.transform("odds", lambda x: F.exp(x - F.array_max("odds"))))
+        .withColumn("chances", F.transform("odds", lambda odds: odds / total))
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,8 @@ from churnmart.operators.reports import churn_counts
 from churnmart.operators.risk import account_risk
 from churnmart.runtime import checkpoint
 
+log = logging.getLogger(__name__)
+
 MAX_STEPS = 200
 TOLERANCE = 1e-10
 
@@ -61,4 +65,6 @@ def _ridge_logistic(terms: np.ndarray, trials: np.ndarray, hits: np.ndarray) ->
         weights -= step / max(size, 1.0)
         if size < TOLERANCE:
             break
+    else:
+        log.warning("the risk weights had not settled after %d steps", MAX_STEPS)
     return weights

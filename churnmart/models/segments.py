@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructField, StructType
 
-from churnmart.models.clustering import best_kmeans
 from churnmart.operators.cleaning import CleanLayer
 from churnmart.operators.joins import counted_lookup
 from churnmart.operators.ranking import with_surrogate_key
 from churnmart.operators.usage import by_account, named_usage
-from churnmart.runtime import checkpoint
+from churnmart.runtime import checkpoint, concurrently
 
-# K-means sends its dense centres to every task. Past this many features, some share a dimension
-# while clustering; the reported means and distances are still taken over the features themselves.
-MAX_DIMENSIONS = 2**16
+log = logging.getLogger(__name__)
+
+MAX_ITERATIONS = 100
 
 
 class Segmentation(NamedTuple):
@@ -62,36 +66,38 @@ def segment_accounts(
 
 
 def _share_vectors(uses: DataFrame) -> DataFrame:
+    """Each account's shares as a sparse vector, with one dimension for every feature there is."""
     features = checkpoint(with_surrogate_key(uses.select("feature_name").distinct(), "number"))
-    feature_count = features.count()
-    size = min(max(feature_count, 1), MAX_DIMENSIONS)
-    cells = counted_lookup(uses, features, ["feature_name"], ["account_id"]).select(
-        "account_id", F.pmod("number", F.lit(size)).alias("dimension"), "uses"
-    )
-    if feature_count > size:
-        cells = cells.groupBy("account_id", "dimension").agg(F.sum("uses").alias("uses"))
-    shares = F.transform("cells.uses", lambda count: count / F.col("usage_rows"))
-    return (
-        cells.groupBy("account_id")
-        .agg(
-            F.sum("uses").alias("usage_rows"),
-            F.sort_array(F.collect_list(F.struct("dimension", "uses"))).alias("cells"),
-        )
-        .withColumn("features", _sparse_vector(size, F.col("cells.dimension"), shares))
-        .drop("cells")
+    size = features.count()
+    cells = F.sort_array(F.collect_list(F.struct("number", "uses")))
+    profiles = (
+        counted_lookup(uses, features, ["feature_name"], ["account_id"])
+        .groupBy("account_id")
+        .agg(F.sum("uses").alias("usage_rows"), cells.alias("cells"))
+        .select("account_id", "usage_rows", "cells.number", "cells.uses")
     )
 
+    # No built-in function makes a sparse vector.
+    def with_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers, counts = (batch[name].to_numpy(False) for name in ("number", "uses"))
+            vectors = (SparseVector(size, n - 1, c / c.sum()) for n, c in zip(numbers, counts))
+            column = pa.array(map(kind.serialize, vectors), to_arrow_type(kind))
+            yield batch.select([0, 1]).append_column("features", column)
 
-def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """No built-in function makes a sparse vector, but JSON parsing does, without a Python UDF."""
-    parts = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
-    vector = F.struct(*(part.alias(name) for name, part in parts.items())).alias("vector")
-    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT())).vector
+    kind = VectorUDT()
+    schema = StructType([*profiles.schema[:2], StructField("features", kind)])
+    return profiles.mapInArrow(with_vectors, schema)
 
 
 def _cluster(vectors: DataFrame, segments: int, seeds: range) -> DataFrame:
     if vectors.isEmpty():
         return vectors.select("account_id", "usage_rows", F.lit(1).alias("segment"))
-    best = best_kmeans(vectors, segments, seeds, maxIter=100, tol=1e-3)
+    # Fewer distinct vectors than segments give fewer clusters, which only the row solver allows.
+    starts = [KMeans(k=segments, seed=s, solver="row", maxIter=MAX_ITERATIONS, tol=1e-3) for s in seeds]
+    models = concurrently(vectors.sparkSession, lambda start: start.fit(vectors), starts)
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= MAX_ITERATIONS:
+        log.warning("the segments had not settled after %d iterations", MAX_ITERATIONS)
     segment = (F.col("prediction") + 1).alias("segment")
     return best.transform(vectors).select("account_id", "usage_rows", segment)

@@ -1,13 +1,13 @@
 """Recurring pain points in churn feedback, found without looking at the reason codes.
 
-Customers often raise several points at once, so the unit is the sentence: sentences are weighted
-by TF-IDF and clustered, and an event counts for every topic that one of its sentences falls in.
+Customers often raise several points at once, so the unit is the sentence. A sentence tends to open
+with what it is about and to close with what is wrong, so its topic is the last pair of its words
+that belong together across all feedback. Neither the topics nor the words are limited in number,
+and no list of stop words ties the method to a language.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,36 +15,48 @@ from churnmart.functions.dates import months_crossed
 from churnmart.functions.numbers import ratio
 from churnmart.functions.scoring import early_or_late
 from churnmart.functions.text import has_feedback, words
-from churnmart.models.clustering import best_kmeans
 from churnmart.operators.cleaning import CleanLayer
-from churnmart.operators.joins import lookup
+from churnmart.operators.joins import counted_lookup, join_null_safe, lookup
+from churnmart.operators.ranking import running_totals
 from churnmart.runtime import checkpoint
 
-SENTENCE_END = r"[.!?;\n。！？]+"
-# The most frequent words that describe a sentence; this bounds the size of the model.
-VOCABULARY_SIZE = 2**14
-TERMS_PER_TOPIC = 4
+SENTENCE_END = r"[.!?;/\n。！？\p{So}]+|:-?[()]"
 
+# Words belong together if they stand within so many places of each other in at least so many
+# sentences, and in at least this share of the sentences that hold them (Dice's coefficient).
+NEARBY_WORDS = 4
+MIN_SENTENCES = 3
+MIN_COHESION = 0.3
 
-def feedback_topics(
-    clean: CleanLayer, topics: int = 30, starts: int = 3, seed: int = 0
-) -> DataFrame:
+# A word or pair is typical of a topic if this share of its sentences hold it.
+TYPICAL_SHARE = 0.8
+
+# Greetings and sign-offs accompany complaints, but are hardly ever all that a customer writes.
+MIN_SHARE_ALONE = 0.02
+
+PAIN_POINT, BOILERPLATE, UNASSIGNED = "pain_point", "boilerplate", "unassigned"
+
+
+def feedback_topics(clean: CleanLayer) -> DataFrame:
     """One row per churn stage (early or late) and topic that its events raise.
 
-    `top_terms` and the stage's commonest sentence say what the topic is, and `stage_share` how
-    many of the stage's events with feedback raise it. `main_reason` is the code that most of
-    those events carry: where its share is low, the codes hide the topic.
+    `kind` tells pain points from boilerplate and from the one row for sentences without a topic.
+    Topics are numbered from 1, pain points first and by their events. `top_terms` and the stage's
+    commonest sentence say what a topic is, and `stage_share` how many of the stage's events with
+    feedback raise it. `main_reason` is the code that most of those events carry: where its share
+    is low, the codes hide the topic.
     """
     feedback = checkpoint(_staged_feedback(clean))
-    split = feedback.withColumn("sentence", F.explode(F.split("feedback_text", SENTENCE_END)))
     sentences = checkpoint(
-        split.withColumn("sentence", F.trim("sentence"))
-        .where(F.col("sentence") != "")
-        .withColumn("words", _content_words("sentence"))
-        .drop("feedback_text")
-    ).where(F.size("words") > 0)
-    labelled, names = _assign_topics(sentences, topics, range(seed, seed + starts))
-    group = ["stage", "topic"]
+        feedback.withColumn("sentence", F.explode(F.split("feedback_text", SENTENCE_END)))
+        .withColumns({"sentence": F.trim("sentence"), "words": words("sentence")})
+        .where(F.size("words") > 0)
+        .groupBy("churn_event_id", "stage", "reason_code", "words")
+        .agg(F.min("sentence").alias("sentence"))
+    )
+    assigned = checkpoint(_assign_topics(checkpoint(sentences.groupBy("words").count())))
+    labelled = counted_lookup(sentences, assigned.drop("count"), ["words"], ["churn_event_id"])
+    labelled, group = checkpoint(labelled), ["stage", "pair"]
     examples = (
         labelled.groupBy(*group, "sentence")
         .count()
@@ -62,11 +74,15 @@ def feedback_topics(
             _commonest("reason_code").alias("main_reason"),
             ratio(F.max("count"), F.sum("count")).alias("main_reason_share"),
         )
-        .join(examples, group)
+        .transform(join_null_safe, examples, group, "inner")
+        .transform(join_null_safe, _ranked_topics(labelled), ["pair"], "inner")
+        .join(_typical_words(assigned), "pair", "left")
         .join(stages, "stage")
         .select(
-            *group,
-            F.element_at(F.lit(names), F.col("topic")).alias("top_terms"),
+            "stage",
+            F.col("topic").cast("int"),
+            "kind",
+            F.coalesce("top_terms", F.lit("(other)")).alias("top_terms"),
             "example_sentence",
             "events",
             ratio("events", "stage_events").alias("stage_share"),
@@ -87,34 +103,94 @@ def _staged_feedback(clean: CleanLayer) -> DataFrame:
     )
 
 
-def _content_words(text: str) -> Column:
-    stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    return F.sort_array(F.array_distinct(F.filter(words(text), lambda w: ~w.isin(stop_words))))
-
-
 def _commonest(value: str) -> Column:
     """Aggregate over counted values: the most frequent one, and the least of those in a tie."""
     return F.min(F.struct(-F.col("count"), value))[value]
 
 
-def _assign_topics(sentences: DataFrame, topics: int, seeds: range) -> tuple[DataFrame, list[str]]:
-    """The sentences with a `topic` numbered from 1, and each topic's most telling words."""
-    if sentences.isEmpty():
-        return sentences.withColumn("topic", F.lit(1)), [""]
-    stages = [
-        CountVectorizer(inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE),
-        IDF(inputCol="counts", outputCol="weights"),
-        Normalizer(inputCol="weights", outputCol="features"),
-    ]
-    distinct = checkpoint(sentences.groupBy("words").count())
-    weighting = Pipeline(stages=stages).fit(distinct)
-    model = best_kmeans(weighting.transform(distinct), topics, seeds, weightCol="count", tol=1e-2)
-    vocabulary = weighting.stages[0].vocabulary
-    names = [
-        ", ".join(vocabulary[i] for i in (-centre).argsort()[:TERMS_PER_TOPIC] if centre[i] > 0)
-        for centre in model.clusterCenters()
-    ]
-    labelled = model.transform(weighting.transform(sentences)).select(
-        *sentences.drop("words").columns, (F.col("prediction") + 1).alias("topic")
+def _with_total(rows: DataFrame, counted: DataFrame, by: str, name: str) -> DataFrame:
+    """Add the sum of `count` over the counted rows with the same `by`."""
+    totals = checkpoint(counted.groupBy(by).agg(F.sum("count").alias(name)))
+    return counted_lookup(rows, totals, [by], rows.columns)
+
+
+def _cohesive_pairs(sentences: DataFrame) -> DataFrame:
+    """Each sentence's pairs of words that belong together, with where the pair ends.
+
+    The word of a one-word sentence is a pair with itself.
+    """
+    end = F.col("end")
+    earlier = F.slice("words", F.greatest(end - NEARBY_WORDS, F.lit(0)) + 1, F.least(end, F.lit(NEARBY_WORDS)))
+    pairs = checkpoint(
+        sentences.select("*", F.posexplode("words").alias("end", "word"))
+        .withColumn("other", F.explode(F.when(F.size("words") > 1, earlier).otherwise(F.col("words"))))
+        .groupBy("words", "count", F.sort_array(F.array("word", "other")).alias("pair"))
+        .agg(F.max(end).alias("end"))
+    )
+    uses = sentences.select(F.explode(F.array_distinct("words")).alias("word"), "count")
+    frequent = pairs.groupBy("pair").agg(F.sum("count").alias("together"))
+    frequent = frequent.where(F.col("together") >= MIN_SENTENCES).withColumn("word", F.explode("pair"))
+    cohesive = checkpoint(
+        _with_total(frequent, uses, "word", "uses")
+        .groupBy("pair", "together")
+        .agg((F.col("together") / F.avg("uses")).alias("cohesion"))
+        .where(F.col("cohesion") >= MIN_COHESION)
+    )
+    return counted_lookup(pairs, cohesive, ["pair"], ["words"], "inner")
+
+
+def _assign_topics(sentences: DataFrame) -> DataFrame:
+    """The counted distinct sentences that have a topic, with the `pair` that stands for it.
+
+    Sentences that close on "wrong invoice again" nearly all hold "wrong invoice" as well, so a
+    closing pair gives way to the most frequent other one that is typical of its sentences.
+    """
+    closing = F.max(F.struct("end", "cohesion", "pair"))["pair"].alias("closing")
+    closed = checkpoint(
+        _cohesive_pairs(sentences)
+        .groupBy("words", "count")
+        .agg(closing, F.collect_list(F.struct("together", "pair")).alias("pairs"))
+    )
+    held = closed.select("closing", "count", F.inline("pairs"))
+    held = held.groupBy("closing", "together", "pair").agg(F.sum("count").alias("holding"))
+    topics = checkpoint(
+        held.transform(_with_total, closed, "closing", "sentences")
+        .transform(_with_total, closed.withColumnRenamed("closing", "pair"), "pair", "closes")
+        .where(F.col("holding") >= TYPICAL_SHARE * F.col("sentences"))
+        .where((F.col("closes") >= (1 - TYPICAL_SHARE) * F.col("together")) | (F.col("pair") == F.col("closing")))
+        .groupBy("closing")
+        .agg(F.max(F.struct("together", "closes", "pair")).alias("best"))
+        .where(F.col("best.closes") >= MIN_SENTENCES)
+        .select("closing", "best.pair")
+    )
+    return counted_lookup(closed, topics, ["closing"], ["words"], "inner").select("words", "count", "pair")
+
+
+def _typical_words(assigned: DataFrame) -> DataFrame:
+    """Per topic, its typical words as `top_terms`, in their usual order."""
+    distinct = F.array_distinct("words")
+    placed = assigned.select("*", F.posexplode(distinct).alias("place", "word"))
+    from_end = F.sum((F.col("place") - F.size(distinct)) * F.col("count")) / F.sum("count")
+    in_order = F.sort_array(F.collect_list(F.struct("from_end", "word")))["word"]
+    return (
+        placed.groupBy("pair", "word")
+        .agg(F.sum("count").alias("holding"), from_end.alias("from_end"))
+        .transform(_with_total, assigned, "pair", "sentences")
+        .where(F.col("holding") >= TYPICAL_SHARE * F.col("sentences"))
+        .groupBy("pair")
+        .agg(F.array_join(in_order, " ").alias("top_terms"))
+    )
+
+
+def _ranked_topics(labelled: DataFrame) -> DataFrame:
+    """Per `pair`, null included, its `kind` and its number as `topic`."""
+    raised = labelled.groupBy("churn_event_id").agg(F.collect_set(F.struct("pair")).alias("pairs"))
+    stands_alone = F.avg((F.size("pairs") == 1).cast("int")) >= MIN_SHARE_ALONE
+    kind = F.when(F.isnull("pair"), UNASSIGNED).when(stands_alone, PAIN_POINT).otherwise(BOILERPLATE)
+    kinds = (
+        raised.select("pairs", F.inline("pairs"))
+        .groupBy("pair")
+        .agg(kind.alias("kind"), F.count("*").alias("mentions"))
     )
-    return checkpoint(labelled), names
+    order = [F.col("kind") != PAIN_POINT, F.desc("mentions"), "pair"]
+    return running_totals(checkpoint(kinds), [], order, {"topic": F.lit(1)})

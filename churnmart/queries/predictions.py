@@ -51,8 +51,7 @@ def churn_reason_from_feedback(
     events = open_clean(spark, data_dir).churn_events
     learn_before = _cutoff(settings) + timedelta(days=1)
     model = reasons.fit_reason_model(events, learn_before)
-    if model is not None:
-        open_store(spark, output).save_model(reasons.MODEL_NAME, model)
+    model.save(open_store(spark, output))
     return reasons.predict_reasons(model, events, learn_before)
 
 

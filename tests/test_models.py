@@ -6,6 +6,7 @@ The feedback texts and the rewritten futures are made up for these tests.
 import random
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import batched, islice, product
 
 import numpy as np
 import pytest
@@ -142,14 +143,31 @@ def test_segments_are_tight_and_settled(spark, store, medium_dir):
     assert (to_each.min(axis=1) >= found.squared_distance - 1e-9).mean() >= 0.98
 
 
-def test_segment_distances_stay_exact_when_features_share_dimensions(
-    cluster_like, awkward_dir, monkeypatch
-):
-    monkeypatch.setattr(segments, "MAX_DIMENSIONS", 4)
+def test_segment_distances_are_exact_on_odd_tables(cluster_like, awkward_dir):
     clean = open_clean(cluster_like, awkward_dir)
     checked_segments(*segments.segment_accounts(clean, starts=1), awkward_dir)
 
 
+def test_seventy_thousand_features_are_all_told_apart(spark, tmp_path):
+    favourites = [1, 2, 3, 1 + 2**16, 2 + 2**16]
+    uses = [(name % 40, name) for name in range(70_000)]
+    uses += [(account, favourites[account % 5]) for account in range(40)] * 1000
+    ids = [{"account_id": str(n), "subscription_id": str(n), "start_date": CUTOFF} for n in range(40)]
+    data_dir = write_tables(
+        tmp_path,
+        raw_accounts=[{"account_id": str(n)} for n in range(40)],
+        raw_subscriptions=ids,
+        raw_feature_usage=rows(
+            "subscription_id usage_date feature_name", *((str(a), CUTOFF, f"{n:05}") for a, n in uses)
+        ),
+    )
+    accounts, stored = segments.segment_accounts(open_clean(spark, data_dir))
+    found, profiles, means = checked_segments(accounts, stored.limit(100), data_dir)
+    to_each = ((profiles.to_numpy()[:, None] - means.to_numpy()) ** 2).sum(axis=2)
+    assert (to_each.min(axis=1) >= found.squared_distance - 1e-9).all()
+    assert found.segment.value_counts().tolist() == [8] * 5
+
+
 def test_fewer_profiles_than_segments_get_one_segment_each(spark, tmp_path):
     ids = [{"account_id": name, "subscription_id": name} for name in "abc"]
     data_dir = write_tables(
@@ -171,7 +189,7 @@ def test_reasons_are_predicted_for_the_holdout_and_again_from_the_store(spark, s
     accuracy = (holdout.predicted_reason == holdout.reason_code).mean()
     assert len(holdout) >= 500 and accuracy >= 0.8
     assert abs(holdout.confidence.mean() - accuracy) <= 0.05
-    model, events = store.load_model(reasons.MODEL_NAME), open_clean(spark, large_dir).churn_events
+    model, events = reasons.ReasonModel.load(store), open_clean(spark, large_dir).churn_events
     assert_same_rows(reasons.predict_reasons(model, events, date(2025, 7, 1)), predicted)
 
 
@@ -203,6 +221,31 @@ def test_reasons_are_learnt_only_from_earlier_known_ones(spark, tmp_path):
     assert guesses == dict.fromkeys(found, (None, None))
 
 
+def predicted_for(spark, folder, examples, texts):
+    dated = [("2024-01-01", *example) for example in examples]
+    dated += [("2025-08-01", None, text) for text in texts]
+    columns = "churn_event_id churn_date reason_code feedback_text"
+    events = rows(columns, *((f"{n:05}", *event) for n, event in enumerate(dated)))
+    found = predictions.churn_reason_from_feedback(spark, write_tables(folder, raw_churn_events=events))
+    return [(row.predicted_reason, row.confidence) for row in sorted(found.collect())]
+
+
+@pytest.mark.parametrize("text", ["No reply for weeks", "123 !"])
+def test_only_reasons_with_examples_are_predicted(spark, tmp_path, text):
+    assert predicted_for(spark, tmp_path, [("support", text)] * 3, ["budget"]) == [("support", 1)]
+
+
+def distinct_words(count):
+    return ["".join(letters) for letters in islice(product("abcdefghijklmn", repeat=4), count)]
+
+
+def test_the_rarest_of_twenty_thousand_words_decides_a_reason(spark, tmp_path):
+    texts = [" ".join(part) for part in batched(distinct_words(20_000), 100)]
+    examples = [*product(["pricing", "support"], texts), ("pricing", "steep"), ("support", "rude")]
+    found = predicted_for(spark, tmp_path, examples, ["aaaa steep", "aaaa rude"])
+    assert [reason for reason, _ in found] == ["pricing", "support"]
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
 def test_the_forecast_reports_actual_and_baseline_mrr(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
@@ -220,6 +263,21 @@ def test_the_forecast_beats_the_last_known_value(spark, large_dir):
     assert error < min(baseline_error, sum(row["actual_mrr"] for row in result) * Decimal("0.12"))
 
 
+def test_the_forecast_beats_the_baseline_in_every_tier_of_a_large_business(spark):
+    start = "date_add(DATE'2020-01-01', int(2192 * pow(rand(1), 1 - id % 3 * 0.2)))"
+    terms = spark.range(400_000, numPartitions=4).selectExpr(
+        "array('basic', 'pro', 'enterprise')[id % 3] AS plan_tier",
+        f"{start} AS start_date",
+        "int(-600 * ln(rand(2))) AS days",
+        "cast(exp(4 + id % 3 + randn(3)) AS decimal(10,2)) AS mrr_amount",
+    )
+    terms = terms.selectExpr("*", "date_add(start_date, days) AS end_date")
+    result = forecast.forecast_mrr(terms, CUTOFF).toArrow().to_pandas().set_index("plan_tier")
+    errors = result.astype(float).sub(result.actual_mrr.astype(float), axis=0).abs()
+    by_tier = errors.groupby("plan_tier").sum()
+    assert (by_tier.forecast_mrr < by_tier.baseline_mrr).all()
+
+
 def test_the_forecast_ignores_the_future(spark, medium_dir, other_future_dir):
     first, second = (
         predictions.mrr_forecast(spark, data_dir).drop("actual_mrr")
@@ -239,21 +297,27 @@ def test_topics_recover_complaints_that_share_one_reason_code(spark, tmp_path):
     raised = [("2023-06-01", ["invoice"])] * 30 + [("2023-06-01", ["invoice", "login"])] * 10
     raised += [("2025-06-01", ["export", "export"])] * 15 + [("2025-06-01", ["login"])] * 5
     choose = random.Random(0).choice
+    sign_offs = ["", ". Thanks anyway", ". Kind regards", "。解約します"]
     events = [
         {
             "churn_event_id": str(number),
             "account_id": "a",
             "churn_date": day,
             "reason_code": "unknown",
-            "feedback_text": ". ".join(choose(complaints[name]) for name in names),
+            "feedback_text": ". ".join(choose(complaints[name]) for name in names)
+            + choose(sign_offs),
         }
         for number, (day, names) in enumerate(raised)
     ]
     account = {"account_id": "a", "signup_date": "2023-01-01"}
     data_dir = write_tables(tmp_path, raw_accounts=[account], raw_churn_events=events)
+    found = records(topics.feedback_topics(open_clean(spark, data_dir)))
+    boilerplate = {row["top_terms"] for row in found if row["kind"] == topics.BOILERPLATE}
+    assert boilerplate == {"thanks anyway", "kind regards", "解約します"}
     shares = {
         (row["stage"], *(c for c in complaints if c in row["top_terms"])): row["stage_share"]
-        for row in records(topics.feedback_topics(open_clean(spark, data_dir), topics=3))
+        for row in found
+        if row["kind"] == topics.PAIN_POINT
     }
     assert shares == {
         ("early", "invoice"): 1.0,
@@ -263,6 +327,32 @@ def test_topics_recover_complaints_that_share_one_reason_code(spark, tmp_path):
     }
 
 
+def test_the_sample_has_one_topic_per_complaint_and_none_leads_with_boilerplate(spark, large_dir):
+    early = predictions.churn_feedback_topics(spark, large_dir).where("stage = 'early'")
+    found = sorted(records(early), key=lambda row: row["topic"])
+    pains = [row for row in found if row["kind"] == topics.PAIN_POINT]
+    assert found[: len(pains)] == pains and all(row["main_reason_share"] > 0.5 for row in pains[:15])
+    for complaint in ("too steep", "went quiet", "went up", "no funds", "cannot link"):
+        assert sum(complaint in row["example_sentence"] for row in pains) == 1
+
+
+def test_rare_words_among_twenty_thousand_make_a_topic_and_noise_makes_none(spark, tmp_path):
+    noise = distinct_words(20_000) * 4
+    random.Random(0).shuffle(noise)
+    texts = [*map(" ".join, batched(noise, 100)), *["Webhooks misfire"] * 3]
+    events = rows(
+        "churn_event_id account_id churn_date feedback_text",
+        *((str(n), "a", CUTOFF, text) for n, text in enumerate(texts)),
+    )
+    account = {"account_id": "a", "signup_date": CUTOFF}
+    data_dir = write_tables(tmp_path, raw_accounts=[account], raw_churn_events=events)
+    found = records(predictions.churn_feedback_topics(spark, data_dir))
+    assert {row["kind"]: (row["top_terms"], row["events"]) for row in found} == {
+        topics.PAIN_POINT: ("webhooks misfire", 3),
+        topics.UNASSIGNED: ("(other)", 800),
+    }
+
+
 def test_topics_cope_with_odd_feedback(cluster_like, awkward_dir):
     found = by_key(predictions.churn_feedback_topics(cluster_like, awkward_dir), "stage", "topic")
     assert {stage for stage, _ in found} == {"early", "late"}

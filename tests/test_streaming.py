@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from churnmart.plans.layout import stored_clean
 from churnmart.queries import streams
 from churnmart.sources.entities import FEATURE_USAGE
 from churnmart.sources.readers import parquet_stream, table_path
@@ -87,7 +88,7 @@ def test_a_job_with_an_interval_takes_in_files_while_it_runs(spark, store, awkwa
     finally:
         running.stop()
     expected = stated("stream_usage_ingest", awkward_dir)
-    assert_same_rows(store.read(FEATURE_USAGE.clean_table), expected)
+    assert_same_rows(stored_clean(store).usage, expected)
 
 
 def shuffled_records(spark):
