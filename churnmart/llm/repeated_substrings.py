@@ -46,7 +46,7 @@ class RepeatRule:
     anchor_shares: tuple[float, ...] = (0.32, 0.9)
 
     def doubling_steps(self) -> tuple[int, list[int]]:
-        """The length of the first ranked prefixes, and by how much each round extends them."""
+        """The length of the first ranked prefixes, and by how much each pass extends them."""
         length, offsets = self.min_length, []
         while length > self.seed_length or not offsets:
             offsets.insert(0, length // 2)
@@ -150,7 +150,8 @@ def _sieve(passages: DataFrame, length: int, anchor_length: int) -> DataFrame:
             yield _anchored_runs(block, length, anchor_length)
 
     columns = "anchor long, salt int, crowded boolean, run long, doc_id long, start int, end int"
-    runs = passages.mapInArrow(anchored, columns)
+    # Salts depend on the blocks, so a task that runs again has to see its rows in the same order.
+    runs = passages.sortWithinPartitions("doc_id", "start").mapInArrow(anchored, columns)
     in_order = Window.partitionBy("anchor", "salt").orderBy("run", "doc_id", "start")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     varies = (F.min("run").over(whole) != F.max("run").over(whole)) | F.max("crowded").over(whole)

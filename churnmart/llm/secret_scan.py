@@ -85,7 +85,7 @@ def _features(span: Column, path: Column) -> Column:
 
 
 def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
-    """Everything that the patterns propose, one row each, for reviewers to label.
+    """Everything that the patterns propose, one row each, to be labelled by hand.
 
     The columns are those of `spans.find_spans`, the `path`, and the whole input `row`.
     """
