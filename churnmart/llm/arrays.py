@@ -17,9 +17,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def where_lagged(
-    values: Column, keep: Callable[[Column, Column, Column], Column]
-) -> Column:
+def where_lagged(values: Column, keep: Callable[[Column, Column, Column], Column]) -> Column:
     """The elements for which `keep(previous, element, next)` holds; neighbours may be null."""
     return let(
         values,
@@ -28,7 +26,7 @@ def where_lagged(
 
 
 def scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Running results of an associative function over non-negative integers, for which 0 is neutral.
+    """Running results of an associative function over integers, for which 0 is neutral.
 
     Each pass doubles the reach, so the cost is n log n; appending to an array would be quadratic.
     """

@@ -40,7 +40,11 @@ _MONTH = r"(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}"
 _CAPITALISED = r"\p{Lu}\p{Ll}{1,30}+"
 
 LOOSE = [
-    Generator("email", rf"(?<![\w.])[\w.]{{1,64}}+{_AT}\w{{1,63}}+{_DOT}[a-z]{{2,6}}\b", r"t[\])]| dot "),
+    Generator(
+        "email",
+        rf"(?<![\w.])[\w.]{{1,64}}+{_AT}\w{{1,63}}+{_DOT}[a-z]{{2,6}}\b",
+        r"t[\])]| dot ",
+    ),
     Generator("ip", r"(?<![\w:])\p{XDigit}{1,4}(?:::?\p{XDigit}{1,4}){2,7}(?![\w:])", ":"),
     Generator("card", r"(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)"),
     Generator("phone", r"(?<![\w(])(?:\(\d{2,4}\) ?|\d{2,4}[ .-]?)?\d{3}[ .-]?\d{4}(?!\w)"),
@@ -68,7 +72,9 @@ CUES = {
     "address": "address live resident ship adresse",
     "name": "mr mrs ms dr name patient signed herr frau madame monsieur",
 }
-HARMLESS_CUES = "order invoice tracking isbn serial sku total version chapter time published updated"
+HARMLESS_CUES = (
+    "order invoice tracking isbn serial sku total version chapter time published updated"
+)
 UNIT = r"(?i)^ ?(?:eur|usd|bytes|views|km|kg|ms)\b"
 STREET = r" (?:Street|St|Road|Rd|Avenue|Ave|Lane|Drive|Boulevard|Way|Square)$"
 

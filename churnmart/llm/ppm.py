@@ -115,7 +115,7 @@ def byte_grams(texts: pa.Array, order: int) -> blocks.Terms:
 
 
 def _levels(counted: pa.Table, orders: range) -> list[Level]:
-    """For each order, the sorted grams and their counts; a trie node's children lie side by side."""
+    """For each order, the sorted grams and their counts. A node's children are neighbours."""
     grams, counts = counted["term"].to_numpy(), counted["count"].to_numpy()
     levels = []
     for order in orders:

@@ -61,7 +61,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with its checksum."""
     tokenizer = tokenizer_path(PACKING_TOKENIZER, tokenizer_dir)
     return pack_documents(read_table(spark, data_dir, "documents"), tokenizer).select(

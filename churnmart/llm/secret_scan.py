@@ -22,7 +22,8 @@ REDACTED = "[SECRET]"
 GENERATORS = [
     Generator(
         "private_key",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]++(?:-----END [A-Z ]{11,31}-----)?",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]++"
+        r"(?:-----END [A-Z ]{11,31}-----)?",
         "PRIVATE KEY",
     ),
     Generator("url_password", r"(?<=:)(?<=://[^\s:/@]{1,64}:)[^\s:/@]{3,}+(?=@)", "[=:]"),
@@ -115,16 +116,17 @@ class SecretScanner:
             _features(span, text_or_empty("path")).alias("x"),
             F.col("is_secret").alias("label"),
         )
-        forest = RandomForestClassifier(numTrees=25, maxDepth=8, featureSubsetStrategy="0.4", seed=1)
+        forest = RandomForestClassifier(
+            numTrees=25, maxDepth=8, featureSubsetStrategy="0.4", seed=1
+        )
         return cls(trees.ensemble_sql(forest.fit(trees.training_sample(examples, max_examples))))
 
     @classmethod
     def starter(cls, spark: SparkSession) -> SecretScanner:
         """A scanner fitted on generated findings, for corpora without reviewed ones."""
         examples = starter_examples.generate(spark, starter_examples.SECRETS, 4000)
-        is_secret = F.exists(
-            "row.spans", lambda true: (true["start"] == F.col("start")) & (true["end"] <= F.col("end"))
-        )
+        start, end = F.col("start"), F.col("end")
+        is_secret = F.exists("row.spans", lambda s: (s["start"] == start) & (s["end"] <= end))
         return cls.fit(candidates(examples, "path").withColumn("is_secret", is_secret))
 
     def scan(self, docs: DataFrame, path: str = "source") -> DataFrame:

@@ -17,7 +17,7 @@ DIGIT = "[0-9]"
 
 class Generator(NamedTuple):
     """A Java pattern that proposes spans of a kind. It runs only on texts that match `hint`, a
-    cheaper pattern that every text with a match must match too.
+    cheaper pattern for something without which a text holds no such span.
     """
 
     kind: str
@@ -92,10 +92,10 @@ def outermost(findings: Column) -> Column:
         return F.struct(*(part.alias(f"by_{n}") for n, part in enumerate(order)), found.alias("it"))
 
     def beyond_earlier(ordered: Column) -> Column:
-        return let(
-            scan(ordered["end"], F.greatest),
-            lambda reach: F.filter(ordered, lambda f, i: (i == 0) | (f["end"] > F.get(reach, i - 1))),
-        )
+        def extending(reach: Column) -> Column:
+            return F.filter(ordered, lambda f, i: (i == 0) | (f["end"] > F.get(reach, i - 1)))
+
+        return let(scan(ordered["end"], F.greatest), extending)
 
     return let(F.sort_array(F.transform(findings, sort_key))["it"], beyond_earlier)
 

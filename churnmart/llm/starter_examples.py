@@ -77,11 +77,17 @@ def generate(spark: SparkSession, templates: Sequence[Template], count: int) ->
     start = F.length("lead")
     span = F.struct("kind", start.alias("start"), (start + F.length("value")).alias("end"))
     spans = F.filter(F.array(span), lambda true: true["kind"].isNotNull())
-    return parts.select("path", F.concat("lead", "value", "tail").alias("text"), spans.alias("spans"))
+    text = F.concat("lead", "value", "tail")
+    return parts.select("path", text.alias("text"), spans.alias("spans"))
 
 
 _BARE = ["{}", "({})", "{},"]
-_REFERENCES = ["order {}", "invoice no. {}", "tracking number: {}", "ISBN {}", "serial {}", "SKU {}"]
+_REFERENCES = [
+    *("order {}", "invoice no. {}", "tracking number: {}"),
+    *("ISBN {}", "serial {}", "SKU {}"),
+]
+_CALLS = ["call {}", "Tel. {}", "phone number: {}", "mobile {}"]
+_PAPERS = ["SSN {}", "social security number {}", "passport: {}"]
 _AMOUNTS = ["{} EUR", "total {}", "{} bytes", "{} views", "version {}"]
 _PHONES = ["(###) ###-####", "###-###-####", "###.###.####", "0### ### ####"]
 _NUMBERS = ["##########", "### ####", "#########", "########", "### ## ####"]
@@ -98,9 +104,9 @@ PERSONAL_DATA = [
     Template(None, [*_BARE, "at {}", "time {}"], ["1#:##:##", "#:##:##", "0#:##:##:##"]),
     Template("card", [*_BARE, "card {}", "Visa: {}"], _CARDS),
     Template("phone", _BARE, _PHONES),
-    Template("phone", ["call {}", "Tel. {}", "phone number: {}", "mobile {}"], _PHONES + _NUMBERS[:2]),
+    Template("phone", _CALLS, _PHONES + _NUMBERS[:2]),
     Template("id", _BARE, ["###-##-####"]),
-    Template("id", ["SSN {}", "social security number {}", "passport: {}"], ["#" * 9, "###-##-####"]),
+    Template("id", _PAPERS, ["#" * 9, "###-##-####"]),
     Template("iban", [*_BARE, "IBAN {}", "bank account: {}"], _IBANS),
     Template(None, _BARE, ["^^##^^^^####", "^^##########"]),
     Template(None, _BARE + _AMOUNTS, [*_NUMBERS, "#" * 13, "#" * 19]),
@@ -117,7 +123,12 @@ PERSONAL_DATA = [
 ]
 
 _RANDOM = ["%" * 32, "%" * 40, "%" * 64, "&" * 32, "&" * 40, "*" * 24, "*" * 40, "?" * 42 + "=="]
-_VENDORS = ["AKIA" + "&^" * 8, "ghp_" + "*" * 36, "sk_live_" + "*" * 24, "xoxb-########-" + "*" * 24]
+_VENDORS = [
+    "AKIA" + "&^" * 8,
+    "ghp_" + "*" * 36,
+    "sk_live_" + "*" * 24,
+    "xoxb-########-" + "*" * 24,
+]
 _PASSWORDS = ["!" * 10, "!" * 16, "^~~~~~##!", "~~~~##^^~~"]
 _PLACEHOLDERS = [
     *("your_api_key_here", "<insert-token>", "${SECRET_KEY}", "changeme", "x" * 24, "0" * 32),
@@ -127,7 +138,11 @@ _ASSIGNMENTS = [
     *('token = "{}"', 'TOKEN = "{}"', "api_key: {}", "SECRET_KEY={}", "password = '{}'"),
     *('"client_secret": "{}"', "accessToken={}", "pwd: {}", 'credentials = "{}"'),
 ]
-_DIGESTS = ['sha256 = "{}"', "commit {}", "checksum: {}", '"id": "{}"', "etag={}", 'revision = "{}"']
+_DIGESTS = [
+    *('sha256 = "{}"', "commit {}", "checksum: {}"),
+    *('"id": "{}"', "etag={}", 'revision = "{}"'),
+]
+_NOTES = ["name = {}", "note: {}", 'title: "{}"', "{}"]
 _SECRET_PATHS = [*ANY_PATH, ".env", "deploy/credentials.json"]
 _KEY_BLOCK = "-----BEGIN PRIVATE KEY-----\n{}\n-----END PRIVATE KEY-----"
 
@@ -146,5 +161,5 @@ SECRETS = [
     Template(None, _ASSIGNMENTS, _RANDOM + _PASSWORDS, ["tests/fixtures/~~~~.json", "mock/~~~.py"]),
     Template(None, _BARE + _DIGESTS, ["%%%%%%%%-%%%%-4%%%-%%%%-%%%%%%%%%%%%", "#" * 22]),
     Template(None, _BARE + _DIGESTS, ["get_user_config_value_v#", "src/main/test_data/file##"]),
-    Template(None, ["name = {}", "note: {}", 'title: "{}"', "{}"], ["~~~~~~~~", "^~~~~~", "#.##.###"]),
+    Template(None, _NOTES, ["~~~~~~~~", "^~~~~~", "#.##.###"]),
 ]

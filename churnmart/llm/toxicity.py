@@ -190,7 +190,7 @@ def _posteriors(
 ) -> tuple[DataFrame, dict[str, float]]:
     """`doc_id` and `target`, with missing ones filled in by the label model, and its accuracies."""
     if not 0 < len(voters) <= MAX_VOTERS:
-        raise ValueError(f"{len(voters)} voters, mined ones included; 1 to {MAX_VOTERS} can be used")
+        raise ValueError(f"1 to {MAX_VOTERS} voters can be used, mined ones included")
     ballot = _per_text(lambda block: cast_votes(block, voters), "long", F.col("text"))
     voted = save(texts.select("doc_id", "target", ballot.alias("ballot")))
     tallies = voted.groupBy("ballot", "target").count().toArrow()

@@ -84,7 +84,9 @@ DEFAULT_VOTERS: tuple[Voter, ...] = (
     Lexicon("profanity", PROFANITY, 0.6),
     Lexicon("foreign_insults", FOREIGN_INSULTS, 0.6),
     Lexicon("dense_abuse", INSULTS + CONTEMPT + PROFANITY + FOREIGN_INSULTS, 0.9, 2, 0.005),
-    Pattern("name_calling", r"(?i)\byou(?:'re| are)? (?:an? |so )?(?:idiot|moron|stupid|ugly)", 0.9),
+    Pattern(
+        "name_calling", r"(?i)\byou(?:'re| are)? (?:an? |so )?(?:idiot|moron|stupid|ugly)", 0.9
+    ),
     Pattern("threat", r"(?i)\b(?:kill|hurt|strangle|destroy) (?:you|yourself)\b|\bgo die\b", 0.8),
     Pattern("dismissal", r"(?i)\b(?:shut up|get lost|go to hell|nobody likes you)\b", 0.5),
     Pattern("masked_word", r"(?i)\b(?:f[*#]+c?k|sh[*#1]t|b[*#1]tch|[i1]d[i1]0t|m0r[o0]n)", 0.7),

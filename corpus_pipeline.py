@@ -50,7 +50,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the pieces of all documents, with their token ids and places in 1,024-token sequences."""
+    """Cut the documents into pieces of token ids, and place them in sequences of 1,024."""
     return pack_documents(docs, tokenizer_path(PACKING_TOKENIZER))
 
 

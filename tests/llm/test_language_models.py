@@ -92,7 +92,8 @@ def test_the_query_learns_nothing_from_held_out_documents(spark, small_dir):
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 5 == 1}
     training = [text for doc_id, text in texts.items() if doc_id not in held_out]
     counts = Counter(token for text in training for token in tokens(text))
-    found, plain = by_key(queries.language_model_scores(spark, small_dir), "doc_id"), PlainPpm(training, 4)
+    found = by_key(queries.language_model_scores(spark, small_dir), "doc_id")
+    plain = PlainPpm(training, 4)
     for doc_id, text in texts.items():
         expected = [doc_id, doc_id in held_out, *plain_unigram(text, counts)]
         assert list(found[doc_id].values())[:6] == expected

@@ -67,7 +67,7 @@ def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypat
 
     def watched(members, texts, rule):
         fringe = members.where(members["role"] == near_duplicates.FRINGE)
-        fringes.append(max([0, *(row["count"] for row in fringe.groupBy("group").count().collect())]))
+        fringes.extend(row["count"] for row in fringe.groupBy("group").count().collect())
         return confirm(members, texts, rule)
 
     monkeypatch.setattr(near_duplicates, "_confirmed_links", watched)
@@ -89,12 +89,13 @@ def test_components_of_a_long_path_and_a_hub(spark):
     links = [*zip(path, path[1:]), *((1000, n) for n in range(100, 400)), (7, 7), (2000, 2000)]
     with work_tables(spark, "test") as save:
         found = connected_components(spark.createDataFrame(links, "a long, b long"), save).collect()
-    assert dict(found) == dict.fromkeys(range(1, 40), 0) | dict.fromkeys([*range(101, 400), 1000], 100)
+    around_hub = dict.fromkeys([*range(101, 400), 1000], 100)
+    assert dict(found) == dict.fromkeys(range(1, 40), 0) | around_hub
 
 
 def test_dropping_keeps_one_of_each_group_with_all_its_columns(spark):
     text = prose(1, 200)
-    rows = [(5, text), (5, text), (-3, edited(text, 1, 1)), (None, "nameless"), (8, None), (9, None)]
+    rows = [(5, text), (5, text), (-3, edited(text, 1, 1)), (None, "no id"), (8, None), (9, None)]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and by_key(kept, "doc_id").keys() == {-3, 8, 9}

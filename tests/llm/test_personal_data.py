@@ -47,8 +47,8 @@ def scanner(spark):
 
 def test_strict_spans_equal_plain_regular_expressions_and_always_stay(spark, scanner):
     # All addresses and numbers in this file are made up for the tests.
-    fragments = ["a@b.c", "_", "@", ".", "-", " ", "+1", "😀", "é", "255", "256", "0007", "1.2.3", "(5)"]
-    fragments += ["4111 1111 1111 1111", "+49 30 1234567"]
+    fragments = ["a@b.c", "_", "@", ".", "-", " ", "+1", "😀", "é", "255", "256", "0007"]
+    fragments += ["1.2.3", "(5)", "4111 1111 1111 1111", "+49 30 1234567"]
     mixed = ["".join(random.Random(seed).choices(fragments, k=12)) for seed in range(400)]
     texts = [*ODD_TEXTS, *mixed, "a@b.c_d@e.f"]
     found = by_key(scanner.scan(numbered(spark, texts)), "doc_id")

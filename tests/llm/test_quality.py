@@ -47,7 +47,7 @@ def test_measures_equal_a_brute_force_count(spark):
     assert found[texts.index(exactly_half)]["kept"]
 
 
-def test_a_bad_host_loses_its_good_documents_but_a_small_one_gets_the_benefit_of_doubt(cluster_like):
+def test_a_bad_host_loses_its_good_documents_but_a_small_one_is_spared(cluster_like):
     hosts = {f"site{n}.example": (20, 1 + n % 4) for n in range(10)}
     hosts |= {"spam.example": (3, 57), "tiny.example": (1, 3), "giant.example": (540, 60)}
     texts = [
@@ -55,7 +55,8 @@ def test_a_bad_host_loses_its_good_documents_but_a_small_one_gets_the_benefit_of
         for host, (good, bad) in hosts.items()
         for n in range(good + bad)
     ]
-    judged = records(judge_documents(documents(cluster_like, ((n, *t) for n, t in enumerate(texts)))))
+    docs = documents(cluster_like, ((n, *row) for n, row in enumerate(texts)))
+    judged = records(judge_documents(docs))
     kept = Counter(row["host"] for row in judged if row["kept"])
     assert kept == {host: good for host, (good, _) in hosts.items() if host != "spam.example"}
     rates = {row["host"]: row["host_failure_rate"] for row in judged}

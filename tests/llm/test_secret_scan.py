@@ -61,7 +61,8 @@ def test_reviewed_findings_teach_the_forest_other_rules(spark):
 def test_a_tree_as_sql_predicts_like_the_model(spark):
     x = F.array(F.sin("id"), F.cos(F.col("id") * 3) / 10**6)
     label = (x[0] * x[1] > 0).alias("label")
-    sample = trees.training_sample(spark.range(300).select(x.alias("x"), x.alias("value"), label), 200)
+    examples = spark.range(300).select(x.alias("x"), x.alias("value"), label)
+    sample = trees.training_sample(examples, 200)
     model = RandomForestClassifier(numTrees=1, maxDepth=4).fit(sample)
     as_sql = trees.score_each("array(x)", trees.ensemble_sql(model))[0]
     assert model.transform(sample).where(as_sql == F.col("prediction")).count() == 200

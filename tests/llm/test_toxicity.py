@@ -58,7 +58,8 @@ def test_the_query_predicts_held_out_labels_in_all_languages(spark, large_dir):
     def held_out(doc_id):
         return zlib.crc32(str(doc_id).encode()) % 5 == 0
 
-    assert not any(held_out(row["doc_id"]) for row in records(queries.training_labels(spark, large_dir)))
+    learned_from = records(queries.training_labels(spark, large_dir))
+    assert not any(held_out(row["doc_id"]) for row in learned_from)
     found = by_key(queries.toxicity_scores(spark, large_dir), "doc_id")
     assert all(row["held_out"] == held_out(doc_id) for doc_id, row in found.items())
     truth, predicted = np.array(
