@@ -94,7 +94,10 @@ def _cluster(vectors: DataFrame, segments: int, seeds: range) -> DataFrame:
     if vectors.isEmpty():
         return vectors.select("account_id", "usage_rows", F.lit(1).alias("segment"))
     # Fewer distinct vectors than segments give fewer clusters, which only the row solver allows.
-    starts = [KMeans(k=segments, seed=s, solver="row", maxIter=MAX_ITERATIONS, tol=1e-3) for s in seeds]
+    starts = [
+        KMeans(k=segments, seed=seed, solver="row", maxIter=MAX_ITERATIONS, tol=1e-3)
+        for seed in seeds
+    ]
     models = concurrently(vectors.sparkSession, lambda start: start.fit(vectors), starts)
     best = min(models, key=lambda model: model.summary.trainingCost)
     if best.summary.numIter >= MAX_ITERATIONS:

@@ -120,16 +120,21 @@ def _cohesive_pairs(sentences: DataFrame) -> DataFrame:
     The word of a one-word sentence is a pair with itself.
     """
     end = F.col("end")
-    earlier = F.slice("words", F.greatest(end - NEARBY_WORDS, F.lit(0)) + 1, F.least(end, F.lit(NEARBY_WORDS)))
+    reach = F.least(end, F.lit(NEARBY_WORDS))
+    earlier = F.when(F.size("words") > 1, F.slice("words", end - reach + 1, reach))
     pairs = checkpoint(
         sentences.select("*", F.posexplode("words").alias("end", "word"))
-        .withColumn("other", F.explode(F.when(F.size("words") > 1, earlier).otherwise(F.col("words"))))
+        .withColumn("other", F.explode(F.coalesce(earlier, "words")))
         .groupBy("words", "count", F.sort_array(F.array("word", "other")).alias("pair"))
         .agg(F.max(end).alias("end"))
     )
     uses = sentences.select(F.explode(F.array_distinct("words")).alias("word"), "count")
-    frequent = pairs.groupBy("pair").agg(F.sum("count").alias("together"))
-    frequent = frequent.where(F.col("together") >= MIN_SENTENCES).withColumn("word", F.explode("pair"))
+    frequent = (
+        pairs.groupBy("pair")
+        .agg(F.sum("count").alias("together"))
+        .where(F.col("together") >= MIN_SENTENCES)
+        .withColumn("word", F.explode("pair"))
+    )
     cohesive = checkpoint(
         _with_total(frequent, uses, "word", "uses")
         .groupBy("pair", "together")
@@ -153,17 +158,18 @@ def _assign_topics(sentences: DataFrame) -> DataFrame:
     )
     held = closed.select("closing", "count", F.inline("pairs"))
     held = held.groupBy("closing", "together", "pair").agg(F.sum("count").alias("holding"))
+    often_closes = F.col("closes") >= (1 - TYPICAL_SHARE) * F.col("together")
     topics = checkpoint(
         held.transform(_with_total, closed, "closing", "sentences")
         .transform(_with_total, closed.withColumnRenamed("closing", "pair"), "pair", "closes")
         .where(F.col("holding") >= TYPICAL_SHARE * F.col("sentences"))
-        .where((F.col("closes") >= (1 - TYPICAL_SHARE) * F.col("together")) | (F.col("pair") == F.col("closing")))
+        .where(often_closes | (F.col("pair") == F.col("closing")))
         .groupBy("closing")
         .agg(F.max(F.struct("together", "closes", "pair")).alias("best"))
         .where(F.col("best.closes") >= MIN_SENTENCES)
         .select("closing", "best.pair")
     )
-    return counted_lookup(closed, topics, ["closing"], ["words"], "inner").select("words", "count", "pair")
+    return counted_lookup(closed, topics, ["closing"], ["words"], "inner").drop("closing", "pairs")
 
 
 def _typical_words(assigned: DataFrame) -> DataFrame:
@@ -186,11 +192,11 @@ def _ranked_topics(labelled: DataFrame) -> DataFrame:
     """Per `pair`, null included, its `kind` and its number as `topic`."""
     raised = labelled.groupBy("churn_event_id").agg(F.collect_set(F.struct("pair")).alias("pairs"))
     stands_alone = F.avg((F.size("pairs") == 1).cast("int")) >= MIN_SHARE_ALONE
-    kind = F.when(F.isnull("pair"), UNASSIGNED).when(stands_alone, PAIN_POINT).otherwise(BOILERPLATE)
+    kind = F.when(F.isnull("pair"), UNASSIGNED).when(stands_alone, PAIN_POINT)
     kinds = (
         raised.select("pairs", F.inline("pairs"))
         .groupBy("pair")
-        .agg(kind.alias("kind"), F.count("*").alias("mentions"))
+        .agg(kind.otherwise(BOILERPLATE).alias("kind"), F.count("*").alias("mentions"))
     )
     order = [F.col("kind") != PAIN_POINT, F.desc("mentions"), "pair"]
     return running_totals(checkpoint(kinds), [], order, {"topic": F.lit(1)})

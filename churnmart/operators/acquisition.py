@@ -38,8 +38,9 @@ def acquisition_payback(
     revenue = (
         lookup(clean.subscriptions, signups, ["account_id"], ["subscription_id"], "inner")
         .withColumn("month_index", F.explode(revenue_months(settings)))
-        .select(*COHORT, (F.col("month_index") - month_of("cohort_month")).alias("age"), "mrr_amount")
+        .withColumn("age", F.col("month_index") - month_of("cohort_month"))
         .where(age >= 0)
+        .select(*COHORT, age, "mrr_amount")
     )
     ledger = [
         revenue,

@@ -59,7 +59,8 @@ def _contributions(star: Callable[[str], DataFrame]) -> list[DataFrame]:
     events = star("fact_churn_events").drop("reason_code")
     events = lookup(events, star("dim_reason"), ["reason_key"], ["churn_event_id"])
     uses = star("fact_feature_usage").drop("feature_name", "is_beta_feature")
-    uses = lookup(uses, star("dim_feature"), ["feature_key"], ["subscription_id", "date_key"]).select(
+    uses = lookup(uses, star("dim_feature"), ["feature_key"], ["subscription_id", "date_key"])
+    uses = uses.select(
         "subscription_id",
         month,
         "usage_count",
@@ -83,7 +84,9 @@ def _contributions(star: Callable[[str], DataFrame]) -> list[DataFrame]:
             resolved_within_24h=F.col("resolved_within_24h"),
         ),
         owned(uses, dict.fromkeys(uses.columns[2:], F.sum), star("dim_subscription")),
-        measured(star("fact_feature_adoption").where("used_feature_flag = 1"), features_used=F.lit(1)),
+        measured(
+            star("fact_feature_adoption").where("used_feature_flag = 1"), features_used=F.lit(1)
+        ),
         measured(
             star("fact_customer_health").where(F.col("health_score") != HEALTH_WITHOUT_TICKETS),
             health_score=F.col("health_score"),

@@ -23,7 +23,9 @@ def _band(months: str, bands: dict[int | None, str], unknown: str) -> str:
 def _behaviour(database: str, settings: Settings) -> str:
     """Common table expressions that end in `behaviour`: accounts with their measures and risk."""
     rule = settings.risk
-    levels = " ".join(f"WHEN risk_score >= {n} THEN '{level}'" for n, level in scoring.RISK_LEVELS.items())
+    levels = " ".join(
+        f"WHEN risk_score >= {least} THEN '{level}'" for least, level in scoring.RISK_LEVELS.items()
+    )
 
     def features_by(days: int) -> str:
         early = f"filter(first_uses, day -> day <= date_add(signup_date, {days}))"

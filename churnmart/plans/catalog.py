@@ -28,7 +28,7 @@ def register_warehouse(store: TableStore, database: str, settings: Settings = DE
     """
     spark = store.spark
     with store.transaction() as release:
-        locations = concurrently(spark, release.compact, TABLES)
+        locations = dict(zip(TABLES, concurrently(spark, release.compact, TABLES)))
     home = _literal(store.files.absolute(store.path("_database")))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {home}")
     _refuse_managed_tables(spark, database)
@@ -36,10 +36,10 @@ def register_warehouse(store: TableStore, database: str, settings: Settings = DE
     def register(table: str) -> None:
         name, column = quoted(database, table), release.partition_column(table)
         columns = ", ".join(f"{quoted(c)} {kind}" for c, kind in release.read(table).dtypes)
-        partitioning = f"PARTITIONED BY ({column})" if column else ""
-        location = _literal(locations[TABLES.index(table)])
+        layout = f"USING parquet PARTITIONED BY ({column})" if column else "USING parquet"
+        location = _literal(locations[table])
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {partitioning} LOCATION {location}")
+        spark.sql(f"CREATE TABLE {name} ({columns}) {layout} LOCATION {location}")
         if column:
             spark.catalog.recoverPartitions(name)
 

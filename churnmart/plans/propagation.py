@@ -74,7 +74,8 @@ def apply_changes(store: TableStore, changed: Changed, settings: Settings = DEFA
             stale.remove(ACCOUNT_360)
         if CHURN_EVENTS in changed and "dim_reason" in stale:
             reasons = dimensions.reason_members(layout.stored_clean(draft))
-            draft.replace("dim_reason", dimensions.with_kept_keys(reasons, draft.read("dim_reason")))
+            known = draft.read("dim_reason")
+            draft.replace("dim_reason", dimensions.with_kept_keys(reasons, known))
         side_by_side(
             draft.spark,
             lambda: _update_by_account(draft, before, changed, stale, settings),
@@ -145,8 +146,8 @@ def _update_by_record(
             _synchronise(store, table, FACTS[table], with_fact_month(build(clean, settings)), ids)
     if entity is FEATURE_USAGE and "dim_feature" in stale:
         known = store.read("dim_feature")
-        members = clean.usage.select(*dimensions.FEATURE).union(known.drop("feature_key")).distinct()
-        store.replace("dim_feature", dimensions.with_kept_keys(members, known))
+        members = clean.usage.select(*dimensions.FEATURE).union(known.drop("feature_key"))
+        store.replace("dim_feature", dimensions.with_kept_keys(members.distinct(), known))
     if entity is FEATURE_USAGE and "fact_feature_usage" in stale:
         _update_daily_usage(store, clean.usage, settings)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -103,9 +104,8 @@ def build_dimensions(clean: CleanLayer, store: TableStore, settings: Settings =
         build_star_schema(clean, store, settings)
         return
     with store.transaction() as draft:
-        concurrently(
-            store.spark, lambda name: _store_dimension(name, clean, draft, settings), layout.DIMENSIONS
-        )
+        write = partial(_store_dimension, clean=clean, store=draft, settings=settings)
+        concurrently(store.spark, write, layout.DIMENSIONS)
 
 
 def _store_dimension(name: str, clean: CleanLayer, store: TableStore, settings: Settings) -> None:

@@ -65,9 +65,11 @@ def weekly_support_load(
 ) -> DataFrame:
     """Tickets, urgency and speed of resolution in every calendar week."""
     if star := stored_star(spark, data_dir, settings):
-        return reports.weekly_support_load(*map(star.read, ["fact_support_interactions", "dim_date"]))
-    interactions = facts.fact_support_interactions(open_clean(spark, data_dir), settings)
-    return reports.weekly_support_load(interactions, dimensions.dim_date(spark, settings.calendar))
+        interactions, days = star.read("fact_support_interactions"), star.read("dim_date")
+    else:
+        interactions = facts.fact_support_interactions(open_clean(spark, data_dir), settings)
+        days = dimensions.dim_date(spark, settings.calendar)
+    return reports.weekly_support_load(interactions, days)
 
 
 def account_health_trend(

@@ -14,7 +14,11 @@ churn AS (
     GROUP BY ALL
 ),
 support AS (
-    SELECT account_id, date_key // 100 AS period, count(*) AS opened, sum(resolved_within_24h) AS fast
+    SELECT
+        account_id,
+        date_key // 100 AS period,
+        count(*) AS opened,
+        sum(resolved_within_24h) AS fast
     FROM fact_support_interactions
     GROUP BY ALL
 ),

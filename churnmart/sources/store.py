@@ -134,7 +134,8 @@ class TableStore:
 
     def read_unshared(self, table: str, other: TableStore) -> DataFrame:
         """The part of the table that another snapshot of this store does not have as well."""
-        return self._scan(table, {*self._entry(table)["folders"]} - {*other._entry(table)["folders"]})
+        own, others = (set(store._entry(table)["folders"]) for store in (self, other))
+        return self._scan(table, own - others)
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Make `rows` the whole content of the table. Each task writes a file per partition."""
@@ -182,8 +183,9 @@ class TableStore:
         """The one folder that holds exactly the table as plain Parquet, made first if need be."""
         with self.transaction() as draft:
             if not draft._entry(table)["whole"]:
-                rows, column = draft.read(table), draft._entry(table)["partition_by"]
-                draft._write(table, gathered(rows, column) if column else rows.hint("rebalance"), column)
+                rows, column = draft.read(table), draft.partition_column(table)
+                rows = gathered(rows, column) if column else rows.hint("rebalance")
+                draft._write(table, rows, column)
             return self.files.absolute(self.path(table, draft._entry(table)["whole"]))
 
     def partition_column(self, table: str) -> str | None:
@@ -214,7 +216,11 @@ class TableStore:
         return [self.path(table, n) for n in self.files.names_in(self.path(table)) if n not in used]
 
     def _revise(
-        self, table: str, added: DataFrame, rewritten: set[str], keep: Callable[[DataFrame], DataFrame]
+        self,
+        table: str,
+        added: DataFrame,
+        rewritten: set[str],
+        keep: Callable[[DataFrame], DataFrame],
     ) -> None:
         """Add rows, and leave of the `rewritten` partitions what `keep` returns of them."""
         folders, column = self._entry(table)["folders"], self.partition_column(table)
@@ -272,7 +278,8 @@ class TableStore:
         version, entries = seen = self._latest or (0, {})
         if self._latest is None:
             names = self.files.names_in(self.path("_manifests"))
-            version = max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)
+            numbers = (int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
+            version = max(numbers, default=0)
         while self.files.exists(self._manifest(version + 1)):
             version += 1
         if version != seen[0]:

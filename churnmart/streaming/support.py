@@ -100,7 +100,9 @@ def raise_risk_alerts(
 
     def on_batch(rows: DataFrame, draft: TableStore) -> None:
         dates = F.array_repeat("submitted_at", F.least(F.count("*"), _threshold(rule)).cast("int"))
-        daily = rows.groupBy(*rows.columns).agg(F.count("*").alias("tickets"), dates.alias("earliest"))
+        daily = rows.groupBy(*rows.columns).agg(
+            F.count("*").alias("tickets"), dates.alias("earliest")
+        )
         progress = checkpoint(_progress(daily, rule))
         if draft.exists(ALERT_PROGRESS):
             earlier = restricted(draft.read(ALERT_PROGRESS, progress), progress.select(*key))
@@ -131,7 +133,10 @@ def link_tickets_to_churn(
     it, by their actual size.
     """
     period = F.floor(F.col("block") / BLOCKS_PER_PERIOD).cast("int")
-    sides = {URGENT_TICKETS: support.ticket_blocks(tickets), CHURN_WINDOWS: support.churn_blocks(events)}
+    sides = {
+        URGENT_TICKETS: support.ticket_blocks(tickets),
+        CHURN_WINDOWS: support.churn_blocks(events),
+    }
     feed = union_all(
         rows.withColumn(PERIOD, period).select(F.struct("*").alias(table))
         for table, rows in sides.items()

@@ -188,7 +188,7 @@ class AwkwardTables:
 
     def _spend(self, number: int) -> dict:
         kinds = {"spend_date": "date", "referral_source": "string", "amount_usd": "decimal(10,2)"}
-        return {"spend_id": number} | {name: self._value(Field(name, kinds[name])) for name in kinds}
+        return {"spend_id": number} | {n: self._value(Field(n, kind)) for n, kind in kinds.items()}
 
     def _day(self) -> date:
         if self.random.random() < 0.3:

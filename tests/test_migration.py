@@ -24,8 +24,8 @@ def test_usage_under_an_account_id_multiplies_its_tickets(spark, tmp_path):
 
 def test_a_row_count_beyond_64_bits_stays_exact(spark, empty_dir):
     day, clean = F.lit("2024-01-01").cast("date"), open_clean(spark, empty_dir)
-    alike = {"account_id": F.lit("a"), "reason_code": F.lit("x"), "start_date": day, "churn_date": day}
-    many = spark.range(100_000).withColumns(alike)
+    alike = {"account_id": F.lit("a"), "reason_code": F.lit("x")}
+    many = spark.range(100_000).withColumns(alike | {"start_date": day, "churn_date": day})
     crowded = clean.replacing(
         subscriptions=clean.subscriptions.unionByName(many, allowMissingColumns=True),
         churn_events=clean.churn_events.unionByName(many, allowMissingColumns=True),

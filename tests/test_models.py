@@ -152,13 +152,14 @@ def test_seventy_thousand_features_are_all_told_apart(spark, tmp_path):
     favourites = [1, 2, 3, 1 + 2**16, 2 + 2**16]
     uses = [(name % 40, name) for name in range(70_000)]
     uses += [(account, favourites[account % 5]) for account in range(40)] * 1000
-    ids = [{"account_id": str(n), "subscription_id": str(n), "start_date": CUTOFF} for n in range(40)]
+    ids = [{"account_id": str(n), "subscription_id": str(n)} for n in range(40)]
     data_dir = write_tables(
         tmp_path,
         raw_accounts=[{"account_id": str(n)} for n in range(40)],
-        raw_subscriptions=ids,
+        raw_subscriptions=[row | {"start_date": CUTOFF} for row in ids],
         raw_feature_usage=rows(
-            "subscription_id usage_date feature_name", *((str(a), CUTOFF, f"{n:05}") for a, n in uses)
+            "subscription_id usage_date feature_name",
+            *((str(account), CUTOFF, f"{name:05}") for account, name in uses),
         ),
     )
     accounts, stored = segments.segment_accounts(open_clean(spark, data_dir))
@@ -226,7 +227,8 @@ def predicted_for(spark, folder, examples, texts):
     dated += [("2025-08-01", None, text) for text in texts]
     columns = "churn_event_id churn_date reason_code feedback_text"
     events = rows(columns, *((f"{n:05}", *event) for n, event in enumerate(dated)))
-    found = predictions.churn_reason_from_feedback(spark, write_tables(folder, raw_churn_events=events))
+    data_dir = write_tables(folder, raw_churn_events=events)
+    found = predictions.churn_reason_from_feedback(spark, data_dir)
     return [(row.predicted_reason, row.confidence) for row in sorted(found.collect())]
 
 
@@ -331,7 +333,8 @@ def test_the_sample_has_one_topic_per_complaint_and_none_leads_with_boilerplate(
     early = predictions.churn_feedback_topics(spark, large_dir).where("stage = 'early'")
     found = sorted(records(early), key=lambda row: row["topic"])
     pains = [row for row in found if row["kind"] == topics.PAIN_POINT]
-    assert found[: len(pains)] == pains and all(row["main_reason_share"] > 0.5 for row in pains[:15])
+    assert found[: len(pains)] == pains
+    assert all(row["main_reason_share"] > 0.5 for row in pains[:15])
     for complaint in ("too steep", "went quiet", "went up", "no funds", "cannot link"):
         assert sum(complaint in row["example_sentence"] for row in pains) == 1
 

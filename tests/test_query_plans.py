@@ -52,7 +52,7 @@ def test_row_wise_tables_need_no_shuffle(plan_of, query):
         (behaviour.account_health_trend, 6, 1),
     ],
 )
-def test_the_costly_queries_stay_within_their_shuffles(plan_of, query, shuffles, subscription_scans):
+def test_costly_queries_stay_within_their_shuffles(plan_of, query, shuffles, subscription_scans):
     assert plan_of(query).count("Exchange hashpartitioning") <= shuffles
     assert plan_of(query, "formatted").count("raw_subscriptions.parquet") == subscription_scans
 

@@ -41,8 +41,8 @@ def test_all_objects_hold_what_their_sql_states(spark, refreshed, awkward_dir, l
             expected = stated(name.replace("raw_", "load_"), awkward_dir)
         else:
             expected = stated(name, loaded_dir)
-        published = spark.table(name) if name in VIEWS else store.read(name).drop(*PARTITION_COLUMNS)
-        assert_same_rows(published, expected)
+        published = spark.table(name) if name in VIEWS else store.read(name)
+        assert_same_rows(published.drop(*PARTITION_COLUMNS), expected)
         assert report[name]["row_count"] == len(expected)
 
 

@@ -102,8 +102,8 @@ def shuffled_records(spark):
 
 def customers(numbers):
     """For each number an account with one record of every kind, all on the same day."""
-    day = date(2024, 1, 15)
-    shared = dict.fromkeys(["signup_date", "start_date", "churn_date", "usage_date", "submitted_at"], day)
+    dates = ["signup_date", "start_date", "churn_date", "usage_date", "submitted_at"]
+    shared = dict.fromkeys(dates, date(2024, 1, 15))
     shared |= {"priority": "urgent", "feature_name": "export"}
     ids = ["account_id", "subscription_id", "churn_event_id", "usage_id", "ticket_id"]
     records = [shared | dict.fromkeys(ids, str(number)) for number in numbers]
