@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from churnmart.llm import queries, starter_examples, trees
 from churnmart.llm.secret_scan import SecretScanner, candidates
 from tests.comparison import by_key, records
-from tests.llm.corpora import ODD_TEXTS, documents, numbered, plan_of, prose
+from tests.llm.corpora import ODD_TEXTS, documents, plan_of, prose
 
 
 def made_up(seed):
