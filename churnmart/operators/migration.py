@@ -29,7 +29,6 @@ from churnmart.operators.cleaning import CleanLayer
 from churnmart.operators.dimensions import FEATURE
 from churnmart.operators.joins import counted_lookup, lookup, union_all
 from churnmart.operators.ranking import with_surrogate_key
-from churnmart.operators.terms import covered_months
 from churnmart.operators.usage import (
     MONTHLY_MEASURES,
     USAGE_TOTALS,

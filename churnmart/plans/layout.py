@@ -56,7 +56,13 @@ LAYERS = {
 }
 TABLES = [name for names in LAYERS.values() for name in names if name not in VIEWS]
 
+# An optional stored copy of the account view.
+ACCOUNT_360 = "account_360"
+SIGNUP_MONTH = "signup_month"
+
+# Marks: what the star schema was built for, and whether raw tables were replaced on their own.
 STAR_PERIOD = "star_schema_period"
+RAW_REPLACED = "raw_replaced"
 
 
 def period_of(settings: Settings) -> str:
@@ -64,6 +70,11 @@ def period_of(settings: Settings) -> str:
     return f"{settings.calendar.start} to {settings.calendar.end}, month {settings.current_month}"
 
 
+def view_settings(settings: Settings) -> str:
+    """All that the views take from the settings."""
+    return f"{settings.as_of}, {settings.risk}"
+
+
 def has_star_schema(store: TableStore, settings: Settings) -> bool:
     """Whether the store holds all dimensions and facts, built for this calendar and month."""
     return store.mark(STAR_PERIOD) == period_of(settings)
@@ -101,6 +112,11 @@ def with_fact_month(fact: DataFrame) -> DataFrame:
     return fact.withColumn(FACT_MONTH, year_month(F.col("date_key")))
 
 
+def account_360_to_store(clean: CleanLayer, settings: Settings) -> DataFrame:
+    view = customer360.customer_360_account(clean, settings)
+    return view.withColumn(SIGNUP_MONTH, month_partition("signup_date"))
+
+
 def stored_staging(store: TableStore) -> Source:
     """The staging tables of a warehouse."""
     return lambda entity: store.read(entity.staging_table)

@@ -17,10 +17,16 @@ from churnmart.functions.dates import date_key
 from churnmart.operators import changes, dimensions, facts
 from churnmart.operators.changes import MERGE_ACTION, UPDATED
 from churnmart.operators.cleaning import CleanLayer, clean_feature_usage
-from churnmart.operators.customer360 import customer_360_account
 from churnmart.operators.joins import prefilter, restricted
 from churnmart.plans import layout, refresh
-from churnmart.plans.layout import FACT_MONTH, FACTS, LOAD_MONTH, USAGE_MONTH, with_fact_month
+from churnmart.plans.layout import (
+    ACCOUNT_360,
+    FACT_MONTH,
+    FACTS,
+    LOAD_MONTH,
+    USAGE_MONTH,
+    with_fact_month,
+)
 from churnmart.runtime import checkpoint, concurrently, side_by_side
 from churnmart.sources.entities import (
     ACCOUNTS,
@@ -31,10 +37,7 @@ from churnmart.sources.entities import (
     SUPPORT_TICKETS,
     Entity,
 )
-from churnmart.sources.store import TableStore, gathered
-
-ACCOUNT_360 = "account_360"
-SIGNUP_MONTH = "signup_month"
+from churnmart.sources.store import TableStore
 
 # The tables that are recomputed by account, and the entities that they depend on.
 BY_ACCOUNT = {
@@ -48,20 +51,15 @@ BY_ACCOUNT = {
 Changed = Mapping[Entity, DataFrame]
 
 
-def store_account_360(store: TableStore, settings: Settings = DEFAULTS) -> None:
-    """Replace the stored copy of the account view, which every later merge keeps current."""
-    with store.transaction() as draft:
-        rows = _account_360(layout.stored_clean(draft), settings)
-        draft.replace(ACCOUNT_360, gathered(rows, SIGNUP_MONTH), SIGNUP_MONTH)
-        draft.set_mark(ACCOUNT_360, _view_settings(settings))
-
-
 def apply_changes(store: TableStore, changed: Changed, settings: Settings = DEFAULTS) -> None:
     """Write checkpointed raw rows, each with its `merge_action`, through all layers at once.
 
-    Tables that were built for other settings differ in every row, and are rebuilt instead.
+    Tables that were built for other settings, or on raw tables since replaced, may differ in every
+    row and are rebuilt.
     """
     with store.transaction() as draft:
+        if draft.mark(layout.RAW_REPLACED) and draft.exists(ACCOUNTS.clean_table):
+            refresh.rebuild_from_raw(draft, settings)
         before = draft.snapshot()
         concurrently(draft.spark, lambda entity: _write(draft, entity, changed[entity]), changed)
         stale = set(draft.tables())
@@ -69,8 +67,8 @@ def apply_changes(store: TableStore, changed: Changed, settings: Settings = DEFA
             partitioned = layout.clean_to_store(lambda entity: draft.read(entity.raw_table))
             refresh.build_star_schema(partitioned, draft, settings)
             stale -= {*layout.DIMENSIONS, *FACTS}
-        if draft.mark(ACCOUNT_360) not in (None, _view_settings(settings)):
-            store_account_360(draft, settings)
+        if draft.mark(ACCOUNT_360) not in (None, layout.view_settings(settings)):
+            refresh.store_account_360(draft, settings)
             stale.remove(ACCOUNT_360)
         if CHURN_EVENTS in changed and "dim_reason" in stale:
             reasons = dimensions.reason_members(layout.stored_clean(draft))
@@ -83,15 +81,6 @@ def apply_changes(store: TableStore, changed: Changed, settings: Settings = DEFA
         )
 
 
-def _view_settings(settings: Settings) -> str:
-    return f"{settings.as_of}, {settings.risk}"
-
-
-def _account_360(clean: CleanLayer, settings: Settings) -> DataFrame:
-    month = layout.month_partition("signup_date")
-    return customer_360_account(clean, settings).withColumn(SIGNUP_MONTH, month)
-
-
 def _cleaned(raw: DataFrame) -> CleanLayer:
     return layout.clean_to_store(partial(layout.raw_to_store, raw))
 
@@ -194,7 +183,8 @@ def _update_by_account(
 
     def update(table: str) -> None:
         if table == ACCOUNT_360:
-            _synchronise(store, table, ["account_id"], _account_360(clean, settings), touched)
+            fresh = layout.account_360_to_store(clean, settings)
+            _synchronise(store, table, ["account_id"], fresh, touched)
             return
         fresh = with_fact_month(builders[table]())
         fresh = fresh if months is None else restricted(fresh, months)

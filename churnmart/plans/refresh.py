@@ -74,6 +74,7 @@ def reload_raw(
 
     with store.transaction() as draft:
         concurrently(store.spark, load, entities)
+        draft.set_mark(layout.RAW_REPLACED, True)
 
 
 def copy_raw(raw: Source, store: TableStore, entities: Sequence[Entity] = ENTITIES) -> None:
@@ -85,6 +86,7 @@ def copy_raw(raw: Source, store: TableStore, entities: Sequence[Entity] = ENTITI
 
     with store.transaction() as draft:
         concurrently(store.spark, copy, entities)
+        draft.set_mark(layout.RAW_REPLACED, True)
 
 
 def build_clean(raw: Source, store: TableStore) -> None:
@@ -190,6 +192,14 @@ def open_warehouse(store: TableStore, settings: Settings = DEFAULTS) -> None:
     publish_views(store, settings)
 
 
+def store_account_360(store: TableStore, settings: Settings = DEFAULTS) -> None:
+    """Replace the stored copy of the account view, which merges and rebuilds then keep current."""
+    with store.transaction() as draft:
+        rows = layout.account_360_to_store(layout.stored_clean(draft), settings)
+        draft.replace(layout.ACCOUNT_360, gathered(rows, layout.SIGNUP_MONTH), layout.SIGNUP_MONTH)
+        draft.set_mark(layout.ACCOUNT_360, layout.view_settings(settings))
+
+
 def rebuild_from_raw(store: TableStore, settings: Settings = DEFAULTS) -> None:
     """Rebuild the clean layer and the star schema from the stored raw layer."""
     with store.transaction() as draft:
@@ -198,6 +208,9 @@ def rebuild_from_raw(store: TableStore, settings: Settings = DEFAULTS) -> None:
         log.info("building the star schema")
         tables = draft.read_all(layout.LAYERS["clean"])
         build_star_schema(CleanLayer(lambda entity: tables[entity.clean_table]), draft, settings)
+        if draft.exists(layout.ACCOUNT_360):
+            store_account_360(draft, settings)
+        draft.set_mark(layout.RAW_REPLACED, False)
 
 
 def build_from_raw_tables(raw: Source, store: TableStore, settings: Settings = DEFAULTS) -> None:

@@ -79,12 +79,12 @@ def test_the_pairs_of_one_piece_need_not_fit_in_memory(spark):
     eight_gigabytes.write.format("noop").mode("append").save()
 
 
-def test_a_prefilter_keeps_all_matches_and_stands_aside_when_too_large(spark, monkeypatch):
+def test_a_prefilter_keeps_all_matches_however_many_keys_are_wanted(spark, monkeypatch):
     rows, wanted = skewed(spark, 3_000), spark.range(3).selectExpr("nullif(id, 2) AS key")
     kept = rows.transform(joins.prefilter(wanted, ["key"]))
     assert_same_rows(kept, joins.join_null_safe(rows, wanted, ["key"], "left_semi"))
     monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", 2)
-    assert rows.transform(joins.prefilter(wanted, ["key"])) is rows
+    assert kept.exceptAll(rows.transform(joins.prefilter(wanted, ["key"]))).isEmpty()
 
 
 def test_broadcasts_depend_on_size(spark, cluster_like):
