@@ -41,11 +41,14 @@ class Files:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        self.create(path, text.encode())
+
+    def create(self, path: str, content: bytes) -> None:
         """Create a file that readers see whole or not at all. Fails if the path is taken."""
         draft, final = self._path(f"{path}.{uuid.uuid4().hex}.draft"), self._path(path)
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._system.exists(final) or not self._system.rename(draft, final):
