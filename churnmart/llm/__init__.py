@@ -3,10 +3,3 @@
 Every operator takes a DataFrame with the columns `doc_id` and `text`. `README.md` in this folder
 describes them, and `queries` applies each one to a folder of Parquet tables.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Code that runs in tasks travels with them, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

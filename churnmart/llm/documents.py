@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from churnmart.llm.shipping import ship_library
 from churnmart.operators.joins import MAX_BROADCAST_HASHES, broadcast_if_few
 from churnmart.runtime import checkpoint
 from churnmart.sources.readers import table_path
@@ -48,7 +49,8 @@ def unique_documents(docs: DataFrame) -> DataFrame:
 
 
 def all_texts(docs: DataFrame) -> DataFrame:
-    """`doc_id` and `text` of every row, with a null text as an empty one."""
+    """`doc_id` and `text` of every row, ready for this package's tasks; a null text is empty."""
+    ship_library(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
 
 

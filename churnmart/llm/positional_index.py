@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from churnmart.llm import blocks
 from churnmart.llm.documents import text_or_empty, unique_texts
+from churnmart.llm.shipping import ship_library
 from churnmart.operators.joins import prefilter
 from churnmart.runtime import checkpoint
 from churnmart.sources.scratch import written
@@ -59,6 +60,7 @@ class PositionalIndex:
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> PositionalIndex:
+        ship_library(spark)
         return cls(spark.read.schema(SCHEMA).parquet(path))
 
     def documents(self) -> DataFrame:
@@ -93,7 +95,7 @@ class PositionalIndex:
         )
         return (
             segments.groupBy("segment", "block")
-            .cogroup(routed.toDF(*routed.columns).groupBy("segment", "block"))
+            .cogroup(routed.groupBy("segment", "block"))
             .applyInArrow(
                 lambda segment, wanted: _search_segment(segment, wanted, slop),
                 "label string, doc_id long, start long, end long",

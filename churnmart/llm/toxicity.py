@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnmart.llm import blocks
-from churnmart.llm.documents import text_or_empty, unique_texts
+from churnmart.llm.documents import all_texts, text_or_empty, unique_texts
 from churnmart.llm.label_model import LabelModel
 from churnmart.llm.minmax_hash import signatures
+from churnmart.llm.shipping import ship_library
 from churnmart.llm.toxicity_voters import DEFAULT_VOTERS, Lexicon, TextBlock, Voter, cast_votes
 from churnmart.operators.ranking import top_per_group
 from churnmart.sources.scratch import Save, work_tables
@@ -96,11 +97,12 @@ class ToxicityModel:
 
     def classify(self, docs: DataFrame) -> DataFrame:
         """`doc_id`, `score` and `toxic` of every row."""
-        scored = docs.select("doc_id", self.score().alias("score"))
+        scored = all_texts(docs).select("doc_id", self.score().alias("score"))
         return scored.withColumn("toxic", F.col("score") >= 0.5)
 
     def drop_toxic(self, docs: DataFrame) -> DataFrame:
         """The rows that are not toxic, with all their columns."""
+        ship_library(docs.sparkSession)
         return docs.where(self.score() < 0.5)
 
 
