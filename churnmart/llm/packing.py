@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from churnmart.llm import blocks
 from churnmart.llm.cutting_stock import Pattern, cutting_plan
@@ -69,9 +70,35 @@ class DocumentEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return ChunkMemo(self._encode_each)
 
+    @cached_property
+    def _token_bytes(self) -> np.ndarray | None:
+        """How many bytes of text each id stands for; None if the tokenizer alters the text."""
+        tokenizer = self._tokenizer
+        if tokenizer.normalizer or not isinstance(tokenizer.pre_tokenizer, ByteLevel):
+            return None
+        if tokenizer.model.end_of_word_suffix or tokenizer.model.continuing_subword_prefix:
+            return None
+        sizes = {n: len(entry) for entry, n in tokenizer.get_vocab().items()}
+        added = tokenizer.get_added_tokens_decoder()
+        sizes |= {n: len(token.content.encode()) for n, token in added.items()}
+        return np.array([sizes.get(n, 0) for n in range(max(sizes) + 1)])
+
+    def _ids(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, "<u4")
+
     def _encode_each(self, texts: list[str]) -> Iterator[bytes]:
-        for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            yield struct.pack(f"<{len(encoding)}I", *encoding.ids)
+        """A call per word costs as much as its merges, so words are encoded as one text if it can
+        be cut apart again.
+        """
+        encoded = {}
+        if self._token_bytes is not None:
+            words = [text for text in texts if text[0] in " \n" and not text[-1].isspace()]
+            ids = self._ids("".join(words))
+            borders = blocks.offsets_of([len(word.encode()) for word in words])
+            cuts = np.searchsorted(blocks.offsets_of(self._token_bytes[ids]), borders)
+            encoded = dict(zip(words, blocks.cut_bytes(ids, ID_BYTES * cuts).to_numpy(False)))
+        return (encoded.get(text) or self._ids(text).tobytes() for text in texts)
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, separator_id: int = 0) -> DataFrame:
