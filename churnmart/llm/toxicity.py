@@ -30,8 +30,10 @@ BLOCK_BYTES = 4 * blocks.MEGABYTE
 # Bounds the table of distinct ballots on which the label model is fitted.
 MAX_VOTERS = 18
 
-# A telling term is in at least so many times as large a share of toxic texts as of others.
+# A telling term is in at least so many times as large a share of toxic texts as of others, even if
+# a few more of the others held it. So a handful of labels cannot condemn a common word.
 MIN_LIFT = 5
+UNSEEN_CLEAN_TEXTS = 3
 
 # Terms are dense in a text from so many occurrences and this share of its words on.
 DENSE_HITS, DENSE_SHARE = 2, 0.005
@@ -170,7 +172,7 @@ def _telling_terms(examples: DataFrame, count: int) -> list[str]:
         examples.mapInArrow(tally, "term string, dense boolean, texts long, toxic double")
         .groupBy("term", "dense")
         .agg(F.sum(texts).alias("texts"), F.sum(toxic).alias("toxic"))
-        .where(toxic / rate >= MIN_LIFT * (texts - toxic) / (1 - rate))
+        .where(toxic / rate >= MIN_LIFT * (texts - toxic + UNSEEN_CLEAN_TEXTS) / (1 - rate))
         .where(evidence >= F.log(F.when(F.col("dense"), 1).otherwise(100) * n_texts))
         .orderBy(F.round(evidence, 6).desc(), "term")
         .limit(count)

@@ -54,18 +54,21 @@ def test_without_documents_nothing_is_toxic(spark):
     assert not any(row["toxic"] for row in records(model.classify(numbered(spark, ["", "text"]))))
 
 
-def test_the_query_predicts_held_out_labels_in_all_languages(spark, large_dir):
+@pytest.mark.parametrize("tables", ["medium_dir", "large_dir"])
+def test_the_query_predicts_held_out_labels_in_all_languages(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+
     def held_out(doc_id):
         return zlib.crc32(str(doc_id).encode()) % 5 == 0
 
-    learned_from = records(queries.training_labels(spark, large_dir))
+    learned_from = records(queries.training_labels(spark, data_dir))
     assert not any(held_out(row["doc_id"]) for row in learned_from)
-    found = by_key(queries.toxicity_scores(spark, large_dir), "doc_id")
+    found = by_key(queries.toxicity_scores(spark, data_dir), "doc_id")
     assert all(row["held_out"] == held_out(doc_id) for doc_id, row in found.items())
     truth, predicted = np.array(
         [
             (row["toxic"], found[row["doc_id"]]["predicted"])
-            for row in records(spark.read.parquet(f"{large_dir}/labels.parquet"))
+            for row in records(spark.read.parquet(f"{data_dir}/labels.parquet"))
             if held_out(row["doc_id"])
         ]
     ).T
