@@ -29,6 +29,9 @@ from churnmart.sources.scratch import Save, work_tables
 # Towards the size of a tile, a document counts as its shingles and so many more.
 DOCUMENT_WEIGHT = 200
 
+# Larger buckets with the same core mostly hold the same nodes, and are settled together.
+SMALL_BUCKET = 16
+
 # Roles in a group. Neither two core members nor two distant ones need to be compared.
 CORE, FRINGE, DISTANT = range(3)
 
@@ -69,8 +72,9 @@ def find_near_duplicates(
         )
         components = _components(_shared_buckets(originals, save), texts, rule, save)
         component = F.coalesce("component", "node", "doc_id")
+        grouped = originals.join(components, "node", "left")
         return checkpoint(
-            sketches.join(originals.join(components, "node", "left"), ["digest", "n_shingles"], "left")
+            sketches.join(grouped, ["digest", "n_shingles"], "left")
             .select("doc_id", "n_shingles", component.alias("component_id"))
             .withColumn("kept", F.col("doc_id") == F.col("component_id"))
         )
@@ -137,32 +141,29 @@ def _followings(leaders: DataFrame) -> DataFrame:
 
 
 def _open_buckets(shared: DataFrame, components: DataFrame, save: Save) -> DataFrame:
-    """One group per bucket that spans components, with the largest as its core.
+    """Groups for the buckets that span components, each with the largest as its core.
 
-    Of buckets with the same members, one is enough.
+    Small buckets share a group if they have the same members, and large ones the same core.
     """
-    members = shared.join(components, "node", "left").select(
-        F.col("bucket").alias("group"),
-        "node",
-        "n_shingles",
-        F.coalesce("component", "node").alias("component"),
-    )
-    members = save(members)
-    cores = (
-        members.groupBy("group", "component")
+    component = F.coalesce("component", "node").alias("component")
+    labelled = shared.join(components, "node", "left")
+    members = save(labelled.select("bucket", "node", "n_shingles", component))
+    is_small = F.sum("nodes") <= SMALL_BUCKET
+    core = F.max(F.struct("nodes", "component"))["component"]
+    groups = (
+        members.groupBy("bucket", "component")
         .agg(F.count("*").alias("nodes"), F.bit_xor(F.xxhash64("node")).alias("roster"))
-        .groupBy("group")
+        .groupBy("bucket")
         .agg(
             F.count("*").alias("components"),
-            F.max(F.struct("nodes", "component"))["component"].alias("core"),
-            F.bit_xor("roster").alias("roster"),
+            core.alias("core"),
+            F.xxhash64(core, F.when(is_small, F.bit_xor("roster"))).alias("group"),
         )
         .where(F.col("components") > 1)
-        .groupBy("roster", "core")
-        .agg(F.min("group").alias("group"))
     )
-    role = F.when(F.col("component") == F.col("core"), CORE).otherwise(FRINGE)
-    return members.join(cores, "group").select(*members.columns, role.alias("role"))
+    role = F.when(F.col("component") == F.col("core"), CORE).otherwise(FRINGE).alias("role")
+    grouped = members.join(groups, "bucket")
+    return grouped.select("group", "node", "n_shingles", "component", role).distinct()
 
 
 def _mark_distant(
