@@ -33,7 +33,8 @@ def account_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def early_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct features that each account used by day 14 and day 30 after signup."""
     clean = open_clean(spark, data_dir)
-    return customer360.with_adoption(clean.accounts.select("account_id"), clean)
+    signups = clean.accounts.select("account_id", "signup_date")
+    return customer360.with_adoption(signups, clean).drop("signup_date")
 
 
 def support_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
