@@ -19,6 +19,10 @@ MAX_ITERATIONS = 200
 # the two. So the first guess keeps this weight in the belief about every unlabelled row.
 GUESS_WEIGHT = 0.05
 
+# The model is only roughly right, and enough unlabelled rows would bend the labels to make it fit
+# (Nigam et al., 2000). So all of them together weigh no more than so many labelled ones.
+UNLABELLED_WEIGHT = 1000
+
 
 @dataclass(frozen=True)
 class LabelModel:
@@ -40,6 +44,7 @@ class LabelModel:
         `trust` is a first guess of each voter's accuracy.
         """
         unknown = np.isnan(labels)
+        counts = counts * np.where(unknown, 1, max(counts[unknown].sum() / UNLABELLED_WEIGHT, 1))
         belief = guess = np.where(unknown, 1 - 0.999 * np.prod(1 - votes * trust, axis=1), labels)
         for _ in range(MAX_ITERATIONS):
             model = cls._maximise(votes, np.stack([1 - belief, belief]) * counts)

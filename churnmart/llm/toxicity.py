@@ -68,19 +68,19 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn from the `unique_documents` and the `labels` (`doc_id`, `toxic`) of some or none.
 
-        Null labels say nothing, and of conflicting ones toxic wins. The label model sees the votes
-        on all documents. Lexicons and classifier learn from at most `max_examples` documents and
+        Null labels say nothing, and of conflicting ones toxic wins. The label model sees all votes
+        and all labels. Lexicons and classifier learn from at most `max_examples` documents and
         `max_terms` mined terms each. Without any evidence, nothing is toxic.
         """
         texts = unique_texts(docs).withColumn("text", F.make_valid_utf8("text"))
         with work_tables(docs.sparkSession, "toxicity") as save:
             label = F.max(F.col("toxic").cast("double")).alias("target")
             known = labels.groupBy("doc_id").agg(label).dropna()
-            known = F.broadcast(save(_draw(known, max_examples)))
-            reviewed = save(_varied(texts.join(known, "doc_id").withColumn("weight", F.lit(1.0))))
+            drawn = F.broadcast(_draw(known, max_examples))
+            reviewed = save(_varied(texts.join(drawn, "doc_id").withColumn("weight", F.lit(1.0))))
             voters = [*voters, *_mined_lexicons(_telling_terms(reviewed, max_terms))]
 
-            posteriors, accuracies = _posteriors(texts.join(known, "doc_id", "left"), voters, save)
+            posteriors, accuracies = _posteriors(texts, known, voters, save)
             sample = F.broadcast(_balanced_sample(posteriors, max_examples))
             examples = save(_varied(texts.join(sample, "doc_id")))
             listed = {t for voter in voters if isinstance(voter, Lexicon) for t in voter.terms}
@@ -190,13 +190,13 @@ def _mined_lexicons(terms: list[str]) -> list[Lexicon]:
 
 
 def _posteriors(
-    texts: DataFrame, voters: Sequence[Voter], save: Save
+    texts: DataFrame, known: DataFrame, voters: Sequence[Voter], save: Save
 ) -> tuple[DataFrame, dict[str, float]]:
     """`doc_id` and `target`, with missing ones filled in by the label model, and its accuracies."""
     if not 0 < len(voters) <= MAX_VOTERS:
         raise ValueError(f"1 to {MAX_VOTERS} voters can be used, mined ones included")
     ballot = _per_text(lambda block: cast_votes(block, voters), "long", F.col("text"))
-    voted = save(texts.select("doc_id", "target", ballot.alias("ballot")))
+    voted = save(texts.select("doc_id", ballot.alias("ballot")).join(known, "doc_id", "left"))
     tallies = voted.groupBy("ballot", "target").count().toArrow()
     tallies = tallies.sort_by([("ballot", "ascending"), ("target", "ascending")])
     ballots, targets, counts = (column.to_numpy() for column in tallies.columns)

@@ -29,6 +29,19 @@ def test_the_label_model_finds_accuracies_and_does_not_count_an_echo_twice():
     assert ((model.posterior(votes) > 0.5) == truth).mean() > 0.96
 
 
+def test_masses_of_unlabelled_rows_do_not_outvote_what_the_labels_say():
+    # Two languages: the first three voters know one of them, and the others both, though unevenly.
+    draw = np.random.default_rng(2)
+    language = draw.choice(3, 500_000, p=[0.9, 0.06, 0.04])
+    chances = np.array([[0] * 7, [0.9, 0.9, 0.95, 1, 1, 0.6, 0.5], [0, 0, 0, 1, 1, 0.98, 0.98]])
+    votes = (draw.random((len(language), 7)) < chances[language]).astype(int)
+    known = np.where(np.arange(len(language)) < 2000, language > 0, -1)
+    distinct, counts = np.unique(np.column_stack([votes, known]), axis=0, return_counts=True)
+    given = np.where(distinct[:, -1] < 0, np.nan, distinct[:, -1])
+    model = LabelModel.fit(distinct[:, :-1], counts, given, np.full(7, 0.6))
+    assert model.posterior(np.array([[0, 0, 0, 1, 1, 1, 1]]))[0] > 0.9
+
+
 def test_without_labels_the_classifier_learns_words_that_no_voter_knows(spark):
     # The abuse is made up for the test.
     known = ["idiot scum", "stupid trash", "pathetic moron", "worthless jerk", "disgusting loser"]
