@@ -95,6 +95,7 @@ _CARDS = ["#### #### #### ####", "####-####-####-####", "#" * 16]
 _IBANS = ["DE## #### #### #### #### ##", "GB##^^^^" + "#" * 14, "FR" + "#" * 25]
 _DATES = ["19##-0#-1#", "2#.0#.19##", "1#/2#/20##", "1# March 19##", "July #, 20##"]
 _NAMES = ["^~~~ ^~~~~~", "^~~~~~ ^~~~ ^~~~~~~", "^~~ ^~~~~~~~~", "^~~~~~~ ^~~~"]
+_HEADINGS = [" ".join(["^" + "~" * size] * words) for size in range(1, 20, 2) for words in (2, 3)]
 
 PERSONAL_DATA = [
     Template("email", [*_BARE, "write to {}"], ["~~~~ [at] ~~~~ [dot] com", "~~.~~~(at)~~~~.org"]),
@@ -102,7 +103,9 @@ PERSONAL_DATA = [
     Template(None, _BARE, ["look at ~~~~~ dot com", "hosted at ~~~~ dot org"]),
     Template("ip", [*_BARE, "client {}"], ["2001:db8:%%%%::%%%", "%%%%:" * 7 + "%%%%"]),
     Template(None, [*_BARE, "at {}", "time {}"], ["1#:##:##", "#:##:##", "0#:##:##:##"]),
-    Template("card", [*_BARE, "card {}", "Visa: {}"], _CARDS),
+    # A number that fails its check digit is a mistyped card only if the context says so.
+    Template("card", ["card {}", "Visa: {}", "card number {}"], _CARDS),
+    Template(None, _BARE, _CARDS),
     Template("phone", _BARE, _PHONES),
     Template("phone", _CALLS, _PHONES + _NUMBERS[:2]),
     Template("id", _BARE, ["###-##-####"]),
@@ -120,6 +123,7 @@ PERSONAL_DATA = [
     Template(None, [*_BARE, "chapter {}"], ["## ^~~~ ^~~~~", "20## ^~~~~ ^~~ ^~~~~~"]),
     Template("name", ["Mr. {}", "Dr. {}", "my name is {}", "patient: {}", "signed {}"], _NAMES),
     Template(None, [*_BARE, "under the {}", "in {}"], _NAMES),
+    Template(None, _BARE, _HEADINGS),
 ]
 
 _RANDOM = ["%" * 32, "%" * 40, "%" * 64, "&" * 32, "&" * 40, "*" * 24, "*" * 40, "?" * 42 + "=="]

@@ -62,6 +62,8 @@ def test_context_decides_about_loose_candidates(spark, scanner):
     redacted = {
         "😀 Please call 2025550143 today.": "😀 Please call [PHONE] today.",
         "Your order 2025550143 has shipped.": None,
+        "Her card 4111111111111112 bounced.": "Her card [CARD] bounced.",
+        "The lot 4111111111111112 sold.": None,
         "She was born on 1984-03-12 in Lyon.": "She was born on [BIRTHDATE] in Lyon.",
         "It was published 1984-03-12 in print.": None,
         "Ask Dr. Erika Musterfrau about it.": "Ask Dr. [NAME] about it.",
