@@ -17,8 +17,8 @@ from churnmart.functions import scoring
 from churnmart.functions.dates import days_crossed, month_of, months_crossed
 from churnmart.functions.numbers import flag, or_zero, whole_mean
 from churnmart.operators.cleaning import CleanLayer
-from churnmart.operators.joins import join_two_children
-from churnmart.operators.usage import FIRST_USE, by_account, first_uses
+from churnmart.operators.joins import fits_broadcast, join_two_children
+from churnmart.operators.usage import FIRST_USE, by_account, first_uses, owned, reduced
 
 IDENTITY = ["account_id", "account_name", "country", "signup_date", "account_plan_tier"]
 REVENUE_TOTALS = ["total_subscriptions", "total_mrr_amount", "total_arr_amount"]
@@ -66,15 +66,28 @@ def revenue_totals(subscriptions: DataFrame) -> DataFrame:
     )
 
 
+def _is_early() -> Column:
+    return scoring.is_early_use(F.col("first_use_date"), F.col("signup_date"))
+
+
 def _first_uses(clean: CleanLayer) -> DataFrame:
-    return by_account(first_uses(clean.usage, "feature_name"), FIRST_USE, clean.subscriptions)
+    """The first use of each feature by each account; one that is not early may be left out.
+
+    Where the owners can be broadcast, their signup dates come along and late usage drops out at
+    the scan. For large tables that would take a salted join, which costs more than it saves.
+    """
+    uses = first_uses(clean.usage, "feature_name")
+    owners = clean.subscriptions.select("subscription_id", "account_id")
+    if not fits_broadcast(owners):
+        return by_account(uses, FIRST_USE, owners)
+    dated = owned(uses, FIRST_USE, owners, clean.accounts.select("account_id", "signup_date"))
+    return reduced(dated.where(_is_early()).drop("signup_date"), FIRST_USE)
 
 
 def early_features(clean: CleanLayer) -> DataFrame:
     """The features that each known account used by day 30, with the day it first did."""
     signups = clean.accounts.select("account_id", "signup_date")
-    is_early = scoring.is_early_use(F.col("first_use_date"), F.col("signup_date"))
-    return _first_uses(clean).join(signups, "account_id").where(is_early)
+    return _first_uses(clean).join(signups, "account_id").where(_is_early())
 
 
 def support_metrics(tickets: DataFrame) -> DataFrame:
