@@ -44,16 +44,16 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
 
 
 def _hot_keys(rows: DataFrame, on: Sequence[str], pieces: str) -> DataFrame:
+    return _largest_keys(rows.groupBy(*on).agg(F.count("*").alias("_rows")), on, "_rows", pieces)
+
+
+def _largest_keys(keys: DataFrame, on: Sequence[str], size: str, pieces: str) -> DataFrame:
     """The largest keys, each with the number of pieces to cut it into."""
     return (
-        rows.groupBy(*on)
-        .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") > ROWS_PER_PIECE)
-        .orderBy(F.desc("_rows"), *on)
+        keys.where(F.col(size) > ROWS_PER_PIECE)
+        .orderBy(F.desc(size), *on)
         .limit(MAX_HOT_KEYS)
-        .select(
-            *on, F.least(F.ceil(F.col("_rows") / ROWS_PER_PIECE), F.lit(MAX_PIECES)).alias(pieces)
-        )
+        .select(*on, F.least(F.ceil(F.col(size) / ROWS_PER_PIECE), F.lit(MAX_PIECES)).alias(pieces))
     )
 
 
@@ -71,13 +71,17 @@ def salted_lookup(
     on: Sequence[str],
     spread_by: Sequence[Column | str],
     how: str = "left",
+    size: str | None = None,
 ) -> DataFrame:
     """Join `rows` to a large `table` with few rows per key; null matches null.
 
     The rows of a hot key are spread over tasks by the hash of `spread_by`, and only that key's
-    rows of `table` are copied to each of them.
+    rows of `table` are copied to each of them. Where `table` is an aggregate of the rows by `on`,
+    `size` can name its count of them, which saves the pass that looks for hot keys.
     """
-    hot = F.broadcast(_hot_keys(rows, on, "_pieces"))
+    hot = F.broadcast(
+        _largest_keys(table, on, size, "_pieces") if size else _hot_keys(rows, on, "_pieces")
+    )
     spread = join_null_safe(rows, hot, on, "left").select(
         *rows.columns, _one_piece("_pieces", spread_by).alias("_piece")
     )

@@ -51,6 +51,15 @@ def test_a_salted_lookup_spreads_the_hot_key(many_tasks):
     assert largest_task_share(joins.salted_lookup(rows, table, ["key"], ["id"], "inner")) < 0.1
 
 
+def test_rows_join_their_own_aggregate_by_the_sizes_that_it_holds(many_tasks):
+    rows = skewed(many_tasks, 600_000)
+    counts = rows.groupBy("key").count()
+    joined = joins.salted_lookup(rows, counts, ["key"], ["id"], "inner", size="count")
+    expected = rows.withColumn("count", F.count("*").over(Window.partitionBy("key")))
+    assert joined.count() == 600_000 and joined.exceptAll(expected).isEmpty()
+    assert largest_task_share(joined) < 0.1
+
+
 def test_two_children_meet_exactly_once_even_where_pieces_stay_empty(many_tasks, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_PIECE", 1)
     parents = many_tasks.range(400).toDF("key")
