@@ -1,6 +1,6 @@
 """Connected components by the alternating star operations of Kiveris et al. (2014).
 
-Each operation is an aggregate and a join back, so no task ever gathers the neighbours of a hub.
+Each operation is an aggregate and a salted join back, so no task gets all neighbours of a hub.
 """
 
 from __future__ import annotations
@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnmart.operators.joins import salted_lookup
 from churnmart.sources.scratch import Save
 
 
@@ -19,7 +20,7 @@ def connected_components(links: DataFrame, save: Save) -> DataFrame:
     ordered = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     edges = save(ordered.where(F.col("high") != F.col("low")).distinct())
     while not _is_forest_of_stars(edges):
-        edges = save(_small_star(_large_star(edges)))
+        edges = save(_small_star(save(_large_star(edges).distinct())))
     return edges.toDF("node", "component")
 
 
@@ -30,13 +31,14 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours to its least one."""
     least = _least_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    joined = salted_lookup(edges, least, ["low"], ["high"])
+    return joined.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node and its lesser neighbours to the least of them."""
     handed = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    joined = edges.join(_least_neighbours(edges), "high")
+    joined = salted_lookup(edges, _least_neighbours(edges), ["high"], ["low"], "inner")
     return joined.select(handed.alias("high"), F.col("least").alias("low")).distinct()
 
 

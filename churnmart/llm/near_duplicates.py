@@ -6,6 +6,7 @@
 3. Buckets that still span several components are settled completely.
 
 Comparisons happen in tiles of bounded size, which return spanning trees and never lists of pairs.
+One group may hold a large share of all documents, so each join on a bucket or group is salted.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from churnmart.llm import blocks
 from churnmart.llm.components import connected_components
 from churnmart.llm.documents import unique_texts, without
 from churnmart.llm.minmax_hash import band_keys, shingle_hashes, shingle_sets, signatures
-from churnmart.operators.joins import prefilter
+from churnmart.operators.joins import prefilter, salted_lookup
 from churnmart.runtime import checkpoint
 from churnmart.sources.scratch import Save, work_tables
 
@@ -35,6 +36,8 @@ SMALL_BUCKET = 16
 # Roles in a group. Neither two core members nor two distant ones need to be compared.
 CORE, FRINGE, DISTANT = range(3)
 
+TILE = ["group", "first_block", "second_block"]
+
 
 @dataclass(frozen=True)
 class NearDuplicateRule:
@@ -72,9 +75,9 @@ def find_near_duplicates(
         )
         components = _components(_shared_buckets(originals, save), texts, rule, save)
         component = F.coalesce("component", "node", "doc_id")
-        grouped = originals.join(components, "node", "left")
+        grouped = originals.drop("buckets").join(components, "node", "left")
         return checkpoint(
-            sketches.join(grouped, ["digest", "n_shingles"], "left")
+            salted_lookup(sketches, grouped, ["digest", "n_shingles"], ["doc_id"])
             .select("doc_id", "n_shingles", component.alias("component_id"))
             .withColumn("kept", F.col("doc_id") == F.col("component_id"))
         )
@@ -109,7 +112,8 @@ def _shared_buckets(originals: DataFrame, save: Save) -> DataFrame:
     """`bucket`, `node`, `n_shingles` and `leader`, the bucket's least node, where nodes meet."""
     members = originals.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
-    return save(members.join(buckets.where(F.col("n") > 1).drop("n"), "bucket"))
+    shared = save(buckets.where(F.col("n") > 1))
+    return save(salted_lookup(members, shared, ["bucket"], ["node"], "inner", size="n").drop("n"))
 
 
 def _components(
@@ -120,12 +124,12 @@ def _components(
     texts = prefilter(leaders, ["node"])(texts.toDF("node", "text"))
     candidates = save(texts.join(leaders, "node", "semi"))
 
-    links = _confirmed_links(_followings(leaders), candidates, rule)
+    links = _confirmed_links(_followings(leaders), candidates, rule, save)
     first = connected_components(links, save)
     members = _mark_distant(save(_open_buckets(shared, first, save)), candidates, rule, save)
-    second = connected_components(_confirmed_links(members, candidates, rule), save)
+    second = connected_components(_confirmed_links(members, candidates, rule, save), save)
 
-    moved = first.join(second.toDF("component", "merged"), "component", "left")
+    moved = salted_lookup(first, second.toDF("component", "merged"), ["component"], ["node"])
     return moved.select("node", F.coalesce("merged", "component").alias("component")).union(second)
 
 
@@ -150,19 +154,20 @@ def _open_buckets(shared: DataFrame, components: DataFrame, save: Save) -> DataF
     members = save(labelled.select("bucket", "node", "n_shingles", component))
     is_small = F.sum("nodes") <= SMALL_BUCKET
     core = F.max(F.struct("nodes", "component"))["component"]
-    groups = (
+    groups = save(
         members.groupBy("bucket", "component")
         .agg(F.count("*").alias("nodes"), F.bit_xor(F.xxhash64("node")).alias("roster"))
         .groupBy("bucket")
         .agg(
             F.count("*").alias("components"),
+            F.sum("nodes").alias("n"),
             core.alias("core"),
             F.xxhash64(core, F.when(is_small, F.bit_xor("roster"))).alias("group"),
         )
         .where(F.col("components") > 1)
     )
     role = F.when(F.col("component") == F.col("core"), CORE).otherwise(FRINGE).alias("role")
-    grouped = members.join(groups, "bucket")
+    grouped = salted_lookup(members, groups, ["bucket"], ["node"], "inner", size="n")
     return grouped.select("group", "node", "n_shingles", "component", role).distinct()
 
 
@@ -187,9 +192,10 @@ def _mark_distant(
             nodes = block["node"].take(blocks.owners(counts))
             yield pa.record_batch({"node": nodes, "shingle": hashes.astype(np.int64)})
 
+    in_crowds = salted_lookup(members, crowded, ["group"], ["node"], "semi")
     # A hash collision can only hide a private shingle, which errs on the side of comparing.
     private = (
-        texts.join(members.join(crowded, "group", "semi"), "node", "semi")
+        texts.join(in_crowds, "node", "semi")
         .mapInArrow(explode, "node long, shingle long")
         .groupBy("shingle")
         .agg(F.min("node").alias("node"), F.max("node").alias("last"))
@@ -206,8 +212,20 @@ def _mark_distant(
     )
 
 
-def _confirmed_links(members: DataFrame, texts: DataFrame, rule: NearDuplicateRule) -> DataFrame:
-    """Links (`a`, `b`) that connect the components of all similar members of each group.
+def _confirmed_links(
+    members: DataFrame, texts: DataFrame, rule: NearDuplicateRule, save: Save
+) -> DataFrame:
+    """Links (`a`, `b`) that connect the components of all similar members of each group."""
+    return (
+        salted_lookup(save(_tile_seats(members, rule)), texts, ["node"], TILE, "inner")
+        .select(*TILE, "component", "text")
+        .groupBy(*TILE)
+        .applyInArrow(lambda tile: spanning_links(tile, rule), "a long, b long")
+    )
+
+
+def _tile_seats(members: DataFrame, rule: NearDuplicateRule) -> DataFrame:
+    """`node` and `component` of each member, once for each `TILE` that it takes part in.
 
     Each role of a group is dealt into blocks, numbered in the order of the roles, and two blocks
     form a tile if their members have to meet.
@@ -218,7 +236,8 @@ def _confirmed_links(members: DataFrame, texts: DataFrame, rule: NearDuplicateRu
         F.zeroifnull(F.ceil(F.sum(F.when(role == each, weight)) / rule.block_shingles))
         for each in (CORE, FRINGE, DISTANT)
     ]
-    sized = members.join(members.groupBy("group").agg(F.array(*needed).alias("blocks")), "group")
+    groups = members.groupBy("group").agg(F.array(*needed).alias("blocks"))
+    sized = salted_lookup(members, groups, ["group"], ["node"])
     core, fringe, distant = (F.col("blocks")[each] for each in (CORE, FRINGE, DISTANT))
     first_block = F.get(F.array(F.lit(0), core, core + fringe), role)
     partners = F.sequence(
@@ -229,16 +248,13 @@ def _confirmed_links(members: DataFrame, texts: DataFrame, rule: NearDuplicateRu
         sized.where(fringe + distant > 0)
         .withColumn("block", first_block + F.pmod(F.xxhash64("node"), F.get("blocks", role)))
         .withColumn("partner", F.explode(F.array_remove(partners, block)))
-        .join(texts, "node")
         .select(
             "group",
             F.least(block, "partner").alias("first_block"),
             F.greatest(block, "partner").alias("second_block"),
+            "node",
             "component",
-            "text",
         )
-        .groupBy("group", "first_block", "second_block")
-        .applyInArrow(lambda tile: spanning_links(tile, rule), "a long, b long")
     )
 
 

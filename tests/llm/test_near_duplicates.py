@@ -65,10 +65,10 @@ def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypat
     fringes = []
     confirm = near_duplicates._confirmed_links
 
-    def watched(members, texts, rule):
+    def watched(members, texts, rule, save):
         fringe = members.where(members["role"] == near_duplicates.FRINGE)
         fringes.extend(row["count"] for row in fringe.groupBy("group").count().collect())
-        return confirm(members, texts, rule)
+        return confirm(members, texts, rule, save)
 
     monkeypatch.setattr(near_duplicates, "_confirmed_links", watched)
     pages = numbered(spark, [f"{prose(0, 100)} {prose(seed, 20)}" for seed in range(1, 400)])
