@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from churnmart.llm import blocks
 from churnmart.llm.arrays import let, remove_bytes
 from churnmart.llm.documents import unique_texts
-from churnmart.operators.joins import union_all
+from churnmart.operators.joins import salted_lookup, union_all
 from churnmart.runtime import checkpoint
 from churnmart.sources.scratch import Save, work_tables
 
@@ -113,20 +113,21 @@ def _prefix_doubling(passages: DataFrame, rule: RepeatRule, save: Save) -> DataF
     last_window = F.length("text") - rule.min_length
     starts = F.concat(*(F.sequence(F.lit(reach), last_window + reach) for reach in needed))
     pairs = passages.select(F.inline(F.transform(F.array_distinct(starts), first_pair)))
-    ranks = _rerank(save(pairs))
+    ranks = _rerank(save(pairs), save)
     for offset in offsets:
-        ranks = _rerank(save(_pair_up(ranks, offset)))
+        ranks = _rerank(save(_pair_up(ranks, offset)), save)
     later = ranks.where(F.col("place") != F.col("rank")).select("place.*")
     return later.withColumn("end", F.col("start") + 1)
 
 
-def _rerank(pairs: DataFrame) -> DataFrame:
+def _rerank(pairs: DataFrame, save: Save) -> DataFrame:
     """Give suffixes with equal pairs one new rank, and discard those whose pair is unique."""
     classes = pairs.groupBy("rank", "ahead").agg(
         F.min("place").alias("first"), F.count("*").alias("suffixes")
     )
-    repeated = classes.where(F.col("suffixes") > 1)
-    return pairs.join(repeated, ["rank", "ahead"]).select("place", F.col("first").alias("rank"))
+    repeated = save(classes.where(F.col("suffixes") > 1))
+    ranked = salted_lookup(pairs, repeated, ["rank", "ahead"], ["place"], "inner", size="suffixes")
+    return ranked.select("place", F.col("first").alias("rank"))
 
 
 def _pair_up(ranks: DataFrame, offset: int) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from churnmart.llm import components, near_duplicates
+from churnmart.llm import components, near_duplicates, repeated_substrings
 from churnmart.llm.near_duplicates import CORE, FRINGE, NearDuplicateRule, find_near_duplicates
 from churnmart.sources.scratch import work_tables
 
@@ -66,3 +66,8 @@ def test_the_followers_of_one_leader(nodes):
 def test_the_links_of_a_hub(nodes):
     edges = nodes.selectExpr(f"node + {ROWS} AS high", "key AS low")
     assert_spread(components._large_star(edges))
+
+
+def test_suffixes_with_one_prefix(nodes, save):
+    pairs = nodes.selectExpr("struct(node AS doc_id, 0 AS start) place", "key rank", "key ahead")
+    assert_spread(repeated_substrings._rerank(save(pairs), save))
