@@ -64,13 +64,12 @@ class ToxicityModel:
         labels: DataFrame,
         voters: Sequence[Voter] = DEFAULT_VOTERS,
         max_examples: int = 20_000,
-        max_terms: int = 1000,
     ) -> ToxicityModel:
         """Learn from the `unique_documents` and the `labels` (`doc_id`, `toxic`) of some or none.
 
         Null labels say nothing, and of conflicting ones toxic wins. The label model sees all votes
-        and all labels. Lexicons and classifier learn from at most `max_examples` documents and
-        `max_terms` mined terms each. Without any evidence, nothing is toxic.
+        and all labels. Lexicons and classifier learn from at most `max_examples` documents each,
+        and keep every term that is telling in those. Without any evidence, nothing is toxic.
         """
         texts = unique_texts(docs).withColumn("text", F.make_valid_utf8("text"))
         with work_tables(docs.sparkSession, "toxicity") as save:
@@ -78,13 +77,13 @@ class ToxicityModel:
             known = labels.groupBy("doc_id").agg(label).dropna()
             drawn = F.broadcast(_draw(known, max_examples))
             reviewed = save(_varied(texts.join(drawn, "doc_id").withColumn("weight", F.lit(1.0))))
-            voters = [*voters, *_mined_lexicons(_telling_terms(reviewed, max_terms))]
+            voters = [*voters, *_mined_lexicons(_telling_terms(reviewed))]
 
             posteriors, accuracies = _posteriors(texts, known, voters, save)
             sample = F.broadcast(_balanced_sample(posteriors, max_examples))
             examples = save(_varied(texts.join(sample, "doc_id")))
             listed = {t for voter in voters if isinstance(voter, Lexicon) for t in voter.terms}
-            terms = sorted(listed.union(_telling_terms(examples, max_terms)))
+            terms = sorted(listed.union(_telling_terms(examples)))
             return cls(terms, *_fit_classifier(examples, terms), accuracies)
 
     def score(self, text: Column | str = "text") -> Column:
@@ -138,8 +137,8 @@ def _varied(examples: DataFrame) -> DataFrame:
     return examples.select("doc_id", "text", "target", "weight")
 
 
-def _telling_terms(examples: DataFrame, count: int) -> list[str]:
-    """The terms that go with a high `target` most clearly, by a likelihood-ratio test.
+def _telling_terms(examples: DataFrame) -> list[str]:
+    """All terms that clearly go with a high `target`, by a likelihood-ratio test.
 
     Each term is tested for occurring at all and for being dense. The bar rises with the number of
     tests, so that hardly any passes by chance: a text brings about a hundred new terms, but hardly
@@ -168,16 +167,14 @@ def _telling_terms(examples: DataFrame, count: int) -> list[str]:
         return F.zeroifnull(seen * F.log(seen / expected))
 
     evidence = surprise(toxic, texts * rate) + surprise(texts - toxic, texts * (1 - rate))
-    best = (
+    telling = (
         examples.mapInArrow(tally, "term string, dense boolean, texts long, toxic double")
         .groupBy("term", "dense")
         .agg(F.sum(texts).alias("texts"), F.sum(toxic).alias("toxic"))
         .where(toxic / rate >= MIN_LIFT * (texts - toxic + UNSEEN_CLEAN_TEXTS) / (1 - rate))
         .where(evidence >= F.log(F.when(F.col("dense"), 1).otherwise(100) * n_texts))
-        .orderBy(F.round(evidence, 6).desc(), "term")
-        .limit(count)
     )
-    return sorted({row["term"] for row in best.collect()})
+    return sorted({row["term"] for row in telling.select("term").collect()})
 
 
 def _mined_lexicons(terms: list[str]) -> list[Lexicon]:

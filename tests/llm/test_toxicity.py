@@ -61,6 +61,15 @@ def test_without_labels_the_classifier_learns_words_that_no_voter_knows(spark):
     assert kept.columns == rows.columns and kept.count() == 3
 
 
+def test_every_telling_term_is_learned_however_many_there_are(spark):
+    # The terms of abuse are made up for the test.
+    slurs = [f"{number}grob" for number in range(1500)]
+    abusive = [f"{prose(n, 150, slurs)} {prose(n, 50)}" for n in range(300)]
+    texts = abusive + [prose(n, 50) for n in range(300, 1500)]
+    known = labels(spark, [(n, int(n < len(abusive))) for n in range(len(texts))])
+    assert set(slurs) <= set(ToxicityModel.fit(numbered(spark, texts), known).terms)
+
+
 def test_without_documents_nothing_is_toxic(spark):
     model = ToxicityModel.fit(documents(spark, []), labels(spark, [(1, 1), (1, 0)]))
     assert records(model.classify(documents(spark, []))) == []
