@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from churnmart.llm import blocks
 from churnmart.llm.documents import text_or_empty, unique_texts
 from churnmart.llm.shipping import ship_library
-from churnmart.operators.joins import prefilter
+from churnmart.operators.joins import prefilter, salted_lookup
 from churnmart.runtime import checkpoint
 from churnmart.sources.scratch import written
 
@@ -78,18 +78,11 @@ class PositionalIndex:
         A phrase travels only to the segments that hold its rarest word.
         """
         phrases = checkpoint(phrases.select(F.col("label").cast("string"), "words").distinct())
-        terms = phrases.select("label", "words", F.explode(F.array_distinct("words")).alias("term"))
-        only_wanted = prefilter(terms.select("term").distinct(), ["term"])
-        postings = only_wanted(self.rows.where(F.col("term").isNotNull()))
-        frequencies = postings.groupBy("term").agg(F.sum("size").alias("frequency"))
+        terms = phrases.select(F.explode("words").alias("term")).distinct()
+        postings = prefilter(terms, ["term"])(self.rows.where(F.col("term").isNotNull()))
         n_blocks = phrases.count() // PHRASES_PER_BLOCK + 1
-        routed = (
-            terms.join(frequencies, "term", "left")
-            .groupBy("label", "words")
-            .agg(F.min(F.struct("frequency", "term"))["term"].alias("term"))
-            .join(postings.select("term", "segment"), "term")
-            .withColumn("block", F.pmod(F.hash("words"), F.lit(n_blocks)))
-        )
+        block = F.pmod(F.hash("words"), F.lit(n_blocks))
+        routed = _route(phrases, postings).withColumn("block", block)
         segments = postings.unionByName(self.rows.where(F.col("doc_id").isNotNull())).withColumn(
             "block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
         )
@@ -103,6 +96,27 @@ class PositionalIndex:
         )
 
 
+def _route(phrases: DataFrame, postings: DataFrame) -> DataFrame:
+    """`label` and `words` of each phrase, once for each `segment` that holds its rarest word.
+
+    One word may be in most phrases, and even a phrase's rarest in all segments, so both joins on
+    the term are salted.
+    """
+    terms = phrases.withColumn("term", F.explode(F.array_distinct("words")))
+    frequencies = postings.groupBy("term").agg(F.sum("size").alias("frequency"))
+    anchored = checkpoint(
+        salted_lookup(terms, frequencies, ["term"], ["label", "words"])
+        .groupBy("label", "words")
+        .agg(F.min(F.struct("frequency", "term")).alias("rarest"))
+        .where(F.col("rarest.frequency").isNotNull())
+        .select("label", "words", "rarest.term")
+    )
+    holders = prefilter(anchored, ["term"])(postings.select("term", "segment"))
+    routed = salted_lookup(holders, anchored, ["term"], ["segment"], "inner")
+    # Without the alias, a cogroup with the postings could not tell the two segment columns apart.
+    return routed.select("label", "words", F.col("segment").alias("segment"))
+
+
 def _segment_rows(block: pa.RecordBatch) -> pa.Table:
     """A block of documents as one segment, which takes its name from the first of them."""
     words = blocks.split_words(block["text"], blocks.BY_PUNCTUATION)

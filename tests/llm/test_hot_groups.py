@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from churnmart.llm import components, near_duplicates, repeated_substrings
+from churnmart.llm import components, near_duplicates, positional_index, repeated_substrings
 from churnmart.llm.near_duplicates import CORE, FRINGE, NearDuplicateRule, find_near_duplicates
 from churnmart.sources.scratch import work_tables
 
@@ -68,6 +68,12 @@ def test_the_links_of_a_hub(nodes):
     assert_spread(components._large_star(edges))
 
 
+def test_a_phrase_whose_rarest_word_is_in_many_segments(nodes):
+    postings = nodes.selectExpr("node AS segment", "string(key) AS term", "1L AS size")
+    phrases = postings.selectExpr("term AS label", "array(term) AS words").distinct()
+    assert_spread(positional_index._route(phrases, postings))
+
+
 def test_suffixes_with_one_prefix(nodes, save):
     pairs = nodes.selectExpr("struct(node AS doc_id, 0 AS start) place", "key rank", "key ahead")
     assert_spread(repeated_substrings._rerank(save(pairs), save))
