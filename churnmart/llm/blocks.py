@@ -6,6 +6,8 @@ A ragged collection is one array of values and one of offsets: item `i` owns the
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -74,6 +76,18 @@ def blocks(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Iterator[pa.Re
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy()
         yield from (batch[rows] for rows in slices(sizes, text_bytes))
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Python workers outlive their tasks, and their allocators keep what was freed. In a chain of
+    operators, each worker would sit at its peak size while the executor needs the room.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
