@@ -176,8 +176,10 @@ def _mark_distant(
 ) -> DataFrame:
     """Spare a large fringe, such as the pages of one template, from being compared with itself.
 
-    Shingles that no other node has are in no intersection. If they are more than (1 - t) / (1 + t)
-    of each of two sets, the similarity is below t; above 1 - t, a set is similar to nothing.
+    Shingles that no other node of a crowded group has are in no intersection within such a group.
+    If they are more than (1 - t) / (1 + t) of each of two sets, the similarity is below t; above
+    1 - t, a set is similar to nothing there. In its other groups a node may share those very
+    shingles, so these groups stay as they are.
     """
     fringes = members.where(F.col("role") == FRINGE).groupBy("group")
     weights = fringes.agg(F.sum(F.col("n_shingles") + DOCUMENT_WEIGHT).alias("weight"))
@@ -192,10 +194,11 @@ def _mark_distant(
             nodes = block["node"].take(blocks.owners(counts))
             yield pa.record_batch({"node": nodes, "shingle": hashes.astype(np.int64)})
 
-    in_crowds = salted_lookup(members, crowded, ["group"], ["node"], "semi")
+    weighed = salted_lookup(members, crowded, ["group"], ["node"])
+    in_crowd = F.col("weight").isNotNull()
     # A hash collision can only hide a private shingle, which errs on the side of comparing.
     private = (
-        texts.join(in_crowds, "node", "semi")
+        texts.join(weighed.where(in_crowd), "node", "semi")
         .mapInArrow(explode, "node long, shingle long")
         .groupBy("shingle")
         .agg(F.min("node").alias("node"), F.max("node").alias("last"))
@@ -203,12 +206,14 @@ def _mark_distant(
         .groupBy("node")
         .agg(F.count("*").alias("private"))
     )
-    own, limit = F.zeroifnull("private"), F.col("n_shingles") * (100 - rule.min_percent)
+    own = F.zeroifnull(F.when(in_crowd, F.col("private")))
+    limit = F.col("n_shingles") * (100 - rule.min_percent)
     is_distant = (F.col("role") == FRINGE) & (own * (100 + rule.min_percent) > limit)
     return save(
-        members.join(private, "node", "left")
+        weighed.join(private, "node", "left")
         .where((F.col("role") == CORE) | (own * 100 <= limit))
         .withColumn("role", F.when(is_distant, DISTANT).otherwise(F.col("role")))
+        .select(*members.columns)
     )
 
 

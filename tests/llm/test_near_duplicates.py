@@ -76,6 +76,18 @@ def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypat
     assert found.where("kept").count() == 399 and max(fringes) < 20
 
 
+def test_a_page_in_a_crowd_meets_its_near_copies_outside_every_crowd(spark):
+    template = prose(0, 100)
+    crowd = [f"{template} {prose(seed, 20)}" for seed in range(1, 100)]
+    pages = [f"{template} {prose(seed, 100)}" for seed in range(100, 120)]
+    # Two spellings of each excerpt outnumber its page, which so is the fringe of their group.
+    excerpts = [gap.join(page.split()[35:]) for page in pages for gap in " \n"]
+    texts = [*crowd, *excerpts, *pages]
+    found = find_near_duplicates(numbered(spark, texts), NearDuplicateRule(block_shingles=3000))
+    assert found.where("kept").count() == len(crowd) + len(pages)
+    assert by_key(found, "doc_id") == brute_force(dict(enumerate(texts)), 5)
+
+
 def test_min_max_estimates_are_unbiased_and_steadier_than_independent_minima():
     texts = [" ".join(f"{n}w{w}" for w in range(at, at + 3)) for n in range(3000) for at in (0, 1)]
     signed = signatures(blocks.split_words(pa.array(texts), blocks.BY_WHITESPACE), 1, 32)
