@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from churnmart.llm import starter_examples, trees
 from churnmart.llm.arrays import count_matches, remove_bytes
 from churnmart.llm.documents import text_or_empty
-from churnmart.llm.spans import Generator, cue_distance, find_spans, finding, outermost
+from churnmart.llm.spans import DIGIT, Generator, cue_distance, find_spans, finding, outermost
 
 REDACTED = "[SECRET]"
 
+# How the documented token formats of widely used services begin.
+VENDOR_PREFIX = r"(?:AKIA|ASIA|gh[pousr]_|github_pat_|glpat-|sk[_-]|xox[abp]-|AIza|eyJ|-----BEGIN)"
+
 GENERATORS = [
     Generator(
         "private_key",
@@ -30,7 +33,9 @@ GENERATORS = [
     Generator("assigned_value", r"""(?<=[=:]["']|[=:] ["']?|=)[^\s"'=,;][^\s"',;]{5,}+""", "[=:]"),
     Generator(
         "long_token",
-        r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{20,}+(?:\.[\w-]{10,}+)*+={0,2}",
+        rf"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9]|{VENDOR_PREFIX})"
+        r"[\w+/-]{20,}+(?:\.[\w-]{10,}+)*+={0,2}",
+        f"{DIGIT}|{VENDOR_PREFIX}",
     ),
 ]
 
@@ -54,9 +59,6 @@ PATH_PATTERNS = {
     "settings_path": r"(?i)\.env\b|credential|secret|config|settings",
 }
 
-# How the documented token formats of widely used services begin.
-VENDOR_PREFIX = r"^(?:AKIA|ASIA|gh[pousr]_|github_pat_|glpat-|sk[_-]|xox[abp]-|AIza|eyJ|-----BEGIN)"
-
 
 def _features(span: Column, path: Column) -> Column:
     value, after = span["value"], span["after"]
@@ -74,7 +76,7 @@ def _features(span: Column, path: Column) -> Column:
         "capitals": share("[A-Z]"),
         "punctuation": share("[^a-zA-Z0-9]"),
         "dictionary_coverage": share(f"(?i){'|'.join(sorted(DICTIONARY, key=len, reverse=True))}"),
-        "vendor_prefix": value.rlike(VENDOR_PREFIX),
+        "vendor_prefix": value.rlike(f"^{VENDOR_PREFIX}"),
         **{name: path.rlike(pattern) for name, pattern in PATH_PATTERNS.items()},
         "secret_cue": cue_distance(before, SECRET_CUES),
         "harmless_cue": cue_distance(before, HARMLESS_CUES),

@@ -19,6 +19,7 @@ ALPHABETS = {
     "#": string.digits,
     "^": string.ascii_uppercase,
     "~": string.ascii_lowercase,
+    "@": string.ascii_letters,
     "%": "0123456789abcdef",
     "&": "0123456789ABCDEF",
     "*": string.ascii_letters + string.digits,
@@ -133,6 +134,16 @@ _VENDORS = [
     "sk_live_" + "*" * 24,
     "xoxb-########-" + "*" * 24,
 ]
+_VENDORS_WITHOUT_DIGITS = [
+    *("AKIA" + "^" * 16, "ghp_" + "@" * 36, f"github_pat_{'@' * 22}_{'@' * 59}"),
+    *("glpat-" + "@" * 20, f"glpat-{'@' * 6}_{'@' * 7}-{'@' * 5}", "sk_live_" + "@" * 24),
+    *("xoxb-" + "@" * 24, "AIza" + "@" * 35, f"eyJ{'@' * 17}.eyJ{'@' * 40}.{'@' * 30}"),
+]
+_VENDOR_LOOKALIKES = [
+    *("sk_~~~~_~~~~~~_~~~~~~~", "sk-~~~~~~~~-~~~~~~~~~~-~~~~~~~~", "sk_SK/^^_^^^^^^^^/~~~~~~"),
+    *("ghs_get_~~~~~_config_value", "sk_live_" + "x" * 24, "sk-your-api-key-goes-here"),
+    *("ASIA_^^^^^_^^^^^^^^^^", "ASIA-^^^^^^^^-^^^^^^^^^-^^^^^^^", "ASIA-^~~~~~~-^~~~~-20##"),
+]
 _PASSWORDS = ["!" * 10, "!" * 16, "^~~~~~##!", "~~~~##^^~~"]
 _PLACEHOLDERS = [
     *("your_api_key_here", "<insert-token>", "${SECRET_KEY}", "changeme", "x" * 24, "0" * 32),
@@ -156,9 +167,11 @@ SECRETS = [
     Template("secret", _ASSIGNMENTS, _PASSWORDS, _SECRET_PATHS),
     Template("secret", ["Authorization: Bearer {}", "the API key is {}", "use token {}"], _RANDOM),
     Template("secret", _BARE, [*_VENDORS, f"eyJ{'*' * 20}#.eyJ{'*' * 40}.{'*' * 30}"]),
+    Template("secret", [*_BARE, "use token {}"], _VENDORS_WITHOUT_DIGITS),
     Template("secret", ["postgres://app:{}@db.example/main"], ["*" * 12, "^~~~~##~~"]),
     Template("secret", ["{}"], [_KEY_BLOCK.format("\n".join(["?" * 64] * n)) for n in (1, 4)]),
     Template(None, _ASSIGNMENTS, _PLACEHOLDERS),
+    Template(None, _BARE + _NOTES, _VENDOR_LOOKALIKES),
     Template(None, ["postgres://user:{}@localhost/main"], ["password", "secret", "changeme"]),
     Template(None, _DIGESTS, _RANDOM),
     Template(None, [*_BARE, '"{}"'], _RANDOM, [*ANY_PATH, "package-lock.json", "go.sum"]),

@@ -1,5 +1,7 @@
 import hashlib
+import random
 import re
+import string
 
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
@@ -40,6 +42,40 @@ def test_the_forest_tells_secrets_from_lookalikes(spark, scanner):
         assert after[n] == before[n] | ({"text": text, "n_chars": len(text)} if text else {})
 
 
+def test_vendor_keys_without_a_digit_are_redacted_in_running_text(spark, scanner):
+    # These keys are made up for the test.
+    formats = [
+        ("sk_live_", string.ascii_letters, 24),
+        ("ghp_", string.ascii_letters, 36),
+        ("glpat-", string.ascii_letters, 20),
+        ("AIza", string.ascii_letters, 35),
+        ("AKIA", string.ascii_uppercase, 16),
+        ("ASIA", string.ascii_uppercase, 16),
+    ]
+    keys = [
+        prefix + "".join(random.Random(seed).choices(letters, k=size))
+        for prefix, letters, size in formats
+        for seed in range(10)
+    ]
+    cases = [(frame, key) for frame in ("we paid with {} today", "step 2, use {}") for key in keys]
+    docs = documents(spark, [(n, frame.format(key)) for n, (frame, key) in enumerate(cases)])
+    found = by_key(scanner.scan(docs), "doc_id")
+    assert sum(row["n_candidates"] for row in found.values()) == len(cases)
+    for n, (frame, _) in enumerate(cases):
+        assert found[n]["text"] == frame.format("[SECRET]")
+
+
+def test_names_that_begin_like_vendor_keys_are_proposed_but_stay(spark, scanner):
+    names = [
+        *("sk_stream_wait_memory", "sk_receive_queue_length", "sk-learn-compatible-estimators"),
+        *("ghs_hazard_statement_codes", "ASIA-PACIFIC-REGIONAL-OFFICE", "ASIA_SOUTHEAST_ENDPOINT"),
+    ]
+    docs = documents(spark, [(n, f"see {name} for more") for n, name in enumerate(names)])
+    found = by_key(scanner.scan(docs), "doc_id")
+    assert [found[n]["n_candidates"] for n in range(len(names))] == [1] * len(names)
+    assert [name for n, name in enumerate(names) if found[n]["secrets"]] == []
+
+
 def test_unseen_generated_examples_are_judged_well(spark, scanner):
     unseen = records(starter_examples.generate(spark, starter_examples.SECRETS, 5000))[4000:]
     docs = documents(spark, [(n, row["text"], row["path"]) for n, row in enumerate(unseen)])
