@@ -43,7 +43,7 @@ LOOSE = [
     Generator(
         "email",
         rf"(?<![\w.])[\w.]{{1,64}}+{_AT}\w{{1,63}}+{_DOT}[a-z]{{2,6}}\b",
-        r"t[\])]| dot ",
+        rf"at[\]) ] ?\w{{1,63}}+{_DOT}[a-z]",
     ),
     Generator("ip", r"(?<![\w:])\p{XDigit}{1,4}(?:::?\p{XDigit}{1,4}){2,7}(?![\w:])", ":"),
     Generator("card", r"(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)"),

@@ -1,11 +1,14 @@
 import hashlib
 import random
 import re
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnmart.llm import queries, starter_examples
-from churnmart.llm.personal_data import PersonalDataScanner
+from churnmart.llm.personal_data import LOOSE, STRICT, PersonalDataScanner
+from churnmart.llm.spans import find_spans
 from tests.comparison import by_key, records
 from tests.llm.corpora import ODD_TEXTS, documents, numbered, plan_of
 
@@ -75,6 +78,35 @@ def test_context_decides_about_loose_candidates(spark, scanner):
     assert [found[n]["text"] for n in range(len(redacted))] == [v or k for k, v in redacted.items()]
 
 
+def test_hints_hide_no_match_of_their_patterns(spark):
+    # Made-up addresses, in every spelling.
+    def spellings(word):
+        pairs = product(("", " "), "[(", "])", ("", " "))
+        return [f" {word} ", *(f"{a}{b}{word}{c}{d}" for a, b, c, d in pairs)]
+
+    texts = [f"jo{at}example{dot}com" for at in spellings("at") for dot in [".", *spellings("dot")]]
+    texts += ["a@b.c", "192.0.2.7", "+49 30 1234567", "ab::cd:ef"]
+    generated = starter_examples.generate(spark, starter_examples.PERSONAL_DATA, 300)
+    docs = numbered(spark, texts + [row["text"] for row in records(generated)])
+    for generator in STRICT + LOOSE:
+        both = (find_spans(F.col("text"), [g]) for g in (generator, generator._replace(hint="")))
+        found = docs.select(F.array(*both)).collect()
+        assert any(unhinted for ((_, unhinted),) in found)
+        assert sum(hinted != unhinted for ((hinted, unhinted),) in found) == 0, generator.kind
+
+
+def test_context_decides_about_a_spelled_out_at_with_a_plain_dot(spark, scanner):
+    # Made-up addresses.
+    redacted = {
+        "contact jane at example.com": "contact [EMAIL]",
+        "Please email jane.doe at example.org today.": "Please email [EMAIL] today.",
+        "Have a look at example.com today.": None,
+        "The manual is available at example.org": None,
+    }
+    found = by_key(scanner.scan(numbered(spark, redacted)), "doc_id")
+    assert [found[n]["text"] for n in range(len(redacted))] == [v or k for k, v in redacted.items()]
+
+
 def test_unseen_generated_examples_are_judged_well(spark, scanner):
     unseen = records(starter_examples.generate(spark, starter_examples.PERSONAL_DATA, 7000))[6000:]
     found = by_key(scanner.scan(numbered(spark, [row["text"] for row in unseen])), "doc_id")
