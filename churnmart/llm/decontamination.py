@@ -81,8 +81,9 @@ def find_contamination(
     Without documents the result is empty, without items all are clean, and other columns are
     ignored.
     """
+    items = benchmark.select(words_of("text").alias("words"))
     with work_folder(docs.sparkSession, "positional-index") as folder:
-        index = PositionalIndex.build(docs, f"{folder}/index")
+        index = PositionalIndex.build(docs, f"{folder}/index", only_for=items)
         return checkpoint(contamination_in(index, benchmark, rule))
 
 

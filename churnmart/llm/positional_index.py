@@ -26,9 +26,9 @@ from churnmart.sources.scratch import written
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-# A row is the postings of a term in a segment, as little-endian 32-bit word numbers, or says at
+# A row is the postings of a term in a segment, as the gaps between its word numbers, or says at
 # which word of the segment a document starts. `size` counts the postings or the document's words.
-SCHEMA = "segment long, size long, term string, positions binary, doc_id long, first_word long"
+SCHEMA = "segment long, size long, term string, gaps binary, doc_id long, first_word long"
 
 # A task looks up about so many phrases at a time, and follows about so many candidates at once.
 PHRASES_PER_BLOCK = 200_000
@@ -48,15 +48,28 @@ class PositionalIndex:
 
     @classmethod
     def build(
-        cls, docs: DataFrame, path: str, segment_bytes: int = 8 * blocks.MEGABYTE
+        cls,
+        docs: DataFrame,
+        path: str,
+        segment_bytes: int = 8 * blocks.MEGABYTE,
+        only_for: DataFrame | None = None,
     ) -> PositionalIndex:
-        """Index every word of the `unique_documents` in a new folder. A null text has none."""
+        """Index every word of the `unique_documents` in a new folder. A null text has none.
+
+        An index `only_for` some phrases, as `search` takes them, still covers every document. It
+        need not store the postings of words that none of them has, and so serves no other search.
+        """
 
         def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in blocks.blocks(batches, segment_bytes):
                 yield from _segment_rows(block).to_batches()
 
-        return cls(written(unique_texts(docs).mapInArrow(invert, SCHEMA), path))
+        rows = unique_texts(docs).mapInArrow(invert, SCHEMA)
+        if only_for is not None:
+            # The rows of the documents themselves have a null term.
+            no_term = docs.sparkSession.range(1).select(F.lit(None).cast("string"))
+            rows = prefilter(_terms_of(only_for).union(no_term), ["term"])(rows)
+        return cls(written(rows, path))
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> PositionalIndex:
@@ -78,8 +91,7 @@ class PositionalIndex:
         A phrase travels only to the segments that hold its rarest word.
         """
         phrases = checkpoint(phrases.select(F.col("label").cast("string"), "words").distinct())
-        terms = phrases.select(F.explode("words").alias("term")).distinct()
-        postings = prefilter(terms, ["term"])(self.rows.where(F.col("term").isNotNull()))
+        postings = prefilter(_terms_of(phrases), ["term"])(self.rows.where(F.isnotnull("term")))
         n_blocks = phrases.count() // PHRASES_PER_BLOCK + 1
         block = F.pmod(F.hash("words"), F.lit(n_blocks))
         routed = _route(phrases, postings).withColumn("block", block)
@@ -96,6 +108,10 @@ class PositionalIndex:
         )
 
 
+def _terms_of(phrases: DataFrame) -> DataFrame:
+    return phrases.select(F.explode("words").alias("term")).distinct()
+
+
 def _route(phrases: DataFrame, postings: DataFrame) -> DataFrame:
     """`label` and `words` of each phrase, once for each `segment` that holds its rarest word.
 
@@ -122,27 +138,53 @@ def _segment_rows(block: pa.RecordBatch) -> pa.Table:
     words = blocks.split_words(block["text"], blocks.BY_PUNCTUATION)
     by_term = np.sort((words.codes.astype(np.int64) << 32) | np.arange(len(words.codes)))
     counts = np.bincount(words.codes, minlength=len(words.vocabulary))
-    positions = blocks.cut_bytes(by_term.astype("<u4"), 4 * blocks.offsets_of(counts))
     postings = {
         "size": counts,
         "term": words.vocabulary.cast(pa.string()),
-        "positions": positions.cast(pa.binary()),
+        "gaps": _to_gaps(by_term.astype(np.uint32), blocks.offsets_of(counts)),
     }
     documents = {"size": words.sizes, "doc_id": block["doc_id"], "first_word": words.offsets[:-1]}
     rows = pa.concat_tables([pa.table(postings), pa.table(documents)], promote_options="default")
     return rows.add_column(0, "segment", pa.repeat(block["doc_id"][0], len(rows)))
 
 
+def _to_gaps(positions: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each ascending list as its gaps, seven bits to a byte; the eighth says that more follow."""
+    gaps = np.diff(positions, prepend=np.uint32(0))
+    gaps[offsets[:-1]] = positions[offsets[:-1]]
+    widths = sum(((gaps >= 1 << bits).view(np.uint8) for bits in (7, 14, 21, 28)), np.uint8(1))
+    starts = blocks.offsets_of(widths)
+    data, at = np.empty(starts[-1], np.uint8), starts[:-1]
+    while len(gaps):
+        continued = gaps > 127
+        data[at] = gaps.astype(np.uint8) | (continued.view(np.uint8) << 7)
+        rest = np.flatnonzero(continued)
+        gaps, at = gaps[rest] >> 7, at[rest] + 1
+    return blocks.cut_bytes(data, starts[offsets]).cast(pa.binary())
+
+
+def _from_gaps(lists: pa.Array, offsets: np.ndarray) -> np.ndarray:
+    """The inverse of `_to_gaps`: the positions of all lists, one list after the other."""
+    data, _ = blocks.flat_bytes(lists)
+    at = np.flatnonzero(data < 128)
+    gaps, longer = data[at].astype(np.int64), np.flatnonzero(data[at - 1] > 127)
+    while len(longer):
+        at[longer] -= 1
+        gaps[longer] = (gaps[longer] << 7) | (data[at[longer]] & 127)
+        longer = longer[data[at[longer] - 1] > 127]
+    reached = blocks.offsets_of(gaps)
+    return reached[1:] - np.repeat(reached[offsets[:-1]], np.diff(offsets))
+
+
 class _Postings:
     """The lists of one segment in a single sorted array of (term number, position) keys."""
 
     FAR = 2**31
 
     def __init__(self, lists: pa.Table) -> None:
-        data, _ = blocks.flat_bytes(lists["positions"].combine_chunks())
         self.sizes = lists["size"].to_numpy()
         self.firsts = blocks.offsets_of(self.sizes)
-        self.positions = data.view("<u4").astype(np.int64)
+        self.positions = _from_gaps(lists["gaps"].combine_chunks(), self.firsts)
         keys = (blocks.owners(self.sizes) << 32) + self.positions
         self._keys = np.concatenate([[-(2**62)], keys, [2**62]])
 

@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from churnmart.llm import starter_examples, trees
 from churnmart.llm.arrays import count_matches, remove_bytes
 from churnmart.llm.documents import text_or_empty
-from churnmart.llm.spans import DIGIT, Generator, cue_distance, find_spans, finding, outermost
+from churnmart.llm.spans import Generator, cue_distance, find_spans, finding, outermost
 
 REDACTED = "[SECRET]"
 
 # How the documented token formats of widely used services begin.
 VENDOR_PREFIX = r"(?:AKIA|ASIA|gh[pousr]_|github_pat_|glpat-|sk[_-]|xox[abp]-|AIza|eyJ|-----BEGIN)"
+# A digit or a piece of each prefix. Starting from a few rare characters keeps the search fast.
+TOKEN_HINT = "[0-9_IJ-](?<=[0-9_-]|AKI|ASI|AI|eyJ)"
 
 GENERATORS = [
     Generator(
@@ -35,7 +37,7 @@ GENERATORS = [
         "long_token",
         rf"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9]|{VENDOR_PREFIX})"
         r"[\w+/-]{20,}+(?:\.[\w-]{10,}+)*+={0,2}",
-        f"{DIGIT}|{VENDOR_PREFIX}",
+        TOKEN_HINT,
     ),
 ]
 

@@ -1,9 +1,10 @@
 import hashlib
 import re
 
+import numpy as np
 import pytest
 
-from churnmart.llm import positional_index, queries
+from churnmart.llm import decontamination, positional_index, queries
 from churnmart.llm.decontamination import ContaminationRule, drop_contaminated, find_contamination
 from churnmart.llm.positional_index import PositionalIndex
 from tests.comparison import by_key, records
@@ -84,6 +85,30 @@ def test_a_stored_index_finds_every_phrase_and_proximity_match(spark, tmp_path,
     )
 
 
+def test_a_single_search_stores_only_the_postings_that_it_reads(spark, monkeypatch):
+    stored, search = [], decontamination.contamination_in
+
+    def search_and_record(index, *arguments):
+        stored.extend(index.rows.collect())
+        return search(index, *arguments)
+
+    monkeypatch.setattr(decontamination, "contamination_in", search_and_record)
+    texts, items = [f"{prose(1, 500)} needle thread", prose(2, 500), None], [(1, "Needle, thread")]
+    found = by_key(find_contamination(numbered(spark, texts), benchmark(spark, items)), "doc_id")
+    assert {row.term for row in stored} == {"needle", "thread", None}
+    for doc_id, text in enumerate(texts):
+        assert found[doc_id].items() >= brute_force(text, items).items()
+
+
+def test_postings_keep_every_position_and_take_a_byte_where_they_lie_close():
+    gaps = [2**bits + step for bits in (7, 14, 21, 28) for step in (-1, 0, 1)]
+    lists = [[2**31 - 1], range(0, 3000, 3), np.cumsum(gaps), [0]]
+    positions, offsets = np.concatenate(lists), np.cumsum([0, *map(len, lists)])
+    stored = positional_index._to_gaps(positions.astype(np.uint32), offsets)
+    assert len(stored[1].as_py()) == 1000
+    assert positional_index._from_gaps(stored, offsets).tolist() == positions.tolist()
+
+
 def test_dropping_keeps_clean_documents_once_with_all_their_columns(spark):
     rows = [(1, "a b INSERTED c d"), (2, "a"), (2, "clean"), (2, "clean"), (None, "clean")]
     docs = documents(spark, rows)

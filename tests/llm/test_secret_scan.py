@@ -8,7 +8,8 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from churnmart.llm import queries, starter_examples, trees
-from churnmart.llm.secret_scan import SecretScanner, candidates
+from churnmart.llm.secret_scan import GENERATORS, SecretScanner, candidates
+from churnmart.llm.spans import find_spans
 from tests.comparison import by_key, records
 from tests.llm.corpora import ODD_TEXTS, documents, plan_of, prose
 
@@ -65,6 +66,14 @@ def test_vendor_keys_without_a_digit_are_redacted_in_running_text(spark, scanner
         assert found[n]["text"] == frame.format("[SECRET]")
 
 
+def test_the_token_hint_hides_no_vendor_format(spark):
+    prefixes = "AKIA ASIA ghp_ ghr_ github_pat_ glpat- sk_ sk- xoxb- AIza eyJ -----BEGIN 7".split()
+    # These keys are made up for the test.
+    docs = documents(spark, [(n, f"use {start}{'z' * 20}") for n, start in enumerate(prefixes)])
+    found = docs.select(F.inline(find_spans(F.col("text"), GENERATORS))).collect()
+    assert sorted(span.value[:-20] for span in found) == sorted(prefixes)
+
+
 def test_names_that_begin_like_vendor_keys_are_proposed_but_stay(spark, scanner):
     names = [
         *("sk_stream_wait_memory", "sk_receive_queue_length", "sk-learn-compatible-estimators"),
