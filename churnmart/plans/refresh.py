@@ -24,7 +24,7 @@ from churnmart.runtime import checkpoint, concurrently, side_by_side
 from churnmart.sources.entities import ENTITIES, Entity
 from churnmart.sources.readers import Source
 from churnmart.sources.scratch import shuffles_released
-from churnmart.sources.store import TableStore, gathered
+from churnmart.sources.store import TableStore, gathered, gathered_if_scattered
 
 log = logging.getLogger(__name__)
 
@@ -66,7 +66,7 @@ def reload_raw(
         accepted, rejected = screen(staged(entity), entity, settings.loaded_at)
         column, rows = layout.partition_column(entity), layout.raw_to_store(accepted, entity)
         # One load is one load month, so only usage has to be gathered by partition.
-        rows = rows if column == LOAD_MONTH else gathered(rows, column)
+        rows = rows if column == LOAD_MONTH else gathered_if_scattered(rows, column)
         side_by_side(
             store.spark,
             lambda: draft.replace(entity.raw_table, rows, column),
@@ -83,7 +83,7 @@ def copy_raw(raw: Source, store: TableStore, entities: Sequence[Entity] = ENTITI
 
     def copy(entity: Entity) -> None:
         column, rows = layout.partition_column(entity), layout.raw_to_store(raw(entity), entity)
-        draft.replace(entity.raw_table, gathered(rows, column), column)
+        draft.replace(entity.raw_table, gathered_if_scattered(rows, column), column)
 
     with shuffles_released(store.spark), store.transaction() as draft:
         concurrently(store.spark, copy, entities)

@@ -1,13 +1,19 @@
 """Jobs that write the warehouse move few rows, and give back the disk that they borrow."""
 
+import re
 import time
 from pathlib import Path
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from churnmart import TableStore
 from churnmart.operators import joins
+from churnmart.plans import layout, refresh
 from churnmart.queries import merges
+from churnmart.sources.entities import FEATURE_USAGE
+from churnmart.sources.readers import raw_parquet
 from tests.comparison import assert_same_rows
 
 
@@ -25,6 +31,27 @@ def large_store(large_like, tmp_path):
     return TableStore(large_like, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def plan_behind(monkeypatch, capsys):
+    """The plan of the rows that were last written to a table."""
+    written, write = {}, TableStore._write
+
+    def record(store, table, rows, *arguments):
+        written[table] = rows
+        write(store, table, rows, *arguments)
+
+    def explain(table):
+        written[table].explain("formatted")
+        return capsys.readouterr().out
+
+    monkeypatch.setattr(TableStore, "_write", record)
+    return explain
+
+
+def usage_shuffles(plan):
+    return len(re.findall(r"\) Exchange\nInput .*(?:duration_secs|feature_name)", plan))
+
+
 def shuffle_files(spark):
     disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     return {file for root in disks.localDirsString() for file in Path(root).glob("*/shuffle*.data")}
@@ -50,3 +77,21 @@ def test_an_upsert_of_many_keys_does_not_scatter_the_other_rows(large_store, mon
     large_store.upsert("t", updates, ["key"])
     assert_same_rows(large_store.read("t"), rows.where("value % 5 != 0").union(updates))
     assert len(large_store.read("t").inputFiles()) <= 6
+
+
+@pytest.mark.parametrize(("order", "shuffles"), [("usage_date", 0), ("usage_id", 1)])
+def test_a_raw_copy_is_shuffled_only_if_its_months_are_scattered(
+    spark, store, small_dir, tmp_path, monkeypatch, plan_behind, order, shuffles
+):
+    usage = raw_parquet(spark, small_dir)(FEATURE_USAGE).limit(800)
+    month = F.row_number().over(Window.orderBy("usage_id")) % 8 + 1
+    usage = usage.withColumn("usage_date", F.make_date(F.lit(2024), month, F.lit(1)))
+    writer = usage.coalesce(1).sortWithinPartitions(order).write.option("maxRecordsPerFile", 100)
+    writer.parquet(str(tmp_path / "raw_feature_usage.parquet"))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "8")
+    raw = raw_parquet(session, str(tmp_path))
+    monkeypatch.setattr("churnmart.sources.store.MIN_ROWS_PER_FILE", 90, raising=False)
+    refresh.copy_raw(raw, store, [FEATURE_USAGE])
+    assert usage_shuffles(plan_behind(FEATURE_USAGE.raw_table)) == shuffles
+    assert_same_rows(layout.stored_raw(store)(FEATURE_USAGE), raw(FEATURE_USAGE))
