@@ -138,14 +138,24 @@ def fact_churn_events(
 def fact_feature_usage(
     clean: CleanLayer, dim_feature: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """One row per subscription, feature and day. A feature is a name with its beta flag."""
-    daily = (
+    """One row per subscription, feature and day. A feature is a name with its beta flag.
+
+    The shuffle that sums the rows also leaves them together by month and subscription.
+    """
+    month = month_of("usage_date").alias("month_index")
+    uses = (
         named_usage(clean.usage)
         .where(in_calendar("usage_date", settings.calendar))
-        .groupBy("subscription_id", *FEATURE, "usage_date")
+        .select(*FEATURE, month, "subscription_id", "usage_date", *USAGE_TOTALS)
+    )
+    grain = ["month_index", "subscription_id", "usage_date", "feature_key"]
+    daily = (
+        counted_lookup(uses, dim_feature, FEATURE, ["subscription_id", "usage_date"])
+        .repartitionByRange(*grain)
+        .groupBy(*grain, *FEATURE)
         .agg(*(F.sum(measure).alias(measure) for measure in USAGE_TOTALS))
     )
-    return counted_lookup(daily, dim_feature, FEATURE, ["subscription_id", "usage_date"]).select(
+    return daily.select(
         "subscription_id",
         "feature_key",
         *FEATURE,

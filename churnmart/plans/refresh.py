@@ -134,8 +134,8 @@ def build_star_schema(clean: CleanLayer, store: TableStore, settings: Settings =
     def scattered(name: str, fact: DataFrame) -> None:
         draft.replace(name, gathered(with_fact_month(fact), FACT_MONTH), FACT_MONTH)
 
-    def expanding(name: str, fact: DataFrame) -> None:
-        # It ends by expanding each row to many months, so every task has enough for a file in each.
+    def in_place(name: str, fact: DataFrame) -> None:
+        # Each task holds few months, or expands its rows to many and has enough for a file in each.
         draft.replace(name, with_fact_month(fact), FACT_MONTH)
 
     def adoption_and_health() -> None:
@@ -143,7 +143,7 @@ def build_star_schema(clean: CleanLayer, store: TableStore, settings: Settings =
         side_by_side(
             store.spark,
             lambda: scattered("fact_feature_adoption", facts.fact_feature_adoption(clean, usage)),
-            lambda: expanding(
+            lambda: in_place(
                 "fact_customer_health", facts.fact_customer_health(clean, usage, settings)
             ),
         )
@@ -152,7 +152,7 @@ def build_star_schema(clean: CleanLayer, store: TableStore, settings: Settings =
         side_by_side(
             store.spark,
             adoption_and_health,
-            lambda: scattered(
+            lambda: in_place(
                 "fact_feature_usage",
                 facts.fact_feature_usage(clean, dimension("dim_feature"), settings),
             ),
@@ -163,10 +163,10 @@ def build_star_schema(clean: CleanLayer, store: TableStore, settings: Settings =
             lambda: scattered(
                 "fact_support_interactions", facts.fact_support_interactions(clean, settings)
             ),
-            lambda: expanding(
+            lambda: in_place(
                 "fact_subscription_revenue", facts.fact_subscription_revenue(clean, settings)
             ),
-            lambda: expanding("fact_account_monthly", facts.fact_account_monthly(clean, settings)),
+            lambda: in_place("fact_account_monthly", facts.fact_account_monthly(clean, settings)),
             lambda: [dimension(name) for name in ("dim_date", *dimensions.PROJECTIONS)],
         )
         draft.set_mark(layout.STAR_PERIOD, layout.period_of(settings))

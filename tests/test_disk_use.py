@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from churnmart import TableStore
 from churnmart.operators import joins
 from churnmart.plans import layout, refresh
-from churnmart.queries import merges
+from churnmart.queries import merges, warehouse
 from churnmart.sources.entities import FEATURE_USAGE
 from churnmart.sources.readers import raw_parquet
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, stated
 
 
 @pytest.fixture
@@ -95,3 +95,9 @@ def test_a_raw_copy_is_shuffled_only_if_its_months_are_scattered(
     refresh.copy_raw(raw, store, [FEATURE_USAGE])
     assert usage_shuffles(plan_behind(FEATURE_USAGE.raw_table)) == shuffles
     assert_same_rows(layout.stored_raw(store)(FEATURE_USAGE), raw(FEATURE_USAGE))
+
+
+def test_the_dashboard_stores_daily_usage_with_one_shuffle(spark, store, small_dir, plan_behind):
+    figures = warehouse.star_schema_dashboard(spark, small_dir, output=store.root)
+    assert usage_shuffles(plan_behind("fact_feature_usage")) == 1
+    assert_same_rows(figures, stated("star_schema_dashboard", small_dir))
