@@ -96,7 +96,7 @@ def fact_feature_adoption(
 ) -> DataFrame:
     """Usage and days of use per account, month and feature."""
     clean = open_clean(spark, data_dir)
-    return facts.fact_feature_adoption(clean, facts.monthly_usage(clean, settings.calendar))
+    return facts.fact_feature_adoption(facts.monthly_usage(clean, settings.calendar))
 
 
 def fact_customer_health(
@@ -104,5 +104,5 @@ def fact_customer_health(
 ) -> DataFrame:
     """The dense monthly health score of every account."""
     clean = open_clean(spark, data_dir)
-    usage = facts.monthly_usage(clean, settings.calendar)
+    usage = facts.monthly_usage(clean, settings.calendar, known_only=False)
     return facts.fact_customer_health(clean, usage, settings)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from churnmart import TableStore
 from churnmart.operators import joins
-from churnmart.plans import layout, refresh
+from churnmart.plans import incremental, layout, refresh
 from churnmart.queries import merges, warehouse
 from churnmart.sources.entities import FEATURE_USAGE
 from churnmart.sources.readers import raw_parquet
@@ -101,3 +101,11 @@ def test_the_dashboard_stores_daily_usage_with_one_shuffle(spark, store, small_d
     figures = warehouse.star_schema_dashboard(spark, small_dir, output=store.root)
     assert usage_shuffles(plan_behind("fact_feature_usage")) == 1
     assert_same_rows(figures, stated("star_schema_dashboard", small_dir))
+
+
+def test_adoption_is_stored_with_two_shuffles_of_the_usage(large_store, awkward_dir, plan_behind):
+    refresh.copy_raw(raw_parquet(large_store.spark, awkward_dir), large_store)
+    incremental.store_adoption_fact(large_store)
+    assert usage_shuffles(plan_behind(incremental.ADOPTION_FACT)) == 2
+    fact = large_store.read(incremental.ADOPTION_FACT).drop(layout.FACT_MONTH)
+    assert_same_rows(fact, stated("fact_feature_adoption", awkward_dir))

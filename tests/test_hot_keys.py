@@ -51,6 +51,14 @@ def test_a_salted_lookup_spreads_the_hot_key(many_tasks):
     assert largest_task_share(joins.salted_lookup(rows, table, ["key"], ["id"], "inner")) < 0.1
 
 
+def test_a_split_join_equals_the_plain_join_and_leaves_the_hot_key_spread(many_tasks):
+    rows = skewed(many_tasks, 60_000).repartition(20)
+    table = many_tasks.range(1400).selectExpr("nullif(id % 700, 5) AS key", "id AS value")
+    joined = joins.split_join(rows, table, "key")
+    assert_same_rows(joined, rows.join(table, "key"))
+    assert largest_task_share(joined) < 0.1
+
+
 def test_rows_join_their_own_aggregate_by_the_sizes_that_it_holds(many_tasks):
     rows = skewed(many_tasks, 600_000)
     counts = rows.groupBy("key").count()
