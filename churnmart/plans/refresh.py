@@ -8,7 +8,7 @@ publishes all its tables at once, so readers never meet layers of different ages
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -20,10 +20,10 @@ from churnmart.operators.cleaning import CleanLayer
 from churnmart.operators.loading import screen
 from churnmart.plans import layout
 from churnmart.plans.layout import FACT_MONTH, LOAD_ID, LOAD_MONTH, VIEWS, with_fact_month
-from churnmart.runtime import checkpoint, concurrently, side_by_side
+from churnmart.runtime import concurrently, side_by_side
 from churnmart.sources.entities import ENTITIES, Entity
 from churnmart.sources.readers import Source
-from churnmart.sources.scratch import shuffles_released
+from churnmart.sources.scratch import shuffles_released, work_tables
 from churnmart.sources.store import TableStore, gathered, gathered_if_scattered
 
 log = logging.getLogger(__name__)
@@ -131,22 +131,22 @@ def build_star_schema(clean: CleanLayer, store: TableStore, settings: Settings =
         _store_dimension(name, clean, draft, settings)
         return draft.read(name)
 
-    def scattered(name: str, fact: DataFrame) -> None:
-        draft.replace(name, gathered(with_fact_month(fact), FACT_MONTH), FACT_MONTH)
+    def scattered(name: str, fact: DataFrame, gather: Callable = gathered) -> None:
+        draft.replace(name, gather(with_fact_month(fact), FACT_MONTH), FACT_MONTH)
 
     def in_place(name: str, fact: DataFrame) -> None:
         # Each task holds few months, or expands its rows to many and has enough for a file in each.
         draft.replace(name, with_fact_month(fact), FACT_MONTH)
 
     def adoption_and_health() -> None:
-        usage = checkpoint(facts.monthly_usage(clean, settings.calendar))
-        side_by_side(
-            store.spark,
-            lambda: in_place("fact_feature_adoption", facts.fact_feature_adoption(usage)),
-            lambda: in_place(
-                "fact_customer_health", facts.fact_customer_health(clean, usage, settings)
-            ),
-        )
+        with work_tables(store.spark, "monthly-usage") as save:
+            usage = save(facts.monthly_usage(clean, settings.calendar))
+            health = facts.fact_customer_health(clean, usage, settings)
+            side_by_side(
+                store.spark,
+                lambda: in_place("fact_feature_adoption", facts.fact_feature_adoption(usage)),
+                lambda: in_place("fact_customer_health", health),
+            )
 
     with shuffles_released(store.spark), store.transaction() as draft:
         side_by_side(
@@ -161,7 +161,9 @@ def build_star_schema(clean: CleanLayer, store: TableStore, settings: Settings =
                 facts.fact_churn_events(clean, dimension("dim_reason"), settings),
             ),
             lambda: scattered(
-                "fact_support_interactions", facts.fact_support_interactions(clean, settings)
+                "fact_support_interactions",
+                facts.fact_support_interactions(clean, settings),
+                gathered_if_scattered,
             ),
             lambda: in_place(
                 "fact_subscription_revenue", facts.fact_subscription_revenue(clean, settings)

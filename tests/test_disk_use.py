@@ -12,6 +12,7 @@ from churnmart import TableStore
 from churnmart.operators import joins
 from churnmart.plans import incremental, layout, refresh
 from churnmart.queries import merges, warehouse
+from churnmart.runtime import shared_folder
 from churnmart.sources.entities import FEATURE_USAGE
 from churnmart.sources.readers import raw_parquet
 from tests.comparison import assert_same_rows, stated
@@ -109,3 +110,14 @@ def test_adoption_is_stored_with_two_shuffles_of_the_usage(large_store, awkward_
     assert usage_shuffles(plan_behind(incremental.ADOPTION_FACT)) == 2
     fact = large_store.read(incremental.ADOPTION_FACT).drop(layout.FACT_MONTH)
     assert_same_rows(fact, stated("fact_feature_adoption", awkward_dir))
+
+
+def test_facts_skip_terms_without_events_and_keep_no_copy_of_the_monthly_usage(
+    large_store, small_dir, plan_behind
+):
+    counts = warehouse.build_facts(large_store.spark, small_dir, output=large_store.root)
+    assert "BroadcastHashJoin LeftSemi" in plan_behind("fact_churn_events")
+    assert "ExistingRDD" not in plan_behind("fact_customer_health")
+    left = large_store.files.names_in(shared_folder(large_store.spark))
+    assert not any(name.startswith("monthly-usage") for name in left)
+    assert_same_rows(counts, stated("build_facts", small_dir))
