@@ -1,6 +1,7 @@
 """The seven facts of the star schema, each unique on the grain that its docstring names.
 
 Date keys are computed rather than looked up, and the calendar applies as a filter at the scan.
+The facts that expand rows to months can be told in how many `tasks` to do so.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from churnmart.functions.dates import (
 from churnmart.functions.numbers import flag, or_zero, whole_mean
 from churnmart.operators.cleaning import CleanLayer
 from churnmart.operators.dimensions import FEATURE
-from churnmart.operators.joins import counted_lookup, lookup, split_join
+from churnmart.operators.joins import counted_lookup, in_tasks, lookup, split_join
 from churnmart.operators.terms import covered_months, terms_in_force, with_monthly_plans
 from churnmart.operators.usage import (
     MONTHLY_MEASURES,
@@ -79,17 +80,20 @@ def revenue_months(settings: Settings) -> Column:
     return covered_months(calendar.first_month, last)
 
 
-def fact_subscription_revenue(clean: CleanLayer, settings: Settings = DEFAULTS) -> DataFrame:
+def fact_subscription_revenue(
+    clean: CleanLayer, settings: Settings = DEFAULTS, tasks: int | None = None
+) -> DataFrame:
     """One row per subscription and each of its `revenue_months`.
 
     Amounts are constant over a term, so the previous month's follows from the row's position and
-    nothing is shuffled.
+    the months are never shuffled.
     """
     start, months = month_of("start_date"), F.posexplode(revenue_months(settings))
     age = F.col("month_index") - F.col("start_month")
     previous = F.when(F.col("position") > 0, F.col("mrr_amount"))
     return (
-        clean.subscriptions.withColumn("start_month", start)
+        in_tasks(clean.subscriptions, "subscription_id", tasks)
+        .withColumn("start_month", start)
         .select("*", months.alias("position", "month_index"))
         .select(
             "subscription_id",
@@ -180,7 +184,9 @@ def fact_support_interactions(clean: CleanLayer, settings: Settings = DEFAULTS)
     )
 
 
-def fact_account_monthly(clean: CleanLayer, settings: Settings = DEFAULTS) -> DataFrame:
+def fact_account_monthly(
+    clean: CleanLayer, settings: Settings = DEFAULTS, tasks: int | None = None
+) -> DataFrame:
     """One row per account and month through the as-of month, months before signup included."""
     first, last = settings.calendar.first_month, settings.current_month
     churn_months = (
@@ -192,8 +198,8 @@ def fact_account_monthly(clean: CleanLayer, settings: Settings = DEFAULTS) -> Da
     has_churned = F.array_contains("churn_months", F.col("month_index"))
     return (
         clean.accounts.select("account_id", month_of("signup_date").alias("signup_month"))
-        .join(churn_months, "account_id", "left")
-        .transform(with_monthly_plans, clean.subscriptions, first, last)
+        .transform(with_monthly_plans, clean.subscriptions, first, last, tasks)
+        .join(in_tasks(churn_months, "account_id", tasks), "account_id", "left")
         .withColumn("month_index", F.explode(month_span(first, last)))
         .withColumn("plan", F.get("plans", F.col("month_index") - first))
         .select(
@@ -258,15 +264,19 @@ def monthly_support(tickets: DataFrame, calendar: Calendar) -> DataFrame:
 
 
 def fact_customer_health(
-    clean: CleanLayer, usage: DataFrame, settings: Settings = DEFAULTS
+    clean: CleanLayer, usage: DataFrame, settings: Settings = DEFAULTS, tasks: int | None = None
 ) -> DataFrame:
     """One row per account and month of the whole calendar: support, `monthly_usage` and health."""
     support = monthly_support(clean.tickets, settings.calendar)
-    return health_months(clean.accounts, support, usage, settings.calendar)
+    return health_months(clean.accounts, support, usage, settings.calendar, tasks)
 
 
 def health_months(
-    accounts: DataFrame, support: DataFrame, usage: DataFrame, calendar: Calendar
+    accounts: DataFrame,
+    support: DataFrame,
+    usage: DataFrame,
+    calendar: Calendar,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The health fact from its sparse parts, `monthly_support` and `monthly_usage`."""
     rows = F.sum("usage_rows")
@@ -275,6 +285,9 @@ def health_months(
         whole_mean(F.sum("total_error_count"), rows).alias("avg_daily_errors"),
         F.count("feature_name").alias("unique_features_used"),
     )
+    accounts, support, intensity = (
+        in_tasks(rows, "account_id", tasks) for rows in (accounts, support, intensity)
+    )
     usage_months = month_map(intensity, F.struct(*USAGE_MEASURES), "usage_months")
     support_months = month_map(
         support, F.struct(*SUPPORT_MEASURES, "health_score"), "support_months"

@@ -8,10 +8,11 @@ publishes all its tables at once, so readers never meet layers of different ages
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnmart.config import DEFAULTS, Settings
@@ -30,6 +31,9 @@ log = logging.getLogger(__name__)
 
 NULL_PROFILE = "staging_null_profile"
 
+# A task sorts all its rows by month before it writes them. So many take about 130 MB.
+FACT_ROWS_PER_TASK = 750_000
+
 
 class LoadRefused(Exception):
     """A strict load found violations, and wrote nothing."""
@@ -124,6 +128,16 @@ def _store_dimension(name: str, clean: CleanLayer, store: TableStore, settings:
         store.replace(name, rows.select(*columns, month.alias(LOAD_MONTH)), LOAD_MONTH)
 
 
+def _tasks_to_expand(rows: DataFrame, months: Column) -> int | None:
+    """How many tasks it takes to write each row for so many months; None if one per core will do.
+
+    Spark sizes a task by what it reads, which here is a small part of what it has to sort.
+    """
+    (expanded,) = rows.agg(F.sum(months)).first()
+    tasks = math.ceil((expanded or 0) / FACT_ROWS_PER_TASK)
+    return tasks if tasks > rows.sparkSession.sparkContext.defaultParallelism else None
+
+
 def build_star_schema(clean: CleanLayer, store: TableStore, settings: Settings = DEFAULTS) -> None:
     """Replace the dimensions and the seven facts, which are keyed to them, all at once."""
 
@@ -138,10 +152,15 @@ def build_star_schema(clean: CleanLayer, store: TableStore, settings: Settings =
         # Each task holds few months, or expands its rows to many and has enough for a file in each.
         draft.replace(name, with_fact_month(fact), FACT_MONTH)
 
+    def revenue() -> None:
+        tasks = _tasks_to_expand(clean.subscriptions, F.array_size(facts.revenue_months(settings)))
+        fact = facts.fact_subscription_revenue(clean, settings, tasks)
+        in_place("fact_subscription_revenue", fact)
+
     def adoption_and_health() -> None:
         with work_tables(store.spark, "monthly-usage") as save:
             usage = save(facts.monthly_usage(clean, settings.calendar))
-            health = facts.fact_customer_health(clean, usage, settings)
+            health = facts.fact_customer_health(clean, usage, settings, account_tasks)
             side_by_side(
                 store.spark,
                 lambda: in_place("fact_feature_adoption", facts.fact_feature_adoption(usage)),
@@ -149,6 +168,7 @@ def build_star_schema(clean: CleanLayer, store: TableStore, settings: Settings =
             )
 
     with shuffles_released(store.spark), store.transaction() as draft:
+        account_tasks = _tasks_to_expand(clean.accounts, F.lit(settings.calendar.month_count))
         side_by_side(
             store.spark,
             adoption_and_health,
@@ -165,10 +185,10 @@ def build_star_schema(clean: CleanLayer, store: TableStore, settings: Settings =
                 facts.fact_support_interactions(clean, settings),
                 gathered_if_scattered,
             ),
+            revenue,
             lambda: in_place(
-                "fact_subscription_revenue", facts.fact_subscription_revenue(clean, settings)
+                "fact_account_monthly", facts.fact_account_monthly(clean, settings, account_tasks)
             ),
-            lambda: in_place("fact_account_monthly", facts.fact_account_monthly(clean, settings)),
             lambda: [dimension(name) for name in ("dim_date", *dimensions.PROJECTIONS)],
         )
         draft.set_mark(layout.STAR_PERIOD, layout.period_of(settings))
