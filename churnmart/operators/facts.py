@@ -26,7 +26,7 @@ from churnmart.functions.dates import (
 from churnmart.functions.numbers import flag, or_zero, whole_mean
 from churnmart.operators.cleaning import CleanLayer
 from churnmart.operators.dimensions import FEATURE
-from churnmart.operators.joins import counted_lookup, in_tasks, lookup, split_join
+from churnmart.operators.joins import ROWS_PER_PIECE, counted_lookup, in_tasks, lookup, split_join
 from churnmart.operators.terms import covered_months, terms_in_force, with_monthly_plans
 from churnmart.operators.usage import (
     MONTHLY_MEASURES,
@@ -35,6 +35,7 @@ from churnmart.operators.usage import (
     named_usage,
     reduced,
 )
+from churnmart.runtime import checkpoint
 
 SUNDAY, SATURDAY = 1, 7
 
@@ -215,18 +216,50 @@ def fact_account_monthly(
     )
 
 
-def monthly_usage(clean: CleanLayer, calendar: Calendar, known_only: bool = True) -> DataFrame:
+def usage_profile(usage: DataFrame, calendar: Calendar) -> tuple[DataFrame, DataFrame]:
+    """What the usage facts need to know beforehand, from one pass over the usage.
+
+    Returns all features ever used, and the busy subscriptions with their `count` in the calendar.
+    """
+    of_feature = F.grouping("subscription_id") == 1
+    profile = checkpoint(
+        usage.groupingSets([FEATURE, ["subscription_id"]], *FEATURE, "subscription_id")
+        .agg(
+            of_feature.alias("of_feature"),
+            F.count_if(in_calendar("usage_date", calendar)).alias("count"),
+        )
+        .where(F.col("of_feature") | (F.col("count") > ROWS_PER_PIECE))
+    )
+    return (
+        profile.where("of_feature").select(*FEATURE),
+        profile.where("not of_feature").select("subscription_id", "count"),
+    )
+
+
+def monthly_usage(
+    clean: CleanLayer, calendar: Calendar, known_only: bool = True, busy: DataFrame | None = None
+) -> DataFrame:
     """Usage per account, month and feature name: the input of adoption and health.
 
     Usage is shuffled once to find its owners, unless they can be broadcast, and once to be summed,
     which leaves it together by month. Without `known_only`, accounts that have no record stay in.
+    The `busy` subscriptions of a `usage_profile` save a pass over the usage.
     """
     owners = clean.subscriptions.select("subscription_id", "account_id")
     if known_only:
         owners = owners.join(clean.accounts, "account_id", "left_semi")
     columns = ["feature_name", "subscription_id", "usage_date", *USAGE_TOTALS]
     uses = clean.usage.where(in_calendar("usage_date", calendar)).select(*columns)
-    monthly = monthly_uses(split_join(uses, owners, "subscription_id"), calendar, by="account_id")
+    # A range shuffle runs its input again to find its bounds. Summing the hot subscriptions first
+    # leaves no scan of the usage in that input.
+    monthly = split_join(
+        uses,
+        owners,
+        "subscription_id",
+        counts=busy,
+        shape=lambda owned: monthly_uses(owned, calendar, by="account_id"),
+        fold=lambda hot: checkpoint(reduced(hot, MONTHLY_MEASURES)),
+    )
     together = monthly.repartitionByRange("month_index", "account_id", "feature_name")
     return reduced(together, MONTHLY_MEASURES)
 

@@ -141,8 +141,8 @@ def _tasks_to_expand(rows: DataFrame, months: Column) -> int | None:
 def build_star_schema(clean: CleanLayer, store: TableStore, settings: Settings = DEFAULTS) -> None:
     """Replace the dimensions and the seven facts, which are keyed to them, all at once."""
 
-    def dimension(name: str) -> DataFrame:
-        _store_dimension(name, clean, draft, settings)
+    def dimension(name: str, source: CleanLayer = clean) -> DataFrame:
+        _store_dimension(name, source, draft, settings)
         return draft.read(name)
 
     def scattered(name: str, fact: DataFrame, gather: Callable = gathered) -> None:
@@ -157,9 +157,17 @@ def build_star_schema(clean: CleanLayer, store: TableStore, settings: Settings =
         fact = facts.fact_subscription_revenue(clean, settings, tasks)
         in_place("fact_subscription_revenue", fact)
 
-    def adoption_and_health() -> None:
+    def usage_facts() -> None:
+        features, busy = facts.usage_profile(clean.usage, settings.calendar)
+        side_by_side(store.spark, lambda: daily_usage(features), lambda: adoption_and_health(busy))
+
+    def daily_usage(features: DataFrame) -> None:
+        dim_feature = dimension("dim_feature", clean.replacing(feature_usage=features))
+        in_place("fact_feature_usage", facts.fact_feature_usage(clean, dim_feature, settings))
+
+    def adoption_and_health(busy: DataFrame) -> None:
         with work_tables(store.spark, "monthly-usage") as save:
-            usage = save(facts.monthly_usage(clean, settings.calendar))
+            usage = save(facts.monthly_usage(clean, settings.calendar, busy=busy))
             health = facts.fact_customer_health(clean, usage, settings, account_tasks)
             side_by_side(
                 store.spark,
@@ -171,11 +179,7 @@ def build_star_schema(clean: CleanLayer, store: TableStore, settings: Settings =
         account_tasks = _tasks_to_expand(clean.accounts, F.lit(settings.calendar.month_count))
         side_by_side(
             store.spark,
-            adoption_and_health,
-            lambda: in_place(
-                "fact_feature_usage",
-                facts.fact_feature_usage(clean, dimension("dim_feature"), settings),
-            ),
+            usage_facts,
             lambda: scattered(
                 "fact_churn_events",
                 facts.fact_churn_events(clean, dimension("dim_reason"), settings),
