merge_late_usage: select the changed accounts' rows once

Symptom: A merge of late usage scanned the usage twelve times, and kept working out the same months and subscriptions.
Evidence: Updating the adoption fact alone read 22.8 million usage rows in five scans, over every month with a late row, even where all late rows were of unknown subscriptions.
Fix: Keep the changed subscriptions, their months and their usage for the length of the merge, and read only months in which a late row reaches an account.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1480 -> 1452 s, shuffle 4.65 -> 4.11 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 3.10 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 839 -> 872 MB; at 6 GB of input CPU 8127 -> 5826 s, shuffle 31.35 -> 27.10 GB, spill 10.09 -> 9.71 GB, read 29.35 -> 18.55 GB, longest task 29 -> 24 s, peak JVM execution memory of a task 906 -> 1007 MB; with hot keys, at 1 GB of input CPU 1739 -> 1300 s, shuffle 4.65 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 3.01 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 738 -> 805 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnmart.config import DEFAULTS, Settings
-from churnmart.functions.dates import date_key
+from churnmart.functions.dates import date_key, in_calendar
 from churnmart.operators import changes, dimensions, facts
 from churnmart.operators.changes import MERGE_ACTION, UPDATED
 from churnmart.operators.cleaning import CleanLayer, clean_feature_usage
@@ -144,8 +144,9 @@ def _update_by_record(
 
 def _usage_in_months_of(store: TableStore, late: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All clean usage of the months with late usage, and those months as fact partitions."""
-    usage = clean_feature_usage(store.read(FEATURE_USAGE.raw_table, partitions_of=late))
-    return usage, late.select(F.col(USAGE_MONTH).alias(FACT_MONTH)).distinct()
+    months = checkpoint(late.select(USAGE_MONTH).distinct())
+    usage = clean_feature_usage(store.read(FEATURE_USAGE.raw_table, partitions_of=months))
+    return usage, months.toDF(FACT_MONTH)
 
 
 def _update_daily_usage(store: TableStore, late: DataFrame, settings: Settings) -> None:
@@ -170,11 +171,14 @@ def _update_by_account(
     if not tables:
         return
     touched = checkpoint(changes.touched_accounts(layout.stored_raw(before), changed))
-    clean, months = _of_accounts(layout.stored_clean(store), touched), None
+    clean, months = _of_accounts(layout.stored_clean(store), touched, save), None
     in_months = clean
     if changed.keys() == {FEATURE_USAGE}:
-        usage, months = _usage_in_months_of(store, _cleaned(changed[FEATURE_USAGE]).usage)
-        in_months = _of_accounts(layout.stored_clean(store).replacing(feature_usage=usage), touched)
+        # Late rows of unknown subscriptions reach no account, so their months need not be read.
+        theirs = prefilter(clean.subscriptions, ["subscription_id"])
+        usage, months = _usage_in_months_of(store, theirs(_cleaned(changed[FEATURE_USAGE]).usage))
+        usage = theirs(usage.where(in_calendar("usage_date", settings.calendar)))
+        in_months = clean.replacing(feature_usage=save(usage.drop(FEATURE_USAGE.id)))
     monthly_usage = facts.monthly_usage(in_months, settings.calendar)
     if {"fact_feature_adoption", "fact_customer_health"} <= {*tables}:
         monthly_usage = save(monthly_usage)
@@ -199,10 +203,11 @@ def _update_by_account(
     concurrently(store.spark, update, tables)
 
 
-def _of_accounts(clean: CleanLayer, ids: DataFrame) -> CleanLayer:
+def _of_accounts(clean: CleanLayer, ids: DataFrame, save: Save) -> CleanLayer:
     """Exactly these accounts and their events, with all their other records and few besides."""
     of_wanted = prefilter(ids, ["account_id"])
-    of_their_subscriptions = prefilter(of_wanted(clean.subscriptions), ["subscription_id"])
+    subscriptions = save(of_wanted(clean.subscriptions))
+    of_their_subscriptions = prefilter(subscriptions, ["subscription_id"])
 
     def table(entity: Entity) -> DataFrame:
         if entity in (ACCOUNTS, CHURN_EVENTS):
@@ -210,4 +215,4 @@ def _of_accounts(clean: CleanLayer, ids: DataFrame) -> CleanLayer:
         narrow = of_their_subscriptions if entity is FEATURE_USAGE else of_wanted
         return narrow(clean.table(entity))
 
-    return CleanLayer(table)
+    return CleanLayer(table).replacing(subscriptions=subscriptions)
